@@ -19,7 +19,7 @@ from uptally.functions.calendar import (
     week_start,
     within,
 )
-from uptally.operators.joins import keep_listed
+from uptally.operators.joins import join_on, keep_listed
 from uptally.operators.running import sum_before
 
 
@@ -106,7 +106,7 @@ def news_download_lift(
 
     start, middle, end = (F.max(F.when(F.col("edge") == edge, F.col("so_far"))) for edge in range(3))
     return (
-        probes.join(totals, moment)
+        join_on(probes, totals, moment)
         .groupBy("package", "story_id", "posted_at")
         .agg((middle - start).alias("downloads_before"), (end - middle).alias("downloads_after"))
         .withColumn("lift", F.try_divide("downloads_after", "downloads_before"))

@@ -222,6 +222,21 @@ def export_newest(
         target.replace(kind.latest(kind.rows(graphql.first_pages(latest, max_items, crawl))))
 
 
+def vanished_entries(landed: DataFrame, resource: str) -> DataFrame:
+    """The entries that a repository's latest complete crawl no longer lists, such as withdrawn stars.
+
+    Merged tables never delete, so these are their rows that are out of date. ``gone_by`` is the start
+    of that crawl. A broken crawl proves nothing, and an entry that was seen again later is not gone.
+    """
+    kind = RESOURCES[resource]
+    pages = landed.where(F.col("node_type").isin(*kind.node_types))
+    complete = graphql.audit_crawls(pages).where("complete")
+    crawls = pages.groupBy(*REPOSITORY, "crawl_id").agg(F.min("fetched_at").alias("started"))
+    proofs = crawls.join(complete, "crawl_id", "left_semi").groupBy(*REPOSITORY)
+    checked = kind.current(pages).join(proofs.agg(F.max("started").alias("gone_by")), list(REPOSITORY))
+    return checked.where(F.col("fetched_at") < F.col("gone_by"))
+
+
 def reaction_requests(landed: DataFrame, batch_size: int = 50) -> DataFrame:
     """Per page, the ids of the comments that have reactions, cut into lookup requests.
 

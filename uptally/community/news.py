@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.community.sentiment import Scorer, WordList
+from uptally.functions.calendar import utc_date, week_start
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.chains import find_roots
 from uptally.operators.ranking import latest_per_key, top_per_group
@@ -75,6 +76,23 @@ def load_discussions(
         run_together(hits.sparkSession, partial(stories.append, kept), partial(comments.append, discussion))
 
 
+def keyword_sentiment(hits: DataFrame, comment_hits: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+    """Per keyword and week: the comments written under its stories, and how they lean."""
+    comments = current_comments(comment_hits).dropna(subset=["created_at", "comment_text"])
+    score, week = F.col("sentiment"), week_start(utc_date("created_at")).alias("week_start_date")
+    by_story = (scorer or WordList())(comments, "comment_text").groupBy("story_id", week).agg(
+        F.count("*").alias("comments"),
+        F.count_if(score > 0).alias("positive"),
+        F.count_if(score < 0).alias("negative"),
+        F.sum(score).alias("total"),
+    )
+    tagged = by_story.join(hits.select("tool_name", "story_id").distinct(), "story_id")
+    return tagged.groupBy("tool_name", "week_start_date").agg(
+        *[F.sum(name).alias(name) for name in ("comments", "positive", "negative")],
+        (F.sum("total") / F.sum("comments")).alias("mean_sentiment"),
+    )
+
+
 def comment_page_requests(hits: DataFrame, base_url: str) -> DataFrame:
     """The pages to fetch for each story, going by the highest comment count seen for it."""
     stories = hits.where(F.col("num_comments") > 0).groupBy("story_id")

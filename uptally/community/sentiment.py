@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uptally.session import cached
 
-type Scorer = Callable[[DataFrame, str], DataFrame]
+Scorer = Callable[[DataFrame, str], DataFrame]
 
 LABEL_VALUES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
 _NEGATION = r"\b(?:not|no|never|hardly|\w+n't)\s+(?=\w)"
@@ -39,7 +39,7 @@ class WordList:
 
 @dataclass(frozen=True)
 class LearnedScorer:
-    """Logistic regression on the words of a text, where a negated word is a word of its own."""
+    """Naive Bayes on the words of a text, where a negated word is a word of its own."""
 
     model: PipelineModel
 
@@ -49,16 +49,13 @@ class LearnedScorer:
             labels = StringIndexer(inputCol=label, outputCol="_label").fit(rows)
             stages = [
                 CountVectorizer(inputCol="_words", outputCol="_features", binary=True),
-                LogisticRegression(
+                NaiveBayes(
                     featuresCol="_features",
                     labelCol="_label",
                     rawPredictionCol="_margins",
                     probabilityCol="_probabilities",
                     predictionCol="_index",
-                    family="multinomial",
-                    regParam=0.3 / rows.count() ** 0.5,
-                    elasticNetParam=1.0,
-                    maxIter=15,
+                    modelType="bernoulli",
                 ),
                 IndexToString(inputCol="_index", outputCol="predicted", labels=labels.labels),
             ]

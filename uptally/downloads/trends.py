@@ -7,6 +7,7 @@ from pyspark.sql.window import WindowSpec
 from uptally.downloads.rollups import dated, project_days
 from uptally.downloads.watchlist import Packages, package_names
 from uptally.functions.calendar import month_start, utc_date, week_start
+from uptally.operators.joins import join_on
 from uptally.operators.series import fill_gaps
 
 
@@ -83,7 +84,7 @@ def release_adoption(log: DataFrame, early_days: int = 14) -> DataFrame:
     first_date = F.min(date).over(Window.partitionBy("project", "version"))
     age = F.datediff(date, "first_date")
     return (
-        daily.join(project_totals, ["project", "download_date"])
+        join_on(daily, project_totals, ["project", "download_date"])
         .withColumn("first_date", first_date)
         .groupBy("project", "version", "first_date")
         .agg(

@@ -1,6 +1,7 @@
 """Folders on any file system that the session can reach (HDFS, object stores, local disk)."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        given = self._new_path(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._root = self._files.makeQualified(given)
-        self.path = self._root.toString()
+        self.path = self._files.makeQualified(given).toString()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -31,10 +31,16 @@ class Folder:
                 yield entry, status.isDirectory()
 
     def matching(self, pattern: str) -> list[str]:
-        """Paths that match a glob pattern, relative to this folder."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._at(pattern)) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        """The paths that match a glob pattern, relative to this folder and sorted."""
+        return [self._relative(status) for status in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        found = self._glob(pattern)
+        return self._relative(found[-1]) if found else None
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -66,5 +72,12 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def _glob(self, pattern: str) -> Sequence:
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
     def _at(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+        return self._path_class(f"{self.path}/{name}")

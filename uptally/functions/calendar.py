@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type Moment = str | date | datetime
+Moment = str | date | datetime
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECONDS_PER_HOUR = 3_600
@@ -40,7 +40,7 @@ def monday(moment: Moment) -> date:
 
 
 def floor_div(dividend: Column, divisor: int) -> Column:
-    """Exact integer division that rounds toward minus infinity."""
+    """The floor of a quotient, computed exactly."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 

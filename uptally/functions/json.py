@@ -17,6 +17,8 @@ from uptally.functions.calendar import parse_utc_seconds
 
 PARSED = "_parsed"
 
+_PLAIN_KEY = re.compile(r"\w+", re.ASCII)
+_SCALAR_KINDS = "STRING:text,BOOLEAN:bool,BIGINT:bigint,DECIMAL:double,DOUBLE:double,VOID:null"
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -34,7 +36,7 @@ class Json:
     path: str = "$"
 
     def __getitem__(self, key: str) -> "Json":
-        if re.fullmatch(r"\w+", key, re.ASCII):
+        if _PLAIN_KEY.fullmatch(key):
             return Json(self.variant, f"{self.path}.{key}")
         return Json(self.fields()[key])
 
@@ -55,7 +57,7 @@ class Json:
 
     def is_filled(self) -> Column:
         """True where there is a value other than JSON null."""
-        return self.is_object() | self.is_array() | self.cast("string").isNotNull()
+        return self.cast("string").isNotNull()
 
     def is_object(self) -> Column:
         return self.cast("struct<>").isNotNull()
@@ -75,14 +77,14 @@ class Json:
 
     def kind(self) -> Column:
         """``object``, ``array``, ``text``, ``bool``, ``bigint``, ``double`` or ``null``."""
-        scalars = {"STRING": "text", "BOOLEAN": "bool", "BIGINT": "bigint", "VOID": "null"}
-        scalars |= {"DOUBLE": "double", "DECIMAL": "double"}
-        names = F.create_map(*[F.lit(word) for pair in scalars.items() for word in pair])
-        scalar = names[F.substring_index(self._type_name(), "(", 1)]
+        scalar = F.str_to_map(F.lit(_SCALAR_KINDS))[F.substring_index(self._type_name(), "(", 1)]
         return F.when(self.is_object(), "object").when(self.is_array(), "array").otherwise(scalar)
 
+    def is_text(self) -> Column:
+        return self._type_name().eqNullSafe("STRING")
+
     def text(self) -> Column:
-        return F.when(self._type_name() == "STRING", self.cast("string"))
+        return F.when(self.is_text(), self.cast("string"))
 
     def integer(self) -> Column:
         """A number written without fraction or exponent that fits 64 bits."""
@@ -150,6 +152,13 @@ def document() -> Json:
     return Json(F.col(PARSED), "$[0]")
 
 
+def member_text(text: Column, key: str) -> Column:
+    """An object's member as compact text in which, unlike in a Variant, keys keep their order."""
+    if _PLAIN_KEY.fullmatch(key):
+        return F.get_json_object(text, f"$.{key}")
+    return F.from_json(text, "map<string,string>")[key]
+
+
 def to_json_text(nested: Column) -> Column:
     """Compact JSON for a struct, array or map, with null fields written out. Null stays null."""
     return F.to_json(nested, _WRITE_OPTIONS)

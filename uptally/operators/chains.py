@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import join_on, union_by_name
-from uptally.session import materialize
+from uptally.session import materialize_counting
 
 HOPS = 4
+SHORT_CHAIN = 500
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -22,77 +23,104 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     nodes that lie on a cycle or lead into one.
     """
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("found"))
-    is_root = F.col("found").isNull()
+    is_root, done = F.col("found").isNull(), F.col("done")
     state = nodes.join(known, "parent", "left").select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("root"),
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("done"),
     )
-    finished, waiting = [], None
+    finished, waiting_before = [], None
     while True:
-        state = materialize(state, "roots")
-        finished.append(state.where("done"))
-        pending = state.where(~F.col("done"))
+        state, waiting = materialize_counting(state, ~done, "roots")
+        finished.append(state.where(done))
+        pending = state.where(~done)
+        if waiting == 0:
+            return union_by_name(finished).drop("done")
         # Every pass finishes the shallowest pending nodes, so a standstill means only cycles remain.
-        before, waiting = waiting, pending.count()
-        if waiting in (0, before):
+        if waiting == waiting_before:
             return union_by_name([*finished, pending.select("node")]).drop("done")
-        state = _climb(pending, union_by_name([*finished, pending]))
+        state, waiting_before = _climb(pending, union_by_name([*finished[:-1], state])), waiting
 
 
 def _climb(pending: DataFrame, everything: DataFrame) -> DataFrame:
-    above = everything.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "done").alias("above")
-    )
+    above = everything.select(F.col("node").alias("root"), F.struct("root", "depth", "done").alias("above"))
+    depth = (F.col("depth") + F.col("above.depth")).alias("depth")
     for _ in range(HOPS - 1):
-        depth = F.col("depth") + F.col("above.depth")
-        pending = pending.join(above, "root")
-        pending = pending.select("node", "above.root", depth.alias("depth"), "above.done")
+        pending = pending.join(above, "root").select("node", "above.root", depth, "above.done")
     return pending
 
 
 def follow_chains(
-    links: DataFrame, keys: Sequence[str], token: str, next_token: str, is_start: Column
+    links: DataFrame,
+    keys: Sequence[str],
+    token: str,
+    next_token: str,
+    is_start: Column,
+    short_chain: int = SHORT_CHAIN,
 ) -> DataFrame:
     """The rows that each group's chain visits, numbered from 0 in ``step``.
 
     A group has at most one start row and one row per ``token``. Its chain moves to the row whose
     token equals the current ``next_token``, and ends where there is none or it was visited.
+
+    Most groups are small, and those of at most ``short_chain`` rows are walked in a single shuffle.
+    ``links`` is read several times, so pass stored rows.
     """
-    state = links.select(
-        *keys, token, F.col(next_token).alias("_jump"), F.when(is_start, 0).cast("bigint").alias("step")
+    pointers = links.select(*keys, token, next_token, is_start).toDF(*keys, "token", "jump", "is_start")
+    long_groups = pointers.groupBy(*keys).count().where(F.col("count") > short_chain).select(*keys)
+    if long_groups.isEmpty():
+        steps = _walk(pointers, keys)
+    else:
+        short, long = (join_on(pointers, long_groups, keys, how) for how in ("left_anti", "left_semi"))
+        steps = _walk(short, keys).unionByName(_jump(long, keys))
+    return join_on(links, steps.withColumnRenamed("token", token), [*keys, token])
+
+
+def _walk(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Walk each short group as an array, in which places count from 1 and 0 means nowhere."""
+    groups = pointers.groupBy(*keys).agg(F.collect_list(F.struct("token", "jump", "is_start")).alias("rows"))
+    tokens = F.col("tokens")
+    indexed = groups.withColumn("tokens", F.col("rows.token")).withColumns(
+        {
+            "first": F.array_position("rows.is_start", True),
+            "onward": F.transform("rows.jump", lambda jump: F.zeroifnull(F.array_position(tokens, jump))),
+        }
     )
-    visited, covered = [], 1
+
+    def advance(path: Column, _: Column) -> Column:
+        place = F.col("onward")[F.element_at(path, -1) - 1]
+        is_new = (place > 0) & ~F.array_contains(path, place)
+        return F.when(is_new, F.array_append(path, place)).otherwise(path)
+
+    path = F.aggregate("onward", F.array("first"), advance)
+    visited = F.posexplode(F.transform(path, lambda place: tokens[place - 1]))
+    return indexed.where(F.col("first") > 0).select(*keys, visited.alias("step", "token"))
+
+
+def _jump(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    step = F.col("step")
+    state = pointers.withColumn("step", F.when(F.col("is_start"), 0).cast("bigint")).drop("is_start")
+    visited, covered = [state.where(step == 0)], 1
     while True:
-        state = materialize(_extend(state, keys, token, covered), "chains")
-        visited.append(state.where(F.col("step") >= (covered if visited else 0)))
+        goes_on = step == covered * HOPS - 1
+        state, unfinished = materialize_counting(_extend(state, keys, covered), goes_on, "chains")
+        visited.append(state.where(step >= covered))
+        if not unfinished:
+            return union_by_name(visited).drop("jump")
+        state = join_on(state, state.where(goes_on).select(*keys), keys, "left_semi")
         covered *= HOPS
-        unfinished = state.where(F.col("step") == covered - 1).select(*keys)
-        if unfinished.isEmpty():
-            return join_on(links, union_by_name(visited).drop("_jump"), [*keys, token])
-        state = join_on(state, unfinished, keys, "left_semi")
 
 
-def _extend(state: DataFrame, keys: Sequence[str], token: str, covered: int) -> DataFrame:
-    """From steps known below ``covered`` and jumps of that length, derive ``HOPS`` times more."""
-    jumps = state.where(F.col(token).isNotNull()).select(*keys, token, "_jump")
-    hops = state.withColumnRenamed("_jump", "_hop1")
+def _extend(state: DataFrame, keys: Sequence[str], covered: int) -> DataFrame:
+    """From the steps below ``covered`` and jumps of that length, derive ``HOPS`` times as many."""
+    jumps = state.where(F.isnotnull("token")).select(*keys, "token", "jump")
+    hops, reached = state.withColumnRenamed("jump", "hop1"), []
     for hop in range(1, HOPS):
-        onward = jumps.toDF(*keys, f"_hop{hop}", f"_hop{hop + 1}")
-        hops = join_on(hops, onward, [*keys, f"_hop{hop}"], "left")
-
-    def fact(about: str, jump: Column, hop: int) -> Column:
-        step = F.col("step") + hop * covered
-        return F.struct(F.col(about).alias(token), jump.alias("_jump"), step.alias("step"))
-
-    reached = [
-        F.when(F.col(f"_hop{hop}").isNotNull() & (F.col("step") >= 0), fact(f"_hop{hop}", F.lit(None), hop))
-        for hop in range(1, HOPS)
-    ]
-    facts = F.array_compact(F.array(fact(token, F.col(f"_hop{HOPS}"), 0), *reached))
-    return (
-        hops.select(*keys, F.inline(facts))
-        .groupBy(*keys, token)
-        .agg(F.max("_jump").alias("_jump"), F.min("step").alias("step"))
-    )
+        target, step = f"hop{hop}", F.col("step") + hop * covered
+        hops = join_on(hops, jumps.toDF(*keys, target, f"hop{hop + 1}"), [*keys, target], "left")
+        found = F.struct(F.col(target).alias("token"), F.lit(None).alias("jump"), step.alias("step"))
+        reached.append(F.when(F.isnotnull(target) & step.isNotNull(), found))
+    own = F.struct("token", F.col(f"hop{HOPS}").alias("jump"), "step")
+    facts = hops.select(*keys, F.inline(F.array_compact(F.array(own, *reached))))
+    return facts.groupBy(*keys, "token").agg(F.max("jump").alias("jump"), F.min("step").alias("step"))

@@ -1,35 +1,48 @@
-"""Connected components."""
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The edges never
+multiply, and the number of passes grows with the logarithm of the graph, not with its diameter.
+"""
+
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.operators.chains import find_roots
-from uptally.session import materialize
+from uptally.session import materialize_counting
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each ``node`` with the smallest node, ``component``, that ``(node, other)`` edges reach.
-
-    Each pass hangs every node under its smallest smaller neighbour and shrinks the resulting trees
-    to their roots. Two passes at least halve the nodes that still have edges.
-    """
-    labels = nodes.select("node", F.col("node").alias("component"))
-    edges = _downward(edges)
-    while not edges.isEmpty():
-        lower_ends = edges.select(F.col("other").alias("node"))
-        neighbours = edges.unionByName(lower_ends, allowMissingColumns=True)
-        roots = find_roots(neighbours.groupBy("node").agg(F.min("other").alias("parent")))
-        labels = _to_root(labels, "component", roots)
-        edges = _downward(_to_root(_to_root(edges, "node", roots), "other", roots))
-    return labels
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its larger end to its smaller end."""
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct(), "edges")
-
-
-def _to_root(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moved = roots.where(F.col("depth") > 0).select(F.col("node").alias(column), "root")
-    return df.join(moved, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
+    """Label each ``node`` with the smallest node, ``component``, that ``(node, other)`` edges reach."""
+    ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+    edges = edges.select(*ends).where(F.col("high") != F.col("low")).distinct()
+    edges, moved = materialize_counting(edges, F.lit(True), "edges")
+    # Once both steps leave every edge in place, each node points at its component's smallest.
+    quiet_steps = 0 if moved else 2
+    for step in cycle([_large_star, _small_star]):
+        if quiet_steps == 2:
+            break
+        rewired = step(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        edges, moved = materialize_counting(rewired, F.col("moved"), "edges")
+        quiet_steps = 0 if moved else quiet_steps + 1
+    labelled = nodes.join(edges, F.col("node") == F.col("high"), "left")
+    return labelled.select("node", F.coalesce("low", "node").alias("component"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's low end on to that node's own smallest neighbour."""
+    onward = edges.join(_smallest_neighbours(edges).toDF("low", "smallest"), "low", "left")
+    low, moved = F.coalesce("smallest", "low"), F.isnotnull("smallest")
+    return onward.select("high", low.alias("low"), moved.alias("moved"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and all its smaller neighbours to the smallest of them."""
+    moved = F.col("low") != F.col("smallest")
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    tied = edges.join(_smallest_neighbours(edges), "high")
+    return tied.select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"))

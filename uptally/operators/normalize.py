@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptally.functions.calendar import parse_instant
-from uptally.functions.json import PARSED, Json, document, unescape_astral
+from uptally.functions.json import PARSED, Json, document, member_text, unescape_astral
 from uptally.functions.names import snake_case
 from uptally.operators.profile import TYPE_OF_KINDS, value_kinds
 from uptally.operators.schemas import PATH_SEPARATOR
 
-type Path = tuple[str | None, ...]
+Path = tuple[str | None, ...]
 
 MAX_PATHS = 10_000
 
@@ -85,55 +85,41 @@ def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]
     return _extended([], [(path, types[path]) for path in sorted(types, key=_naming_order)], reserved)
 
 
-def normalize(
-    parsed: DataFrame, column: str, layout: Sequence[Field], name: str, key: Sequence[str] = ()
-) -> dict[str, DataFrame]:
+def normalize(parsed: DataFrame, column: str, layout: Sequence[Field], name: str) -> dict[str, DataFrame]:
     """The tables of a layout, by name. ``column`` holds the text that was parsed.
 
-    The parent keeps the other columns of ``parsed``. Child rows carry their ``_position``, their
-    parent's ``_row_id`` as ``_parent_id``, and each key column of the root as ``_root_<column>``.
+    The parent keeps the other columns of ``parsed``. For child tables, one of those must be a unique
+    text ``_row_id``. Child rows have their own, and a ``_parent_id``, ``_root_id`` and ``_position``.
     """
-    own = [field for field in layout if not _table_of(field.path)]
-    carried = [other for other in parsed.columns if other not in (column, PARSED)]
-    rows = parsed.select("*", *_columns(own, document(), F.col(column)))
-    visible = [*carried, *(field.name for field in own if field.type != "table")]
-    if not key:
-        if any(field.type == "table" for field in own):
-            raise ValueError(f"the child tables of {name} need a key to refer to")
-        return {name: rows.select(visible)}
-    roots = {f"_root_{part}": F.col(part) for part in key}
-    rows = rows.withColumns({"_row_id": F.md5(F.to_json(F.struct(*key))), **roots})
-    children = _children(rows, document(), F.col(column), layout, (), name, list(roots))
-    return {name: rows.select(*visible, "_row_id"), **children}
-
-
-def _children(
+    return _tables(parsed, document(), F.col(column), [column, PARSED], layout, (), name)
+
+
+def _tables(
     rows: DataFrame,
     value: Json,
     text: Column,
+    consumed: Sequence[str],
     layout: Sequence[Field],
     table: Path,
     name: str,
-    roots: Sequence[str],
 ) -> dict[str, DataFrame]:
-    tables = {}
-    for array in (f for f in layout if f.type == "table" and _table_of(f.path) == table):
-        child, child_name = (*array.path, None), f"{name}{PATH_SEPARATOR}{array.name}"
+    """One table and all below it. Each of ``rows`` holds one ``value`` and its source ``text``."""
+    own = [field for field in layout if _table_of(field.path) == table]
+    tables = {name: rows.select("*", *_columns(own, value, text)).drop(*consumed)}
+    for array in (field for field in own if field.type == "table"):
+        child = (*array.path, None)
         below = [field for field in layout if field.path[: len(child)] == child]
         array_value, array_text = _locate(array.path, value, text)
-        if not any(field.type in ("json", "misfit") for field in below):
-            array_text = F.lit("[]")
-        texts = F.coalesce(F.from_json(array_text, "array<string>"), F.array())
+        needs_text = any(field.type in ("json", "misfit") for field in below)
+        texts = F.from_json(array_text if needs_text else F.lit("[]"), "array<string>")
         elements = F.arrays_zip(array_value.elements().alias("value"), texts.alias("text"))
         exploded = rows.select(
-            *roots,
+            F.col("_root_id" if table else "_row_id").alias("_root_id"),
             F.col("_row_id").alias("_parent_id"),
             F.posexplode(elements).alias("_position", "_element"),
         ).withColumn("_row_id", F.concat_ws("/", "_parent_id", F.lit(array.name), "_position"))
-        element = Json(F.col("_element.value")), F.col("_element.text")
-        columns = _columns([f for f in below if _table_of(f.path) == child], *element)
-        tables[child_name] = exploded.select("*", *columns).drop("_element")
-        tables |= _children(exploded, *element, below, child, child_name, roots)
+        element, child_name = F.col("_element"), f"{name}{PATH_SEPARATOR}{array.name}"
+        tables |= _tables(exploded, Json(element.value), element.text, ["_element"], below, child, child_name)
     return tables
 
 
@@ -152,7 +138,6 @@ def _columns(fields: Sequence[Field], row_value: Json, row_text: Column) -> list
 
 
 def _json_text(value: Json, text: Column) -> Column:
-    # A Variant sorts its keys, so containers are taken from the source text instead.
     is_container = value.is_object() | value.is_array()
     scalar = F.nullif(F.to_json(value.value()), F.lit("null"))
     return F.when(is_container, unescape_astral(text)).otherwise(scalar)
@@ -161,8 +146,7 @@ def _json_text(value: Json, text: Column) -> Column:
 def _locate(path: Path, row_value: Json, row_text: Column) -> tuple[Json, Column]:
     """The parsed value and the source text at ``path``, given those of a row of its table."""
     keys = path[len(_table_of(path)) :]
-    text = reduce(lambda outer, key: F.from_json(outer, "map<string,string>")[key], keys, row_text)
-    return reduce(Json.__getitem__, keys, row_value), text
+    return reduce(Json.__getitem__, keys, row_value), reduce(member_text, keys, row_text)
 
 
 def _table_of(path: Path) -> Path:

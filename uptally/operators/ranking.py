@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def top_per_group(

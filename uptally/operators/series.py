@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uptally.functions.calendar import Moment, instant, month_start, utc_date, within
 
-type Step = Literal["day", "week", "month"]
+Step = Literal["day", "week", "month"]
 
 _DAYS = {"day": 1, "week": 7}
 

@@ -5,12 +5,12 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from uptally.errors import fail_on_any
 from uptally.functions.json import Json, document
 
-type DriftMode = Literal["freeze", "discard_row", "discard_value"]
+DriftMode = Literal["freeze", "discard_row", "discard_value"]
 
 
 def violations(parsed: DataFrame, model: StructType, key: Sequence[str]) -> DataFrame:
@@ -21,10 +21,12 @@ def violations(parsed: DataFrame, model: StructType, key: Sequence[str]) -> Data
     field cannot hold has the ``wrong_type``.
     """
     record = document()
-    findings = F.array(_finding(~record.is_object(), "$", "malformed"), *_check(record, model, ""))
-    return parsed.select(*key, F.explode(findings).alias("found")).dropna(subset="found").select(
-        *key, "found.*"
-    )
+    problems = {"$": F.when(~record.is_object(), "malformed"), **dict(_problems(record, model, ""))}
+    checked = parsed.select(*key, F.array(*problems.values()).alias("problems"))
+    named = F.map_from_arrays(F.lit(list(problems)), "problems")
+    has_any = F.array_max("problems").isNotNull()
+    found = F.when(has_any, F.map_filter(named, lambda _, problem: problem.isNotNull()))
+    return checked.select(*key, F.explode(found).alias("path", "problem"))
 
 
 def typed_columns(model: StructType) -> list[Column]:
@@ -53,19 +55,18 @@ def hold_to_columns(
     return rows.where(~drifts) if mode == "discard_row" else rows
 
 
-def _check(record: Json, model: StructType, prefix: str) -> Iterator[Column]:
+def _problems(record: Json, model: StructType, prefix: str) -> Iterator[tuple[str, Column]]:
+    """Each field's path, and its problem or null."""
+    keys_required = record.is_object() if prefix else F.lit(False)
     for field in model:
         value, path = record[field.name], prefix + field.name
-        nested = isinstance(field.dataType, StructType)
-        fits = value.is_object() if nested else value.typed(field.dataType).isNotNull()
-        problem = _finding(value.is_filled(), path, "wrong_type")
-        if prefix:
-            absent = ~value.exists() & record.is_object()
-            problem = F.coalesce(problem, _finding(absent, path, "missing"))
-        yield F.when(~fits, problem)
-        if nested:
-            yield from _check(value, field.dataType, f"{path}.")
-
-
-def _finding(condition: Column, path: str, problem: str) -> Column:
-    return F.when(condition, F.struct(F.lit(path).alias("path"), F.lit(problem).alias("problem")))
+        match field.dataType:
+            case StructType():
+                fits = value.is_object()
+                yield from _problems(value, field.dataType, f"{path}.")
+            case StringType():
+                fits = value.is_text()
+            case other:
+                fits = value.typed(other).isNotNull()
+        problem = F.when(fits, None).when(value.is_filled(), "wrong_type")
+        yield path, problem.when(~value.exists() & keys_required, "missing")

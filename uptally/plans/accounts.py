@@ -16,7 +16,9 @@ from uptally.operators.joins import union_by_name
 from uptally.plans.defaults import RUN_TIMES, store_folder
 from uptally.replication.full import copy_table
 from uptally.replication.history import table_as_of
-from uptally.replication.incremental import append_changes
+from uptally.replication.incremental import append_changes, merge_changes
+from uptally.replication.reconcile import differences
+from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.load_files import FileFormat, upload
 from uptally.sinks.table import Table
 from uptally.sources.tables import read_table
@@ -62,6 +64,20 @@ def replicate_custom_cursor(
     return table.read().select("id", "run_no", "revision", "amount")
 
 
+def audit_replica_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[str] = RUN_TIMES,
+    store: str | None = None,
+) -> DataFrame:
+    """Keep a replica by its ``updated`` cursor, then list the changes that the cursor has missed."""
+    versions = _versions(spark, data_dir).select("id", "name", "amount", "flag", "updated", "committed_at")
+    replica = KeyedTable(spark, store_folder(spark, store), ["id"])
+    for now in run_times:
+        merge_changes(table_as_of(versions, now), replica, Cursor("updated"))
+    return differences(table_as_of(versions, run_times[-1]), replica.read(), ["id"])
+
+
 def extract_newest_chunk(
     spark: SparkSession,
     data_dir: str,

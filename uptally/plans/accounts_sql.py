@@ -43,6 +43,22 @@ THEN split_part(revision, '.', 1)::BIGINT * 1000000000 + split_part(revision, '.
 REPLICATE_CUSTOM_CURSOR = f"""
 WITH {cursor_runs(_REVISION, "place IS NOT NULL")} SELECT id, run_no, revision, amount FROM loaded_3"""
 
+AUDIT_REPLICA_GAPS = f"""
+WITH {cursor_runs("updated")}, held AS (
+    FROM loaded_3 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_no DESC) = 1
+), wanted AS (
+    FROM versions WHERE committed_at <= '2025-02-14'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY committed_at DESC) = 1
+)
+SELECT id, if(run_no IS NULL, 'missing', 'stale') AS problem,
+       CASE WHEN problem = 'stale' THEN list_filter([
+           if(wanted.name IS DISTINCT FROM held.name, 'name', NULL),
+           if(wanted.amount IS DISTINCT FROM held.amount, 'amount', NULL),
+           if(wanted.flag IS DISTINCT FROM held.flag, 'flag', NULL),
+           if(wanted.updated IS DISTINCT FROM held.updated, 'updated', NULL)
+       ], lambda found: found IS NOT NULL) END AS stale_columns
+FROM wanted LEFT JOIN held USING (id) WHERE problem = 'missing' OR len(stale_columns) > 0"""
+
 EXTRACT_NEWEST_CHUNK = f"""
 WITH {VERSIONS}
 SELECT id, (row_number() OVER (ORDER BY updated DESC, id))::INT AS position, updated, name, amount

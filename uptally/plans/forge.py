@@ -101,6 +101,17 @@ def audit_cursor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphql.audit_crawls(_pages(spark, data_dir))
 
 
+def rate_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and the API credit that each repository's lists took, day by day."""
+    return graphql.rate_limit_usage(_pages(spark, data_dir), [*REPOSITORY, "node_type"])
+
+
+def withdrawn_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that a later complete crawl no longer shows, with when each was last seen."""
+    gone = forge.vanished_entries(_pages(spark, data_dir), "stargazers")
+    return gone.select(*REPOSITORY, "id", "login", F.col("fetched_at").alias("last_seen_at"), "gone_by")
+
+
 def load_repo_events(
     spark: SparkSession,
     data_dir: str,

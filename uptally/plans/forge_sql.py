@@ -146,8 +146,8 @@ SELECT page_id, coalesce(failure, if(entries IS NULL, 'malformed', 'ok')) AS out
        entries, end_cursor, cost, remaining
 FROM responses LEFT JOIN ok USING (page_id)"""
 
-AUDIT_CURSOR_CHAINS = f"""
-WITH RECURSIVE {_PAGES}, links AS MATERIALIZED (
+_CRAWLS = f"""
+RECURSIVE {_PAGES}, links AS MATERIALIZED (
     SELECT crawl_id, page_id, page_after, end_cursor, len(items) AS size
     FROM usable WHERE items IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY crawl_id, page_after ORDER BY page_id DESC) = 1
@@ -157,11 +157,32 @@ WITH RECURSIVE {_PAGES}, links AS MATERIALIZED (
     SELECT links.crawl_id, links.end_cursor, links.size, list_append(seen, page_id)
     FROM walk JOIN links ON links.crawl_id = walk.crawl_id AND page_after = walk.end_cursor
     WHERE walk.size > 0 AND NOT list_contains(seen, page_id)
+), crawls AS (
+    SELECT crawl_id, count(size)::INT AS pages, coalesce(sum(size), 0)::BIGINT AS entries,
+           coalesce(min(size) = 0, false) AS complete,
+           if(complete, NULL, last(end_cursor ORDER BY len(seen))) AS resume_after
+    FROM (SELECT DISTINCT crawl_id FROM graphql_pages) LEFT JOIN walk USING (crawl_id) GROUP BY crawl_id
+)"""
+
+AUDIT_CURSOR_CHAINS = f"WITH {_CRAWLS} FROM crawls"
+
+RATE_LIMIT_USAGE = f"""
+WITH {_PAGES}
+SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, {_REPOSITORY}, node_type, count(*) AS calls,
+       count(failure) AS failed_calls,
+       coalesce(sum((doc ->> '$.data.rateLimit.cost')::BIGINT) FILTER (failure IS NULL), 0)::BIGINT AS cost,
+       min((doc ->> '$.data.rateLimit.remaining')::BIGINT) FILTER (failure IS NULL) AS lowest_remaining
+FROM responses GROUP BY 1, 2, 3, 4"""
+
+WITHDRAWN_STARS = f"""
+WITH {_CRAWLS}, proofs AS (
+    SELECT {_REPOSITORY}, min(fetched_at) AS started FROM graphql_pages JOIN crawls USING (crawl_id)
+    WHERE complete AND node_type = 'stargazers' GROUP BY {_REPOSITORY}, crawl_id
 )
-SELECT crawl_id, count(size)::INT AS pages, coalesce(sum(size), 0)::BIGINT AS entries,
-       coalesce(min(size) = 0, false) AS complete,
-       if(complete, NULL, last(end_cursor ORDER BY len(seen))) AS resume_after
-FROM (SELECT DISTINCT crawl_id FROM graphql_pages) LEFT JOIN walk USING (crawl_id) GROUP BY crawl_id"""
+SELECT {_REPOSITORY}, key AS id, item ->> '$.node.login' AS login,
+       timezone('UTC', fetched_at) AS last_seen_at, timezone('UTC', max(started)) AS gone_by
+FROM latest JOIN proofs USING ({_REPOSITORY})
+WHERE node_type = 'stargazers' AND fetched_at < started GROUP BY 1, 2, 3, 4, 5"""
 
 _EVENT_RUNS = "".join(
     f""", loaded_{run} AS (

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from uptally.functions.calendar import parse_instant
 from uptally.operators.steps import Step, apply_steps
-from uptally.plans.defaults import NEWS_API, store_folder
+from uptally.plans.defaults import FORGE_API, NEWS_API, store_folder
 from uptally.rest import crawl, paging, records, requests
-from uptally.rest.loader import Resource, RestLoad, RestSource
+from uptally.rest.config import Resource, RestSource
+from uptally.rest.loader import RestLoad
 from uptally.rest.records import record
 from uptally.rest.rules import RemoveField, Rule, apply_rules
 from uptally.sinks.table import Table
@@ -24,24 +25,32 @@ RESPONSE_RULES = (
     Rule(status=200, rewrite=RemoveField("email")),
 )
 
+SEARCH_RESULTS = crawl.Listing(["hits"], paging.PageNumber(total_path="nbPages"))
 STORIES = Resource(
     name="story",
     path="search?tags=story",
-    data_path="hits",
-    paging=paging.PageNumber(total_path="nbPages"),
+    listing=SEARCH_RESULTS,
     hints={"story_id": "bigint", "title": "text", "updated_at": "timestamp"},
 )
 STORY_COMMENTS = Resource(
     name="story_comments",
     path="/search?tags=comment,story_{story_id}",
-    data_path="hits",
-    paging=paging.PageNumber(total_path="nbPages"),
+    listing=SEARCH_RESULTS,
     parent="story",
     carried=["story_id", "title"],
     hints={"id": "bigint", "comment_text": "text", "updated_at": "timestamp"},
 )
 NEWS_SEARCH = RestSource(NEWS_API, [STORIES, STORY_COMMENTS])
 
+RELEASES = Resource(
+    name="releases",
+    path="releases",
+    listing=crawl.Listing(["$"], paging.HeaderLink()),
+    hints={"id": "bigint", "tag": "text", "updated_at": "timestamp", "assets[].name": "text"},
+    write="merge",
+    key=["_endpoint", "id"],
+)
+
 
 def select_records(
     spark: SparkSession, data_dir: str, data_paths: Mapping[str, str] = DATA_PATHS
@@ -49,7 +58,7 @@ def select_records(
     """Every record of every successful response, with its id, its time and its JSON text."""
     is_story = F.col("resource") == "story"
     record_id = F.when(is_story, record()["story_id"].integer()).otherwise(record()["id"].integer())
-    return records.select_records(_responses(spark, data_dir), "data", data_paths).select(
+    return records.select_records(_responses(spark, data_dir), "data", by_resource=data_paths).select(
         "response_id",
         "position",
         "resource",
@@ -132,6 +141,19 @@ def load_rest_news_search(
     )
 
 
+def load_rest_release_assets(
+    spark: SparkSession, data_dir: str, load_id: str = "first", store: str | None = None
+) -> DataFrame:
+    """Merge every team's releases on their id, and list the child table of their assets."""
+    fetcher = crawl.RecordedPages(_responses(spark, data_dir))
+    load = RestLoad(spark, RestSource(FORGE_API, [RELEASES]), fetcher, store_folder(spark, store), load_id)
+    load.run(endpoints={"releases": _responses(spark, data_dir, "releases")})
+    releases = load.table(RELEASES).read().select("_row_id", "_endpoint", "id", "tag")
+    assets = load.table(RELEASES, "releases__assets").read().withColumnRenamed("_position", "position")
+    listed = assets.join(releases.toDF("_parent_id", "endpoint", "release_id", "tag"), "_parent_id")
+    return listed.select("endpoint", "release_id", "tag", "position", "name")
+
+
 def _responses(spark: SparkSession, data_dir: str, resource: str | None = None) -> DataFrame:
     responses = read_table(spark, data_dir, "rest_pages")
     return responses.where(F.col("resource") == resource) if resource else responses

@@ -129,3 +129,23 @@ SELECT story.endpoint AS story_endpoint, (story.hit ->> '$.story_id')::BIGINT AS
        story.hit ->> '$.title' AS _story_title
 FROM listed story JOIN listed note ON note.endpoint = {_COMMENTS_OF} || (story.hit ->> '$.story_id')
 WHERE story.endpoint IN (SELECT endpoint FROM rest_pages WHERE resource = 'story')"""
+
+LOAD_REST_RELEASE_ASSETS = f"""
+WITH RECURSIVE {_RESPONSES}, filled AS MATERIALIZED (
+    SELECT endpoint, page_token, fetched_at, header_next, {elements("doc")} AS items
+    FROM answers WHERE len(items) > 0
+), walk AS (
+    SELECT DISTINCT endpoint, '' AS token FROM rest_pages WHERE resource = 'releases'
+    UNION
+    SELECT endpoint, header_next FROM walk JOIN filled USING (endpoint) WHERE coalesce(page_token, '') = token
+), releases AS (
+    SELECT endpoint, (item ->> '$.id')::BIGINT AS release_id, item ->> '$.tag' AS tag,
+           json_extract(item, '$.assets[*]') AS assets
+    FROM (SELECT endpoint, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS place
+          FROM walk JOIN filled USING (endpoint) WHERE coalesce(page_token, '') = token)
+    WHERE release_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY endpoint, release_id ORDER BY fetched_at DESC, place DESC) = 1
+)
+SELECT endpoint, release_id, tag, (generate_subscripts(assets, 1) - 1)::INT AS position,
+       unnest(assets) ->> '$.name' AS name
+FROM releases"""

@@ -64,6 +64,13 @@ def score_comment_text(
     return (scorer or sentiment.WordList())(texts, "comment_text").drop("comment_text")
 
 
+def keyword_sentiment(
+    spark: SparkSession, data_dir: str, scorer: sentiment.Scorer | None = None
+) -> DataFrame:
+    """How each keyword is talked about, week by week."""
+    return news.keyword_sentiment(*_read(spark, data_dir, "story_hits", "comment_hits"), scorer)
+
+
 def learn_comment_sentiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save a sentiment scorer on the labelled comments, and apply it to all of them."""
     comment_hits, labels = _read(spark, data_dir, "comment_hits", "comment_labels")

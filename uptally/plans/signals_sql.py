@@ -65,6 +65,14 @@ FROM comments LEFT JOIN tree USING (comment_id)"""
 SCORE_COMMENT_TEXT = f"""
 WITH {_COMMENTS} SELECT comment_id, story_id, positive_words, negative_words, sentiment FROM comments"""
 
+KEYWORD_SENTIMENT = f"""
+WITH {_COMMENTS}
+SELECT tool_name, date_trunc('week', timezone('UTC', created_at))::DATE AS week_start_date,
+       count(*) AS comments, count(*) FILTER (sentiment > 0) AS positive,
+       count(*) FILTER (sentiment < 0) AS negative, avg(sentiment) AS mean_sentiment
+FROM comments JOIN (SELECT DISTINCT tool_name, story_id FROM story_hits) USING (story_id)
+WHERE created_at IS NOT NULL AND comment_text IS NOT NULL GROUP BY 1, 2"""
+
 LOAD_SEARCH_INTEREST = f"""
 WITH RECURSIVE {_READINGS}, runs AS (
     SELECT comparison_id, pulled_at, timezone('UTC', pulled_at)::DATE AS today, list(date) AS dates,

@@ -6,18 +6,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.json import PARSED, document, parse_documents
+from uptally.functions.json import document, parse_documents
 from uptally.operators.chains import follow_chains
 from uptally.operators.joins import join_on, without_keys_of
 from uptally.operators.ranking import latest_per_key
 from uptally.rest.paging import Paging
 from uptally.rest.rules import Rule, outcome
-from uptally.session import materialize
+from uptally.session import materialize, materialize_counting
 from uptally.sinks.table import Table
 
 REQUEST = ["endpoint", "page_token"]
 RESPONSE = [*REQUEST, "fetched_at", "status", "link_header", "body"]
-UNANSWERED = ("missing", "failed")
 
 
 @dataclass(frozen=True)
@@ -25,34 +24,46 @@ class Listing:
     """How to read the pages of an endpoint.
 
     The records are the first array found at one of ``data_paths``; with ``single_record``, an
-    object there is the one record.
+    object there is the one record. With a JSON ``payload``, pages are asked for by POST.
     """
 
     data_paths: Sequence[str] = ("$",)
     paging: Paging = field(default_factory=Paging)
     rules: Sequence[Rule] = ()
     single_record: bool = False
+    payload: str | None = None
+
+    def address(self, requests: DataFrame) -> DataFrame:
+        """Add the ``url`` and ``payload`` that ask for each ``endpoint`` and ``page_token``."""
+        return requests.withColumns({"payload": F.lit(self.payload).cast("string"), **self.paging.request()})
 
     def inspect(self, responses: DataFrame) -> DataFrame:
-        """Add each page's ``state`` (``good``, ``ignored``, ``failed``), ``records``, ``next_token``."""
+        """Add each page's ``records``, its ``next_token`` and its ``state``.
+
+        A page is ``good``, ``ignored`` by a rule, ``missing`` for lack of an answer, or ``failed``.
+        """
         places = [document().at(path) for path in self.data_paths]
         sizes = [place.length() for place in places]
         if self.single_record:
             sizes += [F.when(place.is_object(), 1) for place in places]
         ignored, records = outcome(self.rules) == "ignored", F.col("records")
-        state = F.when(records >= 0, "good").when(ignored, "ignored").otherwise("failed")
+        state = (
+            F.when(records.isNotNull(), "good")
+            .when(F.isnull("fetched_at"), "missing")
+            .when(ignored, "ignored")
+            .otherwise("failed")
+        )
+        next_token = F.when(records > 0, self.paging.next_token(document()))
         return (
             parse_documents(responses.select(RESPONSE), "body")
             .withColumn("records", F.when((F.col("status") == 200) & ~ignored, F.coalesce(*sizes)))
-            .withColumn("state", state)
-            .withColumn("next_token", F.when(records > 0, self.paging.next_token(document())))
-            .drop(PARSED)
+            .select(*RESPONSE, records, next_token.alias("next_token"), state.alias("state"))
         )
 
 
-# Answers requests, at most one per endpoint, with the RESPONSE columns. A fetcher leaves out the
-# requests that got no answer, and may add the pages that follow an answered one.
-type Fetcher = Callable[[DataFrame, Listing], DataFrame]
+# Turns requests, at most one per endpoint, into rows of the RESPONSE columns. A request that got no
+# answer has nulls beside its endpoint and token. A fetcher may add the pages that follow a request.
+Fetcher = Callable[[DataFrame, Listing], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -66,15 +77,16 @@ class RecordedPages:
     read_ahead: bool = True
 
     def __call__(self, requests: DataFrame, listing: Listing) -> DataFrame:
-        if not self.read_ahead:
-            asked = join_on(self.responses, requests, REQUEST, "left_semi")
-            return latest_per_key(asked, REQUEST, ["response_id"]).select(RESPONSE)
-        starts = requests.select("endpoint", F.col("page_token").alias("start"))
-        listed = self.responses.join(starts, "endpoint", "left_semi")
-        pages = listing.inspect(latest_per_key(listed, REQUEST, ["response_id"]))
-        pages = materialize(pages.join(starts, "endpoint"), "archive")
-        is_start = F.col("page_token").eqNullSafe(F.col("start"))
-        return follow_chains(pages, ["endpoint"], "page_token", "next_token", is_start).select(RESPONSE)
+        asked = requests.select(REQUEST)
+        relevant = join_on(self.responses, asked, REQUEST[:1] if self.read_ahead else REQUEST, "left_semi")
+        answers = latest_per_key(relevant, REQUEST, ["response_id"])
+        if self.read_ahead:
+            starts = asked.toDF("endpoint", "start")
+            answers = materialize(listing.inspect(answers).join(starts, "endpoint"), "archive")
+            is_start = F.col("page_token").eqNullSafe(F.col("start"))
+            reached = follow_chains(answers, ["endpoint"], "page_token", "next_token", is_start)
+            asked = asked.unionByName(_follow_ups(reached)).distinct()
+        return join_on(asked, answers.select(RESPONSE), REQUEST, "left")
 
 
 def crawl(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, landed: Table) -> None:
@@ -82,23 +94,23 @@ def crawl(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, landed: Tabl
 
     All listings advance together, and each wave of requests is committed before the next is derived
     from it. The landed pages are the only state, so a stopped crawl resumes where it was, and a link
-    back to a landed page ends its listing. A request without an answer lands as ``missing``.
+    back to a landed page ends its listing.
     """
     wanted = endpoints.select("endpoint", F.lit(None).cast("string").alias("page_token"))
     if landed.exists:
         wanted = wanted.unionByName(_follow_ups(landed.read()))
     while True:
-        if landed.exists:
+        before = landed.version
+        if before:
             wanted = without_keys_of(wanted, landed.read(), REQUEST)
-        requests = materialize(wanted.distinct(), "requests")
-        if landed.exists and requests.isEmpty():
+        requests, count = materialize_counting(wanted.distinct(), F.lit(True), "requests")
+        if before and not count:
             return
-        responses = fetcher(requests.withColumns(listing.paging.request()), listing)
-        # Written once, so that nothing downstream can cause a page to be fetched again.
-        pages = materialize(listing.inspect(responses), "pages")
-        missing = join_on(requests, pages, REQUEST, "left_anti").withColumn("state", F.lit("missing"))
-        before = landed.version
-        landed.append_new(pages.unionByName(missing, allowMissingColumns=True), REQUEST)
+        responses = fetcher(listing.address(requests), listing)
+        if before:
+            known = landed.read().join(requests, "endpoint", "left_semi")
+            responses = join_on(responses, known, REQUEST, "left_anti")
+        landed.append(listing.inspect(responses))
         wanted = _follow_ups(landed.read_since(before))
 
 

@@ -1,10 +1,8 @@
-"""Loading a REST service that is described by configuration alone."""
+"""Loading a described REST service: crawl, select the records, flatten them, and write."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
-from graphlib import TopologicalSorter
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,79 +14,21 @@ from uptally.operators.cursors import Cursor
 from uptally.operators.joins import union_by_name
 from uptally.operators.normalize import infer_layout, normalize
 from uptally.operators.ranking import latest_per_key
-from uptally.operators.steps import Step, apply_steps
-from uptally.rest.crawl import REQUEST, UNANSWERED, Fetcher, Listing, crawl
-from uptally.rest.paging import Paging
+from uptally.operators.steps import apply_steps
+from uptally.rest.config import Resource, RestSource, WriteMode
+from uptally.rest.crawl import REQUEST, Fetcher, crawl
 from uptally.rest.records import RECORD, select_records
-from uptally.rest.requests import CursorParams, fill_template, inherited_name, placeholders
-from uptally.rest.rules import Rule, apply_rules
+from uptally.rest.requests import fill_template, inherited_name, placeholders
+from uptally.rest.rules import apply_rules
 from uptally.session import run_together
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.routed import RoutedTables
-from uptally.sinks.table import Table
+from uptally.sinks.table import State, Table
 
+# Where a record was found, and the names under which its row says so.
 ORIGIN = {"endpoint": "_endpoint", "page_token": "_page_token", "position": "_position"}
 
 
-@dataclass(frozen=True, eq=False)
-class Resource:
-    """One kind of record: where it is listed, how it is reshaped, and how it is written.
-
-    Attributes:
-        path: Below the base address. Each ``{column}`` is filled from a row of ``parent``.
-        carried: Parent columns that each record gets as ``_<parent>_<column>``.
-        hints: Column types by JSON path; all other types are inferred.
-        max_nesting: Levels of objects that become columns, and of arrays that become child tables.
-        write: ``merge`` keeps the last record of each ``key``; ``replace_groups`` swaps all stored
-            rows of a non-unique ``key``. Both also swap the child rows.
-        cursor: Asks only for records from the greatest stored value of a column on, and drops those
-            at that value whose ``key`` is stored already.
-        table_name: Routes appended records to one table per value of this expression.
-    """
-
-    name: str
-    path: str
-    params: Mapping[str, str] = field(default_factory=dict)
-    data_path: str = "$"
-    paging: Paging = field(default_factory=Paging)
-    single_record: bool = False
-    rules: Sequence[Rule] = ()
-    parent: str | None = None
-    carried: Sequence[str] = ()
-    hints: Mapping[str, str] = field(default_factory=dict)
-    max_nesting: int = 2
-    steps: Sequence[Step] = ()
-    write: Literal["append", "replace", "merge", "replace_groups"] = "append"
-    key: Sequence[str] = ()
-    cursor: CursorParams | None = None
-    table_name: Column | None = None
-
-    def __post_init__(self):
-        if self.write not in ("append", "replace", "merge", "replace_groups"):
-            raise ValueError(f"{self.name} has the unknown write mode {self.write!r}")
-        if (self.is_keyed or self.cursor) and not self.key:
-            raise ValueError(f"{self.name} needs a key")
-        if (placeholders(self.path) or self.carried) and not self.parent:
-            raise ValueError(f"{self.name} refers to a parent but has none")
-
-    @property
-    def is_keyed(self) -> bool:
-        return self.write in ("merge", "replace_groups")
-
-
-@dataclass(frozen=True)
-class RestSource:
-    base_url: str
-    resources: Sequence[Resource]
-
-    def parents_first(self) -> list[Resource]:
-        by_name = {resource.name: resource for resource in self.resources}
-        if unknown := {r.parent for r in self.resources if r.parent} - set(by_name):
-            raise ValueError(f"unknown parent resources {sorted(unknown)}")
-        needs = {r.name: [r.parent] if r.parent else [] for r in self.resources}
-        return [by_name[name] for name in TopologicalSorter(needs).static_order()]
-
-
 @dataclass(frozen=True)
 class RestLoad:
     """One load of a source into the tables under ``root``.
@@ -104,124 +44,133 @@ class RestLoad:
     load_id: str
 
     def run(self, endpoints: Mapping[str, DataFrame] | None = None, strict: bool = False) -> None:
-        """Load every resource. ``endpoints`` can give one many addresses in place of its own.
+        """Load every resource. ``endpoints`` can give one a table of addresses in place of its own.
 
         ``strict`` fails on a resource's :meth:`problems` before its records are written.
         """
         for resource in self.source.parents_first():
-            if self.table(resource).state.get("load_id") != self.load_id:
+            if not self._has_reached(self.table(resource)):
                 self._load(resource, (endpoints or {}).get(resource.name), strict)
 
     def table(self, resource: Resource, child: str | None = None) -> Table:
         """The table of a resource, or one of its child tables by its full name."""
         path = f"{self.root}/tables/{child or resource.name}"
-        if resource.is_keyed:
+        if resource.is_merged:
             return KeyedTable(self.spark, path, _root_key(resource) if child else resource.key)
         if resource.table_name is not None and not child:
             return RoutedTables(self.spark, path, resource.table_name)
         return Table(self.spark, path)
 
     def problems(self, resource: Resource) -> DataFrame:
-        """This load's unanswered requests, and the parent records that gave no request."""
+        """This load's failed requests, the parents that gave no request, and the keyless records."""
         return self._working(resource.name, "problems").read()
 
-    def _working(self, resource: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/loads/{self.load_id}/{resource}/{name}")
-
     def _load(self, resource: Resource, endpoints: DataFrame | None, strict: bool) -> None:
         target, landed = self.table(resource), self._working(resource.name, "pages")
-        cursor = Cursor(resource.cursor.column) if resource.cursor else None
-        mark = cursor.mark(target.read_newest()) if cursor and target.exists else None
-
-        requests, problems = self._requests(resource, endpoints, mark)
-        listing = Listing([resource.data_path], resource.paging, resource.rules, resource.single_record)
-        crawl(requests, listing, self.fetcher, landed)
-        unanswered = landed.read().where(F.col("state").isin(*UNANSWERED))
-        problems = [unanswered.select(*REQUEST, "status", F.col("state").alias("problem")), *problems]
-        self._working(resource.name, "problems").replace(union_by_name(problems))
+        mark = None
+        if resource.cursor and target.exists:
+            mark = Cursor(resource.cursor.column).mark(target.read_newest())
+        requests = self._requests(resource, endpoints, mark)
+        crawl(requests, resource.listing, self.fetcher, landed)
+
+        records = self._records(resource, landed.read(), requests)
+        layout = infer_layout(records, resource.max_nesting, resource.hints, target.state.get("layout", ()))
+        children = normalize(records, "_text", layout, resource.name)
+        rows = apply_steps(children.pop(resource.name), resource.steps)
+        batch = self._working(resource.name, "records")
+        batch.replace(_past_mark(resource, rows, target, mark) if resource.cursor else rows)
+
+        self._report_problems(resource, landed.read(), batch.read())
         if strict:
             fail_on_any(self.problems(resource), f"problems with {resource.name}")
-
-        records = _records(resource, landed.read(), requests, self.load_id)
-        earlier = target.state.get("layout", ())
-        layout = infer_layout(records, resource.max_nesting, resource.hints, earlier)
-        children = normalize(records, "_text", layout, resource.name, key=["_origin"])
-        rows = apply_steps(children.pop(resource.name).drop("_origin"), resource.steps)
-        if cursor:
-            start = resource.cursor.initial if mark is None else mark
-            rows = cursor.window(rows, start, resource.cursor.end)
-            rows = rows if mark is None else cursor.unseen(rows, target.read(), mark, resource.key)
-        if resource.write == "merge":
-            rows = latest_per_key(rows, resource.key, ["_fetched_at", "_position", "_row_id"])
-
-        batch = self._working(resource.name, "records")
-        batch.replace(rows)
         self._write(resource, batch.read(), children, {"layout": layout})
 
-    def _requests(
-        self, resource: Resource, endpoints: DataFrame | None, mark: Column | None
-    ) -> tuple[DataFrame, list[DataFrame]]:
-        """The endpoints to list with what their records inherit, and any unusable parents."""
+    def _requests(self, resource: Resource, endpoints: DataFrame | None, mark: Column | None) -> DataFrame:
+        """Each ``endpoint`` to list, with the columns that its records inherit."""
         params = {name: F.lit(value) for name, value in resource.params.items()}
         if resource.cursor:
             params |= resource.cursor.bind(F.lit(mark))
         if endpoints is not None:
-            address = with_params(F.col("endpoint"), params)
-            return endpoints.select(address.alias("endpoint")).distinct(), []
-        address = with_params(join_url(F.lit(self.source.base_url), fill_template(resource.path)), params)
-        if not resource.parent:
-            return self.spark.range(1).select(address.alias("endpoint")), []
+            return endpoints.select(with_params(F.col("endpoint"), params).alias("endpoint")).distinct()
 
-        parents = self._working(resource.parent, "records").read()
-        inherited = [F.col(c).alias(inherited_name(resource.parent, c)) for c in resource.carried]
-        requests = parents.where(address.isNotNull()).select(
-            address.alias("endpoint"), F.col("_row_id").alias("_parent_id"), *inherited
-        )
-        lacking = [F.when(F.isnull(c), f"missing_{c}") for c in placeholders(resource.path)]
-        unusable = parents.where(address.isNull()).select(
-            *[F.col(stored).alias(name) for name, stored in ORIGIN.items()],
-            F.concat_ws(",", *lacking).alias("problem"),
+        address = join_url(F.lit(self.source.base_url), fill_template(resource.path))
+        endpoint = with_params(address, params).alias("endpoint")
+        if not resource.parent:
+            return self.spark.range(1).select(endpoint)
+        inherited = [F.col(name).alias(inherited_name(resource.parent, name)) for name in resource.carried]
+        parents = self._working(resource.parent, "records").read().where(address.isNotNull())
+        return parents.select(endpoint, F.col("_row_id").alias("_parent_id"), *inherited)
+
+    def _records(self, resource: Resource, pages: DataFrame, requests: DataFrame) -> DataFrame:
+        """The parsed records of the good pages, once for each parent that asked for their listing."""
+        good = apply_rules(pages.where(F.col("state") == "good"), resource.listing.rules)
+        records = select_records(good, *resource.listing.data_paths).select(
+            *ORIGIN, F.col("fetched_at").alias("_fetched_at"), F.to_json(RECORD).alias("_text")
         )
-        return requests, [unusable]
+        identity = F.struct(F.lit(self.load_id), "page_token", "position", *requests.columns)
+        rows = records.join(requests, "endpoint").withColumn("_row_id", F.md5(F.to_json(identity)))
+        return parse_documents(rows.withColumnsRenamed(ORIGIN), "_text")
+
+    def _report_problems(self, resource: Resource, pages: DataFrame, rows: DataFrame) -> None:
+        unanswered = pages.where(F.col("state").isin("missing", "failed"))
+        problems = [
+            unanswered.select(*REQUEST, "status", F.col("state").alias("problem")),
+            _lacking(rows, resource.key),
+        ]
+        if resource.parent:
+            parents = self._working(resource.parent, "records").read()
+            problems.append(_lacking(parents, placeholders(resource.path)))
+        self._working(resource.name, "problems").replace(union_by_name(problems))
 
     def _write(
-        self, resource: Resource, rows: DataFrame, children: Mapping[str, DataFrame], state: dict
+        self, resource: Resource, rows: DataFrame, children: Mapping[str, DataFrame], state: State
     ) -> None:
         """The resource's own table is written last, so its commit marks the whole as done."""
-        done = {"load_id": self.load_id}
+        if resource.key:
+            rows = rows.dropna(subset=list(resource.key))
+        if resource.write == "merge":
+            rows = latest_per_key(rows, resource.key, ["_fetched_at", "_position", "_row_id"])
         roots = rows.select("_row_id", *resource.key).toDF("_root_id", *_root_key(resource))
+        writes = [partial(self._write_child, resource, *child, roots) for child in children.items()]
+        run_together(self.spark, *writes)
+        _store(self.table(resource), resource.write, rows, {**state, "load_id": self.load_id})
+
+    def _write_child(self, resource: Resource, name: str, rows: DataFrame, roots: DataFrame) -> None:
+        table, state = self.table(resource, name), {"load_id": self.load_id}
+        if self._has_reached(table):
+            return
+        if resource.is_merged:
+            table.replace_groups(rows.join(roots, "_root_id"), roots, state)
+        else:
+            _store(table, resource.write, rows.join(roots, "_root_id"), state)
+
+    def _has_reached(self, table: Table) -> bool:
+        return table.state.get("load_id") == self.load_id
 
-        def write_child(name: str, child_rows: DataFrame) -> None:
-            table = self.table(resource, name)
-            if table.state.get("load_id") != self.load_id:
-                root_id = F.substring_index("_parent_id", "/", 1)
-                kept = child_rows.drop("_root__origin").withColumn("_root_id", root_id).join(roots, "_root_id")
-                if resource.is_keyed:
-                    table.replace_groups(kept, roots, done)
-                else:
-                    _store(table, resource.write, kept, done)
-
-        run_together(self.spark, *[partial(write_child, *child) for child in children.items()])
-        _store(self.table(resource), resource.write, rows, state | done)
+    def _working(self, resource: str, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/loads/{self.load_id}/{resource}/{name}")
 
 
 def _root_key(resource: Resource) -> list[str]:
     return [f"_root_key_{column}" for column in resource.key]
 
 
-def _records(resource: Resource, pages: DataFrame, requests: DataFrame, load_id: str) -> DataFrame:
-    """The parsed records of the good pages, once for each parent that asked for their listing."""
-    good = apply_rules(pages.where(F.col("state") == "good"), resource.rules)
-    records = select_records(good, resource.data_path).select(
-        *ORIGIN, F.col("fetched_at").alias("_fetched_at"), F.to_json(RECORD).alias("_text")
-    )
-    identity = [*ORIGIN, *(["_parent_id"] if "_parent_id" in requests.columns else [])]
-    origin = F.struct(F.lit(load_id).alias("load_id"), *identity)
-    rows = records.join(requests, "endpoint").withColumn("_origin", origin)
-    return parse_documents(rows.withColumnsRenamed(ORIGIN), "_text")
+def _past_mark(resource: Resource, rows: DataFrame, target: Table, mark: Column | None) -> DataFrame:
+    """A service may ignore the cursor's parameters, so they are applied to the records as well."""
+    cursor = Cursor(resource.cursor.column)
+    if mark is None:
+        return cursor.window(rows, resource.cursor.initial, resource.cursor.end)
+    return cursor.unseen(cursor.window(rows, mark, resource.cursor.end), target.read(), mark, resource.key)
+
+
+def _lacking(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Where the rows came from that have no value in one of the columns."""
+    problem = F.concat_ws(",", *[F.when(F.isnull(name), f"missing_{name}") for name in columns])
+    origin = [F.col(stored).alias(name) for name, stored in ORIGIN.items()]
+    return rows.where(problem != "").select(*origin, problem.alias("problem"))
 
 
-def _store(table: Table, mode: str, rows: DataFrame, state: dict) -> None:
+def _store(table: Table, mode: WriteMode, rows: DataFrame, state: State) -> None:
     match mode:
         case "append":
             table.append(rows, state)

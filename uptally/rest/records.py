@@ -11,15 +11,15 @@ RECORD = "_record"
 
 
 def select_records(
-    responses: DataFrame, data_path: str, by_resource: Mapping[str, str] | None = None
+    responses: DataFrame, *data_paths: str, by_resource: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One row per record of each successful response, with its ``position``.
 
-    The records are the objects of the array at ``data_path``, or the one object there. The paths in
-    ``by_resource`` take precedence for those values of the ``resource`` column. Read a record's
-    fields through :func:`record`.
+    The records are the objects of the first array at one of ``data_paths`` or, failing that, the
+    one object at the first path. The paths in ``by_resource`` take precedence for those values of
+    the ``resource`` column. Read a record's fields through :func:`record`.
     """
-    found = _records_at(data_path)
+    found = _records_at(*data_paths)
     for resource, path in (by_resource or {}).items():
         found = F.when(F.col("resource") == resource, _records_at(path)).otherwise(found)
     parsed = parse_documents(responses.where(F.col("status") == 200), "body")
@@ -32,6 +32,6 @@ def record() -> Json:
     return Json(F.col(RECORD))
 
 
-def _records_at(path: str) -> Column:
-    data = document().at(path)
-    return F.coalesce(data.elements(), F.array(data.value()))
+def _records_at(*paths: str) -> Column:
+    places = [document().at(path) for path in paths]
+    return F.coalesce(*[place.elements() for place in places], F.array(places[0].value()))

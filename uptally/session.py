@@ -5,21 +5,31 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptally.folders import Folder
 
+Result = TypeVar("Result")
+
 CONCURRENT_JOBS = 8
 
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same plans batch after batch, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("uptally").config(map=settings or {})
+    builder = SparkSession.builder.appName("uptally").config(map=STARTUP_SETTINGS | (settings or {}))
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -35,6 +45,9 @@ def configure(spark: SparkSession) -> SparkSession:
         # List partition folders with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
+    if is_local(spark):
+        # Tasks are cheap on one machine, so even a small shuffle may as well use all cores.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -71,6 +84,13 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_counting(df: DataFrame, condition: Column, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting the rows that meet a condition while they are written."""
+    counter = Observation()
+    stored = materialize(df.observe(counter, F.count_if(condition).alias("rows")), label)
+    return stored, counter.get["rows"]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while several actions read it. Lost blocks are recomputed."""
@@ -81,7 +101,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

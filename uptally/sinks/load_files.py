@@ -17,7 +17,7 @@ from uptally.operators.types import type_family
 from uptally.session import scratch_folder
 from uptally.sinks.table import Table
 
-type FileFormat = Literal["csv", "parquet"]
+FileFormat = Literal["csv", "parquet"]
 
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00"}
 _CSV_OPTIONS = {

@@ -5,9 +5,9 @@ replace files that the same job is reading. Here every load is an ordinary Parqu
 new folder, followed by one small commit file that names the folders which are now current::
 
     downloads/
-        load=000001-5f0c…/package=alpha/part-….parquet
-        load=000002-b71e…/package=alpha/part-….parquet
-        _commits/000002.json
+        load=000000001-5f0c…/package=alpha/part-….parquet
+        load=000000002-b71e…/package=alpha/part-….parquet
+        _commits/000000002.json
 
 The commit also carries the job's own progress, so rows and progress change together or not at all.
 Nothing is ever deleted. A table expects one writer at a time.
@@ -28,8 +28,8 @@ from uptally.operators.joins import without_keys_of
 from uptally.operators.schemas import widen
 from uptally.session import configure, empty_frame
 
-type Partitions = Mapping[str, Collection]
-type State = Mapping[str, Any]
+Partitions = Mapping[str, Collection]
+State = Mapping[str, Any]
 
 COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,8 +58,8 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._write_options = write_options
-        versions = [int(name.removesuffix(".json")) for name, _ in self._folder.entries(COMMITS)]
-        self._known = self._read_commit(max(versions)) if versions else Commit()
+        newest = self._folder.last_matching(f"{COMMITS}/*.json")
+        self._known = self._read_commit(newest) if newest else Commit()
         self._new_partitioning = list(partition_by)
 
     @property
@@ -114,9 +114,10 @@ class Table:
         replaced = set(self._select(current, only))
         self._load(rows, [name for name in current if name not in replaced], only, state)
 
-    def compact(self) -> None:
-        """Rewrite the many small files of frequent appends as a single load."""
-        self.replace(self.read())
+    def compact(self, since: int = 0) -> None:
+        """Rewrite the many small loads made after version ``since`` as a single one."""
+        older = [name for name in self._head().folders if _version_of(name) <= since]
+        self._load(self.read_since(since), older, None, None)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read Parquet directly."""
@@ -138,7 +139,7 @@ class Table:
         version = base.version + 1
         rows = self._arrange(rows)
         schema = widen(StructType.fromJson(base.schema), rows.schema) if kept else rows.schema
-        load = f"load={version:06d}-{uuid.uuid4().hex}"
+        load = f"load={version:09d}-{uuid.uuid4().hex}"
         writer = rows.write.options(**self._write_options).partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/{load}")
 
@@ -157,12 +158,12 @@ class Table:
         self._known = commit
 
     def _head(self) -> Commit:
-        while self._folder.has(_commit_file(self._known.version + 1)):
-            self._known = self._read_commit(self._known.version + 1)
+        while self._folder.has(following := _commit_file(self._known.version + 1)):
+            self._known = self._read_commit(following)
         return self._known
 
-    def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+    def _read_commit(self, name: str) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(name)))
 
     def _leaves(self, load: str) -> list[str]:
         levels = [f"{column}=*" for column in self.partition_by]
@@ -189,7 +190,7 @@ class Table:
 
 
 def _commit_file(version: int) -> str:
-    return f"{COMMITS}/{version:06d}.json"
+    return f"{COMMITS}/{version:09d}.json"
 
 
 def _version_of(folder: str) -> int:

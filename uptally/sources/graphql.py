@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.errors import fail_on_any
+from uptally.functions.calendar import utc_date
 from uptally.functions.json import document, parse_documents
 from uptally.operators.chains import follow_chains
 from uptally.operators.ranking import latest_per_key
@@ -91,6 +92,17 @@ def page_report(pages: DataFrame, strict: bool = False) -> DataFrame:
     return report
 
 
+def rate_limit_usage(pages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per UTC day and group: the calls made, those that failed, and the API credit they used."""
+    calls = read_pages(pages).select("page_id", "fetched_at", *by, "failure", "cost", "remaining").distinct()
+    return calls.groupBy(utc_date("fetched_at").alias("fetch_date"), *by).agg(
+        F.count("*").alias("calls"),
+        F.count("failure").alias("failed_calls"),
+        F.zeroifnull(F.sum("cost")).alias("cost"),
+        F.min("remaining").alias("lowest_remaining"),
+    )
+
+
 def audit_crawls(pages: DataFrame) -> DataFrame:
     """Follow each crawl's cursors from its first page to see whether it reached its empty last one.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from uptally.session import configure
+from uptally.folders import Folder
+from uptally.session import configure, cores
 
 # One record of the package index's download log.
 DOWNLOAD = """
@@ -50,6 +51,11 @@ SCHEMAS = {
         fetched_at TIMESTAMP, status INT, link_header STRING, body STRING""",
 }
 
+# The tables that hold JSON documents, each under an id in its first column.
+JSON_TABLES = ("download_lines", "graphql_pages", "reaction_pages", "rest_pages")
+SPREAD_FROM_BYTES = 512 * 1024
+SPLITTABLE_BYTES = 32 * 1024 * 1024
+
 
 def download_model() -> StructType:
     return StructType.fromDDL(DOWNLOAD)
@@ -60,7 +66,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = configure(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    rows = reader.parquet(f"{data_dir}/{name}.parquet")
+    # Compressed JSON is small on disk but slow to parse, and a small file cannot be split.
+    if name in JSON_TABLES and len(rows.inputFiles()) < cores(spark):
+        size = Folder(spark, data_dir).size(f"{name}.parquet")
+        if SPREAD_FROM_BYTES < size < cores(spark) * SPLITTABLE_BYTES:
+            rows = rows.repartition(cores(spark), rows.columns[0])
+    return rows
 
 
 def read_arrivals(

@@ -15,7 +15,7 @@ from uptally.session import run_together
 from uptally.sinks.table import State, Table
 
 # Writes a batch to one table in a single commit, to which it passes the given state.
-type Write = Callable[[DataFrame, State], None]
+Write = Callable[[DataFrame, State], None]
 
 
 def start(
