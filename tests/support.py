@@ -52,9 +52,15 @@ def assert_same_table(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
 
 
 def final_plan(df: DataFrame) -> str:
-    """The physical plan that running ``df`` ends up with."""
+    """The physical plan that running ``df`` ends up with, without the plans that it started from."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_depth = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _signature(field: pyarrow.Field) -> tuple[str, str]:

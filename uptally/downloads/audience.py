@@ -89,7 +89,7 @@ def audience_segments(
     projects = log.where(F.col("project").isNotNull()).groupBy("project")
     profiles = projects.agg(downloads.alias("downloads"), *shares)
     profiles = materialize(profiles.where(F.col("downloads") >= min_downloads), "profiles")
-    if profiles.isEmpty():
+    if len(profiles.select(*matches).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*matches)))

@@ -105,5 +105,6 @@ def _top_by_project(weekly: DataFrame, dimension: str, as_of: Moment | None, k:
     """Unknown values compete for a place among the top ``k``, but are not shown."""
     total = F.sum("weekly_download_sum").alias("total_downloads")
     totals = _recent(weekly, as_of).groupBy(dimension, "project").agg(total)
-    leaders = top_values(totals, dimension, "total_downloads", k).dropna(subset=dimension)
-    return join_on(totals, leaders, [dimension], "left_semi").orderBy(F.desc("total_downloads"))
+    leaders = top_values(totals, dimension, "total_downloads", k).select(dimension).dropna()
+    # A semi join would be pushed below the aggregation, and the input would be read twice.
+    return join_on(totals, leaders, [dimension]).orderBy(F.desc("total_downloads"))

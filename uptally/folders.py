@@ -6,6 +6,11 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """Lists folders and handles small metadata files. Table data never passes through here."""
 
@@ -73,8 +78,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def _glob(self, pattern: str) -> Sequence:
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        return self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        return self._files.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
 
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.path}/")

@@ -75,10 +75,9 @@ def dates_between(first: Moment, last: Moment, step_days: int = 1) -> Column:
 
 
 def format_instant(timestamp: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
-    """Format an instant as a UTC clock shows it."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    elapsed = F.make_dt_interval(secs=F.unix_micros(timestamp).cast("decimal(19,0)") / 10**6)
-    return F.date_format(epoch + elapsed, pattern)
+    """Format an instant in UTC. ``date_format`` knows only the session's zone; JSON takes any."""
+    written = F.to_json(F.array(timestamp), {"timeZone": "UTC", "timestampFormat": pattern})
+    return F.from_json(written, "array<string>")[0]
 
 
 def parse_instant(text: Column) -> Column:

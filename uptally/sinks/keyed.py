@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptally.functions.names import quoted
 from uptally.operators.joins import join_on
 from uptally.operators.ranking import latest_per_key
 from uptally.session import cores
@@ -43,7 +44,7 @@ class KeyedTable(Table):
         settled by a hash of the row, so a retried task makes the same choice.
         """
         touched = self.partitions_of(batch)
-        rows = latest_per_key(batch, self.key, [*order_by, F.xxhash64("*")])
+        rows = latest_per_key(batch, self.key, [*order_by, _row_hash(batch)])
         rows = rows.withColumn("_incoming", F.lit(True))
         if touched:
             stored = self.read(touched).withColumn("_incoming", F.lit(False))
@@ -88,3 +89,9 @@ class KeyedTable(Table):
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return super()._scan(folders).drop(BUCKET)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark does not hash maps, so columns that hold any are hashed as text."""
+    parts = [quoted(name).cast("string") if "map<" in kind else quoted(name) for name, kind in rows.dtypes]
+    return F.xxhash64(*parts)

@@ -5,8 +5,8 @@ replace files that the same job is reading. Here every load is an ordinary Parqu
 new folder, followed by one small commit file that names the folders which are now current::
 
     downloads/
-        load=000000001-5f0c…/package=alpha/part-….parquet
-        load=000000002-b71e…/package=alpha/part-….parquet
+        _load=000000001-5f0c…/package=alpha/part-….parquet
+        _load=000000002-b71e…/package=alpha/part-….parquet
         _commits/000000002.json
 
 The commit also carries the job's own progress, so rows and progress change together or not at all.
@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from uptally.folders import Folder
+from uptally.folders import Folder, literal_path
 from uptally.operators.joins import without_keys_of
 from uptally.operators.schemas import widen
 from uptally.session import configure, empty_frame
@@ -125,7 +125,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may expire between loads."""
-        unused = set(self._leaves("load=*")) - set(self._head().folders)
+        unused = set(self._leaves("_load=*")) - set(self._head().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -139,11 +139,14 @@ class Table:
         version = base.version + 1
         rows = self._arrange(rows)
         schema = widen(StructType.fromJson(base.schema), rows.schema) if kept else rows.schema
-        load = f"load={version:09d}-{uuid.uuid4().hex}"
+        load = f"_load={version:09d}-{uuid.uuid4().hex}"
         writer = rows.write.options(**self._write_options).partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/{load}")
 
         written = self._leaves(load)
+        # An empty load leaves no partitions behind, but it does leave a plain folder.
+        if kept and not self.partition_by and self._scan(written).select().isEmpty():
+            written = []
         if strays := set(written) - set(self._select(written, only)):
             raise ValueError(f"rows lie outside the partitions to replace: {min(strays)}")
         commit = Commit(
@@ -153,8 +156,8 @@ class Table:
             folders=[*kept, *written],
             state={**base.state, **(state or {})},
         )
-        self._folder.write_text(f"{COMMITS}/_{load}", json.dumps(asdict(commit)))
-        self._folder.rename(f"{COMMITS}/_{load}", _commit_file(version))
+        self._folder.write_text(f"{COMMITS}/{load}", json.dumps(asdict(commit)))
+        self._folder.rename(f"{COMMITS}/{load}", _commit_file(version))
         self._known = commit
 
     def _head(self) -> Commit:
@@ -186,7 +189,8 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).to(schema.toNullable())
+        paths = [literal_path(f"{self.path}/{name}") for name in folders]
+        return reader.parquet(*paths).to(schema.toNullable())
 
 
 def _commit_file(version: int) -> str:
@@ -194,4 +198,4 @@ def _commit_file(version: int) -> str:
 
 
 def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("load=").partition("-")[0])
+    return int(folder.removeprefix("_load=").partition("-")[0])

@@ -1,6 +1,7 @@
 """Sending a table of HTTP requests from the executors, with retries and a shared rate limit."""
 
 import base64
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -8,7 +9,6 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow
@@ -95,7 +95,7 @@ class HttpClient:
 
     def answer(self, url: str, payload: str | None = None) -> Reply | None:
         """The first reply that is not worth retrying, or else the last one."""
-        if urlsplit(url)[:2] != urlsplit(self.base_url)[:2]:
+        if _origin(url) != _origin(self.base_url):
             return None
         reply, wait = None, 0.0
         for attempt in range(self.attempts):
@@ -133,6 +133,11 @@ class HttpClient:
         return dict(zip(_ANSWER.names, values))
 
 
+def _origin(url: str) -> list[str]:
+    """The scheme and the host, exactly as they are written."""
+    return re.split("[/?#]", url)[:3]
+
+
 def _demanded_wait(reply: Reply) -> float | None:
     """The seconds for which a service that refused a request wants to be left alone."""
     if reply.status < 400:
