@@ -80,10 +80,10 @@ def test_credentials_go_to_the_services_own_host_only():
         assert client.answer(elsewhere) is None
 
 
-def test_fetched_forge_pages_feed_the_loaders(spark, tracked, tmp_path):
-    def service(url, payload, headers):
+def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
+    def forge_service(_url, payload, headers):
         request = json.loads(payload)
-        assert (url, headers) == (f"{API}/graphql", {"Authorization": "Bearer made-up"})
+        assert headers == {"Authorization": "Bearer made-up"}
         assert request["variables"]["repository_name"] == "to#ol"
         if "nodes { id createdAt owner { id login } }" not in request["query"]:
             return ok({"errors": ["only forks here"]})
@@ -91,15 +91,7 @@ def test_fetched_forge_pages_feed_the_loaders(spark, tracked, tmp_path):
         listed = {"pageInfo": {"endCursor": str(page + 1)}, "nodes": [{"id": f"f{page}"}] if page < 2 else []}
         return ok({"data": {"repository": {"forks": listed}}})
 
-    client = client_of(service, headers=http.bearer_token("made-up"))
-    pages = live.fetch_forge_pages(tracked, f"{API}/graphql", client, str(tmp_path))
-    assert pages.dtypes == frame(spark, "graphql_pages", []).dtypes
-    assert column_of(forge.RESOURCES["forks"].current(pages), "id") == ["f0", "f1"]
-    assert column_of(graphql.audit_crawls(pages), "complete") == [False, False, False, True]
-
-
-def test_fetched_news_and_interest_have_the_raw_tables_shapes(spark, tracked, tmp_path):
-    def service(url, *_):
+    def search_service(url, *_):
         params = dict(parse_qsl(urlsplit(url).query))
         if "keyword" in params:
             return ok([{"date": params["start"], "score": 7, "isPartial": True}])
@@ -107,12 +99,14 @@ def test_fetched_news_and_interest_have_the_raw_tables_shapes(spark, tracked, tm
             return ok({"hits": [{"story_id": 1, "title": params["query"], "num_comments": 21}]})
         return ok({"hits": [{"objectID": f"1{params['page']}", "comment_text": params["tags"]}]})
 
-    client = client_of(service)
-    hits = live.fetch_story_hits(tracked, API, client, f"{tmp_path}/stories")
-    comments = live.fetch_comment_hits(hits, API, client, f"{tmp_path}/comments")
-    pulls = live.fetch_interest_pulls(tracked, API, client, f"{tmp_path}/interest", "2025-01-01", "2025-01-02")
-    for fetched, name in ((hits, "story_hits"), (comments, "comment_hits"), (pulls, "interest_pulls")):
-        assert fetched.dtypes == frame(spark, name, []).dtypes
+    clients = client_of(forge_service, headers=http.bearer_token("made-up")), *[client_of(search_service)] * 2
+    live.land_live_pages(tracked, *clients, f"{tmp_path}/pass", str(tmp_path), interest_from="2025-01-01")
+    names = ("graphql_pages", "story_hits", "comment_hits", "interest_pulls")
+    pages, hits, comments, pulls = landed = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
+
+    assert [rows.dtypes for rows in landed] == [frame(spark, name, []).dtypes for name in names]
+    assert column_of(forge.RESOURCES["forks"].current(pages), "id") == ["f0", "f1"]
+    assert column_of(graphql.audit_crawls(pages), "complete") == [False, False, False, True]
     assert rows_of(hits, "hit_rank", "title") == [(1, "Tö ol")]
     assert rows_of(comments, "comment_id", "comment_text") == [(10, "comment,story_1"), (11, "comment,story_1")]
     assert rows_of(interest.readings(pulls), "date", "tool", "popularity") == [(date(2025, 1, 1), "Tö ol", 7)]

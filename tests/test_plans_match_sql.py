@@ -6,7 +6,7 @@ import pyarrow
 import pytest
 
 from tests.support import assert_same_table
-from uptally.__main__ import available_queries
+from uptally.plans.catalog import available_queries
 
 QUERIES = available_queries()
 STATEMENTS = {

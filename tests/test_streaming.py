@@ -10,7 +10,7 @@ from tests.support import at, column_of, frame, rows_of
 from uptally.community.events import event_tables
 from uptally.downloads import landing, rollups
 from uptally.sinks.keyed import KeyedTable
-from uptally.sources.tables import read_arrivals
+from uptally.sources.tables import stream_table
 from uptally.streaming import downloads, feeds
 
 LOG_FILES = [
@@ -25,10 +25,10 @@ def deliver(spark, tmp_path, stopped):
     """Streams a file per batch, with a stop before a table's commit and another right after one."""
 
     def run(schema, files, job, target):
-        inbox, checkpoint = f"{tmp_path}/inbox", tmp_path / "checkpoint"
+        inbox, checkpoint = f"{tmp_path}/inbox.parquet", tmp_path / "checkpoint"
 
         def drain():
-            stream = read_arrivals(spark, inbox, frame(spark, schema, []).schema, files_per_batch=1)
+            stream = stream_table(spark, str(tmp_path), "inbox", files_per_batch=1)
             job(stream, checkpoint=str(checkpoint)).awaitTermination()
 
         for number, rows in enumerate(files):
@@ -64,6 +64,15 @@ def test_counts_close_a_day_after_their_day_ends(spark, deliver, table, tmp_path
     assert column_of(table().read(), "reason") == ["too_late", "undated", "undated"]
 
 
+def test_an_hour_takes_late_rows_until_the_watermark_closes_it(deliver, table):
+    files = [["2024-09-01 10:05", "2024-09-09", None], ["2024-09-09 00:59"], ["2024-09-01 10:10", "2024-09-08 20:00"]]
+    hours = table("hours", "download_date")
+    job = partial(downloads.hourly_counts, hours=hours, lateness="1 day")
+    deliver("file_downloads", [list(map(download, moments)) for moments in files], job, hours)
+    expected = [(at("2024-09-01 10:00"), 1), (at("2024-09-08 20:00"), 1), (at("2024-09-09"), 2)]
+    assert rows_of(hours.read(), "hour", "downloads") == expected
+
+
 def test_lines_are_loaded_or_quarantined_with_their_text(deliver, table):
     # The broken lines are made up for the test.
     dated = '{"timestamp": "2024-10-01T08:00:00Z", '

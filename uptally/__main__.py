@@ -3,24 +3,13 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from uptally.plans import accounts, analyses, forge, landing, lines, reports, rest, signals
+from uptally.plans.catalog import available_queries
 from uptally.session import get_spark
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: function
-        for module in (reports, landing, analyses, lines, forge, signals, rest, accounts)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")

@@ -1,10 +1,11 @@
 """Fetching the community signals of the tracked packages from live services.
 
-Each function lands its raw pages under ``root`` and returns them in the shape of the raw table that
-the loaders read. Use a new ``root`` for each pass; the same one again resumes a stopped pass.
+Each ``fetch_`` function lands its responses under ``root`` and returns them in the shape of the raw
+table that the loaders read. Use a new ``root`` for each pass; the same one resumes a stopped pass.
 """
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from uptally.community import news
 from uptally.community.forge import REPOSITORY, RESOURCES
-from uptally.community.interest import SCORES
+from uptally.community.interest import FIRST_DATE, SCORES
 from uptally.functions.calendar import Moment, day, parse_instant
 from uptally.functions.json import Json
 from uptally.functions.urls import join_url, with_params
@@ -20,7 +21,9 @@ from uptally.operators.joins import union_by_name
 from uptally.rest.crawl import Fetcher, Listing, crawl
 from uptally.rest.paging import Paging
 from uptally.rest.records import record, select_records
+from uptally.session import run_together
 from uptally.sinks.table import Table
+from uptally.sources.http import HttpClient
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,38 @@ class ConnectionPaging(Paging):
         )
 
 
+def land_live_pages(
+    tracked: DataFrame,
+    forge: HttpClient,
+    stories: HttpClient,
+    interest: HttpClient,
+    root: str,
+    data_dir: str,
+    interest_from: Moment = FIRST_DATE,
+) -> None:
+    """Make one pass over the three services, side by side, and append it to the raw tables.
+
+    Repeating a pass appends exact copies of its rows, which every loader counts once.
+    """
+
+    def append(name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+
+    def land_forge() -> None:
+        append("graphql_pages", fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/forge"))
+
+    def land_news() -> None:
+        hits = fetch_story_hits(tracked, stories.base_url, stories, f"{root}/stories")
+        append("story_hits", hits)
+        append("comment_hits", fetch_comment_hits(hits, stories.base_url, stories, f"{root}/comments"))
+
+    def land_interest() -> None:
+        service, today = (interest.base_url, interest), datetime.now(UTC)
+        append("interest_pulls", fetch_interest_pulls(tracked, *service, f"{root}/interest", interest_from, today))
+
+    run_together(tracked.sparkSession, land_forge, land_news, land_interest)
+
+
 def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
     """All four lists of every tracked repository, as ``graphql_pages``."""
     repositories = tracked.select(*REPOSITORY).dropna().distinct()

@@ -56,15 +56,20 @@ def platform_breakdown(log: DataFrame) -> DataFrame:
     """
     levels = ["project", "system_name", "cpu"]
     finest = daily_facts(log).groupBy(*levels).count()
-    totals = finest.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("count").alias("downloads")
+    paths = F.array(*[F.slice(F.array(*levels), 1, depth) for depth in range(len(levels) + 1)])
+    # The grand total has a row even when the log has none.
+    nothing = log.sparkSession.range(1).select(F.array().alias("path"), F.lit(0).alias("count"))
+    counted = finest.select(F.explode(paths).alias("path"), "count").unionByName(nothing)
+    groups = counted.groupBy("path").agg(F.sum("count").alias("downloads"))
+
+    depth = F.size("path")
+    children = groups.withColumn("parent", F.when(depth > 0, F.slice("path", 1, depth - 1)))
+    return join_on(children, groups.toDF("parent", "parent_downloads"), ["parent"], "left").select(
+        depth.alias("depth"),
+        *[F.get("path", level).alias(name) for level, name in enumerate(levels)],
+        "downloads",
+        (F.col("downloads") / F.col("parent_downloads")).alias("parent_share"),
     )
-    depth = F.col("depth")
-    groups = totals.withColumn("path", F.slice(F.array(*levels), 1, depth))
-    parents = groups.select("path", F.col("downloads").alias("parent_downloads"))
-    children = groups.withColumn("path", F.when(depth > 0, F.slice("path", 1, depth - 1)))
-    share = (F.col("downloads") / F.col("parent_downloads")).alias("parent_share")
-    return join_on(children, parents, ["path"], "left").select(depth, *levels, "downloads", share)
 
 
 def installer_mix(log: DataFrame) -> DataFrame:

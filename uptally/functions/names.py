@@ -28,6 +28,10 @@ def snake_case(key: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", words)[:_READABLE_LENGTH].strip("_") or "key"
 
 
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from uptally.downloads.watchlist import Packages, package_names
 from uptally.session import scratch_folder
+from uptally.sources.tables import read_table
 
 FIRST_DAY = "2024-08-05"
 AS_OF = "2025-02-13"
@@ -17,3 +19,8 @@ FORGE_API = "https://api.forge.example"
 def store_folder(spark: SparkSession, store: str | None) -> str:
     """Where a query keeps its tables: in ``store``, or in scratch space for this application."""
     return store or scratch_folder(spark, "store")
+
+
+def packages_or_tracked(spark: SparkSession, data_dir: str, packages: Packages | None) -> list[str]:
+    """The names of the given packages, or of all that are on the watch list."""
+    return package_names(read_table(spark, data_dir, "tracked_packages") if packages is None else packages)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.downloads import extracts, landing, refresh
-from uptally.downloads.watchlist import package_names
+from uptally.downloads.watchlist import Packages
 from uptally.functions.calendar import instant, utc_date
 from uptally.operators.schemas import flatten
-from uptally.plans.defaults import FEATURED_PROJECT, FIRST_DAY, RUN_TIMES, store_folder
+from uptally.plans.defaults import FEATURED_PROJECT, FIRST_DAY, RUN_TIMES, packages_or_tracked, store_folder
 from uptally.sinks.table import Table
 from uptally.sources.tables import read_table
 
@@ -18,15 +18,17 @@ def downloads_end_to_end(
     spark: SparkSession,
     data_dir: str,
     start: str = FIRST_DAY,
-    ends: Sequence[str] = RUN_TIMES[1:],
+    ends: Sequence[str | None] = RUN_TIMES[1:],
+    packages: Packages | None = None,
+    overwrite: bool = False,
     store: str | None = None,
 ) -> DataFrame:
     """Refresh the whole product up to each of ``ends``, and return the dashboard's weekly table."""
-    log, packages = _log_and_packages(spark, data_dir)
+    log, packages = _log_and_packages(spark, data_dir, packages)
     root = store_folder(spark, store)
     tables = refresh.DownloadStore(spark, f"{root}/working", Table(spark, f"{root}/serving"))
     for end in ends:
-        refresh.refresh(log, tables, packages, start, end)
+        refresh.refresh(log, tables, packages, start, end, overwrite)
     return tables.weekly.read()
 
 
@@ -134,6 +136,7 @@ def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.withColumnsRenamed({"file": "file_json", "details": "details_json"})
 
 
-def _log_and_packages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    tracked = read_table(spark, data_dir, "tracked_packages")
-    return read_table(spark, data_dir, "file_downloads"), package_names(tracked)
+def _log_and_packages(
+    spark: SparkSession, data_dir: str, packages: Packages | None = None
+) -> tuple[DataFrame, list[str]]:
+    return read_table(spark, data_dir, "file_downloads"), packages_or_tracked(spark, data_dir, packages)

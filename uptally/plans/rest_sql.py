@@ -122,7 +122,7 @@ WITH RECURSIVE {_RESPONSES}, filled AS MATERIALIZED (
     FROM walk JOIN filled ON filled.endpoint = walk.endpoint AND page_token = (page + 1)::VARCHAR
     WHERE walk.announced > page + 1
 ), listed AS (
-    SELECT endpoint, unnest(hits) AS hit FROM walk
+    FROM (SELECT endpoint, unnest(hits) AS hit FROM walk) WHERE json_type(hit) = 'OBJECT'
 )
 SELECT story.endpoint AS story_endpoint, (story.hit ->> '$.story_id')::BIGINT AS story_id,
        (note.hit ->> '$.id')::BIGINT AS comment_id, note.hit ->> '$.comment_text' AS comment_text,

@@ -1,6 +1,7 @@
 """Queries over news discussions and search interest, and their relation to downloads."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +75,7 @@ def keyword_sentiment(
 def learn_comment_sentiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save a sentiment scorer on the labelled comments, and apply it to all of them."""
     comment_hits, labels = _read(spark, data_dir, "comment_hits", "comment_labels")
-    model_path = f"{store_folder(spark, store)}/sentiment_model"
+    model_path = f"{store_folder(spark, store)}/sentiment_model-{datetime.now(UTC):%Y%m%dT%H%M%S}"
     return sentiment.learn_and_label(news.current_comments(comment_hits), labels, model_path)
 
 

@@ -1,8 +1,9 @@
-"""DuckDB statements of what the drained streams hold."""
+"""SQL statements of what the drained streams hold."""
 
 from uptally.plans.accounts_sql import VERSIONS
 from uptally.plans.common_sql import EVENTS, LOG, TRACKED, value_if
 from uptally.plans.lines_sql import LINES
+from uptally.plans.reports_sql import DAILY_STATS
 
 STREAM_INGEST = f"""
 WITH {LOG}
@@ -10,12 +11,18 @@ SELECT file.project AS package, download_date, count(*) AS downloads,
        max(timestamp) AS last_timestamp
 FROM log WHERE file.project IN {TRACKED} GROUP BY ALL"""
 
+STREAM_DAILY_STATS = DAILY_STATS
+
 STREAM_DAILY_COUNTS_WITH_CUTOFF = f"""
 WITH {LOG}
 SELECT project, download_date, count(*) FILTER (arrived_at::DATE - download_date < 2) AS downloads,
        count(*) FILTER (arrived_at::DATE - download_date >= 2) AS too_late
 FROM log WHERE timestamp IS NOT NULL GROUP BY 1, 2"""
 
+STREAM_HOURLY_DOWNLOADS = f"""
+WITH {LOG}
+SELECT project, date_trunc('hour', timestamp) AS hour, count(*) AS downloads FROM dated GROUP BY ALL"""
+
 STREAM_DOWNLOAD_LINES = f"""
 WITH {LINES}
 SELECT line_id,

@@ -48,6 +48,7 @@ def configure(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Tasks are cheap on one machine, so even a small shuffle may as well use all cores.
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from uptally.folders import Folder, literal_path
+from uptally.functions.names import quoted_name
 from uptally.operators.joins import without_keys_of
 from uptally.operators.schemas import widen
 from uptally.session import configure, empty_frame
@@ -190,7 +191,7 @@ class Table:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [literal_path(f"{self.path}/{name}") for name in folders]
-        return reader.parquet(*paths).to(schema.toNullable())
+        return reader.parquet(*paths).select([quoted_name(name) for name in schema.names])
 
 
 def _commit_file(version: int) -> str:

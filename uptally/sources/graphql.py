@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.errors import fail_on_any
 from uptally.functions.calendar import utc_date
 from uptally.functions.json import document, parse_documents
 from uptally.operators.chains import follow_chains
-from uptally.operators.ranking import latest_per_key
-from uptally.operators.running import sum_before
+from uptally.operators.ranking import latest_per_key, top_per_group
 from uptally.session import materialize
 
-_PAGE_BLOCK_SECONDS = 600
-
 
 def failure() -> Column:
     """Why a parsed response cannot be used: ``http_error``, ``malformed``, ``api_error`` or null."""
@@ -57,18 +54,20 @@ def read_pages(pages: DataFrame, entry_schema: str = "struct<>") -> DataFrame:
 def first_pages(
     pages: DataFrame, max_items: int | None, crawl: Sequence[str] = ("crawl_id",)
 ) -> DataFrame:
-    """The usable pages of each crawl that it takes to reach ``max_items``; 0 or None means all.
+    """The pages that hold each crawl's first ``max_items`` entries; 0 or None means all.
 
     ``pages`` comes from :func:`read_pages`. Lists run newest first and pages are taken whole.
     """
-    usable = pages.where(F.col("failure").isNull())
+    size, order = F.array_size("entries"), ["fetched_at", "page_id"]
+    filled = pages.where(size > 0)
     if not max_items:
-        return usable
-    size = F.zeroifnull(F.array_size("entries")).alias("size")
-    sizes = usable.select(*crawl, "fetched_at", "page_id", size).distinct()
-    block = F.floor(F.unix_seconds("fetched_at") / _PAGE_BLOCK_SECONDS)
-    counted = sum_before(sizes, crawl, ["fetched_at", "page_id"], block, "size", "before")
-    return usable.join(counted.where(F.col("before") < max_items), "page_id", "left_semi")
+        return filled
+    sizes = filled.select(*crawl, *order, size.alias("size")).distinct()
+    # Each of these pages has an entry, so later ones cannot count, however long the crawl is.
+    leading = top_per_group(sizes, crawl, order, max_items)
+    before = F.sum("size").over(Window.partitionBy(*crawl).orderBy(order)) - F.col("size")
+    taken = leading.withColumn("before", before).where(F.col("before") < max_items)
+    return filled.join(taken, "page_id", "left_semi")
 
 
 def page_report(pages: DataFrame, strict: bool = False) -> DataFrame:

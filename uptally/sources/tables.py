@@ -1,9 +1,11 @@
 """Declared schemas of the raw tables, and readers for a folder that holds them."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from uptally.folders import Folder
+from uptally.folders import Folder, literal_path
 from uptally.session import configure, cores
 
 # One record of the package index's download log.
@@ -54,7 +56,7 @@ SCHEMAS = {
 # The tables that hold JSON documents, each under an id in its first column.
 JSON_TABLES = ("download_lines", "graphql_pages", "reaction_pages", "rest_pages")
 SPREAD_FROM_BYTES = 512 * 1024
-SPLITTABLE_BYTES = 32 * 1024 * 1024
+SPLITTABLE_BYTES = 8 * 1024 * 1024
 
 
 def download_model() -> StructType:
@@ -67,17 +69,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     rows = reader.parquet(f"{data_dir}/{name}.parquet")
-    # Compressed JSON is small on disk but slow to parse, and a small file cannot be split.
-    if name in JSON_TABLES and len(rows.inputFiles()) < cores(spark):
-        size = Folder(spark, data_dir).size(f"{name}.parquet")
-        if SPREAD_FROM_BYTES < size < cores(spark) * SPLITTABLE_BYTES:
-            rows = rows.repartition(cores(spark), rows.columns[0])
+    # Compressed JSON is small on disk but slow to parse, so it is worth spreading over all cores.
+    if name in JSON_TABLES and _leaves_cores_idle(Folder(spark, data_dir), f"{name}.parquet"):
+        rows = rows.repartition(cores(spark), rows.columns[0])
     return rows
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``inbox``, oldest first."""
-    reader = configure(spark).readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Stream the files of ``<data_dir>/<name>.parquet`` as they appear, oldest first."""
+    # As a pattern, the path may be a single file as well as a folder.
+    pattern = literal_path(f"{data_dir}/{name}") + ".{parquet}"
+    schema = SCHEMAS.get(name) or spark.read.parquet(pattern, recursiveFileLookup=True).schema
+    reader = configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern, recursiveFileLookup=True)
+
+
+def _leaves_cores_idle(folder: Folder, name: str) -> bool:
+    """Whether a table is large enough to matter, but too small to be split among all cores."""
+    tasks = cores(folder.spark)
+    entries = list(islice(folder.entries(name), tasks))
+    if len(entries) == tasks or any(is_folder for _, is_folder in entries):
+        return False
+    return SPREAD_FROM_BYTES < folder.size(name) < tasks * SPLITTABLE_BYTES

@@ -1,8 +1,8 @@
 """Writing a stream to stored tables exactly once.
 
 Spark repeats a batch that it did not see finish. Each table's commit therefore records the last
-batch it took from a stream, and a repeat skips the tables that have it. The tables themselves are
-the only state, so nothing grows in a state store and no row is ever too late.
+batch it took from a stream, and a repeat skips the tables that have it. Jobs that must never
+drop a late row use those tables as their only state.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,7 +24,7 @@ def start(
     """Apply ``writes`` to each batch: ``every`` so often, or until the present input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(partial(_write_batch, writes)).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    return writer.outputMode("update").option("checkpointLocation", checkpoint).start()
 
 
 def _write_batch(writes: Mapping[Table, Write], batch: DataFrame, batch_id: int) -> None:
@@ -32,4 +32,7 @@ def _write_batch(writes: Mapping[Table, Write], batch: DataFrame, batch_id: int)
     # The query's id is kept in its checkpoint, so it stays the same across restarts.
     stream = "stream " + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     due = [write for table, write in writes.items() if table.state.get(stream, -1) < batch_id]
+    if not due:
+        # A stateful step saves its state only if its batch is evaluated.
+        batch.write.format("noop").mode("append").save()
     run_together(spark, *[partial(write, batch, {stream: batch_id}) for write in due])

@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from uptally.downloads import lines
 from uptally.downloads.landing import LATE_ROWS, of_packages
-from uptally.downloads.rollups import add_to_daily
+from uptally.downloads.rollups import add_to_daily, dated
 from uptally.downloads.watchlist import Packages, package_names
 from uptally.functions.calendar import month_start, utc_date
+from uptally.operators.joins import union_by_name
+from uptally.session import cached
 from uptally.sinks.table import State, Table
 from uptally.sources.tables import download_model
 from uptally.streaming.batches import start
@@ -77,6 +79,26 @@ def daily_counts(
     return start(log, checkpoint, {counts: count, set_aside: keep_uncounted}, every)
 
 
+def hourly_counts(
+    log: DataFrame, hours: Table, checkpoint: str, lateness: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep downloads per project and hour in a table that is partitioned by ``download_date``.
+
+    This is a windowed count in Spark's state store. An hour is closed once the log is ``lateness``
+    ahead of it, which bounds the state and how far back the table changes; later rows are left out.
+    """
+    windows = dated(log).withWatermark("timestamp", lateness).groupBy("project", F.window("timestamp", "1 hour"))
+    counts = windows.count().select("project", "window.start", "count").toDF("project", "hour", "downloads")
+
+    def overwrite_changed(changed: DataFrame, progress: State) -> None:
+        with cached(changed.withColumn("download_date", utc_date("hour"))) as rows:
+            touched = hours.partitions_of(rows)
+            others = [hours.read(touched).join(rows, ["project", "hour"], "left_anti")] if touched else []
+            hours.replace(union_by_name([rows, *others]), touched, progress)
+
+    return start(counts, checkpoint, {hours: overwrite_changed}, every)
+
+
 def parse_lines(
     raw: DataFrame, typed: Table, quarantine: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
