@@ -58,7 +58,8 @@ def select_records(
     """Every record of every successful response, with its id, its time and its JSON text."""
     is_story = F.col("resource") == "story"
     record_id = F.when(is_story, record()["story_id"].integer()).otherwise(record()["id"].integer())
-    return records.select_records(_responses(spark, data_dir), "data", by_resource=data_paths).select(
+    found = records.select_records(_responses(spark, data_dir), "data", by_resource=data_paths, single_record=True)
+    return found.select(
         "response_id",
         "position",
         "resource",

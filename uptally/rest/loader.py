@@ -103,8 +103,9 @@ class RestLoad:
 
     def _records(self, resource: Resource, pages: DataFrame, requests: DataFrame) -> DataFrame:
         """The parsed records of the good pages, once for each parent that asked for their listing."""
-        good = apply_rules(pages.where(F.col("state") == "good"), resource.listing.rules)
-        records = select_records(good, *resource.listing.data_paths).select(
+        listing = resource.listing
+        good = apply_rules(pages.where(F.col("state") == "good"), listing.rules)
+        records = select_records(good, *listing.data_paths, single_record=listing.single_record).select(
             *ORIGIN, F.col("fetched_at").alias("_fetched_at"), F.to_json(RECORD).alias("_text")
         )
         identity = F.struct(F.lit(self.load_id), "page_token", "position", *requests.columns)

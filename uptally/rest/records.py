@@ -11,17 +11,26 @@ RECORD = "_record"
 
 
 def select_records(
-    responses: DataFrame, *data_paths: str, by_resource: Mapping[str, str] | None = None
+    responses: DataFrame,
+    *data_paths: str,
+    by_resource: Mapping[str, str] | None = None,
+    single_record: bool = False,
 ) -> DataFrame:
     """One row per record of each successful response, with its ``position``.
 
-    The records are the objects of the first array at one of ``data_paths`` or, failing that, the
-    one object at the first path. The paths in ``by_resource`` take precedence for those values of
-    the ``resource`` column. Read a record's fields through :func:`record`.
+    The records are the objects of the first array at one of ``data_paths``; with ``single_record``,
+    an object there is the one record. The paths in ``by_resource`` take precedence for those values
+    of the ``resource`` column. Read a record's fields through :func:`record`.
     """
-    found = _records_at(*data_paths)
+
+    def records_at(*paths: str) -> Column:
+        places = [document().at(path) for path in paths]
+        alone = [F.when(place.is_object(), F.array(place.value())) for place in places if single_record]
+        return F.coalesce(*[place.elements() for place in places], *alone)
+
+    found = records_at(*data_paths)
     for resource, path in (by_resource or {}).items():
-        found = F.when(F.col("resource") == resource, _records_at(path)).otherwise(found)
+        found = F.when(F.col("resource") == resource, records_at(path)).otherwise(found)
     parsed = parse_documents(responses.where(F.col("status") == 200), "body")
     rows = parsed.select("*", F.posexplode(found).alias("position", RECORD))
     return rows.drop("body", PARSED).where(record().is_object())
@@ -30,8 +39,3 @@ def select_records(
 def record() -> Json:
     """The record in a row of :func:`select_records`."""
     return Json(F.col(RECORD))
-
-
-def _records_at(*paths: str) -> Column:
-    places = [document().at(path) for path in paths]
-    return F.coalesce(*[place.elements() for place in places], F.array(places[0].value()))

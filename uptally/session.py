@@ -42,6 +42,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.variant.allowDuplicateKeys": "true",
         # Split a hot join key even where the next step then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Let cached batches have as many partitions as their size calls for.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # List partition folders with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
