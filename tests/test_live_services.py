@@ -81,9 +81,16 @@ def test_credentials_go_to_the_services_own_host_only():
 
 
 def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
-    def forge_service(_url, payload, headers):
-        request = json.loads(payload)
+    def endless_events(url):
+        page = int(urlsplit(url).query or 0)
+        events = [{"id": page, "created_at": f"{2025 - page}-06-01T00:00:00Z", "payload": {"size": 1}}]
+        return Reply(200, {"link": f'<{API}/more?{page + 1}>; rel="next"'}, json.dumps(events))
+
+    def forge_service(url, payload, headers):
         assert headers == {"Authorization": "Bearer made-up"}
+        if url != f"{API}/graphql":
+            return endless_events(url)
+        request = json.loads(payload)
         assert request["variables"]["repository_name"] == "to#ol"
         if "nodes { id createdAt owner { id login } }" not in request["query"]:
             return ok({"errors": ["only forks here"]})
@@ -100,13 +107,15 @@ def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
         return ok({"hits": [{"objectID": f"1{params['page']}", "comment_text": params["tags"]}]})
 
     clients = client_of(forge_service, headers=http.bearer_token("made-up")), *[client_of(search_service)] * 2
-    live.land_live_pages(tracked, *clients, f"{tmp_path}/pass", str(tmp_path), interest_from="2025-01-01")
-    names = ("graphql_pages", "story_hits", "comment_hits", "interest_pulls")
-    pages, hits, comments, pulls = landed = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
+    live.land_live_pages(tracked, *clients, f"{tmp_path}/pass", str(tmp_path), since="2025-01-01")
+    names = ("graphql_pages", "repo_events", "story_hits", "comment_hits", "interest_pulls")
+    landed = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
+    pages, polls, hits, comments, pulls = landed
 
     assert [rows.dtypes for rows in landed] == [frame(spark, name, []).dtypes for name in names]
     assert column_of(forge.RESOURCES["forks"].current(pages), "id") == ["f0", "f1"]
     assert column_of(graphql.audit_crawls(pages), "complete") == [False, False, False, True]
+    assert rows_of(polls, "id", "payload") == [("0", '{"size":1}'), ("1", '{"size":1}')]
     assert rows_of(hits, "hit_rank", "title") == [(1, "Tö ol")]
     assert rows_of(comments, "comment_id", "comment_text") == [(10, "comment,story_1"), (11, "comment,story_1")]
     assert rows_of(interest.readings(pulls), "date", "tool", "popularity") == [(date(2025, 1, 1), "Tö ol", 7)]

@@ -178,6 +178,21 @@ def test_records_can_replace_routed_tables(load):
     assert column_of(second.table(items).read(), "table_name") == ["a", "unknown"]
 
 
+@pytest.mark.parametrize(("mode", "expected"), [("discard_row", [0, 1]), ("discard_value", [0, 1, 2, 3, 4, 5])])
+def test_drift_after_the_first_load(load, mode, expected):
+    items = Resource("items", "items", on_drift=mode)
+    load("first", [items], (f"{API}/items", [{"id": 0, "n": 1, "parts": [{"a": 1}]}])).run()
+    drifts = [{"extra": None, "more": []}, {"extra": 1}, {"n": "text"}, {"parts": [{"b": 1}]}, {"more": [1]}]
+    page = f"{API}/items", [{"id": number, **drift} for number, drift in enumerate(drifts, start=1)]
+    with pytest.raises(RejectedData, match="frozen"):
+        load("second", [replace(items, on_drift="freeze")], page).run()
+    second = load("second", [items], page)
+    second.run()
+    stored = second.table(items).read()
+    assert column_of(stored, "id") == expected
+    assert [name for name in stored.columns if name[0] != "_"] == ["id", "n"]
+
+
 def test_faulty_configuration_is_refused():
     child = Resource("child", "of/{id}", parent="absent")
     with pytest.raises(ValueError, match="unknown parent"):

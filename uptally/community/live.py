@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from uptally.community import news
+from uptally.community.events import events_url
 from uptally.community.forge import REPOSITORY, RESOURCES
 from uptally.community.interest import FIRST_DATE, SCORES
-from uptally.functions.calendar import Moment, day, parse_instant
+from uptally.functions.calendar import Moment, day, instant, parse_instant
 from uptally.functions.json import Json
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.joins import union_by_name
 from uptally.rest.crawl import Fetcher, Listing, crawl
-from uptally.rest.paging import Paging
+from uptally.rest.paging import HeaderLink, Paging, Until
 from uptally.rest.records import record, select_records
 from uptally.session import run_together
 from uptally.sinks.table import Table
@@ -74,10 +75,11 @@ def land_live_pages(
     interest: HttpClient,
     root: str,
     data_dir: str,
-    interest_from: Moment = FIRST_DATE,
+    since: Moment = FIRST_DATE,
 ) -> None:
     """Make one pass over the three services, side by side, and append it to the raw tables.
 
+    Events and search interest are fetched from ``since`` on; lists and searches are fetched whole.
     Repeating a pass appends exact copies of its rows, which every loader counts once.
     """
 
@@ -85,7 +87,8 @@ def land_live_pages(
         rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
 
     def land_forge() -> None:
-        append("graphql_pages", fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/forge"))
+        append("graphql_pages", fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/lists"))
+        append("repo_events", fetch_repo_events(tracked, forge.base_url, forge, f"{root}/events", since))
 
     def land_news() -> None:
         hits = fetch_story_hits(tracked, stories.base_url, stories, f"{root}/stories")
@@ -94,7 +97,7 @@ def land_live_pages(
 
     def land_interest() -> None:
         service, today = (interest.base_url, interest), datetime.now(UTC)
-        append("interest_pulls", fetch_interest_pulls(tracked, *service, f"{root}/interest", interest_from, today))
+        append("interest_pulls", fetch_interest_pulls(tracked, *service, f"{root}/interest", since, today))
 
     run_together(tracked.sparkSession, land_forge, land_news, land_interest)
 
@@ -102,7 +105,7 @@ def land_live_pages(
 def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
     """All four lists of every tracked repository, as ``graphql_pages``."""
     repositories = tracked.select(*REPOSITORY).dropna().distinct()
-    endpoint = F.concat(F.lit(f"{api_url}#"), F.to_json(F.struct(*REPOSITORY)))
+    endpoint = F.concat(join_url(F.lit(api_url), F.lit("graphql#")), F.to_json(F.struct(*REPOSITORY)))
     endpoints, crawls = repositories.withColumn("endpoint", endpoint), []
     for name, resource in RESOURCES.items():
         paging = ConnectionPaging(*resource.node_types, resource.schema)
@@ -121,6 +124,26 @@ def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root:
     )
 
 
+def fetch_repo_events(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str, since: Moment) -> DataFrame:
+    """Every tracked repository's events, as ``repo_events``. Paging stops once it is past ``since``."""
+
+    def reaches_back(body: Json) -> Column:
+        times = F.transform(body.elements(), lambda event: parse_instant(Json(event)["created_at"].text()))
+        return F.array_min(times) < instant(since)
+
+    feeds = tracked.select(*REPOSITORY).dropna().distinct().withColumn("endpoint", events_url(api_url))
+    pages, event = _fetch(feeds, Listing(paging=Until(HeaderLink(), reaches_back)), fetcher, root), record()
+    return select_records(pages, "$").select(
+        event["id"].token().alias("id"),
+        event["type"].text().alias("type"),
+        parse_instant(event["created_at"].text()).alias("created_at"),
+        *REPOSITORY,
+        event.at("actor.login").text().alias("actor_login"),
+        F.to_json(event["payload"].value()).alias("payload"),
+        F.col("fetched_at").alias("polled_at"),
+    )
+
+
 def fetch_story_hits(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
     """The best-ranked discussed stories about every tracked keyword, as ``story_hits``."""
     params = {"tags": "story", "numericFilters": "num_comments>=1", "hitsPerPage": news.STORIES_PER_SEARCH}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptally.downloads.rollups import dated
 from uptally.functions.calendar import month_start, utc_date
-from uptally.session import cores
+from uptally.session import parallelism
 
 ENVIRONMENT = (
     "country_code",
@@ -50,7 +50,7 @@ def popular_files(log: DataFrame, share: float = 0.001) -> DataFrame:
     instead of their addresses, and these are merged in two levels.
     """
     counters = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4)))
-    branch = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(cores(log.sparkSession)) * 4))
+    branch = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(parallelism(log.sparkSession)) * 4))
     partial = (
         log.select("url")
         .where(F.col("url").isNotNull())

@@ -85,6 +85,24 @@ def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]
     return _extended([], [(path, types[path]) for path in sorted(types, key=_naming_order)], reserved)
 
 
+def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
+    """Whether a parsed record has a value for any of ``fields``, which are part of ``layout``."""
+    readers = {field.path: _SCALARS[field.type][0] for field in layout if field.type in _SCALARS}
+
+    def fills(field: Field, value: Json, rest: Path) -> Column:
+        if rest and rest[0] is None:
+            return F.exists(value.elements(), lambda element: fills(field, Json(element), rest[1:]))
+        if rest:
+            return fills(field, value[rest[0]], rest[1:])
+        if field.type == "table":
+            return value.length() > 0
+        if field.type == "misfit":
+            return value.is_filled() & readers[field.path](value).isNull()
+        return value.is_filled() if field.type == "json" else readers[field.path](value).isNotNull()
+
+    return F.array_contains(F.array(*[fills(f, document(), f.path) for f in fields]), True).eqNullSafe(True)
+
+
 def normalize(parsed: DataFrame, column: str, layout: Sequence[Field], name: str) -> dict[str, DataFrame]:
     """The tables of a layout, by name. ``column`` holds the text that was parsed.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from uptally.operators.joins import union_by_name, with_group_values
 from uptally.operators.ranking import top_per_group
-from uptally.session import cores, materialize
+from uptally.session import materialize, parallelism
 
 MIN_SHARED = 2
 HUB_DEGREE = 100
@@ -115,7 +115,7 @@ def _groups_meeting(group_hubs: DataFrame) -> DataFrame:
     tiled = with_group_values(group_hubs, ["hub"], tiles=F.ceil(F.count("*") / _TILE_SIZE))
     own = F.pmod(F.xxhash64("group"), "tiles")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tile, tasks = ["hub", "row", "column"], 4 * cores(group_hubs.sparkSession)
+    tile, tasks = ["hub", "row", "column"], 4 * parallelism(group_hubs.sparkSession)
     left = tiled.select("hub", own.alias("row"), every.alias("column"), "group")
     right = left.toDF("hub", "column", "row", "other_group")
     met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)

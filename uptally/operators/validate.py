@@ -1,7 +1,7 @@
 """Holding parsed JSON records to a declared schema."""
 
 from collections.abc import Iterator, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def hold_to_columns(
     ``discard_row`` leaves out the records that have such keys, ``discard_value`` keeps them, and
     ``freeze`` fails if there is any.
     """
-    if mode not in ("freeze", "discard_row", "discard_value"):
+    if mode not in get_args(DriftMode):
         raise ValueError(f"unknown drift mode {mode!r}")
     unknown = F.map_filter(
         document().fields(), lambda name, value: ~name.isin(model.names) & ~F.is_variant_null(value)

@@ -8,6 +8,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column
 
 from uptally.operators.steps import Step
+from uptally.operators.validate import DriftMode
 from uptally.rest.crawl import Listing
 from uptally.rest.requests import CursorParams, placeholders
 
@@ -24,6 +25,8 @@ class Resource:
         hints: Column types by JSON path; all other types are inferred. Hint the columns that keys,
             cursors, steps and dependent resources use, so that they exist even in an empty load.
         max_nesting: Levels of objects that become columns, and of arrays that become child tables.
+        on_drift: What happens after the first load to records that need a new column or child table:
+            the tables ``evolve``, the load fails (``freeze``), or the rows or their values are discarded.
         write: ``merge`` keeps the last record of each ``key``; ``replace_groups`` swaps all stored
             rows of a non-unique ``key``. Both also swap the child rows.
         cursor: Asks only for records from the greatest stored value of a column on, and drops those
@@ -39,6 +42,7 @@ class Resource:
     carried: Sequence[str] = ()
     hints: Mapping[str, str] = field(default_factory=dict)
     max_nesting: int = 2
+    on_drift: Literal["evolve"] | DriftMode = "evolve"
     steps: Sequence[Step] = ()
     write: WriteMode = "append"
     key: Sequence[str] = ()
@@ -48,6 +52,8 @@ class Resource:
     def __post_init__(self):
         if self.write not in get_args(WriteMode):
             raise ValueError(f"{self.name} has the unknown write mode {self.write!r}")
+        if self.on_drift not in ("evolve", *get_args(DriftMode)):
+            raise ValueError(f"{self.name} has the unknown drift mode {self.on_drift!r}")
         if (self.is_merged or self.cursor) and not self.key:
             raise ValueError(f"{self.name} needs a key")
         if self.is_merged and self.table_name is not None:

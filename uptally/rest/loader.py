@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.errors import fail_on_any
+from uptally.errors import RejectedData, fail_on_any
 from uptally.functions.json import parse_documents
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.cursors import Cursor
 from uptally.operators.joins import union_by_name
-from uptally.operators.normalize import infer_layout, normalize
+from uptally.operators.normalize import Field, fills_any, infer_layout, normalize
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.steps import apply_steps
 from uptally.rest.config import Resource, RestSource, WriteMode
@@ -73,8 +73,7 @@ class RestLoad:
         requests = self._requests(resource, endpoints, mark)
         crawl(requests, resource.listing, self.fetcher, landed)
 
-        records = self._records(resource, landed.read(), requests)
-        layout = infer_layout(records, resource.max_nesting, resource.hints, target.state.get("layout", ()))
+        records, layout = _settle_layout(resource, self._records(resource, landed.read(), requests), target)
         children = normalize(records, "_text", layout, resource.name)
         rows = apply_steps(children.pop(resource.name), resource.steps)
         batch = self._working(resource.name, "records")
@@ -156,6 +155,20 @@ def _root_key(resource: Resource) -> list[str]:
     return [f"_root_key_{column}" for column in resource.key]
 
 
+def _settle_layout(resource: Resource, records: DataFrame, target: Table) -> tuple[DataFrame, list[Field]]:
+    """The records to load and their layout, under the resource's rule for drift."""
+    stored = target.state.get("layout", ())
+    layout = infer_layout(records, resource.max_nesting, resource.hints, stored)
+    known, new = layout[: len(stored)], layout[len(stored) :]
+    if resource.on_drift == "evolve" or not known or not new:
+        return records, layout
+    if resource.on_drift == "freeze":
+        raise RejectedData(f"{resource.name} is frozen but would gain {[field.name for field in new]}")
+    if resource.on_drift == "discard_row":
+        records = records.where(~fills_any(new, layout))
+    return records, known
+
+
 def _past_mark(resource: Resource, rows: DataFrame, target: Table, mark: Column | None) -> DataFrame:
     """A service may ignore the cursor's parameters, so they are applied to the records as well."""
     cursor = Cursor(resource.cursor.column)

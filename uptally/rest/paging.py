@@ -4,7 +4,7 @@ A page is identified by its ``endpoint`` and a ``page_token``, which is null for
 style is any object with the two methods of :class:`Paging`, so callers can add their own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -101,6 +101,20 @@ class FirstOf(Paging):
         return {"url": F.coalesce(link, self.styles[-1].request()["url"])}
 
 
+@dataclass(frozen=True)
+class Until(Paging):
+    """Another style, up to a page that meets a condition, such as reaching records already loaded."""
+
+    style: Paging
+    is_last: Callable[[Json], Column]
+
+    def next_token(self, body: Json) -> Column:
+        return F.when(self.is_last(body), None).otherwise(self.style.next_token(body))
+
+    def request(self) -> dict[str, Column]:
+        return self.style.request()
+
+
 def named_styles(
     page_size: int = 20, maximum_page: int | None = None, maximum_offset: int | None = None
 ) -> dict[str, Paging]:

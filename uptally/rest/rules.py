@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,16 @@ from uptally.errors import fail_on_any
 from uptally.functions.json import PARSED, Json, document, parse_documents, path_keys
 
 
+class Rewrite(Protocol):
+    """A change to the body of a response."""
+
+    def changes(self, body: Json) -> Column:
+        """How many fields this alters. A body without any stays exactly as it was."""
+
+    def rewritten(self, body: Json) -> Column:
+        """The new body, as JSON text."""
+
+
 @dataclass(frozen=True)
 class RemoveField:
     """Remove a key from each object in the array at ``data_path``."""
@@ -18,13 +29,10 @@ class RemoveField:
     data_path: str = "data"
 
     def changes(self, body: Json) -> Column:
-        """How many keys this removes."""
         records = body.at(self.data_path).elements()
         return F.array_size(F.filter(records, lambda item: Json(item)[self.key].exists()))
 
     def rewritten(self, body: Json) -> Column:
-        """The new body, as JSON text."""
-
         def trimmed(item: Column) -> Column:
             others = F.map_filter(Json(item).fields(), lambda key, _: key != self.key)
             return F.coalesce(F.to_variant_object(others), item)
@@ -40,7 +48,7 @@ class Rule:
     status: int | None = None
     content: str | None = None
     ignore: bool = False
-    rewrite: RemoveField | None = None
+    rewrite: Rewrite | None = None
 
     def matches(self) -> Column:
         matched = F.lit(True)

@@ -25,6 +25,16 @@ STARTUP_SETTINGS = {
     # Jobs repeat the same plans batch after batch, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+SQL_SETTINGS = {
+    # The default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached batches have as many partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def get_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -35,30 +45,25 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
 
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the SQL settings that the jobs are designed for, keeping any that the user chose."""
-    defaults = {
-        # The default, INT96, has no statistics, so time filters could not skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # JSON may repeat a key; the last value counts.
-        "spark.sql.variant.allowDuplicateKeys": "true",
-        # Split a hot join key even where the next step then has to shuffle again.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Let cached batches have as many partitions as their size calls for.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        # List partition folders with a task per core instead of a task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
-    }
+    defaults = dict(SQL_SETTINGS)
     if is_local(spark):
-        # Tasks are cheap on one machine, so even a small shuffle may as well use all cores.
-        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
-        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        # Spark's own defaults suit clusters. One machine does best with about a task per core.
+        defaults |= {
+            "spark.sql.shuffle.partitions": str(parallelism(spark)),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that allocates dynamically may have few cores just now."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def is_local(spark: SparkSession) -> bool:

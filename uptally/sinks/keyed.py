@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.functions.names import quoted
-from uptally.operators.joins import join_on
+from uptally.operators.joins import join_on, union_by_name
 from uptally.operators.ranking import latest_per_key
-from uptally.session import cores
+from uptally.session import parallelism
 from uptally.sinks.table import Partitions, State, Table
 
 BUCKET = "key_bucket"
@@ -18,8 +18,8 @@ class KeyedTable(Table):
     """A table partitioned by a hash of its key, so that a merge rewrites only the buckets it hits.
 
     Keys compare null-safely. The number of buckets is fixed by the first load and defaults to the
-    number of cores; aim at a few hundred megabytes for each. A merge evaluates its batch twice,
-    once for the keys alone, so cache a batch that is expensive to compute.
+    session's parallelism; a large bucket is shared by several tasks. A merge evaluates its batch
+    twice, once for the keys alone, so cache a batch that is expensive to compute.
     """
 
     def __init__(
@@ -27,7 +27,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, [BUCKET])
         self.key = list(key)
-        self._new_buckets = buckets or cores(spark)
+        self._new_buckets = buckets or parallelism(spark)
         if self.exists and self.state.get("key") != self.key:
             raise ValueError(f"{self.path} is not keyed by {self.key}")
 
@@ -45,14 +45,12 @@ class KeyedTable(Table):
         """
         touched = self.partitions_of(batch)
         rows = latest_per_key(batch, self.key, [*order_by, _row_hash(batch)])
-        rows = rows.withColumn("_incoming", F.lit(True))
         if touched:
-            stored = self.read(touched).withColumn("_incoming", F.lit(False))
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        rows = rows.withColumn(BUCKET, self._bucket()).repartitionById(self.buckets, BUCKET)
-        if touched:
-            rows = latest_per_key(rows, [BUCKET, *self.key], [*order_by, "_incoming"])
-        self.replace(rows.drop("_incoming"), touched, state)
+            sides = [self.read(touched), rows.withColumn("_incoming", F.lit(True))]
+            # One shuffle serves the merge and the write: keys meet, and a bucket fills a run of tasks.
+            both = union_by_name(sides).withColumn(BUCKET, self._bucket()).repartitionByRange(BUCKET, *self.key)
+            rows = latest_per_key(both, [BUCKET, *self.key], [*order_by, "_incoming"]).drop("_incoming")
+        self.replace(rows, touched, state)
 
     def replace_groups(
         self, batch: DataFrame, keys: DataFrame | None = None, state: State | None = None

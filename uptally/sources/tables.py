@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from uptally.folders import Folder, literal_path
-from uptally.session import configure, cores
+from uptally.session import configure, parallelism
 
 # One record of the package index's download log.
 DOWNLOAD = """
@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = reader.parquet(f"{data_dir}/{name}.parquet")
     # Compressed JSON is small on disk but slow to parse, so it is worth spreading over all cores.
     if name in JSON_TABLES and _leaves_cores_idle(Folder(spark, data_dir), f"{name}.parquet"):
-        rows = rows.repartition(cores(spark), rows.columns[0])
+        rows = rows.repartition(parallelism(spark), rows.columns[0])
     return rows
 
 
@@ -86,7 +86,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def _leaves_cores_idle(folder: Folder, name: str) -> bool:
     """Whether a table is large enough to matter, but too small to be split among all cores."""
-    tasks = cores(folder.spark)
+    tasks = parallelism(folder.spark)
     entries = list(islice(folder.entries(name), tasks))
     if len(entries) == tasks or any(is_folder for _, is_folder in entries):
         return False

@@ -9,8 +9,7 @@ from uptally.downloads.landing import LATE_ROWS, of_packages
 from uptally.downloads.rollups import add_to_daily, dated
 from uptally.downloads.watchlist import Packages, package_names
 from uptally.functions.calendar import month_start, utc_date
-from uptally.operators.joins import union_by_name
-from uptally.session import cached
+from uptally.session import cached, empty_frame
 from uptally.sinks.table import State, Table
 from uptally.sources.tables import download_model
 from uptally.streaming.batches import start
@@ -93,8 +92,9 @@ def hourly_counts(
     def overwrite_changed(changed: DataFrame, progress: State) -> None:
         with cached(changed.withColumn("download_date", utc_date("hour"))) as rows:
             touched = hours.partitions_of(rows)
-            others = [hours.read(touched).join(rows, ["project", "hour"], "left_anti")] if touched else []
-            hours.replace(union_by_name([rows, *others]), touched, progress)
+            stored = hours.read(touched) if touched else empty_frame(hours.spark, rows.schema)
+            unchanged = stored.join(rows, ["project", "hour"], "left_anti")
+            hours.replace(unchanged.unionByName(rows), touched, progress)
 
     return start(counts, checkpoint, {hours: overwrite_changed}, every)
 
