@@ -43,6 +43,20 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """Opens a stored table by name inside the test's own folder."""

@@ -15,22 +15,27 @@ from uptally.operators.cursors import Cursor
 from uptally.operators.steps import Step, apply_steps
 
 
-def test_running_values_carry_across_blocks(spark):
+@pytest.fixture
+def many_blocks(settings):
+    settings({"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+def test_running_values_carry_across_blocks(spark, many_blocks):
     chance = random.Random(1)
     rows = [(chance.choice(["a", None]), place, chance.randint(-9, 9)) for place in range(-30, 60)]
-    df, block = frame(spark, "k STRING, place INT, v INT", rows), F.floor(F.col("place") / 7)
-    df = running.sum_before(df, ["k"], ["place"], block, "v", "total")
-    df = running.max_before(df, ["k"], ["place"], block, "v", "peak")
+    df = frame(spark, "k STRING, place INT, v INT", rows)
+    df = running.sum_before(df, ["k"], ["place"], "v", "total")
+    df = running.max_before(df, ["k"], ["place"], "v", "peak")
     earlier = {place: [v for k, p, v in rows if k == key and p < place] for key, place, _ in rows}
     expected = [(place, sum(values), max(values, default=None)) for place, values in earlier.items()]
     assert rows_of(df, "place", "total", "peak") == expected
 
 
-def test_exact_median(spark):
+def test_exact_median(spark, many_blocks):
     chance = random.Random(2)
     groups = {size: [chance.randint(-12, 12) for _ in range(size)] for size in range(1, 40)}
     rows = [(0, None), *((key, value) for key, values in groups.items() for value in [*values, None])]
-    medians = running.exact_median(frame(spark, "k INT, v BIGINT", rows), ["k"], "v", block_size=5)
+    medians = running.exact_median(frame(spark, "k INT, v BIGINT", rows), ["k"], "v")
     assert rows_of(medians) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 

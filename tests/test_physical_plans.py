@@ -3,20 +3,45 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, final_plan
+from tests.support import at, column_of, final_plan
 from uptally.downloads import landing
+from uptally.operators import running
 from uptally.operators.cursors import Cursor
+from uptally.operators.joins import with_group_values
 from uptally.plans import analyses, forge, reports, signals
+from uptally.session import materialize
 from uptally.sources.jdbc import Database
 from uptally.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
-def full_plan_text(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def full_plan_text(settings):
+    settings({"spark.sql.maxMetadataStringLength": 100_000})
+
+
+@pytest.fixture
+def skewed(spark, settings):
+    """Rows of which a third share one key, with Spark's size limits scaled down to match."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        }
+    )
+    return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id % 997) AS key", "id")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that running aggregates write to scratch space."""
+    frames = []
+    monkeypatch.setattr(running, "materialize", lambda df, label: frames.append(df) or materialize(df, label))
+    return frames
 
 
 def log_scans(plan: str) -> list[str]:
@@ -34,12 +59,14 @@ def log_scans(plan: str) -> list[str]:
         analyses.top_dimension_values,
         analyses.tracked_market_share,
         analyses.approx_distinct_environments,
+        analyses.late_arrival_audit,
         signals.news_download_lift,
         signals.adoption_scorecard,
     ],
 )
-def test_the_log_is_scanned_once_without_python_or_nested_loops(spark, data_dir, query):
-    plan = final_plan(query(spark, data_dir))
+def test_the_log_is_scanned_once_without_python_or_nested_loops(spark, data_dir, written, query):
+    result = query(spark, data_dir)
+    plan = "\n".join(map(final_plan, [*written, result]))
     assert len(log_scans(plan)) == 1
     assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
 
@@ -74,3 +101,18 @@ def test_a_cursor_window_runs_inside_the_database(spark, data_dir):
     plan = final_plan(Cursor("updated").window(source.read(), at("2024-10-01")))
     assert "*GreaterThanOrEqual(updated" in plan
     assert "numPartitions=4" in plan
+
+
+def test_a_hot_key_is_split_when_group_values_are_joined_back(skewed):
+    assert "skew=true" in final_plan(with_group_values(skewed, ["key"], total=F.sum("id")))
+
+
+def test_a_hot_partition_is_written_by_several_tasks(skewed, table):
+    target = table("landing", "key")
+    target.append(skewed.withColumn("key", F.col("key") % 4))
+    assert len(target.read({"key": [None]}).inputFiles()) > 1
+
+
+def test_a_hot_group_is_scanned_in_even_blocks(skewed, written):
+    running.sum_before(skewed, ["key"], ["id"], "id", "total")
+    assert max(column_of(materialize(written[0]).groupBy("_block").count(), "count")) < 9_000

@@ -57,7 +57,7 @@ def responsiveness(threads: DataFrame) -> DataFrame:
         F.count_if(F.col("state") == "MERGED").alias("merged"),
     )
     long = timings.unpivot(group, list(ends), "wait", "micros")
-    medians = exact_median(long, [*group, "wait"], "micros", block_size=3_600 * MICROS_PER_SECOND)
+    medians = exact_median(long, [*group, "wait"], "micros")
     seconds = F.col("median") / MICROS_PER_SECOND
     wide = [F.max(F.when(F.col("wait") == name, seconds)).alias(f"median_{name}_seconds") for name in ends]
     return counts.join(medians.groupBy(group).agg(*wide), group, "left")

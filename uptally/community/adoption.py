@@ -10,10 +10,10 @@ from uptally.community.forge import REPOSITORY
 from uptally.community.interest import readings
 from uptally.downloads.rollups import dated, project_days
 from uptally.functions.calendar import (
+    MICROS_PER_HOUR,
     Moment,
     dates_between,
     day,
-    epoch_hour,
     monday,
     utc_date,
     week_start,
@@ -90,7 +90,7 @@ def news_download_lift(
     """
     found = hits.where(F.isnotnull("created_at")).join(tracked, F.col("tool_name") == F.col("keyword"))
     stories = found.groupBy("package", "story_id").agg(F.min("created_at").alias("posted_at"))
-    offsets = [side * hours * 3_600_000_000 for side in (-1, 0, 1)]
+    offsets = [side * hours * MICROS_PER_HOUR for side in (-1, 0, 1)]
     edges = F.array(*[F.timestamp_micros(F.unix_micros("posted_at") + offset) for offset in offsets])
     probes = stories.select("*", F.posexplode(edges).alias("edge", "timestamp"))
 
@@ -102,7 +102,7 @@ def news_download_lift(
         .groupBy(moment)
         .agg(F.sum("count").alias("count"))
     )
-    totals = sum_before(timeline, ["package"], ["timestamp"], epoch_hour("timestamp"), "count", "so_far")
+    totals = sum_before(timeline, ["package"], ["timestamp"], "count", "so_far")
 
     start, middle, end = (F.max(F.when(F.col("edge") == edge, F.col("so_far"))) for edge in range(3))
     return (

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 
 from uptally.functions.calendar import parse_instant
 from uptally.functions.json import Json, document, parse_documents
+from uptally.operators.joins import join_on
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.schemas import widen
 from uptally.session import cached, run_together
@@ -233,7 +234,7 @@ def vanished_entries(landed: DataFrame, resource: str) -> DataFrame:
     complete = graphql.audit_crawls(pages).where("complete")
     crawls = pages.groupBy(*REPOSITORY, "crawl_id").agg(F.min("fetched_at").alias("started"))
     proofs = crawls.join(complete, "crawl_id", "left_semi").groupBy(*REPOSITORY)
-    checked = kind.current(pages).join(proofs.agg(F.max("started").alias("gone_by")), list(REPOSITORY))
+    checked = join_on(kind.current(pages), proofs.agg(F.max("started").alias("gone_by")), REPOSITORY)
     return checked.where(F.col("fetched_at") < F.col("gone_by"))
 
 

@@ -1,9 +1,10 @@
 """Web search interest in keywords, pulled five at a time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.calendar import Moment, day, utc_date
+from uptally.operators.running import max_before
 from uptally.sinks.table import Table
 
 FIRST_DATE = "2021-01-01"
@@ -40,9 +41,8 @@ def load_interest(pulls: DataFrame, target: Table, first_date: Moment = FIRST_DA
         runs = runs.where(F.isnull("last_pull") | (F.col("pulled_at") > F.col("last_pull")))
         start = F.coalesce("stored_cursor", start)
 
-    earlier = Window.partitionBy("comparison_id").orderBy("pulled_at")
-    reached = F.max("reach").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    cursors = runs.select(*PULL, F.greatest(start, reached).alias("cursor"))
+    runs = max_before(runs, ["comparison_id"], ["pulled_at"], "reach", "reached")
+    cursors = runs.select(*PULL, F.greatest(start, "reached").alias("cursor"))
     taken = rows.join(cursors.where(F.col("cursor") != pull_date), PULL)
     new = readings(taken.where(F.col("date") >= F.col("cursor")))
     target.append_new(new.groupBy(READING).agg(F.max("pulled_at").alias("pulled_at")), READING)

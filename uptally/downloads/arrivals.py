@@ -3,14 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.calendar import (
-    MICROS_PER_DAY,
-    MICROS_PER_SECOND,
-    epoch_hour,
-    floor_div,
-    utc_date,
-    week_start,
-)
+from uptally.functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, utc_date, week_start
 from uptally.operators.running import max_before
 
 
@@ -19,20 +12,20 @@ def late_arrival_audit(log: DataFrame) -> DataFrame:
 
     A row is ``behind_mark`` if an earlier arrival had already reached or passed its timestamp.
     """
-    timestamp, arrival = F.col("timestamp"), ["package", "arrived_at"]
-    rows = log.select(F.col("file.project").alias("package"), timestamp, "arrived_at")
-    rows = rows.where(F.col("package").isNotNull() & timestamp.isNotNull())
-    arrivals = rows.groupBy(arrival).agg(F.max(timestamp).alias("reach"))
-    marks = max_before(arrivals, ["package"], ["arrived_at"], epoch_hour("arrived_at"), "reach", "mark")
-    return (
-        rows.join(marks, arrival, "left")
-        .groupBy("package")
-        .agg(
-            F.count("*").alias("downloads"),
-            F.max(timestamp).alias("high_water_mark"),
-            F.count_if(timestamp <= F.col("mark")).alias("behind_mark"),
-            F.count_if(_delay_micros() > MICROS_PER_DAY).alias("over_a_day_late"),
-        )
+    timestamp, order = F.col("timestamp"), ["arrived_at", "timestamp"]
+    usable = log.where(F.col("file.project").isNotNull() & timestamp.isNotNull())
+    counts = usable.groupBy(F.col("file.project").alias("package"), *order).count()
+    # Within one arrival the timestamps only rise, so its rows never put each other behind.
+    marked = max_before(counts, ["package"], order, "timestamp", "mark")
+
+    def downloads_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return marked.groupBy("package").agg(
+        F.sum("count").alias("downloads"),
+        F.max(timestamp).alias("high_water_mark"),
+        downloads_with(timestamp <= F.col("mark")).alias("behind_mark"),
+        downloads_with(_delay_micros() > MICROS_PER_DAY).alias("over_a_day_late"),
     )
 
 

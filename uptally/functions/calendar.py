@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 Moment = str | date | datetime
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
@@ -49,10 +49,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def epoch_hour(timestamp: Column | str) -> Column:
-    return F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR)
-
-
 def week_start(calendar_date: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(calendar_date, "week")

@@ -9,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptally.operators.joins import join_on
 from uptally.session import materialize_counting
 
 
@@ -31,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's own smallest neighbour."""
-    onward = edges.join(_smallest_neighbours(edges).toDF("low", "smallest"), "low", "left")
+    onward = join_on(edges, _smallest_neighbours(edges).toDF("low", "smallest"), ["low"], "left")
     low, moved = F.coalesce("smallest", "low"), F.isnotnull("smallest")
     return onward.select("high", low.alias("low"), moved.alias("moved"))
 
@@ -40,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
     moved = F.col("low") != F.col("smallest")
     high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    tied = edges.join(_smallest_neighbours(edges), "high")
+    tied = join_on(edges, _smallest_neighbours(edges), ["high"])
     return tied.select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
 
 

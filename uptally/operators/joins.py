@@ -9,7 +9,11 @@ MAX_LITERALS = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A null-safe inner, left, semi or anti join that keeps the left side's key columns."""
+    """A null-safe inner, left, semi or anti join that keeps the left side's key columns.
+
+    Both sides get a shuffle of their own, even one that was just grouped by the same keys. Adaptive
+    execution needs that to split a hot key, which it cannot do in a plain join to an aggregate.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -13,7 +13,7 @@ another route:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.operators.joins import union_by_name, with_group_values
+from uptally.operators.joins import join_on, union_by_name, with_group_values
 from uptally.operators.ranking import top_per_group
 from uptally.session import materialize, parallelism
 
@@ -39,13 +39,10 @@ def overlapping_sets(members: DataFrame, nearest: int, hub_degree: int = HUB_DEG
     if not hubs.isEmpty():
         pairs = _add_hubs(materialize(pairs, "pairs"), hubs, sizes, nearest)
 
+    pairs = join_on(pairs.where(F.col("shared") >= MIN_SHARED), sizes, ["set"])
+    pairs = join_on(pairs, sizes.toDF("other", "other_size"), ["other"])
     union = F.col("size") + F.col("other_size") - F.col("shared")
-    return (
-        pairs.where(F.col("shared") >= MIN_SHARED)
-        .join(sizes, "set")
-        .join(sizes.toDF("other", "other_size"), "other")
-        .select("set", "other", "shared", union.alias("union"))
-    )
+    return pairs.select("set", "other", "shared", union.alias("union"))
 
 
 def _count_pairs(ordinary: DataFrame) -> DataFrame:

@@ -1,64 +1,59 @@
-"""Running aggregates and exact medians over groups too large for one task."""
+"""Running aggregates and exact medians over groups too large for one task.
+
+A window moves each whole group into one task. Here the rows are first cut into blocks of even size,
+by ranges of their key and order, so a hot group spans as many blocks as it needs. Rows are scanned
+within their block, and only one total per block is scanned across the group.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptally.operators.joins import join_on, with_group_values
+from uptally.operators.joins import join_on
+from uptally.session import materialize
 
 
-def sum_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's earlier rows, 0 for the first row.
+def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the group's earlier rows, or 0. No two rows may tie in order."""
+    return _scan(df, keys, order, F.sum, value).select(*df.columns, _earlier_sum().alias(name))
 
-    ``block`` cuts a group into pieces and must never decrease along ``order``, like the hour of a
-    timestamp. Rows are scanned within their block, and only one total per block is scanned across
-    the group, so a hot group is spread over as many tasks as it has blocks.
-    """
-    scanned = _scan_blocks(df, keys, order, block, F.sum, value)
-    total = F.zeroifnull("_carried") + F.zeroifnull("_inside")
-    return scanned.withColumn(name, total).drop("_carried", "_inside")
 
-
-def max_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
-) -> DataFrame:
-    """Like :func:`sum_before` for the greatest earlier value, null for the first row."""
-    scanned = _scan_blocks(df, keys, order, block, F.max, value)
-    return scanned.withColumn(name, F.greatest("_carried", "_inside")).drop("_carried", "_inside")
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Like :func:`sum_before` for the greatest earlier value, which is null for the first row."""
+    greatest = F.greatest("_earlier_blocks", "_own_block")
+    return _scan(df, keys, order, F.max, value).select(*df.columns, greatest.alias(name))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, block_size: int) -> DataFrame:
-    """The ``median`` of an integer column for each group that has a value.
+def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group that has a value.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. This ranks a
-    histogram instead, in value ranges of ``block_size``, and averages the one or two in the middle.
+    histogram of the values instead, and averages the one or two in the middle.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    block = F.floor(F.col(value) / block_size)
-    counts = with_group_values(counts, keys, _total=F.sum("count"))
-    ranked = sum_before(counts, keys, [value], block, "count", "_below")
-    below, total = F.col("_below"), F.col("_total")
-    middle = ranked.where((2 * below <= total) & (2 * (below + F.col("count")) >= total))
+    histogram = df.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    below, total = _earlier_sum(), F.col("_whole_group")
+    in_middle = (2 * below <= total) & (2 * (below + F.col("count")) >= total)
+    middle = _scan(histogram, keys, [value], F.sum, "count").where(in_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _scan_blocks(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    aggregate: Callable[[str], Column],
-    value: str,
+def _scan(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: Callable[[str], Column], value: str
 ) -> DataFrame:
-    """Add the aggregate of all earlier blocks and that of the earlier rows of the same block."""
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-    rows = df.withColumn("_block", block)
-    blocks = rows.groupBy(*keys, "_block").agg(aggregate(value).alias(value))
-    carried = blocks.select(*keys, "_block", aggregate(value).over(across).alias("_carried"))
-    rows = join_on(rows, carried, [*keys, "_block"])
-    return rows.withColumn("_inside", aggregate(value).over(inside)).drop("_block")
+    """Add the aggregate over the earlier blocks, the block's own earlier rows, and the whole group."""
+    # The ranges come from a sample, so they are written down to stay the same for every reader.
+    rows = materialize(df.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
+    block, earlier = [*keys, "_block"], (Window.unboundedPreceding, -1)
+    group, scanned = Window.partitionBy(*keys), aggregate(value)
+    carried = rows.groupBy(block).agg(scanned.alias(value)).select(
+        *block,
+        scanned.over(group.orderBy("_block").rowsBetween(*earlier)).alias("_earlier_blocks"),
+        scanned.over(group).alias("_whole_group"),
+    )
+    inside = Window.partitionBy(block).orderBy(*order).rowsBetween(*earlier)
+    return join_on(rows, carried, block).withColumn("_own_block", scanned.over(inside))
+
+
+def _earlier_sum() -> Column:
+    return F.zeroifnull("_earlier_blocks") + F.zeroifnull("_own_block")

@@ -11,7 +11,7 @@ from uptally.errors import RejectedData, fail_on_any
 from uptally.functions.json import parse_documents
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.cursors import Cursor
-from uptally.operators.joins import union_by_name
+from uptally.operators.joins import join_on, union_by_name
 from uptally.operators.normalize import Field, fills_any, infer_layout, normalize
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.steps import apply_steps
@@ -108,7 +108,7 @@ class RestLoad:
             *ORIGIN, F.col("fetched_at").alias("_fetched_at"), F.to_json(RECORD).alias("_text")
         )
         identity = F.struct(F.lit(self.load_id), "page_token", "position", *requests.columns)
-        rows = records.join(requests, "endpoint").withColumn("_row_id", F.md5(F.to_json(identity)))
+        rows = join_on(records, requests, ["endpoint"]).withColumn("_row_id", F.md5(F.to_json(identity)))
         return parse_documents(rows.withColumnsRenamed(ORIGIN), "_text")
 
     def _report_problems(self, resource: Resource, pages: DataFrame, rows: DataFrame) -> None:

@@ -12,6 +12,7 @@ from uptally.errors import fail_on_any
 from uptally.functions.calendar import EPOCH, format_instant
 from uptally.functions.json import document, parse_documents
 from uptally.functions.urls import join_url
+from uptally.operators.joins import join_on
 from uptally.rest.paging import Paging
 from uptally.rest.records import RECORD, record
 
@@ -69,7 +70,7 @@ def next_requests(
     )
     request = ["endpoint", "next_token"]
     answered = responses.select("endpoint", "page_token", F.lit(True)).toDF(*request, "fetched")
-    return follow_ups.join(answered.distinct(), request, "left").select(
+    return join_on(follow_ups, answered.distinct(), request, "left").select(
         "response_id", *request, F.isnotnull("fetched").alias("fetched")
     )
 

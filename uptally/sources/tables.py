@@ -53,7 +53,7 @@ SCHEMAS = {
         fetched_at TIMESTAMP, status INT, link_header STRING, body STRING""",
 }
 
-# The tables that hold JSON documents, each under an id in its first column.
+# The tables that hold JSON documents.
 JSON_TABLES = ("download_lines", "graphql_pages", "reaction_pages", "rest_pages")
 SPREAD_FROM_BYTES = 512 * 1024
 SPLITTABLE_BYTES = 8 * 1024 * 1024
@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = reader.parquet(f"{data_dir}/{name}.parquet")
     # Compressed JSON is small on disk but slow to parse, so it is worth spreading over all cores.
     if name in JSON_TABLES and _leaves_cores_idle(Folder(spark, data_dir), f"{name}.parquet"):
-        rows = rows.repartition(parallelism(spark), rows.columns[0])
+        rows = rows.repartition(parallelism(spark))
     return rows
 
 
