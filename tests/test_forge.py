@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import event, graphql_page
 from tests.support import at, column_of, frame, rows_of
-from uptally.community import ecosystems, events, forge
+from uptally.community import ecosystems, events, forge, reactions
 from uptally.errors import RejectedData
 from uptally.operators.overlap import overlapping_sets
 from uptally.sources import graphql
@@ -91,7 +91,7 @@ def test_comments_take_their_pages_last_answer_and_vanish_with_their_thread(spar
 def test_reaction_requests_keep_first_places(pages):
     a, b, c = ({"id": name, "reactionGroups": REACTED} for name in "abc")
     entries = [thread(1, c, None, {"id": "b"}, a), None, {}, thread(2, c, b, {"reactionGroups": REACTED})]
-    requests = forge.reaction_requests(pages(graphql_page(1, entries), graphql_page(2, [])), batch_size=2)
+    requests = reactions.lookup_requests(pages(graphql_page(1, entries), graphql_page(2, [])), batch_size=2)
     assert rows_of(requests) == [(1, 0, ["c", "a"]), (1, 1, ["b"])]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column_of, frame, rows_of
-from uptally.community import forge, interest, live
+from uptally.community import entries, interest, live, reactions
 from uptally.community.hosted import HostedScorer
 from uptally.errors import RejectedData
 from uptally.sources import graphql, http
@@ -91,12 +91,15 @@ def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
         if url != f"{API}/graphql":
             return endless_events(url)
         request = json.loads(payload)
+        if 'node_0: node(id: "c\\"1") { ... on IssueComment { id reactions(first: 100)' in request["query"]:
+            return ok({"data": {"node_0": {"id": 'c"1', "reactions": {"totalCount": 3}}}})
         assert request["variables"]["repository_name"] == "to#ol"
-        if "nodes { id createdAt owner { id login } }" not in request["query"]:
-            return ok({"errors": ["only forks here"]})
+        if "issues(first: 100" not in request["query"]:
+            return ok({"errors": ["only issues here"]})
         page = int(request["variables"]["after"] or 0)
-        listed = {"pageInfo": {"endCursor": str(page + 1)}, "nodes": [{"id": f"f{page}"}] if page < 2 else []}
-        return ok({"data": {"repository": {"forks": listed}}})
+        issue = {"number": page, "comments": {"nodes": [{"id": 'c"1', "reactionGroups": [{"createdAt": ""}]}]}}
+        listed = {"pageInfo": {"endCursor": str(page + 1)}, "nodes": [issue] if page < 2 else []}
+        return ok({"data": {"repository": {"issues": listed}}})
 
     def search_service(url, *_):
         params = dict(parse_qsl(urlsplit(url).query))
@@ -108,12 +111,13 @@ def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
 
     clients = client_of(forge_service, headers=http.bearer_token("made-up")), *[client_of(search_service)] * 2
     live.land_live_pages(tracked, *clients, f"{tmp_path}/pass", str(tmp_path), since="2025-01-01")
-    names = ("graphql_pages", "repo_events", "story_hits", "comment_hits", "interest_pulls")
+    names = ("graphql_pages", "reaction_pages", "repo_events", "story_hits", "comment_hits", "interest_pulls")
     landed = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
-    pages, polls, hits, comments, pulls = landed
+    pages, lookups, polls, hits, comments, pulls = landed
 
     assert [rows.dtypes for rows in landed] == [frame(spark, name, []).dtypes for name in names]
-    assert column_of(forge.RESOURCES["forks"].current(pages), "id") == ["f0", "f1"]
+    reacted = reactions.comments_with_reactions(entries.THREADS.current(pages), reactions.read_lookups(lookups))
+    assert rows_of(reacted, "number", "reactions_total_count") == [(0, 3), (1, 3)]
     assert column_of(graphql.audit_crawls(pages), "complete") == [False, False, False, True]
     assert rows_of(polls, "id", "payload") == [("0", '{"size":1}'), ("1", '{"size":1}')]
     assert rows_of(hits, "hit_rank", "title") == [(1, "Tö ol")]

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptally.community.entries import REPOSITORY
 from uptally.community.events import first_sightings
-from uptally.community.forge import REPOSITORY
 from uptally.functions.calendar import (
     MICROS_PER_SECOND,
     Moment,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.community.forge import REPOSITORY
+from uptally.community.entries import REPOSITORY
 from uptally.operators.components import connected_components
 from uptally.operators.joins import with_group_values
 from uptally.operators.overlap import HUB_DEGREE, overlapping_sets

@@ -1,144 +1,21 @@
-"""Tables of issues, pull requests, comments, stargazers and forks, built from landed API pages."""
+"""Stored tables of issues, pull requests, comments, stargazers and forks, from landed API pages."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection
 from contextlib import nullcontext
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from uptally.functions.calendar import parse_instant
-from uptally.functions.json import Json, document, parse_documents
+from uptally.community import reactions
+from uptally.community.entries import REPOSITORY, RESOURCES, THREAD_KEY, THREADS, VERSION, read_pages
 from uptally.operators.joins import join_on
 from uptally.operators.ranking import latest_per_key
-from uptally.operators.schemas import widen
 from uptally.session import cached, run_together
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.table import Table
 from uptally.sources import graphql
 
-REPOSITORY = ("repository_owner", "repository_name")
-THREAD_TYPES = ("issues", "pullRequests")
-THREAD_KEY = (*REPOSITORY, "node_type", "number")
-# Of several versions of an entry, the greatest by these columns is the current one.
-VERSION = ("fetched_at", "page_id", "entry_no")
-
-# The shapes of the forge's entries, under the API's own field names. Times arrive as text.
-USER = "STRUCT<login STRING, avatarUrl STRING, url STRING>"
-REACTIONS = f"""STRUCT<
-    totalCount BIGINT, nodes ARRAY<STRUCT<user {USER}, content STRING, createdAt STRING>>>"""
-COMMENT = f"""STRUCT<
-    id STRING, url STRING, body STRING, author {USER}, authorAssociation STRING, createdAt STRING,
-    reactionGroups ARRAY<STRUCT<content STRING, createdAt STRING>>>"""
-THREAD = f"""STRUCT<
-    number BIGINT, url STRING, title STRING, body STRING, author {USER}, authorAssociation STRING,
-    closed BOOLEAN, closedAt STRING, createdAt STRING, state STRING, updatedAt STRING,
-    reactions {REACTIONS}, comments STRUCT<totalCount BIGINT, nodes ARRAY<{COMMENT}>>>"""
-STAR = "STRUCT<starredAt STRING, node STRUCT<id STRING, login STRING, name STRING>>"
-FORK = "STRUCT<id STRING, createdAt STRING, owner STRUCT<id STRING, login STRING>>"
-
-
-def _post_columns(post: Column) -> dict[str, Column]:
-    """What threads and comments have in common."""
-    return {
-        "url": post.url,
-        "body": post.body,
-        "author_login": post.author.login,
-        "author_url": post.author.url,
-        "author_avatar_url": post.author.avatarUrl,
-        "author_association": post.authorAssociation,
-        "created_at": parse_instant(post.createdAt),
-    }
-
-
-def _reaction_columns(reactions: Column) -> dict[str, Column]:
-    """Inner lists are cut off by the API, so a count never comes from a list's length."""
-    typed = F.transform(
-        reactions.nodes,
-        lambda one: _struct(
-            {"user": one.user, "content": one.content, "created_at": parse_instant(one.createdAt)}
-        ),
-    )
-    return {"reactions_total_count": F.zeroifnull(reactions.totalCount), "reactions": typed}
-
-
-def _comment(comment: Column) -> Column:
-    reacted = F.exists(comment.reactionGroups, lambda group: group.createdAt.isNotNull())
-    return _struct({"comment_id": comment.id, **_post_columns(comment), "has_reactions": reacted})
-
-
-def _thread_columns(thread: Column) -> dict[str, Column]:
-    return {
-        "number": thread.number,
-        "title": thread.title,
-        **_post_columns(thread),
-        "state": thread.state,
-        "closed": thread.closed,
-        "updated_at": parse_instant(thread.updatedAt),
-        "closed_at": parse_instant(thread.closedAt),
-        **_reaction_columns(thread.reactions),
-        "comments_total_count": F.zeroifnull(thread.comments.totalCount),
-        "comments": F.transform(thread.comments.nodes, _comment),
-    }
-
-
-def _star_columns(star: Column) -> dict[str, Column]:
-    user = {field: star.node[field] for field in ("id", "login", "name")}
-    return {**user, "starred_at": parse_instant(star.starredAt)}
-
-
-def _fork_columns(fork: Column) -> dict[str, Column]:
-    return {
-        "id": fork.id,
-        "created_at": parse_instant(fork.createdAt),
-        "owner_id": fork.owner.id,
-        "owner_login": fork.owner.login,
-    }
-
-
-def _struct(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-@dataclass(frozen=True)
-class Resource:
-    """One kind of list: its pages, its entries' shape, their key in a repository, their columns."""
-
-    node_types: Sequence[str]
-    schema: str
-    key: str
-    columns: Callable[[Column], dict[str, Column]]
-
-    def rows(self, pages: DataFrame) -> DataFrame:
-        """Every version of every entry that has a key, from the result of :func:`read_pages`."""
-        own = pages.where(F.col("node_type").isin(*self.node_types))
-        entries = own.select("*", F.posexplode("entries").alias("entry_no", "entry"))
-        columns = [value.alias(name) for name, value in self.columns(F.col("entry")).items()]
-        rows = entries.select(*REPOSITORY, "node_type", *columns, *VERSION)
-        return rows.where(F.col(self.key).isNotNull())
-
-    def versions(self, landed: DataFrame) -> DataFrame:
-        """:meth:`rows` straight from landed pages."""
-        return self.rows(read_pages(landed, [self]))
-
-    def latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*REPOSITORY, "node_type", self.key], VERSION)
-
-    def current(self, landed: DataFrame) -> DataFrame:
-        """What the resource's table holds once all of ``landed`` is synced."""
-        return self.latest(self.versions(landed))
-
-
-THREADS = Resource(THREAD_TYPES, THREAD, "number", _thread_columns)
-RESOURCES = {
-    "issues": Resource(["issues"], THREAD, "number", _thread_columns),
-    "pull_requests": Resource(["pullRequests"], THREAD, "number", _thread_columns),
-    "stargazers": Resource(["stargazers"], STAR, "id", _star_columns),
-    "forks": Resource(["forks"], FORK, "id", _fork_columns),
-}
-
 
 class ForgeStore:
     """The stored repository tables under one root."""
@@ -155,14 +32,6 @@ class ForgeStore:
         return KeyedTable(self.spark, f"{self.root}/{resource}", key)
 
 
-def read_pages(landed: DataFrame, resources: Collection[Resource]) -> DataFrame:
-    """Parse the pages of the given resources, once, under a schema that covers them all."""
-    schema = reduce(widen, (DataType.fromDDL(resource.schema) for resource in resources))
-    node_types = [name for resource in resources for name in resource.node_types]
-    wanted = landed.where(F.col("node_type").isin(node_types))
-    return graphql.read_pages(wanted, schema.simpleString())
-
-
 def sync(
     landed: DataFrame,
     store: ForgeStore,
@@ -192,15 +61,14 @@ def sync(
 def sync_comments(landed: DataFrame, lookups: DataFrame, store: ForgeStore) -> None:
     """Replace the stored comments of every thread in ``landed``, with their reactions attached.
 
-    ``lookups`` holds the landed answers to :func:`reaction_requests`. A thread's comments are
+    ``lookups`` holds the landed answers to ``reactions.lookup_requests``. A thread's comments are
     replaced as a whole, so deleted ones vanish; load pages in the order they were fetched.
     """
-    answers = lookups.join(landed.select("page_id"), "page_id", "left_semi")
-    answers = parse_documents(answers, "body").withColumn("failure", graphql.failure())
+    answers = reactions.read_lookups(lookups.join(landed, "page_id", "left_semi"))
     failed = answers.select("lookup_id", "page_id", "fetched_at", "status", "failure")
     with cached(read_pages(landed, [THREADS])) as pages:
         threads = THREADS.rows(pages)
-        comments = _with_reactions(THREADS.latest(threads), answers.where(F.isnull("failure")))
+        comments = reactions.comments_with_reactions(THREADS.latest(threads), answers)
         run_together(
             store.spark,
             partial(store.comments.replace_groups, comments, keys=threads),
@@ -238,42 +106,6 @@ def vanished_entries(landed: DataFrame, resource: str) -> DataFrame:
     return checked.where(F.col("fetched_at") < F.col("gone_by"))
 
 
-def reaction_requests(landed: DataFrame, batch_size: int = 50) -> DataFrame:
-    """Per page, the ids of the comments that have reactions, cut into lookup requests.
-
-    Lookups cost rate-limit credit, so the many comments without reactions are never asked about.
-    """
-    comments = F.flatten(F.array_compact(F.transform("entries", lambda one: one.comments.nodes)))
-    reacted = F.transform(
-        F.transform(comments, _comment), lambda one: F.when(one.has_reactions, one.comment_id)
-    )
-    ids = read_pages(landed, [THREADS]).select(
-        "page_id", F.array_distinct(F.array_compact(reacted)).alias("ids")
-    )
-    starts = F.when(F.size("ids") > 0, F.sequence(F.lit(1), F.size("ids"), F.lit(batch_size)))
-    batches = F.transform(starts, lambda start: F.slice("ids", start, batch_size))
-    return ids.select("page_id", F.posexplode(batches).alias("batch_no", "comment_ids")).distinct()
-
-
-def _with_reactions(threads: DataFrame, answers: DataFrame) -> DataFrame:
-    """One row per listed comment, joined to the last answer that its page got about it."""
-    comments = threads.select(
-        *THREAD_KEY, "page_id", F.posexplode("comments").alias("position", "comment")
-    ).select(*THREAD_KEY, "page_id", "position", "comment.*")
-
-    record = Json(F.col("value")).cast(f"STRUCT<id STRING, reactions {REACTIONS}>")
-    records = (
-        answers.select("page_id", "lookup_id", F.explode(document()["data"].fields()))
-        .where(F.col("key").rlike(r"\Anode_\d+\z"))
-        .withColumns({"record": record, "slot": F.substring_index("key", "_", -1).try_cast("bigint")})
-        .withColumns({"comment_id": F.col("record.id"), "has_reactions": F.lit(True)})
-        .withColumns(_reaction_columns(F.col("record.reactions")))
-    )
-    link = ["page_id", "comment_id", "has_reactions"]
-    latest = latest_per_key(records, link[:2], ["lookup_id", "slot"])
-    return comments.join(latest.select(*link, "reactions_total_count", "reactions"), link, "left")
-
-
 def _set_pages_aside(pages: DataFrame, store: ForgeStore) -> None:
     about = ["page_id", "crawl_id", *REPOSITORY, "node_type", "page_after", "fetched_at", "status"]
     _set_aside(pages.select(*about, "failure"), store.rejected_pages, "page_id")

@@ -4,70 +4,27 @@ Each ``fetch_`` function lands its responses under ``root`` and returns them in
 table that the loaders read. Use a new ``root`` for each pass; the same one resumes a stopped pass.
 """
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from uptally.community import news
+from uptally.community import forge_api, news, reactions
+from uptally.community.entries import REPOSITORY, RESOURCES
 from uptally.community.events import events_url
-from uptally.community.forge import REPOSITORY, RESOURCES
 from uptally.community.interest import FIRST_DATE, SCORES
 from uptally.functions.calendar import Moment, day, instant, parse_instant
 from uptally.functions.json import Json
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.joins import union_by_name
 from uptally.rest.crawl import Fetcher, Listing, crawl
-from uptally.rest.paging import HeaderLink, Paging, Until
+from uptally.rest.paging import HeaderLink, Until
 from uptally.rest.records import record, select_records
 from uptally.session import run_together
 from uptally.sinks.table import Table
 from uptally.sources.http import HttpClient
 
 
-@dataclass(frozen=True)
-class ConnectionPaging(Paging):
-    """Pages of one of a repository's GraphQL lists, newest first.
-
-    An endpoint is the API's address, ``#``, and the repository as JSON.
-    """
-
-    node_type: str
-    entry_schema: str
-    page_size: int = 100
-
-    @property
-    def data_path(self) -> str:
-        return f"data.repository.{self.node_type}.{self._list_name}"
-
-    @property
-    def _list_name(self) -> str:
-        return "edges" if self.node_type == "stargazers" else "nodes"
-
-    def next_token(self, body: Json) -> Column:
-        return body.at(f"data.repository.{self.node_type}.pageInfo.endCursor").token()
-
-    def request(self) -> dict[str, Column]:
-        parts = F.split("endpoint", "#", 2)
-        repository = F.from_json(parts[1], "map<string,string>")
-        variables = F.map_concat(repository, F.create_map(F.lit("after"), "page_token"))
-        payload = F.struct(F.lit(self._query()).alias("query"), variables.alias("variables"))
-        return {"url": parts[0], "payload": F.to_json(payload)}
-
-    def _query(self) -> str:
-        order = "STARRED_AT" if self.node_type == "stargazers" else "CREATED_AT"
-        arguments = f"first: {self.page_size}, after: $after, orderBy: {{field: {order}, direction: DESC}}"
-        entries = _selection(self._list_name, T.DataType.fromDDL(self.entry_schema))
-        return (
-            "query($repository_owner: String!, $repository_name: String!, $after: String) {"
-            " repository(owner: $repository_owner, name: $repository_name) {"
-            f" {self.node_type}({arguments}) {{ pageInfo {{ endCursor }} {entries} }}"
-            " } rateLimit { cost remaining } }"
-        )
-
-
 def land_live_pages(
     tracked: DataFrame,
     forge: HttpClient,
@@ -87,7 +44,9 @@ def land_live_pages(
         rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
 
     def land_forge() -> None:
-        append("graphql_pages", fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/lists"))
+        pages = fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/lists")
+        append("graphql_pages", pages)
+        append("reaction_pages", fetch_reaction_pages(pages, forge.base_url, forge, f"{root}/reactions"))
         append("repo_events", fetch_repo_events(tracked, forge.base_url, forge, f"{root}/events", since))
 
     def land_news() -> None:
@@ -105,10 +64,10 @@ def land_live_pages(
 def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
     """All four lists of every tracked repository, as ``graphql_pages``."""
     repositories = tracked.select(*REPOSITORY).dropna().distinct()
-    endpoint = F.concat(join_url(F.lit(api_url), F.lit("graphql#")), F.to_json(F.struct(*REPOSITORY)))
-    endpoints, crawls = repositories.withColumn("endpoint", endpoint), []
+    endpoints = repositories.withColumn("endpoint", forge_api.endpoint_for(api_url, *REPOSITORY))
+    crawls = []
     for name, resource in RESOURCES.items():
-        paging = ConnectionPaging(*resource.node_types, resource.schema)
+        paging = forge_api.ListPages(*resource.node_types, resource.schema)
         pages = _fetch(endpoints, Listing([paging.data_path], paging), fetcher, f"{root}/{name}")
         crawls.append(pages.withColumn("node_type", F.lit(paging.node_type)))
     crawl_key = [F.lit(root), "endpoint", "node_type"]
@@ -124,6 +83,14 @@ def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root:
     )
 
 
+def fetch_reaction_pages(pages: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
+    """The reactions to the comments on ``pages`` that have any, as ``reaction_pages``."""
+    endpoint = forge_api.endpoint_for(api_url, "page_id", "comment_ids")
+    lookups = reactions.lookup_requests(pages).withColumn("endpoint", endpoint)
+    answers = _fetch(lookups, Listing(["data"], forge_api.ReactionLookup(), single_record=True), fetcher, root)
+    return answers.select(F.xxhash64("endpoint").alias("lookup_id"), "page_id", "fetched_at", "status", "body")
+
+
 def fetch_repo_events(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str, since: Moment) -> DataFrame:
     """Every tracked repository's events, as ``repo_events``. Paging stops once it is past ``since``."""
 
@@ -204,13 +171,3 @@ def _fetch(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, path: str)
     landed = Table(endpoints.sparkSession, path)
     crawl(endpoints, listing, fetcher, landed)
     return landed.read().where(F.col("state") != "missing").join(endpoints, "endpoint")
-
-
-def _selection(name: str, data_type: T.DataType) -> str:
-    """The GraphQL selection that asks for exactly the fields of a schema."""
-    if isinstance(data_type, T.ArrayType):
-        return _selection(name, data_type.elementType)
-    if not isinstance(data_type, T.StructType):
-        return name
-    limit = "(first: 100)" if "nodes" in data_type.names else ""
-    return f"{name}{limit} {{ {' '.join(_selection(f.name, f.dataType) for f in data_type)} }}"

@@ -1,6 +1,7 @@
 """Loading downloads that arrive as unchecked lines of JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from uptally.errors import fail_on_any
 from uptally.functions.json import PARSED, document, parse_documents
-from uptally.operators.normalize import infer_layout, layout_of, normalize
+from uptally.operators.normalize import Field, infer_layout, layout_of, normalize
 from uptally.operators.profile import column_types
 from uptally.operators.validate import DriftMode, hold_to_columns, typed_columns, violations
-from uptally.session import materialize, run_together
+from uptally.session import cached, materialize, run_together
 from uptally.sinks.table import Table
 from uptally.sources.tables import download_model
 
@@ -45,11 +46,13 @@ def append_evolving(
     A column keeps the type that it was hinted or first seen with. Values of another type are kept
     as JSON text in ``<column>__misfit``.
     """
-    objects, rejects = _split(lines)
-    layout = infer_layout(objects, 0, hints, target.state.get("layout", ()))
-    (rows,) = normalize(objects, "line", layout, "lines").values()
-    load = partial(target.append, rows, {"layout": layout})
-    run_together(lines.sparkSession, load, partial(malformed.append_new, rejects, KEY))
+    with _objects_and_rejects(lines) as (objects, rejects):
+        layout = infer_layout(objects, 0, hints, target.state.get("layout", ()))
+        run_together(
+            lines.sparkSession,
+            partial(target.append, _flat_rows(objects, layout), {"layout": layout}),
+            partial(malformed.append, rejects),
+        )
 
 
 def load_fixed_columns(
@@ -59,26 +62,33 @@ def load_fixed_columns(
 
     ``drift`` receives the ``dropped_keys`` of each loaded line that lost some.
     """
-    objects, rejects = _split(lines)
-    rows = hold_to_columns(objects, download_model(), mode, KEY)
-    trimmed = rows.select(*KEY, "dropped_keys").where(F.size("dropped_keys") > 0)
-    run_together(
-        lines.sparkSession,
-        partial(target.replace, rows.drop("dropped_keys")),
-        partial(drift.replace, trimmed),
-        partial(malformed.replace, rejects),
-    )
+    with _objects_and_rejects(lines) as (objects, rejects):
+        rows = hold_to_columns(objects, download_model(), mode, KEY)
+        trimmed = rows.select(*KEY, "dropped_keys").where(F.size("dropped_keys") > 0)
+        run_together(
+            lines.sparkSession,
+            partial(target.replace, rows.drop("dropped_keys")),
+            partial(drift.replace, trimmed),
+            partial(malformed.replace, rejects),
+        )
 
 
 def load_inferred(lines: DataFrame, target: Table) -> DataFrame:
     """Store the top-level keys that have one clear type as columns, and report on all keys."""
-    objects, _ = _split(lines)
-    report = materialize(column_types(objects), "types")
-    target.replace(normalize(objects, "line", layout_of(report, objects.columns), "lines")["lines"])
+    with _objects_and_rejects(lines) as (objects, _):
+        report = materialize(column_types(objects), "types")
+        target.replace(_flat_rows(objects, layout_of(report, objects.columns)))
     return report
 
 
-def _split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed lines that are one JSON object, and the other lines."""
-    parsed, is_object = parse_documents(lines, "line"), document().is_object()
-    return parsed.where(is_object), parsed.where(~is_object).drop(PARSED)
+@contextmanager
+def _objects_and_rejects(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse the lines once, and part those that are one JSON object from the others."""
+    with cached(parse_documents(lines, "line")) as parsed:
+        is_object = document().is_object()
+        yield parsed.where(is_object), parsed.where(~is_object).drop(PARSED)
+
+
+def _flat_rows(objects: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    (rows,) = normalize(objects, "line", layout, "lines").values()
+    return rows

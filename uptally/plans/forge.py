@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.community import activity, ecosystems, events, forge
-from uptally.community.forge import REPOSITORY, RESOURCES, THREAD_KEY, THREADS
+from uptally.community import activity, ecosystems, events, forge, reactions
+from uptally.community.entries import REPOSITORY, RESOURCES, THREAD_KEY, THREADS
 from uptally.functions.calendar import instant
 from uptally.operators.joins import union_by_name
 from uptally.operators.series import batches_cut_at
@@ -88,7 +88,7 @@ def export_newest_issues(
 
 def comment_reaction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches of comments whose reactions have to be looked up."""
-    return forge.reaction_requests(_pages(spark, data_dir))
+    return reactions.lookup_requests(_pages(spark, data_dir))
 
 
 def graphql_page_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

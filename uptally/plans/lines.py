@@ -1,16 +1,12 @@
 """Queries that check, type and load downloads given as raw JSON lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.downloads import lines
-from uptally.operators.joins import union_by_name
 from uptally.operators.series import monthly_batches
 from uptally.operators.validate import DriftMode
 from uptally.plans.defaults import store_folder
-from uptally.session import run_together
 from uptally.sinks.table import Table
 from uptally.sources.tables import read_table
 
@@ -48,8 +44,7 @@ def enforce_schema_contract(spark: SparkSession, data_dir: str, store: str | Non
         loaded = table.read().join(drift.read(), "line_id", "left").withColumn("mode", F.lit(mode))
         return loaded.select("mode", "line_id", "project", "country_code", dropped_keys)
 
-    modes = ("discard_row", "discard_value")
-    return union_by_name(run_together(spark, *[partial(load, mode) for mode in modes]))
+    return load("discard_row").unionByName(load("discard_value"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

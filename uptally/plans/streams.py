@@ -6,8 +6,8 @@ Called again with the same ``store``, each restarts from its checkpoint and take
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptally.community.entries import REPOSITORY
 from uptally.community.events import event_tables
-from uptally.community.forge import REPOSITORY
 from uptally.downloads.landing import landing_table
 from uptally.downloads.rollups import daily_table
 from uptally.downloads.watchlist import Packages
