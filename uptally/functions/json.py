@@ -18,7 +18,14 @@ from uptally.functions.calendar import parse_utc_seconds
 PARSED = "_parsed"
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
-_SCALAR_KINDS = "STRING:text,BOOLEAN:bool,BIGINT:bigint,DECIMAL:double,DOUBLE:double,VOID:null"
+_SCALAR_KINDS = {
+    "STRING": "text",
+    "BOOLEAN": "bool",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "VOID": "null",
+}
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -77,7 +84,8 @@ class Json:
 
     def kind(self) -> Column:
         """``object``, ``array``, ``text``, ``bool``, ``bigint``, ``double`` or ``null``."""
-        scalar = F.str_to_map(F.lit(_SCALAR_KINDS))[F.substring_index(self._type_name(), "(", 1)]
+        kinds = F.map_from_arrays(F.lit(list(_SCALAR_KINDS)), F.lit(list(_SCALAR_KINDS.values())))
+        scalar = kinds[F.substring_index(self._type_name(), "(", 1)]
         return F.when(self.is_object(), "object").when(self.is_array(), "array").otherwise(scalar)
 
     def is_text(self) -> Column:

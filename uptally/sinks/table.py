@@ -146,7 +146,7 @@ class Table:
 
         written = self._leaves(load)
         # An empty load leaves no partitions behind, but it does leave a plain folder.
-        if kept and not self.partition_by and self._scan(written).select().isEmpty():
+        if kept and not self.partition_by and not self._scan(written).select().take(1):
             written = []
         if strays := set(written) - set(self._select(written, only)):
             raise ValueError(f"rows lie outside the partitions to replace: {min(strays)}")
