@@ -74,6 +74,7 @@ def test_only_passing_failures_are_retried(status, calls):
 
 
 def test_credentials_go_to_the_services_own_host_only():
+    # The user and the password are made up for the test.
     client = client_of(lambda _url, _payload, headers: ok(headers), headers=http.basic_auth("user", "secret"))
     assert client.answer(f"{API}/x") == ok({"Authorization": "Basic dXNlcjpzZWNyZXQ="})
     for elsewhere in (f"{API}.other.example/x", "http://api.example/x", "file:///x", "https://[x"):

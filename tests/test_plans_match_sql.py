@@ -1,5 +1,6 @@
 """Every ready-made query with an exact result returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow
@@ -15,11 +16,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The queries of the selected tests, started side by side because each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
-def test_query_matches_its_sql(spark, data_dir, duck, name):
+def test_query_matches_its_sql(running, duck, name):
     expected = duck.sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(running[name].result(), expected)
 
 
 def test_only_estimates_and_models_have_no_sql():

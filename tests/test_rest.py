@@ -160,7 +160,9 @@ def test_an_incremental_merge_binds_its_cursor_and_replaces_child_rows(load):
     cursor = requests.CursorParams("seq", "from", initial=0, convert=lambda value: value)
     items = Resource("items", "items", write="merge", key=["id"], cursor=cursor)
     first = [{"id": 1, "seq": 1, "tags": ["old"]}, {"id": 2, "seq": 5, "tags": ["kept"]}, {"seq": 9}]
-    load("first", [items], (f"{API}/items?from=0", first)).run()
+    earlier = load("first", [items], (f"{API}/items?from=0", first))
+    earlier.run()
+    assert rows_of(earlier.problems(items), "position", "problem") == [(2, "missing_id")]
 
     again = [{"id": 2, "seq": 5, "tags": []}, {"id": 3, "seq": 5}, {"id": 4, "seq": 4}]
     changed = [{"id": 1, "seq": 6, "tags": ["passing"]}, {"id": 1, "seq": 7, "tags": [], "note": "new"}]
@@ -170,6 +172,13 @@ def test_an_incremental_merge_binds_its_cursor_and_replaces_child_rows(load):
     assert column_of(second.table(items, "items__tags").read(), "value") == ["kept"]
 
 
+def test_a_service_without_records_gives_no_tables_yet(load):
+    teams = Resource("teams", "teams", write="merge", key=["id"])
+    job = load("first", [teams, Resource("members", "teams/{id}", parent="teams")], (f"{API}/teams", []))
+    job.run(strict=True)
+    assert not job.table(teams).exists and job.problems(teams).isEmpty()
+
+
 def test_records_can_replace_routed_tables(load):
     items = Resource("items", "items", write="replace", table_name=F.col("kind"))
     load("first", [items], (f"{API}/items", [{"kind": "old"}])).run()

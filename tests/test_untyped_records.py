@@ -10,7 +10,8 @@ from tests.support import column_of, frame, rows_of
 from uptally.downloads import lines
 from uptally.errors import RejectedData
 from uptally.functions.json import parse_documents
-from uptally.operators.normalize import infer_layout, normalize
+from uptally.operators.layout import infer_layout
+from uptally.operators.normalize import normalize
 
 
 @pytest.fixture

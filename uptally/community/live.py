@@ -113,6 +113,7 @@ def fetch_repo_events(tracked: DataFrame, api_url: str, fetcher: Fetcher, root:
 
 def fetch_story_hits(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
     """The best-ranked discussed stories about every tracked keyword, as ``story_hits``."""
+    # The news site's search parameters.
     params = {"tags": "story", "numericFilters": "num_comments>=1", "hitsPerPage": news.STORIES_PER_SEARCH}
     searches = _per_keyword(tracked, join_url(F.lit(api_url), F.lit("search")), "query", params)
     hit = record()

@@ -25,11 +25,7 @@ def forecast_downloads(log: DataFrame, start: Moment, days: int = 14) -> DataFra
     those of all projects together. ``baseline``, the plain 28-day mean, is there to compare with.
     """
     weekdays = materialize(_weekday_totals(log, start), "weekdays")
-    rates = weekdays.groupBy("weekday").agg(F.sum("total") / F.sum("weight")).collect()
-    overall = sum(rate for _, rate in rates)
-    common = {weekday: rate * len(rates) / overall for weekday, rate in rates if overall}
-    pattern = F.lit([common.get(weekday, 1.0) for weekday in range(7)])
-
+    pattern = F.lit(_common_pattern(weekdays))
     exposure = (F.col("weight") * pattern[F.col("weekday")]).alias("exposure")
     by_weekday = F.collect_list(F.struct("weekday", F.struct("total", exposure)))
     projects = weekdays.groupBy("project").agg(
@@ -47,6 +43,15 @@ def forecast_downloads(log: DataFrame, start: Moment, days: int = 14) -> DataFra
     return dated.select("project", "forecast_date", "baseline", forecast.alias("forecast"))
 
 
+def _common_pattern(weekdays: DataFrame) -> list[float]:
+    """The seven weekday factors of all projects together. Decimal sums are the same in any order."""
+    total, weight = (F.sum(F.col(name).cast("decimal(28, 9)")) for name in ("total", "weight"))
+    rates = dict(weekdays.groupBy("weekday").agg(total / weight).collect())
+    overall = sum(rates.values())
+    factors = {weekday: float(rate * len(rates) / overall) for weekday, rate in rates.items() if overall}
+    return [factors.get(weekday, 1.0) for weekday in range(7)]
+
+
 def _weekday_totals(log: DataFrame, start: Moment) -> DataFrame:
     """Per project and weekday: clipped, weighted downloads, their weight, and the recent count."""
     # All that is older than the history counts as one day, which only shows that the project exists.
@@ -55,12 +60,14 @@ def _weekday_totals(log: DataFrame, start: Moment) -> DataFrame:
     counts = project_days(earlier.withColumn("timestamp", F.greatest("timestamp", before_history)))
     series = fill_gaps(counts, ["project"], "download_date", "day", last=day(start) - timedelta(days=1))
 
-    age, downloads, usual = F.datediff(F.lit(day(start)), "download_date"), F.col("downloads"), F.col("usual")
+    age = F.datediff(F.lit(day(start)), "download_date")
+    downloads, usual = F.col("downloads"), F.col("usual")
     history = (
         series.where(age <= HISTORY_DAYS)
         .withColumn("weekday", F.weekday("download_date"))
         .withColumn("usual", F.median(downloads).over(Window.partitionBy("project", "weekday")))
     )
+    # Two standard deviations of counting noise, and a tenth for ordinary swings.
     tolerance = 2 * F.sqrt(usual + 1) + 0.1 * usual
     clipped = F.least(F.greatest(downloads, usual - tolerance), usual + tolerance)
     weight = F.pow(0.5, age / HALF_LIFE_DAYS)

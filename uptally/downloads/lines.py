@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from uptally.errors import fail_on_any
 from uptally.functions.json import PARSED, document, parse_documents
-from uptally.operators.normalize import Field, infer_layout, layout_of, normalize
+from uptally.operators.layout import Field, infer_layout, layout_of
+from uptally.operators.normalize import normalize
 from uptally.operators.profile import column_types
 from uptally.operators.validate import DriftMode, hold_to_columns, typed_columns, violations
 from uptally.session import cached, materialize, run_together

@@ -1,93 +1,28 @@
 """Splitting nested JSON records into a flat parent table and a child table per array."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.calendar import parse_instant
 from uptally.functions.json import PARSED, Json, document, member_text, unescape_astral
-from uptally.functions.names import snake_case
-from uptally.operators.profile import TYPE_OF_KINDS, value_kinds
+from uptally.operators.layout import SCALARS, Field, Path, table_of
 from uptally.operators.schemas import PATH_SEPARATOR
 
-Path = tuple[str | None, ...]
 
-MAX_PATHS = 10_000
-
-# For each scalar column type: its reader, and the JSON kinds that it can hold.
-_SCALARS = {
-    "text": (Json.text, {"text"}),
-    "bigint": (Json.integer, {"bigint"}),
-    "double": (Json.number, {"bigint", "double"}),
-    "bool": (Json.boolean, {"bool"}),
-    "timestamp": (lambda value: parse_instant(value.cast("string")), {"text"}),
-}
-
-
-class Field(NamedTuple):
-    """Where a column or a child table comes from. ``None`` in a path means "each element".
-
-    Beside the scalar types there are ``json`` for JSON text, ``table`` for a child table, and
-    ``misfit`` for the JSON text of values that their scalar column cannot hold.
-    """
-
-    path: Path
-    name: str
-    type: str
-
-
-def infer_layout(
-    parsed: DataFrame,
-    max_nesting: int,
-    hints: Mapping[str, str] | None = None,
-    earlier: Sequence[Sequence] = (),
-) -> list[Field]:
-    """Decide the columns and child tables for parsed records, from all of their values.
+def normalize(parsed: DataFrame, column: str, layout: Sequence[Field], name: str) -> dict[str, DataFrame]:
+    """The tables of a layout, by name. ``column`` holds the text that was parsed.
 
-    ``hints`` fixes the type of paths written like ``commits[].author.name``. A layout is plain JSON
-    data; pass a stored one as ``earlier`` and it is only extended, so old files stay readable.
+    The parent keeps the other columns of ``parsed``. For child tables, one of those must be a unique
+    text ``_row_id``. Child rows have their own, and a ``_parent_id``, ``_root_id`` and ``_position``.
     """
-    layout = [Field(tuple(path), name, kind) for path, name, kind in earlier]
-    found = _filled_kinds(parsed, max_nesting)
-    hinted = {_parse_path(dotted): kind for dotted, kind in (hints or {}).items()}
-    if unknown := set(hinted.values()) - {*_SCALARS, "json"}:
-        raise ValueError(f"unknown column types {sorted(unknown)}")
-    types = hinted | {f.path: f.type for f in layout if f.type not in ("table", "misfit")}
-
-    wanted = [(path[:i], "table") for path in hinted for i, key in enumerate(path) if key is None]
-    wanted += types.items()
-    for path in sorted(found, key=_naming_order):
-        if any(hinted.get(path[:i]) == "json" for i in range(len(path) + 1)):
-            continue
-        kinds = found[path]
-        if sum(key is not None for key in path) <= max_nesting:
-            if "array" in kinds and path[-1] is not None:
-                wanted.append((path, "table"))
-                kinds = kinds - {"array"}
-            kinds = kinds - {"object"}
-        if kinds:
-            inferred = TYPE_OF_KINDS.get(tuple(sorted(kinds)))
-            column_type = types.get(path, inferred if inferred in _SCALARS else "json")
-            wanted.append((path, column_type))
-            if column_type in _SCALARS and kinds - _SCALARS[column_type][1]:
-                wanted.append((path, "misfit"))
-    return _extended(layout, wanted, reserved=parsed.columns)
-
-
-def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]:
-    """A flat layout of the keys that a report from ``profile.column_types`` marks as kept."""
-    kept = _few(column_types.where("kept").select("column_name", "inferred_type"))
-    types = {(key,): kind if kind in _SCALARS else "json" for key, kind in kept}
-    return _extended([], [(path, types[path]) for path in sorted(types, key=_naming_order)], reserved)
+    return _tables(parsed, document(), F.col(column), [column, PARSED], layout, (), name)
 
 
 def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
     """Whether a parsed record has a value for any of ``fields``, which are part of ``layout``."""
-    readers = {field.path: _SCALARS[field.type][0] for field in layout if field.type in _SCALARS}
+    readers = {field.path: SCALARS[field.type].read for field in layout if field.type in SCALARS}
 
     def fills(field: Field, value: Json, rest: Path) -> Column:
         if rest and rest[0] is None:
@@ -103,15 +38,6 @@ def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
     return F.array_contains(F.array(*[fills(f, document(), f.path) for f in fields]), True).eqNullSafe(True)
 
 
-def normalize(parsed: DataFrame, column: str, layout: Sequence[Field], name: str) -> dict[str, DataFrame]:
-    """The tables of a layout, by name. ``column`` holds the text that was parsed.
-
-    The parent keeps the other columns of ``parsed``. For child tables, one of those must be a unique
-    text ``_row_id``. Child rows have their own, and a ``_parent_id``, ``_root_id`` and ``_position``.
-    """
-    return _tables(parsed, document(), F.col(column), [column, PARSED], layout, (), name)
-
-
 def _tables(
     rows: DataFrame,
     value: Json,
@@ -122,7 +48,7 @@ def _tables(
     name: str,
 ) -> dict[str, DataFrame]:
     """One table and all below it. Each of ``rows`` holds one ``value`` and its source ``text``."""
-    own = [field for field in layout if _table_of(field.path) == table]
+    own = [field for field in layout if table_of(field.path) == table]
     tables = {name: rows.select("*", *_columns(own, value, text)).drop(*consumed)}
     for array in (field for field in own if field.type == "table"):
         child = (*array.path, None)
@@ -145,8 +71,8 @@ def _columns(fields: Sequence[Field], row_value: Json, row_text: Column) -> list
     scalars, columns = {}, []
     for path, name, kind in fields:
         value, text = _locate(path, row_value, row_text)
-        if kind in _SCALARS:
-            scalars[path] = _SCALARS[kind][0](value)
+        if kind in SCALARS:
+            scalars[path] = SCALARS[kind].read(value)
             columns.append(scalars[path].alias(name))
         elif kind == "json":
             columns.append(_json_text(value, text).alias(name))
@@ -163,50 +89,5 @@ def _json_text(value: Json, text: Column) -> Column:
 
 def _locate(path: Path, row_value: Json, row_text: Column) -> tuple[Json, Column]:
     """The parsed value and the source text at ``path``, given those of a row of its table."""
-    keys = path[len(_table_of(path)) :]
+    keys = path[len(table_of(path)) :]
     return reduce(Json.__getitem__, keys, row_value), reduce(member_text, keys, row_text)
-
-
-def _table_of(path: Path) -> Path:
-    return path[: max((i + 1 for i, key in enumerate(path) if key is None), default=0)]
-
-
-def _parse_path(dotted: str) -> Path:
-    return tuple(None if key == "[]" else key for key in dotted.replace("[]", ".[]").split("."))
-
-
-def _naming_order(path: Path) -> tuple[bool, str]:
-    """Keys that need no renaming come first, so that they keep their name in a clash."""
-    return any(key != snake_case(key) for key in path if key is not None), repr(path)
-
-
-def _filled_kinds(parsed: DataFrame, max_nesting: int) -> dict[Path, set[str]]:
-    kinds = value_kinds(parsed, max_nesting).groupBy("path").agg(F.collect_set("kind"))
-    return {tuple(path): set(found) - {"null"} for path, found in _few(kinds)}
-
-
-def _few(paths: DataFrame) -> list[Row]:
-    rows = paths.take(MAX_PATHS + 1)
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"over {MAX_PATHS} distinct keys cannot be columns; lower the nesting limit")
-    return rows
-
-
-def _extended(
-    layout: Sequence[Field], wanted: Sequence[tuple[Path, str]], reserved: Collection[str]
-) -> list[Field]:
-    """Add the wanted fields that are missing, each under a name that is free in its table."""
-    fields = {(field.path, field.type): field for field in layout}
-    taken = {((), False, name.lower()) for name in reserved}
-    taken |= {(_table_of(f.path), f.type == "table", f.name) for f in layout}
-    for path, kind in wanted:
-        if (path, kind) in fields:
-            continue
-        scope = _table_of(path), kind == "table"
-        words = [snake_case(key) for key in path[len(scope[0]) :]] or ["value"]
-        stem = PATH_SEPARATOR.join([*words, "misfit"] if kind == "misfit" else words)
-        names = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-        name = next(name for name in names if (*scope, name) not in taken)
-        taken.add((*scope, name))
-        fields[path, kind] = Field(path, name, kind)
-    return list(fields.values())

@@ -22,8 +22,8 @@ class Resource:
     Attributes:
         path: Below the base address. Each ``{column}`` is filled from a row of ``parent``.
         carried: Parent columns that each record gets as ``_<parent>_<column>``.
-        hints: Column types by JSON path; all other types are inferred. Hint the columns that keys,
-            cursors, steps and dependent resources use, so that they exist even in an empty load.
+        hints: Column types by JSON path; all other types are inferred. A hinted column exists
+            even where no record has a value for it.
         max_nesting: Levels of objects that become columns, and of arrays that become child tables.
         on_drift: What happens after the first load to records that need a new column or child table:
             the tables ``evolve``, the load fails (``freeze``), or the rows or their values are discarded.

@@ -12,7 +12,8 @@ from uptally.functions.json import parse_documents
 from uptally.functions.urls import join_url, with_params
 from uptally.operators.cursors import Cursor
 from uptally.operators.joins import join_on, union_by_name
-from uptally.operators.normalize import Field, fills_any, infer_layout, normalize
+from uptally.operators.layout import Field, infer_layout
+from uptally.operators.normalize import fills_any, normalize
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.steps import apply_steps
 from uptally.rest.config import Resource, RestSource, WriteMode
@@ -46,10 +47,12 @@ class RestLoad:
     def run(self, endpoints: Mapping[str, DataFrame] | None = None, strict: bool = False) -> None:
         """Load every resource. ``endpoints`` can give one a table of addresses in place of its own.
 
-        ``strict`` fails on a resource's :meth:`problems` before its records are written.
+        ``strict`` fails on a resource's :meth:`problems` before its records are written. A resource
+        without hints gets its table with its first record, as only then are its columns known.
         """
         for resource in self.source.parents_first():
-            if not self._has_reached(self.table(resource)):
+            has_input = not resource.parent or self._working(resource.parent, "records").exists
+            if has_input and not self._has_reached(self.table(resource)):
                 self._load(resource, (endpoints or {}).get(resource.name), strict)
 
     def table(self, resource: Resource, child: str | None = None) -> Table:
@@ -74,14 +77,16 @@ class RestLoad:
         crawl(requests, resource.listing, self.fetcher, landed)
 
         records, layout = _settle_layout(resource, self._records(resource, landed.read(), requests), target)
+        self._note_problems(resource, self._request_problems(resource, landed.read()), strict)
+        if not layout:
+            return
+
         children = normalize(records, "_text", layout, resource.name)
         rows = apply_steps(children.pop(resource.name), resource.steps)
         batch = self._working(resource.name, "records")
         batch.replace(_past_mark(resource, rows, target, mark) if resource.cursor else rows)
-
-        self._report_problems(resource, landed.read(), batch.read())
-        if strict:
-            fail_on_any(self.problems(resource), f"problems with {resource.name}")
+        if resource.key:
+            self._note_problems(resource, [self.problems(resource), _lacking(batch.read(), resource.key)], strict)
         self._write(resource, batch.read(), children, {"layout": layout})
 
     def _requests(self, resource: Resource, endpoints: DataFrame | None, mark: Column | None) -> DataFrame:
@@ -111,16 +116,18 @@ class RestLoad:
         rows = join_on(records, requests, ["endpoint"]).withColumn("_row_id", F.md5(F.to_json(identity)))
         return parse_documents(rows.withColumnsRenamed(ORIGIN), "_text")
 
-    def _report_problems(self, resource: Resource, pages: DataFrame, rows: DataFrame) -> None:
+    def _request_problems(self, resource: Resource, pages: DataFrame) -> list[DataFrame]:
         unanswered = pages.where(F.col("state").isin("missing", "failed"))
-        problems = [
-            unanswered.select(*REQUEST, "status", F.col("state").alias("problem")),
-            _lacking(rows, resource.key),
-        ]
+        problems = [unanswered.select(*REQUEST, "status", F.col("state").alias("problem"))]
         if resource.parent:
             parents = self._working(resource.parent, "records").read()
             problems.append(_lacking(parents, placeholders(resource.path)))
+        return problems
+
+    def _note_problems(self, resource: Resource, problems: Sequence[DataFrame], strict: bool) -> None:
         self._working(resource.name, "problems").replace(union_by_name(problems))
+        if strict:
+            fail_on_any(self.problems(resource), f"problems with {resource.name}")
 
     def _write(
         self, resource: Resource, rows: DataFrame, children: Mapping[str, DataFrame], state: State
