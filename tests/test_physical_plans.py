@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import at, column_of, final_plan
@@ -38,9 +39,9 @@ def skewed(spark, settings):
 
 @pytest.fixture
 def written(monkeypatch):
-    """The frames that running aggregates write to scratch space."""
-    frames = []
-    monkeypatch.setattr(running, "materialize", lambda df, label: frames.append(df) or materialize(df, label))
+    """The frames that a query writes on the way to its result."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path))
     return frames
 
 

@@ -56,10 +56,13 @@ def test_appends_widen_the_schema_but_cannot_change_a_type(spark, table):
 
 def test_compaction_merges_recent_loads_and_keeps_the_state(spark, table):
     target = table()
-    for start in range(3):
+    folders = []
+    for start in range(6):
         target.append(spark.range(start, start + 1), {"mark": start})
-    target.compact(since=1)
-    assert (column_of(target.read(), "id"), len(target.folders()), target.state) == ([0, 1, 2], 2, {"mark": 2})
+        target.compact(min_loads=3)
+        folders.append(len(target.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2]
+    assert (column_of(target.read(), "id"), target.state["mark"]) == (list(range(6)), 5)
 
 
 def test_a_column_may_share_its_name_with_the_load_folders(spark, table):

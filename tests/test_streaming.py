@@ -11,7 +11,7 @@ from uptally.community.events import event_tables
 from uptally.downloads import landing, rollups
 from uptally.sinks.keyed import KeyedTable
 from uptally.sources.tables import stream_table
-from uptally.streaming import downloads, feeds
+from uptally.streaming import batches, downloads, feeds
 
 LOG_FILES = [
     [download("2024-09-30", arrived="2024-10-01 23:59:59"), download(None), download("2024-10-05")],
@@ -21,8 +21,9 @@ LOG_FILES = [
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, stopped):
+def deliver(spark, tmp_path, stopped, monkeypatch):
     """Streams a file per batch, with a stop before a table's commit and another right after one."""
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
 
     def run(schema, files, job, target):
         inbox, checkpoint = f"{tmp_path}/inbox.parquet", tmp_path / "checkpoint"

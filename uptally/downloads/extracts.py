@@ -19,6 +19,7 @@ from uptally.functions.calendar import (
 )
 from uptally.operators.cursors import Cursor
 from uptally.operators.schemas import flatten
+from uptally.session import local_frame
 from uptally.sinks.table import Table
 from uptally.sources.tables import download_model
 
@@ -93,10 +94,8 @@ def export_days(
     export.replace(rows, only=exported)
 
     found = export.read(exported).groupBy(*exported).count()
-    expected = log.sparkSession.range(1).select(
-        F.explode(F.lit(names).cast("array<string>")).alias("package"),
-        F.explode(dates_between(first, last)).alias("download_date"),
-    )
+    listed = local_frame(log.sparkSession, package=names).select(F.col("package").cast("string"))
+    expected = listed.withColumn("download_date", F.explode(dates_between(first, last)))
     return expected.join(found, list(exported), "left").select(
         *exported, F.zeroifnull("count").alias("row_count"), F.isnotnull("count").alias("landed")
     )

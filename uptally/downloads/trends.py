@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from uptally.downloads.rollups import dated, project_days
-from uptally.downloads.watchlist import Packages, package_names
 from uptally.functions.calendar import month_start, utc_date, week_start
-from uptally.operators.joins import join_on
+from uptally.operators.joins import join_on, keep_listed
 from uptally.operators.series import fill_gaps
+from uptally.session import materialize
 
 
 def weekly_growth(log: DataFrame) -> DataFrame:
@@ -44,23 +44,21 @@ def download_spikes(log: DataFrame, factor: float = 3, min_downloads: int = 10)
     )
 
 
-def market_share(log: DataFrame, packages: Packages) -> DataFrame:
-    """Each package's share of, and rank in, the monthly downloads of all the given packages."""
-    names = package_names(packages)
-    month = month_start(utc_date("timestamp")).alias("month")
-    counts = dated(log).where(F.col("project").isin(names)).groupBy(month, "project").count()
-    # A month holds at most one count per package of the watch list.
-    months = counts.groupBy("month").agg(
-        F.map_from_entries(F.collect_list(F.struct("project", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
-    )
-    downloads = F.zeroifnull(F.col("counts")[F.col("package")])
-    return months.withColumn("package", F.explode(F.lit(names).cast("array<string>"))).select(
+def market_share(log: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each tracked ``package``'s share of, and rank in, the monthly downloads of them all."""
+    packages, month = tracked.select("package"), month_start(utc_date("timestamp")).alias("month")
+    by_month = keep_listed(dated(log), "project", packages).groupBy(month, F.col("project").alias("package"))
+    counts = materialize(by_month.count(), "months")
+    months = counts.agg(F.collect_set("month")).scalar()
+    every_month = packages.withColumn("months", months).select("package", F.explode("months").alias("month"))
+
+    downloads, rivals = F.zeroifnull("count"), Window.partitionBy("month")
+    return every_month.join(counts, ["month", "package"], "left").select(
         "month",
         "package",
         downloads.alias("downloads"),
-        (downloads / F.col("total")).alias("share"),
-        F.rank().over(Window.partitionBy("month").orderBy(downloads.desc())).alias("month_rank"),
+        (downloads / F.sum(downloads).over(rivals)).alias("share"),
+        F.rank().over(rivals.orderBy(downloads.desc())).alias("month_rank"),
     )
 
 

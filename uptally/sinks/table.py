@@ -15,6 +15,7 @@ Nothing is ever deleted. A table expects one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -86,7 +87,7 @@ class Table:
     def read_newest(self, only: Partitions | None = None) -> DataFrame:
         """Each partition's latest load that brought rows, which is where a cursor's mark lies."""
         folders = self._select(self._head().folders, only)
-        return self._scan(list({name.partition("/")[2]: name for name in folders}.values()))
+        return self._scan(list({_partition_of(name): name for name in folders}.values()))
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
@@ -115,10 +116,13 @@ class Table:
         replaced = set(self._select(current, only))
         self._load(rows, [name for name in current if name not in replaced], only, state)
 
-    def compact(self, since: int = 0) -> None:
-        """Rewrite the many small loads made after version ``since`` as a single one."""
-        older = [name for name in self._head().folders if _version_of(name) <= since]
-        self._load(self.read_since(since), older, None, None)
+    def compact(self, min_loads: int = 2) -> None:
+        """Merge the loads since the last compaction into one, once a partition has ``min_loads``."""
+        since = self.state.get("compacted_through", 0)
+        settled = [name for name in self._known.folders if _version_of(name) <= since]
+        loads = Counter(_partition_of(name) for name in self._known.folders if _version_of(name) > since)
+        if max(loads.values(), default=0) >= min_loads:
+            self._load(self.read_since(since), settled, None, {"compacted_through": self.version + 1})
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read Parquet directly."""
@@ -198,5 +202,9 @@ def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:09d}.json"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("_load=").partition("-")[0])

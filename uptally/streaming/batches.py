@@ -17,6 +17,8 @@ from uptally.sinks.table import State, Table
 # Writes a batch to one table in a single commit, to which it passes the given state.
 Write = Callable[[DataFrame, State], None]
 
+BATCHES_PER_COMPACTION = 100
+
 
 def start(
     stream: DataFrame, checkpoint: str, writes: Mapping[Table, Write], every: str | None = None
@@ -36,3 +38,5 @@ def _write_batch(writes: Mapping[Table, Write], batch: DataFrame, batch_id: int)
         # A stateful step saves its state only if its batch is evaluated.
         batch.write.format("noop").mode("append").save()
     run_together(spark, *[partial(write, batch, {stream: batch_id}) for write in due])
+    for table in writes:
+        table.compact(BATCHES_PER_COMPACTION)
