@@ -3,6 +3,7 @@ import pytest
 from tests.support import column_of
 from uptally import session
 from uptally.__main__ import main
+from uptally.sources.jdbc import Database
 
 
 def test_a_query_takes_its_parameters_as_options(spark, data_dir, tmp_path):
@@ -12,6 +13,18 @@ def test_a_query_takes_its_parameters_as_options(spark, data_dir, tmp_path):
     assert set(column_of(spark.read.parquet(f"{tmp_path}/out"), "run_no")) == {1, 2}
 
 
+def test_a_table_without_a_key_can_be_appended_but_not_merged(spark, table):
+    database = Database.in_process(spark)
+    database.execute('CREATE TABLE "log" ("seq" INT)')
+    job = ["copy_changes", database.url, "log", "seq", "--store", table().path]
+    with pytest.raises(ValueError, match="primary key"):
+        main(job)
+    for values in ("1, 2", "2, 3"):
+        database.execute(f'INSERT INTO "log" VALUES {values}')
+        main([*job, "--mode", "append"])
+    assert column_of(table().read(), "seq") == [1, 2, 2, 3]
+
+
 @pytest.mark.parametrize("arguments", [["--help"], ["monthly_downloads", "--help"]])
 def test_help_describes_the_queries(capsys, arguments):
     with pytest.raises(SystemExit, match="0"):

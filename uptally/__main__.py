@@ -6,11 +6,12 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from uptally.plans.catalog import available_queries
+from uptally.plans.catalog import available_queries, database_jobs
 from uptally.session import get_spark
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the query that the arguments name, and show or write its result."""
     options = vars(_parser().parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
     result = query(get_spark(), **options)
@@ -21,24 +22,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="uptally", description="Run a query over a folder of raw tables.")
+    parser = argparse.ArgumentParser(prog="uptally", description="Run a ready-made query.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in available_queries().items():
+    for name, query in (available_queries() | database_jobs()).items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("--output", help="a new folder for the result; without it, some rows are shown")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=str if parameter.annotation in (str, str | None) else _json_or_text,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        _session, *parameters = inspect.signature(query).parameters.values()
+        for parameter in parameters:
+            _add_parameter(command, parameter)
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter with a default becomes an option, and any other a positional argument."""
+    read = str if parameter.annotation in (str, str | None) else _json_or_text
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=read)
+    else:
+        option = "--" + parameter.name.replace("_", "-")
+        command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+
+
 def _json_or_text(argument: str) -> Any:
     try:
         return json.loads(argument)

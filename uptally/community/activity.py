@@ -23,6 +23,7 @@ CONTRIBUTION_TYPES = ("PushEvent", "PullRequestEvent", "IssuesEvent", "IssueComm
 
 
 def is_person(login: Column) -> Column:
+    """False for the accounts that the forge marks as bots, and null for an unknown login."""
     return ~login.endswith("[bot]")
 
 

@@ -59,6 +59,7 @@ def reaction_columns(reactions: Column) -> dict[str, Column]:
 
 
 def comment_fields(comment: Column) -> Column:
+    """A listed comment as it is stored. Its reaction groups shrink to ``has_reactions``."""
     reacted = F.exists(comment.reactionGroups, lambda group: group.createdAt.isNotNull())
     return _struct({"comment_id": comment.id, **_post_columns(comment), "has_reactions": reacted})
 

@@ -65,6 +65,7 @@ def project_days(log: DataFrame) -> DataFrame:
 
 
 def dated(log: DataFrame) -> DataFrame:
+    """The downloads that have both a project and a timestamp."""
     return log.where(F.col("project").isNotNull() & F.col("timestamp").isNotNull())
 
 

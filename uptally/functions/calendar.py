@@ -26,6 +26,7 @@ def instant(moment: Moment) -> datetime:
 
 
 def instant_or_now(moment: Moment | None) -> datetime:
+    """Like :func:`instant`, with None meaning the present moment."""
     return datetime.now(UTC) if moment is None else instant(moment)
 
 
@@ -45,6 +46,7 @@ def floor_div(dividend: Column, divisor: int) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """An instant's date in UTC, where ``to_date`` would use the session's zone."""
     days = F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 
@@ -55,6 +57,7 @@ def week_start(calendar_date: Column | str) -> Column:
 
 
 def month_start(calendar_date: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(calendar_date, "month")
 
 
@@ -70,9 +73,9 @@ def dates_between(first: Moment, last: Moment, step_days: int = 1) -> Column:
     return F.transform(slots, lambda start, index: F.date_add(start, index * step_days))
 
 
-def format_instant(timestamp: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
-    """Format an instant in UTC. ``date_format`` knows only the session's zone; JSON takes any."""
-    written = F.to_json(F.array(timestamp), {"timeZone": "UTC", "timestampFormat": pattern})
+def format_instant(timestamp: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'", zone: str = "UTC") -> Column:
+    """Format an instant in a zone. ``date_format`` knows only the session's zone; JSON takes any."""
+    written = F.to_json(F.array(timestamp), {"timeZone": zone, "timestampFormat": pattern})
     return F.from_json(written, "array<string>")[0]
 
 

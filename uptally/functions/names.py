@@ -29,6 +29,7 @@ def snake_case(key: str) -> str:
 
 
 def quoted_name(name: str) -> str:
+    """A column name in the form that ``select`` takes literally."""
     return "`" + name.replace("`", "``") + "`"
 
 

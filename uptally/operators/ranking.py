@@ -21,10 +21,12 @@ def top_per_group(
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each key's first row in ``order``."""
     return top_per_group(df, keys, order, 1, "_position").drop("_position")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each key's row with the greatest values of ``order``, where null is the least."""
     return earliest_per_key(df, keys, [F.desc(column) for column in order])
 
 

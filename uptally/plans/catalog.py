@@ -2,17 +2,27 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from uptally.plans import accounts, analyses, forge, landing, lines, reports, rest, signals, streams
+from uptally.plans import accounts, analyses, databases, forge, landing, lines, reports, rest, signals, streams
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules."""
+    """The queries over a folder of raw tables."""
+    return _public_functions(reports, landing, analyses, lines, forge, signals, rest, accounts, streams)
+
+
+def database_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that take a JDBC address instead."""
+    return _public_functions(databases)
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (reports, landing, analyses, lines, forge, signals, rest, accounts, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }

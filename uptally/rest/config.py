@@ -68,6 +68,8 @@ class Resource:
 
 @dataclass(frozen=True)
 class RestSource:
+    """A service: its base address, and the resources to load from it."""
+
     base_url: str
     resources: Sequence[Resource]
 

@@ -28,6 +28,8 @@ class Paging:
 
 @dataclass(frozen=True)
 class JsonLink(Paging):
+    """The next page's address stands in the body."""
+
     path: str = "next"
 
     def next_token(self, body: Json) -> Column:
@@ -36,6 +38,8 @@ class JsonLink(Paging):
 
 @dataclass(frozen=True)
 class HeaderLink(Paging):
+    """The next page's address stands in the ``Link`` header."""
+
     relation: str = "next"
 
     def next_token(self, body: Json) -> Column:
@@ -44,6 +48,8 @@ class HeaderLink(Paging):
 
 @dataclass(frozen=True)
 class BodyCursor(Paging):
+    """The body holds a cursor, which is sent back as a parameter."""
+
     path: str = "cursors.next"
     param: str = "cursor"
 

@@ -37,6 +37,7 @@ class CursorParams:
 
 
 def placeholders(template: str) -> list[str]:
+    """The names between braces in a template."""
     return [name for _, name, _, _ in Formatter().parse(template) if name]
 
 
@@ -49,6 +50,7 @@ def fill_template(template: str, value_of: Callable[[str], Column] = F.col) -> C
 
 
 def inherited_name(parent: str, field: str) -> str:
+    """The column under which a dependent record carries a field of its parent."""
     return f"_{parent}_{field}"
 
 

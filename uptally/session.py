@@ -117,6 +117,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that, unlike one made from an empty list, needs no Python worker."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(columns).limit(0)
 

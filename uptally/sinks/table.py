@@ -39,6 +39,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Commit:
+    """What a table consists of after one load. Folders are listed oldest first."""
+
     version: int = 0
     schema: dict | None = None
     partition_by: Sequence[str] = ()

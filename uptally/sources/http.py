@@ -41,14 +41,17 @@ Transport = Callable[[str, str | None, Mapping[str, str]], Reply]
 
 
 def bearer_token(token: str) -> Headers:
+    """Authentication with a fixed token."""
     return api_key("Authorization", f"Bearer {token}")
 
 
 def basic_auth(user: str, password: str) -> Headers:
+    """Authentication with a user and a password."""
     return api_key("Authorization", "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode())
 
 
 def api_key(header: str, key: str) -> Headers:
+    """Authentication with a key in a header of the service's choice."""
     return lambda: {header: key}
 
 

@@ -60,6 +60,7 @@ SPLITTABLE_BYTES = 8 * 1024 * 1024
 
 
 def download_model() -> StructType:
+    """The schema of a download, without the time of its arrival."""
     return StructType.fromDDL(DOWNLOAD)
 
 

@@ -38,6 +38,7 @@ def daily_stats(
 
 
 def counts_table(spark: SparkSession, path: str) -> Table:
+    """Daily counts, partitioned by month because a day holds only one row per project."""
     return Table(spark, path, ["month"])
 
 
