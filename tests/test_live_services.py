@@ -1,7 +1,9 @@
 """Code that talks to services, run against made-up transports. The credentials are made up too."""
 
+import io
 import json
 from datetime import date
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -81,6 +83,15 @@ def test_credentials_go_to_the_services_own_host_only():
         assert client.answer(elsewhere) is None
 
 
+def test_an_error_status_is_a_reply_and_credentials_do_not_follow_redirects(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.get_method(), request.unredirected_hdrs, timeout) == ("POST", {"Key": "made-up"}, 60)
+        raise HTTPError(request.full_url, 429, "busy", {"Retry-After": "3"}, io.BytesIO(request.data))
+
+    monkeypatch.setattr(http, "urlopen", refuse)
+    assert http.send(API, '"é"', {"Key": "made-up"}) == Reply(429, {"retry-after": "3"}, '"é"')
+
+
 def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
     def endless_events(url):
         page = int(urlsplit(url).query or 0)

@@ -132,6 +132,21 @@ def test_a_stopped_crawl_resumes_without_refetching(service, table, read_ahead):
     assert rows_of(crawl_report(table().read())) == [(*ending, ending[0]) for ending in ENDINGS]
 
 
+def test_a_paused_crawl_has_only_the_first_pages(service, table):
+    crawl(service, LINKED, RecordedPages(service, read_ahead=False), table(), max_waves=1)
+    assert column_of(table().read(), "page_token") == [None] * len(ENDINGS)
+
+
+def test_a_load_that_failed_asks_again_for_its_failed_pages_only(load):
+    items = Resource("items", "items", listing=LINKED)
+    first_page = f"{API}/items", {"data": [{"id": 1}], "next": "2"}
+    with pytest.raises(RejectedData):
+        load("only", [items], first_page, (f"{API}/items", None, "2", {"status": 503})).run(strict=True)
+    again = load("only", [items], (f"{API}/items", {"data": [{"id": 2}]}, "2"))
+    again.run(strict=True)
+    assert column_of(again.table(items).read(), "id") == [1, 2]
+
+
 def test_a_two_level_load_reports_problems_and_survives_a_stop(load, stopped):
     teams = Resource("teams", "teams", {"state": "open"}, steps=[Step(keep=F.col("name") != "skipped")])
     one_lead = Listing(single_record=True, rules=[Rule(404, ignore=True)])

@@ -4,6 +4,7 @@ Each ``fetch_`` function lands its responses under ``root`` and returns them in
 table that the loaders read. Use a new ``root`` for each pass; the same one resumes a stopped pass.
 """
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,11 @@ def land_live_pages(
     root: str,
     data_dir: str,
     since: Moment = FIRST_DATE,
+    max_items: int | None = None,
 ) -> None:
     """Make one pass over the three services, side by side, and append it to the raw tables.
 
-    Events and search interest are fetched from ``since`` on; lists and searches are fetched whole.
+    Events and search interest are fetched from ``since`` on, and lists up to ``max_items``.
     Repeating a pass appends exact copies of its rows, which every loader counts once.
     """
 
@@ -44,7 +46,7 @@ def land_live_pages(
         rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
 
     def land_forge() -> None:
-        pages = fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/lists")
+        pages = fetch_forge_pages(tracked, forge.base_url, forge, f"{root}/lists", max_items)
         append("graphql_pages", pages)
         append("reaction_pages", fetch_reaction_pages(pages, forge.base_url, forge, f"{root}/reactions"))
         append("repo_events", fetch_repo_events(tracked, forge.base_url, forge, f"{root}/events", since))
@@ -61,14 +63,17 @@ def land_live_pages(
     run_together(tracked.sparkSession, land_forge, land_news, land_interest)
 
 
-def fetch_forge_pages(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str) -> DataFrame:
-    """All four lists of every tracked repository, as ``graphql_pages``."""
+def fetch_forge_pages(
+    tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str, max_items: int | None = None
+) -> DataFrame:
+    """All four lists of every tracked repository, or their newest ``max_items``, as ``graphql_pages``."""
     repositories = tracked.select(*REPOSITORY).dropna().distinct()
     endpoints = repositories.withColumn("endpoint", forge_api.endpoint_for(api_url, *REPOSITORY))
     crawls = []
     for name, resource in RESOURCES.items():
         paging = forge_api.ListPages(*resource.node_types, resource.schema)
-        pages = _fetch(endpoints, Listing([paging.data_path], paging), fetcher, f"{root}/{name}")
+        waves = math.ceil(max_items / paging.page_size) if max_items else None
+        pages = _fetch(endpoints, Listing([paging.data_path], paging), fetcher, f"{root}/{name}", waves)
         crawls.append(pages.withColumn("node_type", F.lit(paging.node_type)))
     crawl_key = [F.lit(root), "endpoint", "node_type"]
     return union_by_name(crawls).select(
@@ -167,8 +172,10 @@ def _per_keyword(tracked: DataFrame, url: Column, param: str, fixed: dict) -> Da
     return tracked.select("keyword").dropna().distinct().withColumn("endpoint", with_params(url, params))
 
 
-def _fetch(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, path: str) -> DataFrame:
+def _fetch(
+    endpoints: DataFrame, listing: Listing, fetcher: Fetcher, path: str, max_waves: int | None = None
+) -> DataFrame:
     """The pages that got an answer, beside the other columns of their endpoint."""
     landed = Table(endpoints.sparkSession, path)
-    crawl(endpoints, listing, fetcher, landed)
+    crawl(endpoints, listing, fetcher, landed, max_waves)
     return landed.read().where(F.col("state") != "missing").join(endpoints, "endpoint")

@@ -17,6 +17,7 @@ from uptally.sinks.table import Table
 
 REQUEST = ["endpoint", "page_token"]
 RESPONSE = [*REQUEST, "fetched_at", "status", "link_header", "body"]
+UNANSWERED = ("missing", "failed")
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,19 @@ class RecordedPages:
         return join_on(asked, answers.select(RESPONSE), REQUEST, "left")
 
 
-def crawl(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, landed: Table) -> None:
+def crawl(
+    endpoints: DataFrame, listing: Listing, fetcher: Fetcher, landed: Table, max_waves: int | None = None
+) -> None:
     """Page through every ``endpoint`` until its listing ends, appending the pages to ``landed``.
 
     All listings advance together, and each wave of requests is committed before the next is derived
     from it. The landed pages are the only state, so a stopped crawl resumes where it was, and a link
-    back to a landed page ends its listing.
+    back to a landed page ends its listing. ``max_waves`` pauses a crawl that only wants the first pages.
     """
     wanted = endpoints.select("endpoint", F.lit(None).cast("string").alias("page_token"))
     if landed.exists:
         wanted = wanted.unionByName(_follow_ups(landed.read()))
-    while True:
+    while max_waves is None or landed.version < max_waves:
         before = landed.version
         if before:
             wanted = without_keys_of(wanted, landed.read(), REQUEST)
@@ -114,6 +117,11 @@ def crawl(endpoints: DataFrame, listing: Listing, fetcher: Fetcher, landed: Tabl
         wanted = _follow_ups(landed.read_since(before))
 
 
+def forget_failures(landed: Table) -> None:
+    """Drop the pages that failed or got no answer, so that resuming the crawl asks for them again."""
+    landed.replace(landed.read().where(~F.col("state").isin(*UNANSWERED)))
+
+
 def crawl_report(pages: DataFrame) -> DataFrame:
     """Per endpoint of a finished crawl: its good ``pages``, their ``records``, the ``stop_reason``."""
     ending = (

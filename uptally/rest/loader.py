@@ -17,7 +17,7 @@ from uptally.operators.normalize import fills_any, normalize
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.steps import apply_steps
 from uptally.rest.config import Resource, RestSource, WriteMode
-from uptally.rest.crawl import REQUEST, Fetcher, crawl
+from uptally.rest.crawl import REQUEST, UNANSWERED, Fetcher, crawl, forget_failures
 from uptally.rest.records import RECORD, select_records
 from uptally.rest.requests import fill_template, inherited_name, placeholders
 from uptally.rest.rules import apply_rules
@@ -35,7 +35,7 @@ class RestLoad:
     """One load of a source into the tables under ``root``.
 
     Every table's commit names the ``load_id``. Running the same load again after a stop therefore
-    fetches only the pages that have not landed and writes only the tables that it has not reached.
+    fetches only the pages that are absent or failed, and writes only the tables it has not reached.
     """
 
     spark: SparkSession
@@ -74,6 +74,8 @@ class RestLoad:
         if resource.cursor and target.exists:
             mark = Cursor(resource.cursor.column).mark(target.read_newest())
         requests = self._requests(resource, endpoints, mark)
+        if landed.exists:
+            forget_failures(landed)
         crawl(requests, resource.listing, self.fetcher, landed)
 
         records, layout = _settle_layout(resource, self._records(resource, landed.read(), requests), target)
@@ -117,7 +119,7 @@ class RestLoad:
         return parse_documents(rows.withColumnsRenamed(ORIGIN), "_text")
 
     def _request_problems(self, resource: Resource, pages: DataFrame) -> list[DataFrame]:
-        unanswered = pages.where(F.col("state").isin("missing", "failed"))
+        unanswered = pages.where(F.col("state").isin(*UNANSWERED))
         problems = [unanswered.select(*REQUEST, "status", F.col("state").alias("problem"))]
         if resource.parent:
             parents = self._working(resource.parent, "records").read()

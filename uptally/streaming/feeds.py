@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from uptally.community.events import first_sightings
+from uptally.operators.joins import without_keys_of
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.routed import RoutedTables
 from uptally.sinks.table import State
@@ -18,10 +20,15 @@ def route_events(
     """Append each event to the table of its type when it is first seen. Polls must come in order.
 
     Repeats are recognized by the stored ids, so there is no time after which one slips through.
+    Ids mostly rise, so looking only within a batch's own range of them skips the older files.
     """
 
     def append(batch: DataFrame, progress: State) -> None:
-        events.append_new(first_sightings(batch), ["id"], progress)
+        new = first_sightings(batch)
+        if events.exists:
+            low, high = batch.agg(F.min("id"), F.max("id")).first()
+            new = without_keys_of(new, events.read().where(F.col("id").between(low, high)), ["id"])
+        events.append(new, progress)
 
     return start(polls, checkpoint, {events: append}, every)
 
