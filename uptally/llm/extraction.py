@@ -22,6 +22,8 @@ TAG_COST = 4.0
 PRIOR_TOKENS = 20
 # The zone of unmarked tokens on a page that marks an article somewhere else.
 OUTSIDE = "outside"
+SHOWN = (ARTICLE, PLAIN)
+UNMARKED = {ARTICLE: PLAIN, INSET: FURNITURE}
 PROSE_TAGS = INLINE | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 COUNTS = "array<struct<is_word boolean, zone string, name string, inside bigint, total bigint>>"
 
@@ -82,7 +84,7 @@ def _extract(pages: pa.Array, weights: dict[Kind, float]) -> pa.Array:
     for html in pages.to_pylist():
         tokens = scan(html)
         region = best_region(size * weight(kind) for kind, size in _kinds(tokens))
-        texts.append(" ".join(block_texts(tokens[region], (ARTICLE, PLAIN)).values()))
+        texts.append(" ".join(block_texts(tokens[region], SHOWN).values()))
     return pa.array(texts, pa.string())
 
 
@@ -94,21 +96,36 @@ def _marked_blocks(pages: pa.Array) -> pa.Array:
 def _count_kinds(pages: pa.Array, contents: pa.Array) -> pa.Array:
     rows = []
     for html, content in zip(pages.to_pylist(), contents.to_pylist()):
-        tokens, content = scan(html), set(content or ())
-        wanted = {number for number, text in block_texts(tokens, (ARTICLE, PLAIN)).items() if text in content}
-        inside, total = Counter(), Counter()
-        if wanted:
-            first, last = min(wanted), max(wanted)
-            labels = [n in wanted if token.text else first < n <= last or n == first and token.name in INLINE
-                      for n, token in numbered_blocks(tokens)]
-            # Seen again with its article unmarked, a page also teaches about those that mark none.
-            unmarked = [token._replace(zone={ARTICLE: PLAIN, INSET: FURNITURE}.get(token.zone, token.zone)) for token in tokens]
-            for (kind, size), label in zip(_kinds(tokens) + _kinds(unmarked), labels * 2):
-                inside[kind] += size * label
-                total[kind] += size
+        tokens, inside, total = scan(html), Counter(), Counter()
+        labels = _labels(tokens, set(content or ()))
+        # Seen again with its article unmarked, a page also teaches about those that mark none.
+        unmarked = [token._replace(zone=UNMARKED.get(token.zone, token.zone)) for token in tokens]
+        for (kind, size), label in zip(_kinds(tokens) + _kinds(unmarked), labels * 2):
+            inside[kind] += size * label
+            total[kind] += size
         rows.append([(*kind, inside[kind], size) for kind, size in total.items()])
-    fields = {"is_word": pa.bool_(), "zone": pa.string(), "name": pa.string(), "inside": pa.int64(), "total": pa.int64()}
-    return pa.array(rows, pa.list_(pa.struct(fields)))
+    kind = {"is_word": pa.bool_(), "zone": pa.string(), "name": pa.string()}
+    return pa.array(rows, pa.list_(pa.struct(kind | {"inside": pa.int64(), "total": pa.int64()})))
+
+
+def _labels(tokens: list[Token], content: set[str]) -> list[bool]:
+    """Whether each token belongs to the content, or nothing if no block of the page does."""
+    blocks = block_texts(tokens, SHOWN)
+    wanted = {number for number, text in blocks.items() if text in content}
+    if not wanted:
+        return []
+    first, last = min(wanted), max(wanted)
+    before = max((number for number in blocks if number < first), default=-1)
+    after = min((number for number in blocks if number > last), default=len(tokens))
+
+    def is_content(number: int, token: Token) -> bool:
+        if token.text:
+            return number in wanted and token.zone in SHOWN
+        # The tags that open and close the content are part of it.
+        frames = token.zone == ARTICLE or token.zone == PLAIN and token.name in PROSE_TAGS
+        return first < number <= last or frames and before < number <= after
+
+    return [is_content(number, token) for number, token in numbered_blocks(tokens)]
 
 
 def _kinds(tokens: list[Token]) -> list[tuple[Kind, int]]:
