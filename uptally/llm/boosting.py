@@ -9,6 +9,8 @@ import numpy as np
 
 # The L2 penalty on a leaf's value.
 RIDGE = 1.0
+# The least share of the examples in a leaf, which keeps a tree from learning single wrong labels.
+LEAST_LEAF = 0.005
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -130,11 +132,14 @@ def _grow(
     node, levels = np.zeros(bins.shape[1], np.int64), []
     for level in range(depth):
         cells = [node * width + bins[feature] for feature in offered]
-        histograms = (
+        rows, *histograms = (
             np.stack([np.bincount(cell, values, width << level).reshape(-1, width) for cell in cells], axis=1)
-            for values in (residual, curvature)
+            for values in (None, residual, curvature)
         )
-        gains = split_gains(*histograms)
+        smaller_side = np.minimum(rows.cumsum(-1), rows.sum(-1, keepdims=True) - rows.cumsum(-1))
+        gains = np.where(smaller_side > LEAST_LEAF * len(node), split_gains(*histograms), -np.inf)
+        # The cut after the last bin leaves a node whole.
+        gains[..., -1] = 0
         choice = gains.max(axis=2).argmax(axis=1)
         # Cuts across empty bins tie, and the middle one leaves the widest berth on both sides.
         best = gains[np.arange(len(choice)), choice]
