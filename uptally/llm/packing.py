@@ -71,12 +71,14 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0
     """A row per sequence: ``ids`` padded to ``capacity``, ``n_tokens``, and the pieces in their order.
 
     ``doc_ids``, ``starts`` and ``lengths`` describe the pieces, from which a trainer builds its
-    attention mask.
+    attention mask. A piece that fills its sequence, as most of a long document does, is not shuffled.
     """
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    gathered = F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
+    full = pieces.where(F.col("length") == capacity).select("sequence_id", F.array(piece), "length")
+    shared = pieces.where(F.col("length") < capacity).groupBy("sequence_id")
+    shared = shared.agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return pieces.groupBy("sequence_id").agg(*gathered).select(
+    return shared.union(full).select(
         "sequence_id",
         F.rpad(joined, ID_BYTES * capacity, F.lit(_packed(padding))).alias("ids"),
         "n_tokens",
