@@ -62,7 +62,7 @@ def test_compaction_merges_recent_loads_and_keeps_the_state(spark, table):
         target.compact(min_loads=3)
         folders.append(len(target.folders()))
     assert folders == [1, 2, 1, 2, 3, 2]
-    assert (column_of(target.read(), "id"), target.state["mark"]) == (list(range(6)), 5)
+    assert (column_of(target.read(), "id"), target.state["mark"], target.next_run) == (list(range(6)), 5, 7)
 
 
 def test_a_column_may_share_its_name_with_the_load_folders(spark, table):
@@ -75,14 +75,37 @@ def test_reading_before_any_load_says_so(spark, tmp_path):
         Table(spark, f"{tmp_path}/none").read()
 
 
-def test_upsert_lets_the_incoming_row_win_and_rewrites_only_its_buckets(spark, tmp_path):
-    target = KeyedTable(spark, str(tmp_path), ["k"], buckets=8)
+def test_upsert_lets_the_incoming_row_win_and_rewrites_only_its_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": 10})
+    target = KeyedTable(spark, f"{tmp_path}/odd [name] %41", ["k"])
     stored = [(None, 0), *((f"key {n}", n) for n in range(40))]
     target.upsert(frame(spark, PAIRS, stored))
-    before = set(target.folders())
-    KeyedTable(spark, str(tmp_path), ["k"], buckets=3).upsert(frame(spark, PAIRS, [(None, None)] * 2))
+    before = set(target.read().inputFiles())
+    KeyedTable(spark, target.path, ["k"]).upsert(frame(spark, PAIRS, [(None, None)] * 2))
     assert set(rows_of(target.read())) == {(None, None), *stored[1:]} and target.read().count() == 41
-    assert len(before - set(target.folders())) == 1
+    assert len(before - set(target.read().inputFiles())) == len(target.unused_folders()) == 1
+
+
+def test_a_merge_writes_what_its_batch_brings_and_hits(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": 10_000})
+    target = KeyedTable(spark, str(tmp_path), ["id"])
+
+    def written(merge, first: int, end: int, **options) -> int:
+        merge(spark.range(first, end).withColumn("v", F.lit(target.next_run)), **options)
+        return target.read_since(target.version - 1).count()
+
+    assert written(target.upsert, 0, 200_000) == 200_000
+    assert written(target.upsert, 200_000, 200_020) == 20
+    assert written(target.upsert, 200_010, 200_030, order_by=["v"]) == 30
+    assert written(target.upsert, 5, 25) == written(target.replace_groups, 5_000, 5_001) + 20 == 10_000
+    assert rows_of(target.read().groupBy("v").count()) == [(1, 199_979), (2, 10), (3, 20), (4, 20), (5, 1)]
+
+
+def test_replacing_keys_finds_files_in_oddly_named_partitions(spark, table):
+    target = table("t", "k")
+    target.append(frame(spark, PAIRS, [("a/b c=%41+[x]", 1), ("a/b c=%41+[x]", 2), (None, 1), ("kept", 3)]))
+    target.replace_keys(frame(spark, "v INT", [(1,)]), frame(spark, PAIRS, [("new", 1)]))
+    assert rows_of(target.read()) == [("a/b c=%41+[x]", 2), ("kept", 3), ("new", 1)]
 
 
 def test_ordered_upserts_may_come_in_any_order(spark, tmp_path):

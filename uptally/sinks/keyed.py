@@ -2,55 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptally.functions.names import quoted
 from uptally.operators.joins import join_on, union_by_name
 from uptally.operators.ranking import latest_per_key
-from uptally.session import parallelism
+from uptally.session import cached
 from uptally.sinks.table import Partitions, State, Table
 
-BUCKET = "key_bucket"
-
 
 class KeyedTable(Table):
-    """A table partitioned by a hash of its key, so that a merge rewrites only the buckets it hits.
+    """A table whose merges append the new keys and rewrite only the files that hold a known one.
 
-    Keys compare null-safely. The number of buckets is fixed by the first load and defaults to the
-    session's parallelism; a large bucket is shared by several tasks. A merge evaluates its batch
-    twice, once for the keys alone, so cache a batch that is expensive to compute.
+    Keys compare null-safely. Stored rows are joined to the batch's keys, so they are not shuffled
+    while Spark can broadcast those. Each load's files hold ranges of the key, so changes to recent
+    or neighbouring keys hit few of them. Small loads are compacted as they add up.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None
-    ):
-        super().__init__(spark, path, [BUCKET])
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
         self.key = list(key)
-        self._new_buckets = buckets or parallelism(spark)
         if self.exists and self.state.get("key") != self.key:
             raise ValueError(f"{self.path} is not keyed by {self.key}")
 
-    @property
-    def buckets(self) -> int:
-        return self.state.get("buckets", self._new_buckets)
-
     def upsert(
-        self, batch: DataFrame, order_by: Sequence[str] = (), state: State | None = None
+        self, batch: DataFrame, order_by: Sequence[str] = (), state: State | None = None, keep: Sequence[str] = ()
     ) -> None:
         """Keep one row per key: the greatest by ``order_by``, and on a tie the incoming one.
 
         With ``order_by``, batches may be repeated or come in any order. A tie inside a batch is
-        settled by a hash of the row, so a retried task makes the same choice.
+        settled by a hash of the row, so a retried task makes the same choice. The columns in ``keep``
+        stay as they were when their key was first stored.
         """
-        touched = self.partitions_of(batch)
-        rows = latest_per_key(batch, self.key, [*order_by, _row_hash(batch)])
-        if touched:
-            sides = [self.read(touched), rows.withColumn("_incoming", F.lit(True))]
-            # One shuffle serves the merge and the write: keys meet, and a bucket fills a run of tasks.
-            both = union_by_name(sides).withColumn(BUCKET, self._bucket()).repartitionByRange(BUCKET, *self.key)
-            rows = latest_per_key(both, [BUCKET, *self.key], [*order_by, "_incoming"]).drop("_incoming")
-        self.replace(rows, touched, state)
+        latest = latest_per_key(batch, self.key, [*order_by, _row_hash(batch)])
+        if not self._head().folders:
+            self.replace(latest.repartitionByRange(*self.key), state=state)
+            return
+        with cached(latest) as rows:
+            hit = self._files_holding(rows.select(self.key), {})
+            merged = self._merged(self._scan(hit), rows, order_by, keep) if hit else rows.repartitionByRange(*self.key)
+            self._load(merged, self._without(hit), None, state)
+        self.compact()
 
     def replace_groups(
         self, batch: DataFrame, keys: DataFrame | None = None, state: State | None = None
@@ -60,33 +53,24 @@ class KeyedTable(Table):
         For a child table, pass the reloaded parents as ``keys``: a parent that no longer has any
         children then loses its old ones.
         """
-        keys = (batch if keys is None else keys).select(self.key)
-        touched = self.partitions_of(keys)
-        if touched:
-            others = join_on(self.read(touched), keys.distinct(), self.key, "left_anti")
-            batch = others.unionByName(batch, allowMissingColumns=True)
-        self.replace(batch, touched, state)
-
-    def partitions_of(self, rows: DataFrame) -> Partitions | None:
-        return super().partitions_of(rows.select(self._bucket().alias(BUCKET)))
-
-    def _bucket(self) -> Column:
-        # As text, a key stays in its bucket when its type widens.
-        parts = [F.col(name).cast("string") for name in self.key]
-        return F.pmod(F.xxhash64(*parts), F.lit(self.buckets)).cast("int")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if BUCKET in rows.columns:
-            return rows
-        return super()._arrange(rows.withColumn(BUCKET, self._bucket()))
+        with cached((batch if keys is None else keys).select(self.key).distinct()) as replaced:
+            self.replace_keys(replaced, batch, state)
+        self.compact()
+
+    def _merged(self, stored: DataFrame, rows: DataFrame, order_by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        keys = rows.select(self.key)
+        if order_by or keep:
+            rivals = join_on(stored, keys, self.key, "left_semi")
+            both = union_by_name([rivals, rows.withColumn("_incoming", F.lit(True))])
+            stored_first = Window.partitionBy(self.key).orderBy("_incoming")
+            both = both.withColumns({name: F.first(name).over(stored_first) for name in keep})
+            rows = latest_per_key(both, self.key, [*order_by, "_incoming"]).drop("_incoming")
+        return union_by_name([join_on(stored, keys, self.key, "left_anti"), rows.repartitionByRange(*self.key)])
 
     def _load(
         self, rows: DataFrame, kept: Sequence[str], only: Partitions | None, state: State | None
     ) -> None:
-        super()._load(rows, kept, only, {**(state or {}), "key": self.key, "buckets": self.buckets})
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return super()._scan(folders).drop(BUCKET)
+        super()._load(rows, kept, only, {**(state or {}), "key": self.key})
 
 
 def _row_hash(rows: DataFrame) -> Column:

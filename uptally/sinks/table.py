@@ -10,23 +10,25 @@ new folder, followed by one small commit file that names the folders which are n
         _commits/000000002.json
 
 The commit also carries the job's own progress, so rows and progress change together or not at all.
+Where a load supersedes only some files of a folder, the commit names the folder's other files instead.
 Nothing is ever deleted. A table expects one writer at a time.
 """
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptally.folders import Folder, literal_path
 from uptally.functions.names import quoted_name
-from uptally.operators.joins import without_keys_of
+from uptally.operators.joins import join_on, without_keys_of
 from uptally.operators.schemas import widen
 from uptally.session import configure, empty_frame
 
@@ -34,6 +36,7 @@ Partitions = Mapping[str, Collection]
 State = Mapping[str, Any]
 
 COMMITS = "_commits"
+LOADS_PER_COMPACTION = 30
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -68,9 +71,14 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of loads committed so far."""
+        """The number of commits so far."""
         return self._head().version
 
+    @property
+    def next_run(self) -> int:
+        """The number of the next load, counted from 1. Compactions do not count."""
+        return self.version - self.state.get("compactions", 0) + 1
+
     @property
     def exists(self) -> bool:
         return self.version > 0
@@ -89,12 +97,20 @@ class Table:
     def read_newest(self, only: Partitions | None = None) -> DataFrame:
         """Each partition's latest load that brought rows, which is where a cursor's mark lies."""
         folders = self._select(self._head().folders, only)
-        return self._scan(list({_partition_of(name): name for name in folders}.values()))
+        newest = {_partition_of(name): _version_of(name) for name in folders}
+        return self._scan([name for name in folders if _version_of(name) == newest[_partition_of(name)]])
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they stood after an earlier commit."""
+        return self._scan(self._read_commit(_commit_file(version)).folders)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
         return self._scan([name for name in self._head().folders if _version_of(name) > version])
 
+    def has_grown_since(self, version: int) -> bool:
+        return any(_version_of(name) > version for name in self._head().folders)
+
     def partitions_of(self, rows: DataFrame) -> Partitions | None:
         """The partitions that merging ``rows`` has to rewrite, or None for a first load."""
         if not self.exists:
@@ -118,22 +134,60 @@ class Table:
         replaced = set(self._select(current, only))
         self._load(rows, [name for name in current if name not in replaced], only, state)
 
-    def compact(self, min_loads: int = 2) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, state: State | None = None, **derived: Column
+    ) -> None:
+        """Remove the stored rows that match a row of ``keys``, nulls included, and add ``rows``.
+
+        Only the files that hold a match are rewritten. ``derived`` computes key columns that the
+        table does not store. ``keys`` is evaluated twice.
+        """
+        hit = self._files_holding(keys, derived)
+        # If the keys name whole partitions, nothing of their files survives.
+        if hit and not set(keys.columns) <= set(self.partition_by):
+            others = join_on(self._scan(hit).withColumns(derived), keys, keys.columns, "left_anti")
+            rows = others.drop(*derived).unionByName(rows, allowMissingColumns=True)
+        self._load(rows, self._without(hit), None, state)
+
+    def compact(self, min_loads: int | None = None) -> None:
         """Merge the loads since the last compaction into one, once a partition has ``min_loads``."""
         since = self.state.get("compacted_through", 0)
         settled = [name for name in self._known.folders if _version_of(name) <= since]
-        loads = Counter(_partition_of(name) for name in self._known.folders if _version_of(name) > since)
-        if max(loads.values(), default=0) >= min_loads:
-            self._load(self.read_since(since), settled, None, {"compacted_through": self.version + 1})
+        recent = {_folder_of(name) for name in self._known.folders if _version_of(name) > since}
+        if max(Counter(map(_partition_of, recent)).values(), default=0) >= (min_loads or LOADS_PER_COMPACTION):
+            progress = {"compacted_through": self.version + 1, "compactions": self.state.get("compactions", 0) + 1}
+            self._load(self.read_since(since), settled, None, progress)
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read Parquet directly."""
+        """The folders and single files that hold the current rows, for tools that read Parquet directly."""
         return [f"{self.path}/{name}" for name in self._head().folders]
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which a retention job may expire between loads."""
-        unused = set(self._leaves("_load=*")) - set(self._head().folders)
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        """Superseded and abandoned folders and files, which a retention job may expire between loads."""
+        current = set(self._head().folders)
+        thinned = {_folder_of(name) for name in current} - current
+        unused = {*self._leaves("_load=*"), *(file for name in thinned for file in self._files_in(name))}
+        return [f"{self.path}/{name}" for name in sorted(unused - current - thinned)]
+
+    def _files_holding(self, keys: DataFrame, derived: Mapping[str, Column]) -> list[str]:
+        """Only the key columns are scanned, and few enough keys are broadcast by Spark."""
+        if not self._head().folders:
+            return []
+        path = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_by)).alias("_file")
+        stored = self._scan(self._known.folders, path).withColumns(derived)
+        found = join_on(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        return [unquote(file) for (file,) in found.collect()]
+
+    def _without(self, files: Collection[str]) -> list[str]:
+        """The current folders, where one that loses files gives way to those that it keeps."""
+        lost = defaultdict(set)
+        for file in files:
+            lost[_folder_of(file)].add(file)
+        entries = (part for name in self._known.folders for part in (self._files_in(name) if name in lost else [name]))
+        return [name for name in entries if name not in lost.get(_folder_of(name), ())]
+
+    def _files_in(self, folder: str) -> list[str]:
+        return self._folder.matching(f"{literal_path(folder)}/part-*.parquet")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; a hot partition is split over several tasks."""
@@ -189,7 +243,7 @@ class Table:
             chosen = [name for name in chosen if unquote(name.split("/")[level]) in wanted]
         return chosen
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], *extra: Column) -> DataFrame:
         if self._known.schema is None:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
         schema = StructType.fromJson(self._known.schema)
@@ -197,15 +251,20 @@ class Table:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [literal_path(f"{self.path}/{name}") for name in folders]
-        return reader.parquet(*paths).select([quoted_name(name) for name in schema.names])
+        return reader.parquet(*paths).select(*map(quoted_name, schema.names), *extra)
 
 
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:09d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _folder_of(entry: str) -> str:
+    folder, _, name = entry.rpartition("/")
+    return entry if "=" in name else folder
+
+
+def _partition_of(entry: str) -> str:
+    return _folder_of(entry).partition("/")[2]
 
 
 def _version_of(folder: str) -> int:
