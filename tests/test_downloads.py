@@ -101,6 +101,62 @@ def test_overwrite_empties_a_package_without_rows_and_leaves_the_others(log, tab
     assert column_of(landed.read(), "package") == ["b"]
 
 
+def test_a_huge_watch_list_with_an_empty_name_loses_no_package(spark, log, table, tmp_path):
+    packages = spark.range(100_001).selectExpr("if(id = 0, '', concat('p', id)) AS package")
+    first = [download("2024-09-03", name) for name in ("", "p100000", "other")]
+    later = log(*first, *(download("2024-09-02", name) for name in ("", "p7")))
+    landed = landing.landing_table(spark, f"{tmp_path}/landing")
+    for rows in (log(*first), later):
+        landing.ingest(rows, landed, packages, "2024-09-01")
+    assert rows_of(landed.read(), "package", "run_no") == [("", 1), ("p100000", 1), ("p7", 2)]
+    landing.ingest(later, landed, packages, "2024-09-01", "2024-09-02", overwrite=True)
+    assert rows_of(landed.read(), "package", "run_no") == [("", 3), ("p7", 3)]
+
+    extracts.backfill(later, table(), packages, "2024-09-01")
+    assert column_of(table().read(), "project") == ["", "", "p100000", "p7"]
+    report = extracts.export_days(later, f"{tmp_path}/export", packages, "2024-09-03", "2024-09-03")
+    assert (report.count(), column_of(report.where("landed"), "package")) == (100_001, ["", "p100000"])
+
+
+def test_a_repair_reloads_only_the_days_that_lost_rows_and_records_them_once(spark, log, table, tmp_path, stopped):
+    rows = [download("2024-09-02"), download("2024-09-05"), download("2024-09-02", "beta")]
+    landed, repairs = landing.landing_table(spark, f"{tmp_path}/landing"), table("repairs")
+    landing.ingest(log(*rows), landed, "alpha, beta", "2024-09-01")
+    complete = log(*rows, rows[0], download("2024-09-03"), download("2024-09-01"), download("2024-09-03", "other"))
+
+    def job():
+        landing.repair(complete, landed, repairs, "alpha, beta", "2024-09-01", "2024-10-01")
+
+    stopped(job, before_commit_of=landed)
+    job()
+    job()
+    assert rows_of(repairs.read(), "download_date", "before", "after") == [(date(2024, 9, 2), 1, 2), (date(2024, 9, 3), 0, 1)]
+    found = rows_of(landed.read().select("package", F.day("timestamp"), "run_no"))
+    assert found == [("alpha", 2, 2), ("alpha", 2, 2), ("alpha", 3, 2), ("alpha", 5, 1), ("beta", 2, 1)]
+
+
+def test_one_more_day_writes_only_its_own_raw_rows(spark, log, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "write_reports", lambda *_, **__: None)
+    store = refresh.DownloadStore(spark, f"{tmp_path}/work", table("serving"))
+    rows = log(*(download(f"2024-09-0{day} {hour}:00") for day in (1, 2, 3) for hour in (10, 20)))
+    for end in ("2024-09-02 12:00", "2024-09-04"):
+        refresh.refresh(rows, store, "alpha", "2024-09-01", end)
+    files = map(pyarrow.parquet.ParquetFile, tmp_path.rglob("part-*.parquet"))
+    assert sum(file.metadata.num_rows for file in files if "url" in file.schema_arrow.names) == 6
+    assert rows_of(store.serving.read()) == rows_of(rollups.daily_stats(rows))
+
+    refresh.refresh(rows, store, "alpha", "2024-09-03", "2024-09-04", overwrite=True)
+    assert rows_of(store.serving.read(), "download_date", "daily_download_sum") == [(date(2024, 9, 3), 2)]
+
+
+def test_daily_landing_keeps_its_commit_small_and_its_runs_numbered(log, table, monkeypatch):
+    monkeypatch.setattr("uptally.sinks.table.LOADS_PER_COMPACTION", 3)
+    rows, landed = log(*(download(f"2024-09-0{day}") for day in range(2, 6))), table("landing", "package")
+    for day in range(2, 6):
+        landing.ingest(rows, landed, "alpha", "2024-09-01", f"2024-09-0{day}")
+    assert (len(landed.folders()), column_of(landed.read(), "run_no")) == (2, [1, 2, 3, 4])
+
+
 def test_combine_finds_committed_and_plain_tables_only(log, table, tmp_path, stopped):
     combined, root = table("combined"), f"{tmp_path}/root"
     landing.combine(root, combined)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.downloads.watchlist import Packages, package_names
+from uptally.downloads.watchlist import Packages, PackageTable, watch_list
 from uptally.functions.calendar import (
     MICROS_PER_DAY,
     Moment,
@@ -18,8 +18,8 @@ from uptally.functions.calendar import (
     within,
 )
 from uptally.operators.cursors import Cursor
+from uptally.operators.joins import keep_listed
 from uptally.operators.schemas import flatten
-from uptally.session import local_frame
 from uptally.sinks.table import Table
 from uptally.sources.tables import download_model
 
@@ -33,7 +33,7 @@ def downloads_between(
 ) -> DataFrame:
     """The projects' downloads with ``start <= time < end``. Without an end, that is one day."""
     end = instant(start) + timedelta(days=1) if end is None else end
-    return log.where(F.col("project").isin(package_names(projects)) & within(time_column, start, end))
+    return _of_projects(log, projects).where(within(time_column, start, end))
 
 
 def extract_range(
@@ -63,18 +63,18 @@ def backfill(
     cursor = Cursor("timestamp")
     mark = cursor.mark(target.read_newest()) if target.exists else None
     anchor = F.lit(instant(start)) if mark is None else mark
-    rows = log.where(F.col("project").isin(package_names(projects)))
-    rows = cursor.window(rows, anchor, instant_or_now(now))
+    rows = cursor.window(_of_projects(log, projects), anchor, instant_or_now(now))
     if mark is not None:
         rows = cursor.unseen(rows, target.read(), mark, key=())
 
     slice_no = floor_div(F.unix_micros("timestamp") - F.unix_micros(anchor), MICROS_PER_DAY)
     labels = {
-        "run_no": F.lit(target.version + 1),
+        "run_no": F.lit(target.next_run),
         "slice_no": slice_no.cast("int"),
         "slice_start": F.timestamp_micros(F.unix_micros(anchor) + slice_no * MICROS_PER_DAY),
     }
     target.append(rows.withColumns(labels))
+    target.compact()
 
 
 def export_days(
@@ -85,17 +85,18 @@ def export_days(
     Both end dates are included, and an earlier export of the same days is replaced. The report
     counts the rows of the written files and lists the days without any as not ``landed``.
     """
-    names, first, last = package_names(packages), day(first), day(last)
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    exported = {"package": names, "download_date": days}
-    rows = downloads_between(log, names, first, last + timedelta(days=1))
+    key, listed = ["package", "download_date"], watch_list(log.sparkSession, packages)
+    expected = listed.withColumn("download_date", F.explode(dates_between(first, last)))
+    rows = downloads_between(log, packages, day(first), day(last) + timedelta(days=1))
     rows = rows.withColumns({"package": F.col("project"), "download_date": utc_date("timestamp")})
-    export = Table(log.sparkSession, folder, list(exported), compression="gzip")
-    export.replace(rows, only=exported)
+    export = PackageTable(log.sparkSession, folder, key, compression="gzip")
+    export.replace_keys(expected, rows)
 
-    found = export.read(exported).groupBy(*exported).count()
-    listed = local_frame(log.sparkSession, package=names).select(F.col("package").cast("string"))
-    expected = listed.withColumn("download_date", F.explode(dates_between(first, last)))
-    return expected.join(found, list(exported), "left").select(
-        *exported, F.zeroifnull("count").alias("row_count"), F.isnotnull("count").alias("landed")
+    found = export.read_since(export.version - 1).groupBy(key).count()
+    return expected.join(found, key, "left").select(
+        *key, F.zeroifnull("count").alias("row_count"), F.isnotnull("count").alias("landed")
     )
+
+
+def _of_projects(log: DataFrame, projects: Packages) -> DataFrame:
+    return keep_listed(log, "project", watch_list(log.sparkSession, projects))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from uptally.functions.calendar import Moment, instant, utc_date, week_start
 from uptally.functions.names import surrogate_id
 from uptally.functions.versions import minor_version
+from uptally.session import cached
 from uptally.sinks.table import State, Table
 
 DAILY_KEY = (
@@ -90,15 +91,15 @@ def update_daily(log: DataFrame, table: Table, arrived_through: Moment) -> None:
 
 def add_to_daily(downloads: DataFrame, table: Table, progress: State) -> None:
     """Add downloads to their groups, and note the run in the ``last_run`` of those groups."""
-    counts = _daily_counts(downloads).withColumn("last_run", F.lit(table.version + 1))
-    touched = table.partitions_of(daily_facts(downloads))
-    if touched:
-        both = table.read(touched).drop("id").unionByName(counts)
-        counts = both.groupBy(*DAILY_KEY).agg(
-            F.sum("daily_download_sum").alias("daily_download_sum"),
-            F.max("last_run").alias("last_run"),
-        )
-    table.replace(_with_id(counts), touched, progress)
+    with cached(_daily_counts(downloads)) as added:
+        counts, touched = added.withColumn("last_run", F.lit(table.next_run)), table.partitions_of(added)
+        if touched:
+            both = table.read(touched).drop("id").unionByName(counts)
+            counts = both.groupBy(*DAILY_KEY).agg(
+                F.sum("daily_download_sum").alias("daily_download_sum"),
+                F.max("last_run").alias("last_run"),
+            )
+        table.replace(_with_id(counts), touched, progress)
 
 
 def _daily_counts(log: DataFrame) -> DataFrame:

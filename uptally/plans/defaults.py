@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from uptally.downloads.watchlist import Packages, package_names
+from uptally.downloads.watchlist import Packages
 from uptally.session import scratch_folder
 from uptally.sources.tables import read_table
 
@@ -21,6 +21,6 @@ def store_folder(spark: SparkSession, store: str | None) -> str:
     return store or scratch_folder(spark, "store")
 
 
-def packages_or_tracked(spark: SparkSession, data_dir: str, packages: Packages | None) -> list[str]:
-    """The names of the given packages, or of all that are on the watch list."""
-    return package_names(read_table(spark, data_dir, "tracked_packages") if packages is None else packages)
+def packages_or_tracked(spark: SparkSession, data_dir: str, packages: Packages | None) -> Packages:
+    """The given packages, or all that are on the watch list."""
+    return read_table(spark, data_dir, "tracked_packages") if packages is None else packages

@@ -67,6 +67,29 @@ def ingest_overwrite(
     )
 
 
+def repair_late_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = FIRST_DAY,
+    run_times: Sequence[str] = RUN_TIMES,
+    store: str | None = None,
+) -> DataFrame:
+    """Land by cursor and then reload the days that lost late rows; show what each day recovered."""
+    log, packages = _log_and_packages(spark, data_dir)
+    root = store_folder(spark, store)
+    table, repairs = landing.landing_table(spark, f"{root}/landing"), Table(spark, f"{root}/repairs")
+    for now in run_times:
+        visible = log.where(F.col("arrived_at") <= instant(now))
+        landing.ingest(visible, table, packages, start, now)
+        landing.repair(visible, table, repairs, packages, start, now)
+    day, run = ["package", "download_date"], F.array_position(F.lit([*map(instant, run_times)]), F.col("repaired_at"))
+    repaired = repairs.read().groupBy(day).agg(
+        F.sum(F.col("after") - F.col("before")).alias("recovered"), F.max(run).cast("int").alias("repaired_in")
+    )
+    landed = table.read().groupBy("package", utc_date("timestamp").alias("download_date"))
+    return landed.agg(F.count("*").alias("downloads")).join(repaired, day, "left").fillna(0, "recovered")
+
+
 def backfill_daily_slices(
     spark: SparkSession,
     data_dir: str,
@@ -138,5 +161,5 @@ def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_and_packages(
     spark: SparkSession, data_dir: str, packages: Packages | None = None
-) -> tuple[DataFrame, list[str]]:
+) -> tuple[DataFrame, Packages]:
     return read_table(spark, data_dir, "file_downloads"), packages_or_tracked(spark, data_dir, packages)

@@ -98,3 +98,20 @@ WITH {LOG}
 SELECT timestamp, project, to_json(file)::VARCHAR AS file_json,
        to_json(details)::VARCHAR AS details_json
 FROM log"""
+
+_REPAIR_RUNS = ", ".join(f"({run}, TIMESTAMP '{now}')" for run, now in enumerate(RUN_TIMES, start=1))
+
+REPAIR_LATE_DOWNLOADS = f"""
+WITH {LOG}, seen AS (
+    SELECT file.project AS package, download_date, timestamp,
+           (SELECT min(run) FROM (VALUES {_REPAIR_RUNS}) runs(run, ends)
+            WHERE arrived_at <= ends AND timestamp <= ends) AS run
+    FROM log WHERE file.project IN {TRACKED} AND timestamp > '2024-08-05'
+), judged AS (
+    SELECT *, timestamp <= max(timestamp) OVER (
+        PARTITION BY package ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+    FROM seen WHERE run IS NOT NULL
+)
+SELECT package, download_date, count(*) AS downloads, count(*) FILTER (late) AS recovered,
+       max(run) FILTER (late) AS repaired_in
+FROM judged GROUP BY 1, 2"""
