@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import lines as raw_lines
-from tests.support import column_of, frame, rows_of
+from tests.support import at, column_of, frame, rows_of
 from uptally.downloads import lines
 from uptally.errors import RejectedData
 from uptally.functions.json import parse_documents
@@ -64,6 +64,43 @@ def test_an_evolving_table_gains_columns_and_loses_no_value(raw, table):
     assert column_of(table("malformed").read(), "line") == ["[]"]
 
 
+def test_a_monthly_load_resumes_each_table_where_it_stopped(spark, table, stopped):
+    rows = [(n, at(f"2024-{10 + n // 2}-01"), "{" if n % 2 else '{"a": 1}') for n in range(4)]
+    target, malformed = table(), table("malformed")
+
+    def job():
+        lines.load_by_month(frame(spark, "download_lines", rows), target, malformed)
+
+    stopped(job, before_commit_of=malformed)
+    job()
+    job()
+    assert (column_of(target.read(), "line_id"), column_of(malformed.read(), "line_id")) == ([0, 2], [1, 3])
+
+
+def test_keys_that_are_always_null_cost_nothing(raw):
+    parsed = parse_documents(raw({"a": 1, **{f"k{n}": None for n in range(10_001)}}), "line")
+    assert [field.name for field in infer_layout(parsed, max_nesting=2)] == ["a"]
+
+
+def test_an_object_keyed_by_ids_stays_one_json_column(raw):
+    by_id = {f"k{n}": n for n in range(10_001)}
+    parsed = parse_documents(raw({"meta": {"n": 1}, "by_id": by_id}), "line")
+    ((number, text),) = rows_of(normalize(parsed, "line", infer_layout(parsed, 2), "root")["root"], "meta__n", "by_id")
+    assert (number, json.loads(text)) == (1, by_id)
+
+
+def test_keys_beyond_the_budget_overflow_and_lose_no_value(raw, table, monkeypatch):
+    monkeypatch.setattr("uptally.operators.layout.FIELD_BUDGET", 5)
+    records = [{"usual": 1, **{f"k{n}": n for n in range(10_001)}}, {"usual": 2}, {"usual": 3, "late": 4}]
+    lines.append_evolving(raw(*records[:2]), table(), table("malformed"))
+    lines.append_evolving(raw(records[2]), table(), table("malformed"))
+    lines.load_inferred(raw(*records), table("inferred"))
+    for stored in (table(), table("inferred")):
+        rows = stored.read().drop("line_id", "arrived_at").orderBy("usual").toArrow().to_pylist()
+        merged = [json.loads(row.pop("overflow") or "{}") | {k: v for k, v in row.items() if v is not None} for row in rows]
+        assert merged == records and len(rows[0]) == 5
+
+
 def test_drift_modes(raw, table):
     records = raw({"project": 5, "extra": None}, {"project": "p", "é": 1, "Url": "u", "b": {}})
     tables = [table(name) for name in ("rows", "drift", "malformed")]

@@ -2,19 +2,22 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.errors import fail_on_any
+from uptally.functions.calendar import instant, month_start, utc_date
 from uptally.functions.json import PARSED, document, parse_documents
 from uptally.operators.layout import Field, infer_layout, layout_of
 from uptally.operators.normalize import normalize
 from uptally.operators.profile import column_types
 from uptally.operators.validate import DriftMode, hold_to_columns, typed_columns, violations
 from uptally.session import cached, materialize, run_together
-from uptally.sinks.table import Table
+from uptally.sinks.table import State, Table
 from uptally.sources.tables import download_model
 
 KEY = ["line_id"]
@@ -48,12 +51,22 @@ def append_evolving(
     as JSON text in ``<column>__misfit``.
     """
     with _objects_and_rejects(lines) as (objects, rejects):
-        layout = infer_layout(objects, 0, hints, target.state.get("layout", ()))
-        run_together(
-            lines.sparkSession,
-            partial(target.append, _flat_rows(objects, layout), {"layout": layout}),
-            partial(malformed.append, rejects),
-        )
+        _append_both(objects, rejects, target, malformed, hints, {})
+
+
+def load_by_month(
+    lines: DataFrame, target: Table, malformed: Table, hints: Mapping[str, str] | None = None
+) -> None:
+    """:func:`append_evolving` for each month of arrival, from where each of the two tables had got to."""
+    reached = [instant(table.state.get("arrived_through", datetime.min)) for table in (target, malformed)]
+    arrived_at = F.col("arrived_at")
+    new = lines.where(arrived_at > min(reached))
+    ends = new.groupBy(month_start(utc_date(arrived_at))).agg(F.max(arrived_at)).collect()
+    ends = sorted(end.astimezone(UTC) for _, end in ends) or [min(reached)]
+    for start, end in pairwise([min(reached), *ends]):
+        with _objects_and_rejects(lines.where((arrived_at > start) & (arrived_at <= end))) as parts:
+            objects, rejects = (rows.where(arrived_at > own) for rows, own in zip(parts, reached))
+            _append_both(objects, rejects, target, malformed, hints, {"arrived_through": end.isoformat()})
 
 
 def load_fixed_columns(
@@ -90,6 +103,17 @@ def _objects_and_rejects(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFram
         yield parsed.where(is_object), parsed.where(~is_object).drop(PARSED)
 
 
+def _append_both(
+    objects: DataFrame, rejects: DataFrame, target: Table, malformed: Table, hints: Mapping[str, str] | None, state: State
+) -> None:
+    layout = infer_layout(objects, 0, hints, target.state.get("layout", ()))
+    run_together(
+        objects.sparkSession,
+        partial(target.append, _flat_rows(objects, layout), {**state, "layout": layout}),
+        partial(malformed.append, rejects, state),
+    )
+
+
 def _flat_rows(objects: DataFrame, layout: Sequence[Field]) -> DataFrame:
     (rows,) = normalize(objects, "line", layout, "lines").values()
     return rows

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.calendar import parse_instant
@@ -12,11 +12,13 @@ from uptally.functions.json import Json
 from uptally.functions.names import snake_case
 from uptally.operators.profile import TYPE_OF_KINDS, value_kinds
 from uptally.operators.schemas import PATH_SEPARATOR
+from uptally.session import cached
 
 # The keys that lead to a value. None stands for "each element of this array".
 Path = tuple[str | None, ...]
 
-MAX_PATHS = 10_000
+# Beyond about this many fields, the least used keys are kept as JSON instead of getting their own.
+FIELD_BUDGET = 1_000
 
 
 class Scalar(NamedTuple):
@@ -38,8 +40,9 @@ SCALARS = {
 class Field(NamedTuple):
     """A column or a child table, and where it comes from.
 
-    Beside the scalar types there are ``json`` for JSON text, ``table`` for a child table, and
-    ``misfit`` for the JSON text of the values that a scalar column cannot hold.
+    Beside the scalar types there are ``json`` for JSON text, ``table`` for a child table,
+    ``misfit`` for the JSON text of the values that a scalar column cannot hold, and ``overflow`` for
+    a JSON object of the top-level members that have no field.
     """
 
     path: Path
@@ -66,19 +69,21 @@ def infer_layout(
 
     wanted = [(path[:i], "table") for path in hinted for i, key in enumerate(path) if key is None]
     wanted += fixed_types.items()
-    found = _filled_kinds(parsed, max_nesting)
+    found, as_json = _filled_kinds(parsed, max_nesting, {*hinted, *(field.path for field in known)})
     for path in sorted(found, key=_naming_order):
         kept_as_json = any(hinted.get(path[:length]) == "json" for length in range(len(path) + 1))
         if not kept_as_json:
             wanted += [(path, kind) for kind in _needed_types(path, found[path], max_nesting, fixed_types)]
-    return _extended(known, wanted, reserved=parsed.columns)
+    return _extended(known, wanted + as_json, reserved=parsed.columns)
 
 
 def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]:
     """A flat layout of the keys that a report from ``profile.column_types`` marks as kept."""
-    kept = _few(column_types.where("kept").select("column_name", "inferred_type"))
-    types = {(key,): kind if kind in SCALARS else "json" for key, kind in kept}
-    return _extended([], [(path, types[path]) for path in sorted(types, key=_naming_order)], reserved)
+    by_use = column_types.where("kept").orderBy(F.desc("non_null_rows"), "column_name")
+    kept = by_use.select("column_name", "inferred_type").take(FIELD_BUDGET + 1)
+    types = {(key,): kind if kind in SCALARS else "json" for key, kind in kept[:FIELD_BUDGET]}
+    wanted = [(path, types[path]) for path in sorted(types, key=_naming_order)]
+    return _extended([], wanted + [((), "overflow")] * (len(kept) > FIELD_BUDGET), reserved)
 
 
 def table_of(path: Path) -> Path:
@@ -110,16 +115,41 @@ def _naming_order(path: Path) -> tuple[bool, str]:
     return any(key != snake_case(key) for key in path if key is not None), repr(path)
 
 
-def _filled_kinds(parsed: DataFrame, max_nesting: int) -> dict[Path, set[str]]:
-    kinds = value_kinds(parsed, max_nesting).groupBy("path").agg(F.collect_set("kind"))
-    return {tuple(path): set(found) - {"null"} for path, found in _few(kinds)}
+def _filled_kinds(
+    parsed: DataFrame, max_nesting: int, known: set[Path]
+) -> tuple[dict[Path, set[str]], list[tuple[Path, str]]]:
+    """The non-null kinds at the paths that get fields, and the JSON fields that hold all other values."""
+    filled = value_kinds(parsed, max_nesting).where(F.col("kind") != "null")
+    paths = filled.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("uses"))
+    found, as_json = paths.take(FIELD_BUDGET + 1), []
+    if len(known | {tuple(row.path) for row in found}) > FIELD_BUDGET:
+        with cached(paths):
+            opened, as_json = _ration(paths, known)
+            found = paths.where(F.col("path")[0].isin(opened)).collect()
+    return {tuple(row.path): set(row.kinds) for row in found}, as_json
 
 
-def _few(paths: DataFrame) -> list[Row]:
-    rows = paths.take(MAX_PATHS + 1)
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"over {MAX_PATHS} distinct keys cannot be columns; lower the nesting limit")
-    return rows
+def _ration(paths: DataFrame, known: set[Path]) -> tuple[list[str], list[tuple[Path, str]]]:
+    """Share the budget among the top-level keys, the known and the most used first.
+
+    A key with too many paths below it, such as an object keyed by ids, becomes one JSON column.
+    """
+    key, held = F.col("path")[0].alias("key"), {path[0] for path in known if path}
+    keys = paths.groupBy(key).agg(F.count("*").alias("width"), F.max("uses").alias("uses"))
+    ranked = keys.orderBy(~F.col("key").isin(list(held)), F.desc("uses"), "key").take(len(held) + FIELD_BUDGET + 1)
+    room, opened, as_json = max(FIELD_BUDGET - len(known), 0), [], []
+    for name, width, _ in ranked:
+        if width == 1 and (name,) in known:
+            opened.append(name)
+        elif width <= room:
+            opened.append(name)
+            room -= width
+        elif name in held or room:
+            as_json.append(((name,), "json"))
+            room = max(room - 1, 0)
+        else:
+            return opened, [*as_json, ((), "overflow")]
+    return opened, as_json
 
 
 def _extended(
@@ -133,7 +163,7 @@ def _extended(
         if (path, kind) in fields:
             continue
         scope = table_of(path), kind == "table"
-        words = [snake_case(key) for key in path[len(scope[0]) :]] or ["value"]
+        words = [snake_case(key) for key in path[len(scope[0]) :]] or ["value" if path else "overflow"]
         stem = PATH_SEPARATOR.join([*words, "misfit"] if kind == "misfit" else words)
         names = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
         name = next(name for name in names if (*scope, name) not in taken)

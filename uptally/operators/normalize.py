@@ -31,6 +31,8 @@ def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
             return fills(field, value[rest[0]], rest[1:])
         if field.type == "table":
             return value.length() > 0
+        if field.type == "overflow":
+            return _overflow(value, layout).isNotNull()
         if field.type == "misfit":
             return value.is_filled() & readers[field.path](value).isNull()
         return value.is_filled() if field.type == "json" else readers[field.path](value).isNotNull()
@@ -78,9 +80,17 @@ def _columns(fields: Sequence[Field], row_value: Json, row_text: Column) -> list
             columns.append(_json_text(value, text).alias(name))
         elif kind == "misfit":
             columns.append(F.when(scalars[path].isNull(), _json_text(value, text)).alias(name))
+        elif kind == "overflow":
+            columns.append(_overflow(value, fields).alias(name))
     return columns
 
 
+def _overflow(record: Json, fields: Sequence[Field]) -> Column:
+    placed = sorted({field.path[0] for field in fields if field.path})
+    others = F.map_filter(record.fields(), lambda key, value: ~key.isin(placed) & Json(value).is_filled())
+    return F.nullif(F.to_json(others), F.lit("{}"))
+
+
 def _json_text(value: Json, text: Column) -> Column:
     is_container = value.is_object() | value.is_array()
     scalar = F.nullif(F.to_json(value.value()), F.lit("null"))

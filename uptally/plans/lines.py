@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.downloads import lines
-from uptally.operators.series import monthly_batches
 from uptally.operators.validate import DriftMode
 from uptally.plans.defaults import store_folder
 from uptally.sinks.table import Table
@@ -26,8 +25,7 @@ def load_evolving_schema(spark: SparkSession, data_dir: str, store: str | None =
     """Load the lines month by month into a table that widens, and return its hinted columns."""
     root, raw = store_folder(spark, store), read_table(spark, data_dir, "download_lines")
     table, malformed = Table(spark, f"{root}/downloads"), Table(spark, f"{root}/malformed")
-    for batch in monthly_batches(raw, "arrived_at"):
-        lines.append_evolving(batch, table, malformed, LINE_HINTS)
+    lines.load_by_month(raw, table, malformed, LINE_HINTS)
     return table.read().select("line_id", *LINE_HINTS)
 
 
