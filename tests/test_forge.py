@@ -8,8 +8,10 @@ import pytest
 
 from tests.samples import event, graphql_page
 from tests.support import at, column_of, frame, rows_of
-from uptally.community import ecosystems, events, forge, reactions
+from uptally.community import ecosystems, events, forge, reactions, typed_events
+from uptally.community.entries import RESOURCES
 from uptally.errors import RejectedData
+from uptally.operators import overlap
 from uptally.operators.overlap import overlapping_sets
 from uptally.sources import graphql
 
@@ -123,6 +125,48 @@ def test_events_at_the_cursor_load_and_those_behind_it_do_not(spark, tmp_path, s
     assert column_of(store.undated.read(), "id") == ["2"]
 
 
+def test_a_run_skips_earlier_polls_and_a_repeat_still_counts_as_its_first_row(spark, tmp_path):
+    store = events.EventStore(spark, str(tmp_path))
+    runs = [
+        [event(1, "2025-01-05", "2025-02-01"), event(2, None, "2025-02-01")],
+        [event(3, "2025-01-04", "2025-02-02")],
+        [*(event(n, "2025-01-09", "2025-02-03") for n in (1, 2, 3, 4)), event(5, "2025-01-09", "2025-02-01")],
+    ]
+    for polls in runs:
+        events.load_events(frame(spark, "repo_events", polls), store)
+    stored = [column_of(table.read(), "id") for table in (store.events, store.undated, store.behind)]
+    assert stored == [["1", "4"], ["2"], ["3"]]
+
+
+def test_each_event_type_gets_its_own_columns_and_children_once(spark, tmp_path, stopped):
+    store = typed_events.TypedEventStore(spark, str(tmp_path))
+
+    def load(*rows: tuple) -> None:
+        polls = [event(n, None, type=kind, payload=json.dumps(payload)) for n, kind, payload in rows]
+        typed_events.load_typed_events(frame(spark, "repo_events", polls), store)
+
+    first = (1, "Push", {"pushSize": 1, "commits": [{"by": {"name": "n", "more": {}}}, "x", None]}), (2, None, [1])
+    stopped(lambda: load(*first), before_commit_of=store.table("Push"))
+    load((1, "Push", {"again": 1}), (3, "Push", {"pushSize": 1.0, "new": True, "commits": []}), (4, None, {"pushSize": "a"}))
+    assert rows_of(typed_events.payload_columns(store)) == [
+        ("Push", "new", "bool", 2, 1, 1),
+        ("Push", "pushSize", "double", 2, 2, 1),
+        ("Push__commits", "by__more", "complex", 3, 1, None),
+        ("Push__commits", "by__name", "text", 3, 1, 1),
+        ("Push__commits", "value", "text", 3, 1, 1),
+        ("unknown", "pushSize", "text", 2, 1, 1),
+    ]
+    commits = store.table("Push", "Push__commits").read()
+    assert rows_of(commits, "_root_id", "_position", "by__name") == [("1", 0, "n"), ("1", 1, None), ("1", 2, None)]
+    assert column_of(store.malformed.read(), "id") == ["2"]
+
+
+def test_keys_counts_and_flags_of_another_type_are_not_coerced(pages):
+    entries = [{"number": 1, "title": "real", "closed": 7, "comments": {"totalCount": "3"}}, {"number": 1.9}, {"number": "2"}]
+    found = RESOURCES["issues"].current(pages(graphql_page(1, entries)))
+    assert rows_of(found, "number", "title", "closed", "comments_total_count") == [(1, "real", None, 0)]
+
+
 @pytest.fixture(scope="module")
 def audiences():
     """Forty repositories. A few users star most of them, and many star one or two."""
@@ -166,3 +210,22 @@ def test_communities_are_exact_however_hubs_are_counted(stars, audiences, hub_de
 def test_users_who_star_everything_do_not_make_all_pairs(spark):
     stars = spark.range(3 * 2_000).selectExpr("id div 3 AS set", "id % 3 AS item")
     assert overlapping_sets(stars, nearest=5).count() <= 6 * 2_000
+
+
+def test_many_different_heavy_users_make_few_candidates_and_the_same_communities(spark, monkeypatch):
+    chance, candidates, meet = random.Random(3), [], overlap._groups_meeting
+    heavy = [f"heavy {n}" for n in range(12)]
+    audiences = {f"r{n:03}": {*chance.sample(heavy, 4), *(f"{n}-{i}" for i in range(100))} for n in range(150)}
+    audiences |= {f"s{n}": set(chance.sample(heavy, 3)) for n in range(8)}
+    audiences["r001"] |= {f"0-{i}" for i in range(10)}
+    groups = {name: {name} for name in audiences}
+    for (one, own), (other, users) in combinations(audiences.items(), 2):
+        if len(own & users) >= 2 and 100 * len(own & users) >= 5 * len(own | users):
+            groups |= dict.fromkeys(groups[one] | groups[other], groups[one] | groups[other])
+
+    monkeypatch.setattr(overlap, "_groups_meeting", lambda hubs: candidates.append(meet(hubs)) or candidates[0])
+    rows = [("org", name, user) for name, users in audiences.items() for user in users]
+    found = ecosystems.repository_communities(frame(spark, "repository_owner STRING, repository_name STRING, id STRING", rows), 5, 10)
+    assert rows_of(found, "repository_name", "community_name") == [(name, min(group)) for name, group in groups.items()]
+    every_pair = sum(sum(user in users for users in audiences.values()) ** 2 for user in heavy)
+    assert max(map(len, groups.values())) > 1 and candidates[0].count() < every_pair / 100

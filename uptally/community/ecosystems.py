@@ -35,8 +35,7 @@ def repository_communities(
     A community is named after its first member by owner and name.
     """
     audiences = _audiences(stars)
-    pairs = overlapping_sets(audiences, 1, hub_degree)
-    links = pairs.where(100 * F.col("shared") >= min_percent * F.col("union"))
+    links = overlapping_sets(audiences, 1, hub_degree, min_percent)
     node = F.col("set").alias("node")
     labels = connected_components(audiences.select(node).distinct(), links.select(node, "other"))
     sized = with_group_values(labels, ["component"], community_size=F.count("*"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from uptally.functions.calendar import parse_instant
+from uptally.functions.json import Json
 from uptally.operators.ranking import latest_per_key
 from uptally.operators.schemas import widen
 from uptally.sources import graphql
@@ -20,18 +21,19 @@ THREAD_KEY = (*REPOSITORY, "node_type", "number")
 VERSION = ("fetched_at", "page_id", "entry_no")
 
 # The shapes of the forge's entries, under the API's own field names. Times arrive as text.
+# Keys, counts and flags stay untyped here and are read strictly, as a cast would make 1.9 the number 1.
 USER = "STRUCT<login STRING, avatarUrl STRING, url STRING>"
 REACTIONS = f"""STRUCT<
-    totalCount BIGINT, nodes ARRAY<STRUCT<user {USER}, content STRING, createdAt STRING>>>"""
+    totalCount VARIANT, nodes ARRAY<STRUCT<user {USER}, content STRING, createdAt STRING>>>"""
 COMMENT = f"""STRUCT<
     id STRING, url STRING, body STRING, author {USER}, authorAssociation STRING, createdAt STRING,
     reactionGroups ARRAY<STRUCT<content STRING, createdAt STRING>>>"""
 THREAD = f"""STRUCT<
-    number BIGINT, url STRING, title STRING, body STRING, author {USER}, authorAssociation STRING,
-    closed BOOLEAN, closedAt STRING, createdAt STRING, state STRING, updatedAt STRING,
-    reactions {REACTIONS}, comments STRUCT<totalCount BIGINT, nodes ARRAY<{COMMENT}>>>"""
-STAR = "STRUCT<starredAt STRING, node STRUCT<id STRING, login STRING, name STRING>>"
-FORK = "STRUCT<id STRING, createdAt STRING, owner STRUCT<id STRING, login STRING>>"
+    number VARIANT, url STRING, title STRING, body STRING, author {USER}, authorAssociation STRING,
+    closed VARIANT, closedAt STRING, createdAt STRING, state STRING, updatedAt STRING,
+    reactions {REACTIONS}, comments STRUCT<totalCount VARIANT, nodes ARRAY<{COMMENT}>>>"""
+STAR = "STRUCT<starredAt STRING, node STRUCT<id VARIANT, login STRING, name STRING>>"
+FORK = "STRUCT<id VARIANT, createdAt STRING, owner STRUCT<id STRING, login STRING>>"
 
 
 def _post_columns(post: Column) -> dict[str, Column]:
@@ -55,7 +57,7 @@ def reaction_columns(reactions: Column) -> dict[str, Column]:
             {"user": one.user, "content": one.content, "created_at": parse_instant(one.createdAt)}
         ),
     )
-    return {"reactions_total_count": F.zeroifnull(reactions.totalCount), "reactions": typed}
+    return {"reactions_total_count": F.zeroifnull(Json(reactions.totalCount).integer()), "reactions": typed}
 
 
 def comment_fields(comment: Column) -> Column:
@@ -66,27 +68,27 @@ def comment_fields(comment: Column) -> Column:
 
 def _thread_columns(thread: Column) -> dict[str, Column]:
     return {
-        "number": thread.number,
+        "number": Json(thread.number).integer(),
         "title": thread.title,
         **_post_columns(thread),
         "state": thread.state,
-        "closed": thread.closed,
+        "closed": Json(thread.closed).boolean(),
         "updated_at": parse_instant(thread.updatedAt),
         "closed_at": parse_instant(thread.closedAt),
         **reaction_columns(thread.reactions),
-        "comments_total_count": F.zeroifnull(thread.comments.totalCount),
+        "comments_total_count": F.zeroifnull(Json(thread.comments.totalCount).integer()),
         "comments": F.transform(thread.comments.nodes, comment_fields),
     }
 
 
 def _star_columns(star: Column) -> dict[str, Column]:
-    user = {field: star.node[field] for field in ("id", "login", "name")}
+    user = {"id": Json(star.node.id).text(), "login": star.node.login, "name": star.node["name"]}
     return {**user, "starred_at": parse_instant(star.starredAt)}
 
 
 def _fork_columns(fork: Column) -> dict[str, Column]:
     return {
-        "id": fork.id,
+        "id": Json(fork.id).text(),
         "created_at": parse_instant(fork.createdAt),
         "owner_id": fork.owner.id,
         "owner_login": fork.owner.login,

@@ -5,12 +5,14 @@ input, so those pairs are simply counted. Items in more sets, the hubs, count ju
 another route:
 
 * Sets with exactly the same hubs form a *group*, and hub overlaps are counted between groups.
-* A pair must share two items, so each group's most popular hub is only looked up, never paired.
+* Sets that must share ``n`` hubs meet in one that is not among their ``n - 1`` most popular, so those
+  are only looked up, never paired. ``n`` is two, or more where a least similarity is asked for. Then
+  groups whose sizes are too far apart are not paired either.
 * Of the sets that share the same number of hubs with a given set and nothing else, the smallest
   are the most similar to it. Only those can be among its nearest, so only those are emitted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import join_on, union_by_name, with_group_values
@@ -22,11 +24,13 @@ HUB_DEGREE = 100
 _TILE_SIZE = 1_000
 
 
-def overlapping_sets(members: DataFrame, nearest: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def overlapping_sets(
+    members: DataFrame, nearest: int, hub_degree: int = HUB_DEGREE, min_percent: int = 0
+) -> DataFrame:
     """Pairs ``(set, other, shared, union)`` that share at least two of the distinct ``(set, item)``.
 
-    The pairs include each set's ``nearest`` partners by Jaccard similarity, ties going to the
-    smaller ``other``. At any similarity threshold they connect the same sets as all pairs would.
+    Of the pairs with a Jaccard similarity of at least ``min_percent``, these include each set's
+    ``nearest`` partners, ties going to the smaller ``other``, and connect the same sets as all would.
     ``members`` is read several times, so pass stored rows.
     """
     sizes = members.groupBy("set").agg(F.count("*").alias("size"))
@@ -37,12 +41,13 @@ def overlapping_sets(members: DataFrame, nearest: int, hub_degree: int = HUB_DEG
     pairs = _count_pairs(shared_items.where(~is_hub))
     hubs = shared_items.where(is_hub).select("set", F.struct("degree", "item").alias("hub"))
     if not hubs.isEmpty():
-        pairs = _add_hubs(materialize(pairs, "pairs"), hubs, sizes, nearest)
+        pairs = _add_hubs(materialize(pairs, "pairs"), hubs, sizes, nearest, min_percent)
 
     pairs = join_on(pairs.where(F.col("shared") >= MIN_SHARED), sizes, ["set"])
     pairs = join_on(pairs, sizes.toDF("other", "other_size"), ["other"])
     union = F.col("size") + F.col("other_size") - F.col("shared")
-    return pairs.select("set", "other", "shared", union.alias("union"))
+    similar = pairs.where(100 * F.col("shared") >= min_percent * union)
+    return similar.select("set", "other", "shared", union.alias("union"))
 
 
 def _count_pairs(ordinary: DataFrame) -> DataFrame:
@@ -62,10 +67,10 @@ def _count_pairs(ordinary: DataFrame) -> DataFrame:
     return counted.select(F.inline(F.array(*both_ways)), "shared")
 
 
-def _add_hubs(pairs: DataFrame, hubs: DataFrame, sizes: DataFrame, nearest: int) -> DataFrame:
-    # The top hub and a 128-bit fingerprint name a set's hubs without collecting them anywhere.
+def _add_hubs(pairs: DataFrame, hubs: DataFrame, sizes: DataFrame, nearest: int, min_percent: int) -> DataFrame:
+    # A 128-bit fingerprint names a set's hubs without collecting them anywhere.
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "hub")).alias(f"h{seed}") for seed in (1, 2)]
-    group = F.struct(F.max("hub").alias("top"), *fingerprint).alias("group")
+    group = F.struct(*fingerprint).alias("group")
     groups = materialize(hubs.groupBy("set").agg(group).join(sizes, "set"), "groups")
     group_of = groups.select("set", "group")
 
@@ -73,8 +78,8 @@ def _add_hubs(pairs: DataFrame, hubs: DataFrame, sizes: DataFrame, nearest: int)
     pairs = pairs.join(group_of, "set", "left")
     pairs = pairs.join(group_of.toDF("other", "other_group"), "other", "left")
     group_hubs = hubs.join(group_of, "set").select("group", "hub").distinct()
-    overlaps = _group_overlaps(materialize(group_hubs, "hubs"), pairs.select(both).dropna())
-    overlaps = materialize(overlaps, "overlaps")
+    group_hubs = materialize(_with_bounds(group_hubs, groups, min_percent), "hubs")
+    overlaps = materialize(_group_overlaps(group_hubs, pairs.select(both).dropna()), "overlaps")
 
     completed = pairs.join(overlaps, both, "left").select(
         "set", "other", (F.col("shared") + F.zeroifnull("hubs")).alias("shared")
@@ -88,35 +93,42 @@ def _add_hubs(pairs: DataFrame, hubs: DataFrame, sizes: DataFrame, nearest: int)
     )
 
 
+def _with_bounds(group_hubs: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
+    """Add the group's ``largest`` size, the overlap that it ``needs``, and whether the hub is ``paired``."""
+    needs = F.greatest(F.lit(MIN_SHARED), F.ceil(F.min("size") * min_percent / 100)).alias("needs")
+    bounded = join_on(group_hubs, groups.groupBy("group").agg(F.max("size").alias("largest"), needs), ["group"])
+    popularity = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("hub")))
+    return bounded.withColumn("paired", popularity >= F.col("needs"))
+
+
 def _group_overlaps(group_hubs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shared ``hubs`` of the wanted pairs of groups and of all pairs that share two or more."""
-    below_top = _groups_meeting(group_hubs.where(F.col("hub") != F.col("group.top")))
-    counted = (
-        below_top.withColumn("hubs", F.lit(1))
-        .unionByName(wanted.withColumn("hubs", F.lit(0)))
-        .groupBy("group", "other_group")
-        .agg(F.sum("hubs").alias("hubs"))
-    )
-    # The one shared hub that can still be uncounted is the lesser of the two top hubs.
-    last_chance = [
-        F.col("holder") == F.greatest("group", "other_group"),
-        F.col("hub") == F.least("group.top", "other_group.top"),
-    ]
-    total = F.col("hubs") + F.col("hub").isNotNull().cast("int")
-    looked_up = counted.join(group_hubs.toDF("holder", "hub"), last_chance, "left")
-    return looked_up.select("group", "other_group", total.alias("hubs"))
+    """Shared ``hubs`` of the wanted pairs of groups and of all pairs that share as many as they need."""
+    both = ["group", "other_group"]
+    met = _groups_meeting(group_hubs.where("paired")).withColumn("hubs", F.lit(1))
+    counted = met.unionByName(wanted.withColumn("hubs", F.lit(0))).groupBy(both).agg(F.sum("hubs").alias("hubs"))
+
+    # What is still uncounted lies among the unpaired hubs of the group in which those begin earlier.
+    unpaired = group_hubs.where(~F.col("paired")).select("group", "hub")
+    cuts = unpaired.groupBy("group").agg(F.min("hub").alias("cut"))
+    sided = join_on(join_on(counted, cuts, ["group"]), cuts.toDF("other_group", "other_cut"), ["other_group"])
+    is_earlier, one, other = F.col("cut") <= F.col("other_cut"), F.col("group"), F.col("other_group")
+    sides = {"asker": F.when(is_earlier, one).otherwise(other), "holder": F.when(is_earlier, other).otherwise(one)}
+    asked = join_on(sided.withColumns(sides), unpaired.toDF("asker", "hub"), ["asker"])
+    held = group_hubs.select(F.col("group").alias("holder"), "hub", F.lit(True).alias("held"))
+    looked_up = join_on(asked, held, ["holder", "hub"], "left")
+    return looked_up.groupBy(both).agg((F.max("hubs") + F.count("held")).alias("hubs"))
 
 
 def _groups_meeting(group_hubs: DataFrame) -> DataFrame:
-    """The groups that meet in each hub, cut into tiles so that no task gets a whole hub."""
+    """The groups of fitting sizes that meet in each hub, cut into tiles so that no task gets a whole hub."""
     tiled = with_group_values(group_hubs, ["hub"], tiles=F.ceil(F.count("*") / _TILE_SIZE))
     own = F.pmod(F.xxhash64("group"), "tiles")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     tile, tasks = ["hub", "row", "column"], 4 * parallelism(group_hubs.sparkSession)
-    left = tiled.select("hub", own.alias("row"), every.alias("column"), "group")
-    right = left.toDF("hub", "column", "row", "other_group")
+    left = tiled.select("hub", own.alias("row"), every.alias("column"), "group", "largest", "needs")
+    right = left.toDF("hub", "column", "row", "other_group", "other_largest", "other_needs")
     met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
-    return met.select("group", "other_group")
+    return met.where("largest >= other_needs AND other_largest >= needs").select("group", "other_group")
 
 
 def _smallest_partners(overlaps: DataFrame, groups: DataFrame, nearest: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.community import activity, ecosystems, events, forge, reactions
+from uptally.community import activity, ecosystems, events, forge, reactions, typed_events
 from uptally.community.entries import REPOSITORY, RESOURCES, THREAD_KEY, THREADS
 from uptally.functions.calendar import instant
 from uptally.operators.joins import union_by_name
@@ -127,6 +127,16 @@ def load_repo_events(
     return loaded.select("id", "table_name", *REPOSITORY, "created_at", "actor_login", "run_no")
 
 
+def load_typed_event_tables(
+    spark: SparkSession, data_dir: str, max_nesting: int = 2, store: str | None = None
+) -> DataFrame:
+    """Load the polls run by run into typed tables per event type, and describe their payload columns."""
+    tables = typed_events.TypedEventStore(spark, store_folder(spark, store))
+    for polls in batches_cut_at(read_table(spark, data_dir, "repo_events"), "polled_at", RUN_TIMES[:-1]):
+        typed_events.load_typed_events(polls, tables, max_nesting)
+    return typed_events.payload_columns(tables)
+
+
 def normalize_event_commits(
     spark: SparkSession, data_dir: str, max_nesting: int = 2, store: str | None = None
 ) -> DataFrame:

@@ -170,8 +170,8 @@ RATE_LIMIT_USAGE = f"""
 WITH {_PAGES}
 SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, {_REPOSITORY}, node_type, count(*) AS calls,
        count(failure) AS failed_calls,
-       coalesce(sum((doc ->> '$.data.rateLimit.cost')::BIGINT) FILTER (failure IS NULL), 0)::BIGINT AS cost,
-       min((doc ->> '$.data.rateLimit.remaining')::BIGINT) FILTER (failure IS NULL) AS lowest_remaining
+       coalesce(sum((doc ->> '$.data.rateLimit.cost')::BIGINT), 0)::BIGINT AS cost,
+       min((doc ->> '$.data.rateLimit.remaining')::BIGINT) AS lowest_remaining
 FROM responses GROUP BY 1, 2, 3, 4"""
 
 WITHDRAWN_STARS = f"""
@@ -312,3 +312,32 @@ SELECT repository.owner AS repository_owner, repository.name AS repository_name,
        min(reached).owner AS community_owner, min(reached).name AS community_name,
        count(*) AS community_size
 FROM reach GROUP BY repository"""
+
+LOAD_TYPED_EVENT_TABLES = f"""
+WITH RECURSIVE {EVENTS}, nodes AS (
+    SELECT coalesce(type, 'unknown') AS table_name, NULL::VARCHAR AS name, 0 AS depth,
+           if(json_type({parsed("payload")}) = 'OBJECT', {parsed("payload")}, NULL) AS node
+    FROM first_polls
+    UNION ALL
+    SELECT if(key IS NULL, table_name || '__' || name, table_name), if(key IS NULL, NULL, concat_ws('__', name, key)),
+           depth + (key IS NOT NULL)::INT, part
+    FROM (SELECT *, unnest(json_keys(node)) AS key,
+                 unnest(if(json_type(node) = 'OBJECT', json_extract(node, '$.*'), json_extract(node, '$[*]'))) AS part
+          FROM nodes WHERE depth <= 2 AND (json_type(node) = 'OBJECT' OR json_type(node) = 'ARRAY' AND name IS NOT NULL))
+), cells AS (
+    SELECT table_name, coalesce(name, 'value') AS column_name, node ->> '$' AS value,
+           CASE WHEN json_type(node) = 'VARCHAR' THEN 'text' WHEN json_type(node) = 'BOOLEAN' THEN 'bool'
+                WHEN json_type(node) LIKE '%BIGINT' AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'bigint'
+                WHEN json_type(node) IN ('OBJECT', 'ARRAY') THEN 'complex' ELSE 'double' END AS kind
+    FROM nodes
+    WHERE json_type(node) <> 'NULL'
+      AND (depth > 2 OR json_type(node) <> 'OBJECT' AND (json_type(node) <> 'ARRAY' OR name IS NULL))
+)
+SELECT table_name, column_name,
+       CASE WHEN min(kind) = max(kind) THEN min(kind) WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+            ELSE 'complex' END AS data_type,
+       max(row_count) AS row_count, count(*) AS value_count,
+       CASE data_type WHEN 'complex' THEN NULL WHEN 'double' THEN count(DISTINCT TRY_CAST(value AS DOUBLE))
+                      ELSE count(DISTINCT value) END AS distinct_count
+FROM cells JOIN (SELECT table_name, count(*) AS row_count FROM nodes WHERE name IS NULL GROUP BY 1) USING (table_name)
+GROUP BY 1, 2"""

@@ -26,7 +26,8 @@ def read_pages(pages: DataFrame, entry_schema: str = "struct<>") -> DataFrame:
     """Replace each page's body by its ``failure`` and, if there is none, what the page says.
 
     ``entries`` is the list under ``data.repository.<node_type>``, or null without one. Fields of
-    ``entry_schema`` that are absent or unreadable are null. Columns that go unused cost nothing.
+    ``entry_schema`` that are absent or unreadable are null. ``cost`` and ``remaining`` are read from
+    failed calls too, as those are charged. Columns that go unused cost nothing.
     """
     body, node_type = document(), F.col("node_type")
     connection = F.when(
@@ -40,14 +41,13 @@ def read_pages(pages: DataFrame, entry_schema: str = "struct<>") -> DataFrame:
     contents = {
         "entries": in_connection(list_name, f"array<{entry_schema}>"),
         "end_cursor": in_connection(F.lit(".pageInfo.endCursor"), "string"),
-        "cost": body.at("data.rateLimit.cost").cast("bigint"),
-        "remaining": body.at("data.rateLimit.remaining").cast("bigint"),
     }
     usable = F.col("failure").isNull()
     return parse_documents(pages, "body").withColumn("failure", failure()).select(
         *[name for name in pages.columns if name != "body"],
         "failure",
         *[F.when(usable, value).alias(name) for name, value in contents.items()],
+        *[body.at(f"data.rateLimit.{name}").integer().alias(name) for name in ("cost", "remaining")],
     )
 
 
