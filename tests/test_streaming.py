@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import download, event, lines
-from tests.support import at, column_of, frame, rows_of
+from tests.support import at, column_of, final_plan, frame, rows_of
 from uptally.community.events import event_tables
 from uptally.downloads import landing, rollups
 from uptally.sinks.keyed import KeyedTable
@@ -22,19 +22,19 @@ LOG_FILES = [
 
 @pytest.fixture
 def deliver(spark, tmp_path, stopped, monkeypatch):
-    """Streams a file per batch, with a stop before a table's commit and another right after one."""
+    """Streams files in batches, with a stop before a table's commit and another right after one."""
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
 
-    def run(schema, files, job, target):
+    def run(schema, files, job, target, files_per_batch=1):
         inbox, checkpoint = f"{tmp_path}/inbox.parquet", tmp_path / "checkpoint"
 
         def drain():
-            stream = stream_table(spark, str(tmp_path), "inbox", files_per_batch=1)
+            stream = stream_table(spark, str(tmp_path), "inbox", files_per_batch)
             job(stream, checkpoint=str(checkpoint)).awaitTermination()
 
         for number, rows in enumerate(files):
             frame(spark, schema, rows).coalesce(1).write.parquet(f"{inbox}/{number}")
-            if number == 0:
+            if number + 1 == files_per_batch:
                 stopped(drain, before_commit_of=target)
                 stopped(drain, after_commit_of=target)
         drain()
@@ -46,7 +46,7 @@ def test_ingest_lands_late_and_undated_rows_once(deliver, table):
     landed = table("landing", "package")
     deliver("file_downloads", LOG_FILES, partial(downloads.ingest, landing=landed, packages="alpha"), landed)
     assert column_of(landed.read(), "timestamp") == [None] * 2 + [at("2024-09-30")] * 3 + [at("2024-10-05")]
-    assert landing.high_water_marks(landed, ["alpha"]) == {"alpha": at("2024-10-05")}
+    assert rows_of(landing.high_water_marks(landed)) == [("alpha", at("2024-10-05"))]
 
 
 def test_streamed_daily_stats_equal_a_rebuild(spark, deliver, tmp_path):
@@ -65,13 +65,19 @@ def test_counts_close_a_day_after_their_day_ends(spark, deliver, table, tmp_path
     assert column_of(table().read(), "reason") == ["too_late", "undated", "undated"]
 
 
-def test_an_hour_takes_late_rows_until_the_watermark_closes_it(deliver, table):
-    files = [["2024-09-01 10:05", "2024-09-09", None], ["2024-09-09 00:59"], ["2024-09-01 10:10", "2024-09-08 20:00"]]
-    hours = table("hours", "download_date")
-    job = partial(downloads.hourly_counts, hours=hours, lateness="1 day")
-    deliver("file_downloads", [list(map(download, moments)) for moments in files], job, hours)
-    expected = [(at("2024-09-01 10:00"), 1), (at("2024-09-08 20:00"), 1), (at("2024-09-09"), 2)]
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_hours_count_punctual_rows_in_any_order_and_set_the_others_aside(spark, deliver, table, tmp_path, files_per_batch):
+    files = [
+        [download("2099-01-01", arrived="2024-09-09"), download("2024-09-09"), download(None)],
+        [download("2024-09-09 00:59"), download("2024-09-01 10:05", arrived="2024-09-02 11:00")],
+        [download("2024-09-01 10:10", arrived="2024-09-02 10:59:59"), download("2024-09-01", None)],
+    ]
+    hours = downloads.counts_table(spark, f"{tmp_path}/hours")
+    job = partial(downloads.hourly_counts, hours=hours, set_aside=table(), grace_hours=24)
+    deliver("file_downloads", files, job, hours, files_per_batch)
+    expected = [(at("2024-09-01 10:00"), 1), (at("2024-09-09"), 2), (at("2099-01-01"), 1)]
     assert rows_of(hours.read(), "hour", "downloads") == expected
+    assert column_of(table().read(), "reason") == ["no_project", "too_late", "undated"]
 
 
 def test_lines_are_loaded_or_quarantined_with_their_text(deliver, table):
@@ -95,6 +101,29 @@ def test_an_event_keeps_its_first_poll_however_late_the_repeat(spark, deliver, t
     assert rows_of(routed.read(), "id", "table_name") == [("01", "unknown"), ("1", "PushEvent")]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_an_earlier_poll_that_comes_later_moves_the_event_to_its_table(spark, deliver, tmp_path, files_per_batch):
+    polls = [
+        [event(1, None, "2099-01-01", type="Later"), event(2, None, "2024-09-05", type="Later")],
+        [event(1, None, "2024-09-01")],
+        [event(1, None, "2024-09-03", type="Between"), event(2, None, "2024-09-06")],
+    ]
+    routed = event_tables(spark, f"{tmp_path}/events")
+    deliver("repo_events", polls, partial(feeds.route_events, events=routed), routed, files_per_batch)
+    expected = [("1", "PushEvent", at("2024-09-01")), ("2", "Later", at("2024-09-05"))]
+    assert rows_of(routed.read(), "id", "table_name", "polled_at") == expected
+
+
+def test_both_tables_share_one_parse_of_a_batch(spark, table, tmp_path, monkeypatch):
+    frame(spark, "download_lines", lines("{}")).write.parquet(f"{tmp_path}/download_lines.parquet")
+    tables, plans = [table("typed"), table("quarantine")], []
+    for target in tables:
+        monkeypatch.setattr(target, "append", lambda rows, _: plans.append(final_plan(rows)))
+    raw = stream_table(spark, str(tmp_path), "download_lines")
+    downloads.parse_lines(raw, *tables, f"{tmp_path}/checkpoint").awaitTermination()
+    assert [("InMemoryTableScan" in plan, "parseJson" in plan) for plan in plans] == [(True, False)] * 2
+
+
 def test_an_older_version_that_arrives_later_changes_nothing(spark, deliver, tmp_path):
     replica = KeyedTable(spark, f"{tmp_path}/replica", ["id"])
     files = [[(1, 5, None), (2, 1, "old")], [(1, 4, "old"), (2, 2, "new")]]

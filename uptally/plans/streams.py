@@ -49,13 +49,13 @@ def stream_daily_counts_with_cutoff(
 
 
 def stream_hourly_downloads(
-    spark: SparkSession, data_dir: str, lateness: str = "14 days", store: str | None = None
+    spark: SparkSession, data_dir: str, grace_hours: int = 14 * 24, store: str | None = None
 ) -> DataFrame:
-    """Keep hourly project counts for a live view, waiting only so long for late rows."""
+    """Keep hourly project counts for a live view, setting aside the rows that arrive too late."""
     root, log = store_folder(spark, store), stream_table(spark, data_dir, "file_downloads")
-    hours = Table(spark, f"{root}/hourly", ["download_date"])
-    downloads.hourly_counts(log, hours, f"{root}/checkpoint", lateness).awaitTermination()
-    return hours.read().drop("download_date")
+    hours, set_aside = downloads.counts_table(spark, f"{root}/hourly"), Table(spark, f"{root}/set_aside")
+    downloads.hourly_counts(log, hours, set_aside, f"{root}/checkpoint", grace_hours).awaitTermination()
+    return hours.read().drop("month")
 
 
 def stream_download_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

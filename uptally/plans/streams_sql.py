@@ -21,7 +21,8 @@ FROM log WHERE timestamp IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_HOURLY_DOWNLOADS = f"""
 WITH {LOG}
-SELECT project, date_trunc('hour', timestamp) AS hour, count(*) AS downloads FROM dated GROUP BY ALL"""
+SELECT project, date_trunc('hour', timestamp) AS hour, count(*) AS downloads FROM dated
+WHERE arrived_at < date_trunc('hour', timestamp) + INTERVAL '14 days 1 hour' GROUP BY ALL"""
 
 STREAM_DOWNLOAD_LINES = f"""
 WITH {LINES}

@@ -6,12 +6,13 @@ drop a late row use those tables as their only state.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from uptally.session import run_together
+from uptally.session import cached, run_together
 from uptally.sinks.table import State, Table
 
 # Writes a batch to one table in a single commit, to which it passes the given state.
@@ -21,22 +22,23 @@ BATCHES_PER_COMPACTION = 100
 
 
 def start(
-    stream: DataFrame, checkpoint: str, writes: Mapping[Table, Write], every: str | None = None
+    stream: DataFrame, checkpoint: str, writes: Mapping[Table, Write], every: str | None = None, once: bool = False
 ) -> StreamingQuery:
-    """Apply ``writes`` to each batch: ``every`` so often, or until the present input is used up."""
+    """Apply ``writes`` to each batch: ``every`` so often, or until the present input is used up.
+
+    With ``once``, the writes share one evaluation of the batch instead of each scanning what it needs.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(partial(_write_batch, writes)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(partial(_write_batch, writes, once)).trigger(**trigger)
     return writer.outputMode("update").option("checkpointLocation", checkpoint).start()
 
 
-def _write_batch(writes: Mapping[Table, Write], batch: DataFrame, batch_id: int) -> None:
+def _write_batch(writes: Mapping[Table, Write], once: bool, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     # The query's id is kept in its checkpoint, so it stays the same across restarts.
     stream = "stream " + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     due = [write for table, write in writes.items() if table.state.get(stream, -1) < batch_id]
-    if not due:
-        # A stateful step saves its state only if its batch is evaluated.
-        batch.write.format("noop").mode("append").save()
-    run_together(spark, *[partial(write, batch, {stream: batch_id}) for write in due])
+    with cached(batch) if once else nullcontext():
+        run_together(spark, *[partial(write, batch, {stream: batch_id}) for write in due])
     for table in writes:
         table.compact(BATCHES_PER_COMPACTION)

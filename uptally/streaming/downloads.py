@@ -1,18 +1,19 @@
 """Streams of downloads. Each job takes a streaming frame, its tables and a checkpoint folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from uptally.downloads import lines
 from uptally.downloads.landing import LATE_ROWS, of_packages
 from uptally.downloads.rollups import add_to_daily, dated
-from uptally.downloads.watchlist import Packages, package_names
-from uptally.functions.calendar import month_start, utc_date
-from uptally.session import cached, empty_frame
+from uptally.downloads.watchlist import Packages
+from uptally.functions.calendar import MICROS_PER_HOUR, floor_div, month_start, utc_date
 from uptally.sinks.table import State, Table
 from uptally.sources.tables import download_model
-from uptally.streaming.batches import start
+from uptally.streaming.batches import Write, start
 
 
 def ingest(
@@ -23,7 +24,7 @@ def ingest(
     def append(batch: DataFrame, progress: State) -> None:
         landing.append(batch, {**progress, LATE_ROWS: True})
 
-    return start(of_packages(log, package_names(packages)), checkpoint, {landing: append}, every)
+    return start(of_packages(log, packages), checkpoint, {landing: append}, every)
 
 
 def daily_stats(
@@ -57,47 +58,32 @@ def daily_counts(
     """
     date = utc_date("timestamp")
     too_late = F.datediff(utc_date("arrived_at"), date) > grace_days
-
-    def count(batch: DataFrame, progress: State) -> None:
-        rows = batch.where(F.isnotnull("timestamp")).select(
-            "project",
-            date.alias("download_date"),
-            month_start(date).alias("month"),
-            (~too_late).cast("bigint").alias("downloads"),
-            too_late.cast("bigint").alias("too_late"),
-        )
-        touched = counts.partitions_of(rows)
-        if touched:
-            rows = rows.unionByName(counts.read(touched))
-        sums = [F.sum(name).alias(name) for name in ("downloads", "too_late")]
-        counts.replace(rows.groupBy("project", "download_date", "month").agg(*sums), touched, progress)
-
-    def keep_uncounted(batch: DataFrame, progress: State) -> None:
-        reason = F.when(F.isnull("timestamp"), "undated").when(too_late, "too_late")
-        set_aside.append(batch.withColumn("reason", reason).where(F.isnotnull("reason")), progress)
-
-    return start(log, checkpoint, {counts: count, set_aside: keep_uncounted}, every)
+    reason = F.when(F.isnull("timestamp"), "undated").when(too_late, "too_late")
+    keys = {"project": F.col("project"), "download_date": date, "month": month_start(date)}
+    count = _counting(counts, F.isnotnull("timestamp"), keys, {"downloads": ~too_late, "too_late": too_late})
+    return start(log, checkpoint, {counts: count, set_aside: _setting_aside(set_aside, reason)}, every)
 
 
 def hourly_counts(
-    log: DataFrame, hours: Table, checkpoint: str, lateness: str, every: str | None = None
+    log: DataFrame,
+    hours: Table,
+    set_aside: Table,
+    checkpoint: str,
+    grace_hours: int = 14 * 24,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep downloads per project and hour in a table that is partitioned by ``download_date``.
+    """Keep a :func:`counts_table` of downloads per project and hour, final ``grace_hours`` after the hour.
 
-    This is a windowed count in Spark's state store. An hour is closed once the log is ``lateness``
-    ahead of it, which bounds the state and how far back the table changes; later rows are left out.
+    Every row is either counted or goes to ``set_aside`` with its reason. As in :func:`daily_counts`,
+    only its own two times decide, so a wrong timestamp on one row cannot close any hour.
     """
-    windows = dated(log).withWatermark("timestamp", lateness).groupBy("project", F.window("timestamp", "1 hour"))
-    counts = windows.count().select("project", "window.start", "count").toDF("project", "hour", "downloads")
-
-    def overwrite_changed(changed: DataFrame, progress: State) -> None:
-        with cached(changed.withColumn("download_date", utc_date("hour"))) as rows:
-            touched = hours.partitions_of(rows)
-            stored = hours.read(touched) if touched else empty_frame(hours.spark, rows.schema)
-            unchanged = stored.join(rows, ["project", "hour"], "left_anti")
-            hours.replace(unchanged.unionByName(rows), touched, progress)
-
-    return start(counts, checkpoint, {hours: overwrite_changed}, every)
+    number = floor_div(F.unix_micros("timestamp"), MICROS_PER_HOUR)
+    too_late = floor_div(F.unix_micros("arrived_at"), MICROS_PER_HOUR) - number > grace_hours
+    reason = F.when(F.isnull("timestamp"), "undated").when(F.isnull("project"), "no_project").when(too_late, "too_late")
+    hour, month = F.timestamp_micros(number * MICROS_PER_HOUR), month_start(utc_date("timestamp"))
+    keys = {"project": F.col("project"), "hour": hour, "month": month}
+    count = _counting(hours, reason.isNull(), keys, {"downloads": F.lit(True)})
+    return start(log, checkpoint, {hours: count, set_aside: _setting_aside(set_aside, reason)}, every)
 
 
 def parse_lines(
@@ -107,11 +93,30 @@ def parse_lines(
     loaded = F.col("outcome") == "loaded"
 
     def load(batch: DataFrame, progress: State) -> None:
-        rows = lines.classify(batch).where(loaded)
-        typed.append(rows.select("line_id", *download_model().names, "arrived_at"), progress)
+        typed.append(batch.where(loaded).select("line_id", *download_model().names, "arrived_at"), progress)
 
     def reject(batch: DataFrame, progress: State) -> None:
-        rows = lines.classify(batch).where(~loaded)
-        quarantine.append(rows.select(*raw.columns, F.col("outcome").alias("reason")), progress)
+        quarantine.append(batch.where(~loaded).select(*raw.columns, F.col("outcome").alias("reason")), progress)
+
+    return start(lines.classify(raw), checkpoint, {typed: load, quarantine: reject}, every, once=True)
+
+
+def _counting(counts: Table, counted: Column, keys: Mapping[str, Column], measures: Mapping[str, Column]) -> Write:
+    """Adds up, per key, the counted rows that meet each measure's condition."""
+
+    def write(batch: DataFrame, progress: State) -> None:
+        ones = {name: condition.cast("bigint") for name, condition in measures.items()}
+        rows = batch.where(counted).select([value.alias(name) for name, value in (keys | ones).items()])
+        touched = counts.partitions_of(rows)
+        if touched:
+            rows = rows.unionByName(counts.read(touched))
+        counts.replace(rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures]), touched, progress)
+
+    return write
+
+
+def _setting_aside(set_aside: Table, reason: Column) -> Write:
+    def write(batch: DataFrame, progress: State) -> None:
+        set_aside.append(batch.withColumn("reason", reason).where(F.isnotnull("reason")), progress)
 
-    return start(raw, checkpoint, {typed: load, quarantine: reject}, every)
+    return write

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptally.community.events import first_sightings
-from uptally.operators.joins import without_keys_of
+from uptally.community.events import first_sightings, within_ids
+from uptally.session import cached
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.routed import RoutedTables
 from uptally.sinks.table import State
@@ -17,20 +17,27 @@ from uptally.streaming.batches import start
 def route_events(
     polls: DataFrame, events: RoutedTables, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each event to the table of its type when it is first seen. Polls must come in order.
+    """Keep each event once, as its earliest poll, in the table of its type. Polls may come in any order.
 
-    Repeats are recognized by the stored ids, so there is no time after which one slips through.
-    Ids mostly rise, so looking only within a batch's own range of them skips the older files.
+    Repeats are recognized by the stored ids, so there is no time after which one slips through. A
+    poll that is earlier than the stored one replaces it, also where that changes the event's table.
     """
 
-    def append(batch: DataFrame, progress: State) -> None:
+    def merge(batch: DataFrame, progress: State) -> None:
         new = first_sightings(batch)
-        if events.exists:
-            low, high = batch.agg(F.min("id"), F.max("id")).first()
-            new = without_keys_of(new, events.read().where(F.col("id").between(low, high)), ["id"])
-        events.append(new, progress)
-
-    return start(polls, checkpoint, {events: append}, every)
+        if not events.exists:
+            events.append(new, progress)
+            return
+        stored = events.read().where(within_ids(batch)).join(batch, "id", "left_semi")
+        compared = new.join(stored.select("id", F.col("polled_at").alias("_stored_poll")), "id", "left")
+        with cached(compared.where(F.coalesce(F.col("polled_at") < F.col("_stored_poll"), F.lit(True)))) as winners:
+            superseded = winners.where(F.isnotnull("_stored_poll")).select("id")
+            if superseded.isEmpty():
+                events.append(winners.select(new.columns), progress)
+            else:
+                events.replace_keys(superseded, winners.select(new.columns), progress)
+
+    return start(polls, checkpoint, {events: merge}, every)
 
 
 def merge_versions(
