@@ -15,7 +15,7 @@ from uptally.operators.cursors import Cursor
 from uptally.operators.joins import union_by_name
 from uptally.plans.defaults import RUN_TIMES, store_folder
 from uptally.replication.full import copy_table
-from uptally.replication.history import table_as_of
+from uptally.replication.history import apply_extract, history_table, table_as_of
 from uptally.replication.incremental import append_changes, merge_changes
 from uptally.replication.reconcile import differences
 from uptally.sinks.keyed import KeyedTable
@@ -78,6 +78,19 @@ def audit_replica_gaps(
     return differences(table_as_of(versions, run_times[-1]), replica.read(), ["id"])
 
 
+def keep_row_history(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[str] = RUN_TIMES,
+    store: str | None = None,
+) -> DataFrame:
+    """Turn full extracts of the flagged accounts into row versions with validity periods."""
+    versions, history = _versions(spark, data_dir), history_table(spark, store_folder(spark, store), ["id"])
+    for now in run_times:
+        apply_extract(table_as_of(versions, now).where("flag"), history, ["username", "small", "doc"], now)
+    return history.read().select("id", "valid_from", "valid_to", "username", F.col("small").cast("int"), "doc")
+
+
 def extract_newest_chunk(
     spark: SparkSession,
     data_dir: str,

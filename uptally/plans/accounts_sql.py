@@ -105,3 +105,18 @@ MASK_SENSITIVE = f"""
 WITH {VERSIONS}
 SELECT id, committed_at, {_MASKED.format("username")}, {_MASKED.format("api_key")}, name
 FROM versions"""
+
+_RUN_TIMES = ", ".join(f"TIMESTAMP '{now}'" for now in RUN_TIMES)
+
+KEEP_ROW_HISTORY = f"""
+WITH {VERSIONS}, extracts AS (
+    SELECT id, username, small, doc, flag, run FROM versions, range(1, {len(RUN_TIMES) + 1}) runs(run)
+    WHERE committed_at <= [{_RUN_TIMES}][run]
+    QUALIFY row_number() OVER (PARTITION BY id, run ORDER BY committed_at DESC) = 1
+), stretches AS (
+    SELECT *, run - row_number() OVER (PARTITION BY id, username, small, doc ORDER BY run) AS stretch
+    FROM extracts WHERE flag
+)
+SELECT id, [{_RUN_TIMES}][min(run)] AS valid_from, [{_RUN_TIMES}][max(run) + 1] AS valid_to,
+       username, small::INT AS small, doc
+FROM stretches GROUP BY id, username, small, doc, stretch"""
