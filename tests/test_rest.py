@@ -14,7 +14,7 @@ from uptally.rest import paging, requests
 from uptally.rest.config import Resource, RestSource
 from uptally.rest.crawl import Listing, RecordedPages, crawl, crawl_report
 from uptally.rest.loader import RestLoad
-from uptally.rest.records import select_records
+from uptally.rest.records import record, select_records
 from uptally.rest.rules import RemoveField, Rule, apply_rules
 
 API = "https://api.example"
@@ -132,6 +132,13 @@ def test_a_stopped_crawl_resumes_without_refetching(service, table, read_ahead):
     assert rows_of(crawl_report(table().read())) == [(*ending, ending[0]) for ending in ENDINGS]
 
 
+def test_a_wave_reads_only_the_pages_of_the_wave_before(service, table, monkeypatch):
+    landed = table()
+    monkeypatch.setattr(landed, "read", None)
+    crawl(service, LINKED, RecordedPages(service, read_ahead=False), landed)
+    assert rows_of(crawl_report(table().read())) == [(*ending, ending[0]) for ending in ENDINGS]
+
+
 def test_a_paused_crawl_has_only_the_first_pages(service, table):
     crawl(service, LINKED, RecordedPages(service, read_ahead=False), table(), max_waves=1)
     assert column_of(table().read(), "page_token") == [None] * len(ENDINGS)
@@ -187,6 +194,39 @@ def test_an_incremental_merge_binds_its_cursor_and_replaces_child_rows(load):
     assert column_of(second.table(items, "items__tags").read(), "value") == ["kept"]
 
 
+@pytest.mark.parametrize(
+    ("path", "expected"),
+    [
+        ("groups[*].item", [(0, 1), (2, 2)]),
+        ("$.groups[*].parts[*]", [(0, 3), (1, 4), (2, 5)]),
+        ("groups[*].parts[0]", [(0, 3), (2, 5)]),
+        ("groups[-1].parts", [(0, 5)]),
+        ("groups[7].parts", []),
+    ],
+)
+def test_data_paths_take_wildcards_and_indexes(responses, path, expected):
+    groups = [{"item": {"id": 1}, "parts": [{"id": 3}, {"id": 4}]}, None, {"item": {"id": 2}, "parts": [{"id": 5}]}]
+    found = select_records(responses(("e", {"groups": groups})), path)
+    assert rows_of(found.select("position", record()["id"].integer())) == expected
+
+
+def test_each_listing_has_its_own_falling_cursor_and_a_broken_one_loads_nothing(spark, load):
+    cursor = requests.CursorParams("seq", "to", initial=9, convert=lambda value: value, direction="falling")
+    items = Resource("items", "items", listing=LINKED, write="merge", key=["_listing", "id"], cursor=cursor)
+    endpoints = {"items": frame(spark, "endpoint STRING", [("a",), ("b",)])}
+
+    def page(endpoint, *records, token=None, following=None):
+        return endpoint, {"data": [dict(zip(("id", "seq", "note"), one)) for one in records], "next": following}, token
+
+    pages = page("a?to=9", (1, 5, "last"), (3, 10), (4,), token="2"), page("a?to=9", (2, 6), (1, 5), following="2")
+    first = load("first", [items], *pages, page("b?to=9", (1, 1), following="lost"))
+    first.run(endpoints)
+    assert column_of(first.problems(items), "problem") == ["missing", "missing_seq"]
+    load("second", [items], page("a?to=5", (1, 5, "again"), (2, 3), (2, 4)), page("b?to=9", (1, 8))).run(endpoints)
+    stored = rows_of(first.table(items).read(), "_listing", "id", "seq", "note", "_since")
+    assert stored == [("a", 1, 5, "last", "9"), ("a", 2, 3, None, "5"), ("b", 1, 8, None, "9")]
+
+
 def test_a_service_without_records_gives_no_tables_yet(load):
     teams = Resource("teams", "teams", write="merge", key=["id"])
     job = load("first", [teams, Resource("members", "teams/{id}", parent="teams")], (f"{API}/teams", []))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from uptally.functions.calendar import parse_utc_seconds
 
 PARSED = "_parsed"
+WILDCARD = "[*]"
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _SCALAR_KINDS = {
@@ -42,14 +43,28 @@ class Json:
     variant: Column
     path: str = "$"
 
-    def __getitem__(self, key: str) -> "Json":
+    def __getitem__(self, key: str | int) -> "Json":
+        if isinstance(key, int):
+            return Json(F.try_element_at(self.elements(), F.lit(key + 1 if key >= 0 else key)))
         if _PLAIN_KEY.fullmatch(key):
             return Json(self.variant, f"{self.path}.{key}")
         return Json(self.fields()[key])
 
     def at(self, dotted: str) -> "Json":
-        """Follow a path of keys such as ``cursors.next``; ``$`` is this place itself."""
-        return reduce(Json.__getitem__, path_keys(dotted), self)
+        """Follow keys and indexes such as ``links[0].next``; ``$`` is this place itself."""
+        return reduce(Json.__getitem__, _path_steps(dotted), self)
+
+    def matches(self, dotted: str) -> Column:
+        """The values at a path with wildcards, such as ``results[*].item``, in document order.
+
+        It is null if the first wildcard meets no array. An element that lacks the rest of the path
+        gives a null, or nothing where a further wildcard follows.
+        """
+        head, _, rest = dotted.partition(WILDCARD)
+        elements, rest = self.at(head).elements(), f"${rest}"
+        if WILDCARD in rest:
+            return F.flatten(F.array_compact(F.transform(elements, lambda element: Json(element).matches(rest))))
+        return elements if rest == "$" else F.transform(elements, lambda element: Json(element).at(rest).value())
 
     def cast(self, data_type: str) -> Column:
         """Convert leniently: each part that cannot be converted becomes null."""
@@ -133,12 +148,20 @@ class Json:
 
 
 def path_keys(dotted: str) -> list[str]:
-    """The keys of a path like ``$.data.items``. Wildcards and indexes are not supported."""
+    """The keys of a path like ``$.data.items``, which may hold no wildcard or index."""
     if re.search(r"[*\[\]]|\.\.", dotted):
         raise ValueError(f"{dotted!r} is not a plain path of keys")
     return [] if dotted in ("", "$") else dotted.removeprefix("$.").split(".")
 
 
+def _path_steps(dotted: str) -> list[str | int]:
+    first, *indexed = re.split(r"\[(-?\d+)\]", dotted)
+    steps: list[str | int] = [*path_keys(first)]
+    for index, keys in zip(indexed[::2], indexed[1::2]):
+        steps += [int(index), *path_keys(keys.removeprefix("."))]
+    return steps
+
+
 def parse_documents(df: DataFrame, column: str) -> DataFrame:
     """Parse a text column once per row, for :func:`document` to read.
 

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.functions.calendar import parse_instant
+from uptally.functions.calendar import instant, parse_instant, parse_utc_seconds
+from uptally.functions.urls import with_params
 from uptally.operators.steps import Step, apply_steps
-from uptally.plans.defaults import FORGE_API, NEWS_API, store_folder
+from uptally.plans.defaults import FORGE_API, NEWS_API, RUN_TIMES, store_folder
 from uptally.rest import crawl, paging, records, requests
 from uptally.rest.config import Resource, RestSource
 from uptally.rest.loader import RestLoad
@@ -155,6 +156,35 @@ def load_rest_release_assets(
     return listed.select("endpoint", "release_id", "tag", "position", "name")
 
 
+def load_rest_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    initial: str = "2024-01-25T11:21:28Z",
+    run_times: Sequence[str] = RUN_TIMES,
+    store: str | None = None,
+) -> DataFrame:
+    """At each run time, ask every endpoint for the tickets changed since its own cursor, and merge them."""
+    polls, root = read_table(spark, data_dir, "rest_polls"), store_folder(spark, store)
+    asked = with_params(F.col("endpoint"), {"since": F.col("since")})
+    answers = polls.withColumns({"endpoint": asked, "link_header": F.lit(None).cast("string")})
+    for run_no, now in enumerate(run_times, start=1):
+        tickets = Resource(
+            name="tickets",
+            path="tickets",
+            listing=crawl.Listing(["results[*].item"], paging.BodyCursor("next")),
+            hints={"id": "bigint", "title": "text", "state": "text", "updated_at": "text"},
+            steps=[Step(assign={"updated_at": parse_utc_seconds(F.col("updated_at")), "run_no": F.lit(run_no)})],
+            write="merge",
+            key=["_listing", "id"],
+            cursor=requests.CursorParams("updated_at", "since", instant(initial), direction="rising"),
+        )
+        fetcher = crawl.RecordedPages(answers.where(F.col("fetched_at") <= instant(now)))
+        load = RestLoad(spark, RestSource(FORGE_API, [tickets]), fetcher, root, f"run-{run_no}")
+        load.run(endpoints={"tickets": polls.where(F.col("resource") == "tickets")})
+    endpoint, since = F.col("_listing").alias("endpoint"), F.col("_since").alias("since")
+    return load.table(tickets).read().select(endpoint, "id", "updated_at", "title", "state", "run_no", since)
+
+
 def _responses(spark: SparkSession, data_dir: str, resource: str | None = None) -> DataFrame:
     responses = read_table(spark, data_dir, "rest_pages")
     return responses.where(F.col("resource") == resource) if resource else responses

@@ -1,6 +1,7 @@
 """SQL statements of the queries over recorded REST responses."""
 
 from uptally.plans.common_sql import elements, parsed, value_if
+from uptally.plans.defaults import RUN_TIMES
 
 _RESPONSES = f"""
 responses AS (
@@ -149,3 +150,45 @@ WITH RECURSIVE {_RESPONSES}, filled AS MATERIALIZED (
 SELECT endpoint, release_id, tag, (generate_subscripts(assets, 1) - 1)::INT AS position,
        unnest(assets) ->> '$.name' AS name
 FROM releases"""
+
+_SECONDS = "'%Y-%m-%dT%H:%M:%SZ'"
+_TICKET_RUNS = "".join(
+    f""", answers_{run} AS (
+    SELECT endpoint, since, page_token, {elements("(doc -> '$.results')")} AS results,
+           nullif({value_if("doc", "next", "VARCHAR", "BIGINT", "UBIGINT")}, '') AS next
+    FROM polls
+    WHERE timezone('UTC', fetched_at) <= '{now}'
+      AND since = (SELECT coalesce(strftime(max(updated_at), {_SECONDS}), '2024-01-25T11:21:28Z')
+                   FROM stored_{run - 1} stored WHERE stored.endpoint = polls.endpoint)
+    QUALIFY row_number() OVER (PARTITION BY endpoint, page_token ORDER BY response_id DESC) = 1
+), pages_{run} AS (
+    SELECT *, []::VARCHAR[] AS asked FROM answers_{run} WHERE page_token IS NULL
+    UNION ALL
+    SELECT page.endpoint, page.since, page.next, answer.results, answer.next, list_append(asked, page.next)
+    FROM pages_{run} page
+    LEFT JOIN answers_{run} answer ON answer.endpoint = page.endpoint AND answer.page_token = page.next
+    WHERE len(page.results) > 0 AND NOT list_contains(asked, page.next)
+), records_{run} AS (
+    SELECT endpoint, TRY_CAST({value_if("item", "id", "BIGINT", "UBIGINT")} AS BIGINT) AS id,
+           try_strptime(item ->> '$.updated_at', {_SECONDS}) AS updated_at,
+           {value_if("item", "title", "VARCHAR")} AS title, {value_if("item", "state", "VARCHAR")} AS state,
+           {run} AS run_no, since, [len(asked), place] AS read_at
+    FROM (SELECT *, json_extract(unnest(results), '$.item') AS item, generate_subscripts(results, 1) AS place
+          FROM pages_{run} WHERE endpoint NOT IN (SELECT endpoint FROM pages_{run} WHERE results IS NULL))
+    WHERE id IS NOT NULL AND strftime(updated_at, {_SECONDS}) = (item ->> '$.updated_at')
+), stored_{run} AS (
+    FROM (FROM stored_{run - 1} UNION ALL FROM records_{run} WHERE strftime(updated_at, {_SECONDS}) >= since)
+    QUALIFY row_number() OVER (PARTITION BY endpoint, id ORDER BY updated_at DESC, run_no, read_at DESC) = 1
+)"""
+    for run, now in enumerate(RUN_TIMES, start=1)
+)
+
+LOAD_REST_INCREMENTAL = f"""
+WITH RECURSIVE polls AS (
+    SELECT *, CASE WHEN status = 200 THEN {parsed("body")} END AS doc FROM rest_polls
+    WHERE endpoint IN (SELECT endpoint FROM rest_polls WHERE resource = 'tickets')
+), stored_0 AS (
+    SELECT '' AS endpoint, 0::BIGINT AS id, NULL::TIMESTAMP AS updated_at, '' AS title, '' AS state, 0 AS run_no,
+           '' AS since, [0::BIGINT] AS read_at LIMIT 0
+){_TICKET_RUNS}
+SELECT * EXCLUDE (read_at) FROM stored_3"""

@@ -29,8 +29,10 @@ class Resource:
             the tables ``evolve``, the load fails (``freeze``), or the rows or their values are discarded.
         write: ``merge`` keeps the last record of each ``key``; ``replace_groups`` swaps all stored
             rows of a non-unique ``key``. Both also swap the child rows.
-        cursor: Asks only for records from the greatest stored value of a column on, and drops those
-            at that value whose ``key`` is stored already.
+        cursor: Asks each listing only for records from its furthest stored value of a column on, and
+            drops those at that value whose ``key`` is stored already. Records note their ``_listing``
+            and the value sent, ``_since``. A listing with a failed page loads nothing, so that its
+            cursor cannot pass records that were never seen.
         table_name: Routes the records to one table per value of this expression.
     """
 

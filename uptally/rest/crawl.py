@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.json import document, parse_documents
+from uptally.functions.json import WILDCARD, document, parse_documents
 from uptally.operators.chains import follow_chains
 from uptally.operators.joins import join_on, without_keys_of
 from uptally.operators.ranking import latest_per_key
@@ -25,7 +25,8 @@ class Listing:
     """How to read the pages of an endpoint.
 
     The records are the first array found at one of ``data_paths``; with ``single_record``, an
-    object there is the one record. With a JSON ``payload``, pages are asked for by POST.
+    object there is the one record. A path may hold indexes and wildcards, and then the array at its
+    first wildcard tells whether a page is empty. With a JSON ``payload``, pages are asked for by POST.
     """
 
     data_paths: Sequence[str] = ("$",)
@@ -43,7 +44,7 @@ class Listing:
 
         A page is ``good``, ``ignored`` by a rule, ``missing`` for lack of an answer, or ``failed``.
         """
-        places = [document().at(path) for path in self.data_paths]
+        places = [document().at(path.partition(WILDCARD)[0]) for path in self.data_paths]
         sizes = [place.length() for place in places]
         if self.single_record:
             sizes += [F.when(place.is_object(), 1) for place in places]
@@ -100,21 +101,20 @@ def crawl(
     back to a landed page ends its listing. ``max_waves`` pauses a crawl that only wants the first pages.
     """
     wanted = endpoints.select("endpoint", F.lit(None).cast("string").alias("page_token"))
+    visited = wanted.limit(0)
     if landed.exists:
-        wanted = wanted.unionByName(_follow_ups(landed.read()))
+        wanted, visited = wanted.unionByName(_follow_ups(landed.read())), landed.read().select(REQUEST)
     while max_waves is None or landed.version < max_waves:
         before = landed.version
-        if before:
-            wanted = without_keys_of(wanted, landed.read(), REQUEST)
-        requests, count = materialize_counting(wanted.distinct(), F.lit(True), "requests")
+        requests, count = materialize_counting(without_keys_of(wanted, visited, REQUEST).distinct(), F.lit(True), "requests")
         if before and not count:
             return
-        responses = fetcher(listing.address(requests), listing)
         if before:
-            known = landed.read().join(requests, "endpoint", "left_semi")
-            responses = join_on(responses, known, REQUEST, "left_anti")
-        landed.append(listing.inspect(responses))
-        wanted = _follow_ups(landed.read_since(before))
+            # Only listings that go on can loop, so a wave carries their tokens and no longer reads older pages.
+            visited = materialize(visited.join(requests, "endpoint", "left_semi"), "visited")
+        landed.append(listing.inspect(join_on(fetcher(listing.address(requests), listing), visited, REQUEST, "left_anti")))
+        wave = landed.read_since(before)
+        wanted, visited = _follow_ups(wave), visited.unionByName(wave.select(REQUEST))
 
 
 def forget_failures(landed: Table) -> None:

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from uptally.errors import RejectedData, fail_on_any
 from uptally.functions.json import parse_documents
 from uptally.functions.urls import join_url, with_params
-from uptally.operators.cursors import Cursor
-from uptally.operators.joins import join_on, union_by_name
+from uptally.operators.chains import follow_chains
+from uptally.operators.joins import join_on, union_by_name, without_keys_of
 from uptally.operators.layout import Field, infer_layout
 from uptally.operators.normalize import fills_any, normalize
-from uptally.operators.ranking import latest_per_key
+from uptally.operators.ranking import earliest_per_key
 from uptally.operators.steps import apply_steps
 from uptally.rest.config import Resource, RestSource, WriteMode
 from uptally.rest.crawl import REQUEST, UNANSWERED, Fetcher, crawl, forget_failures
 from uptally.rest.records import RECORD, select_records
 from uptally.rest.requests import fill_template, inherited_name, placeholders
 from uptally.rest.rules import apply_rules
-from uptally.session import run_together
+from uptally.session import materialize, run_together
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.routed import RoutedTables
 from uptally.sinks.table import State, Table
@@ -65,20 +65,20 @@ class RestLoad:
         return Table(self.spark, path)
 
     def problems(self, resource: Resource) -> DataFrame:
-        """This load's failed requests, the parents that gave no request, and the keyless records."""
+        """This load's failed requests, the parents that gave no request, and records without key or cursor."""
         return self._working(resource.name, "problems").read()
 
     def _load(self, resource: Resource, endpoints: DataFrame | None, strict: bool) -> None:
         target, landed = self.table(resource), self._working(resource.name, "pages")
-        mark = None
-        if resource.cursor and target.exists:
-            mark = Cursor(resource.cursor.column).mark(target.read_newest())
-        requests = self._requests(resource, endpoints, mark)
+        requests = self._requests(resource, endpoints)
+        if resource.cursor:
+            requests = materialize(_from_marks(resource, requests, target), "requests")
         if landed.exists:
             forget_failures(landed)
         crawl(requests, resource.listing, self.fetcher, landed)
 
-        records, layout = _settle_layout(resource, self._records(resource, landed.read(), requests), target)
+        pages = _whole_listings(landed.read()) if resource.cursor else landed.read()
+        records, layout = _settle_layout(resource, self._records(resource, pages, requests), target)
         self._note_problems(resource, self._request_problems(resource, landed.read()), strict)
         if not layout:
             return
@@ -86,16 +86,15 @@ class RestLoad:
         children = normalize(records, "_text", layout, resource.name)
         rows = apply_steps(children.pop(resource.name), resource.steps)
         batch = self._working(resource.name, "records")
-        batch.replace(_past_mark(resource, rows, target, mark) if resource.cursor else rows)
+        batch.replace(_past_marks(resource, rows, target) if resource.cursor else rows)
         if resource.key:
-            self._note_problems(resource, [self.problems(resource), _lacking(batch.read(), resource.key)], strict)
+            unusable = _lacking(batch.read(), _required(resource))
+            self._note_problems(resource, [self.problems(resource), unusable], strict)
         self._write(resource, batch.read(), children, {"layout": layout})
 
-    def _requests(self, resource: Resource, endpoints: DataFrame | None, mark: Column | None) -> DataFrame:
+    def _requests(self, resource: Resource, endpoints: DataFrame | None) -> DataFrame:
         """Each ``endpoint`` to list, with the columns that its records inherit."""
         params = {name: F.lit(value) for name, value in resource.params.items()}
-        if resource.cursor:
-            params |= resource.cursor.bind(F.lit(mark))
         if endpoints is not None:
             return endpoints.select(with_params(F.col("endpoint"), params).alias("endpoint")).distinct()
 
@@ -112,7 +111,10 @@ class RestLoad:
         listing = resource.listing
         good = apply_rules(pages.where(F.col("state") == "good"), listing.rules)
         records = select_records(good, *listing.data_paths, single_record=listing.single_record).select(
-            *ORIGIN, F.col("fetched_at").alias("_fetched_at"), F.to_json(RECORD).alias("_text")
+            *ORIGIN,
+            F.col("fetched_at").alias("_fetched_at"),
+            *([F.col("step").alias("_page_no")] if resource.cursor else []),
+            F.to_json(RECORD).alias("_text"),
         )
         identity = F.struct(F.lit(self.load_id), "page_token", "position", *requests.columns)
         rows = join_on(records, requests, ["endpoint"]).withColumn("_row_id", F.md5(F.to_json(identity)))
@@ -136,9 +138,9 @@ class RestLoad:
     ) -> None:
         """The resource's own table is written last, so its commit marks the whole as done."""
         if resource.key:
-            rows = rows.dropna(subset=list(resource.key))
+            rows = rows.dropna(subset=_required(resource))
         if resource.write == "merge":
-            rows = latest_per_key(rows, resource.key, ["_fetched_at", "_position", "_row_id"])
+            rows = earliest_per_key(rows, resource.key, _precedence(resource))
         roots = rows.select("_row_id", *resource.key).toDF("_root_id", *_root_key(resource))
         writes = [partial(self._write_child, resource, *child, roots) for child in children.items()]
         run_together(self.spark, *writes)
@@ -178,12 +180,46 @@ def _settle_layout(resource: Resource, records: DataFrame, target: Table) -> tup
     return records, known
 
 
-def _past_mark(resource: Resource, rows: DataFrame, target: Table, mark: Column | None) -> DataFrame:
+def _required(resource: Resource) -> list[str]:
+    return list(dict.fromkeys([*resource.key, *([resource.cursor.column] if resource.cursor else [])]))
+
+
+def _precedence(resource: Resource) -> list[Column]:
+    """Of records with one key, the furthest along the cursor wins, and then the last one read."""
+    last_read = [F.desc("_page_no" if resource.cursor else "_fetched_at"), F.desc("_position"), F.desc("_row_id")]
+    if not resource.cursor:
+        return last_read
+    return [(F.desc if resource.cursor.direction == "rising" else F.asc)(resource.cursor.column), *last_read]
+
+
+def _from_marks(resource: Resource, requests: DataFrame, target: Table) -> DataFrame:
+    """Let each request start at the ``_mark`` of its own listing."""
+    cursor, mark = resource.cursor, F.lit(resource.cursor.initial)
+    requests = requests.withColumn("_listing", F.col("endpoint"))
+    if target.exists:
+        furthest = (F.max if cursor.direction == "rising" else F.min)(cursor.column).alias("_mark")
+        requests = requests.join(target.read().groupBy("_listing").agg(furthest), "_listing", "left")
+        mark = F.coalesce("_mark", mark)
+    params = cursor.bind(mark)
+    bound = {"endpoint": with_params(F.col("_listing"), params), "_since": params[cursor.start_param].cast("string")}
+    return requests.withColumns(bound | ({"_mark": mark} if target.exists or cursor.initial is not None else {}))
+
+
+def _whole_listings(pages: DataFrame) -> DataFrame:
+    """The pages of the listings in which every request was answered, numbered in ``step``."""
+    ordered = follow_chains(pages.select(*REQUEST, "next_token"), ["endpoint"], "page_token", "next_token", F.isnull("page_token"))
+    whole = ordered.join(pages.where(F.col("state").isin(*UNANSWERED)), "endpoint", "left_anti")
+    return join_on(pages, whole.select(*REQUEST, "step"), REQUEST)
+
+
+def _past_marks(resource: Resource, rows: DataFrame, target: Table) -> DataFrame:
     """A service may ignore the cursor's parameters, so they are applied to the records as well."""
-    cursor = Cursor(resource.cursor.column)
-    if mark is None:
-        return cursor.window(rows, resource.cursor.initial, resource.cursor.end)
-    return cursor.unseen(cursor.window(rows, mark, resource.cursor.end), target.read(), mark, resource.key)
+    cursor, position = resource.cursor, F.col(resource.cursor.column)
+    mark, end = F.col("_mark") if "_mark" in rows.columns else F.lit(None), F.lit(cursor.end)
+    outside = (position < mark) | (position >= end) if cursor.direction == "rising" else (position > mark) | (position <= end)
+    rows = rows.where(~outside.eqNullSafe(True)).drop("_mark")
+    # Nothing stored lies beyond its listing's mark, so only records at the mark can match.
+    return without_keys_of(rows, target.read(), list({"_listing", *_required(resource)})) if target.exists else rows
 
 
 def _lacking(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.json import PARSED, Json, document, parse_documents
+from uptally.functions.json import PARSED, WILDCARD, Json, document, parse_documents
 
 RECORD = "_record"
 
@@ -18,15 +18,16 @@ def select_records(
 ) -> DataFrame:
     """One row per record of each successful response, with its ``position``.
 
-    The records are the objects of the first array at one of ``data_paths``; with ``single_record``,
-    an object there is the one record. The paths in ``by_resource`` take precedence for those values
-    of the ``resource`` column. Read a record's fields through :func:`record`.
+    The records are the objects of the first array at one of ``data_paths``, or those that a path with
+    wildcards matches; with ``single_record``, an object at a plain path is the one record. The paths
+    in ``by_resource`` take precedence for those values of the ``resource`` column. Read a record's
+    fields through :func:`record`.
     """
 
     def records_at(*paths: str) -> Column:
-        places = [document().at(path) for path in paths]
+        places = [document().at(path) for path in paths if WILDCARD not in path]
         alone = [F.when(place.is_object(), F.array(place.value())) for place in places if single_record]
-        return F.coalesce(*[place.elements() for place in places], *alone)
+        return F.coalesce(*[document().matches(path) for path in paths], *alone)
 
     found = records_at(*data_paths)
     for resource, path in (by_resource or {}).items():

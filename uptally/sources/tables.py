@@ -51,6 +51,9 @@ SCHEMAS = {
     "rest_pages": """
         response_id BIGINT, resource STRING, paginator STRING, endpoint STRING, page_token STRING,
         fetched_at TIMESTAMP, status INT, link_header STRING, body STRING""",
+    "rest_polls": """
+        response_id BIGINT, resource STRING, endpoint STRING, since STRING, page_token STRING,
+        fetched_at TIMESTAMP, status INT, body STRING""",
 }
 
 # The tables that hold JSON documents.
