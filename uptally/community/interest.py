@@ -1,10 +1,12 @@
 """Web search interest in keywords, pulled five at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.functions.calendar import Moment, day, utc_date
+from uptally.operators.joins import join_on, with_group_values
 from uptally.operators.running import max_before
+from uptally.session import materialize
 from uptally.sinks.table import Table
 
 FIRST_DATE = "2021-01-01"
@@ -46,3 +48,33 @@ def load_interest(pulls: DataFrame, target: Table, first_date: Moment = FIRST_DA
     taken = rows.join(cursors.where(F.col("cursor") != pull_date), PULL)
     new = readings(taken.where(F.col("date") >= F.col("cursor")))
     target.append_new(new.groupBy(READING).agg(F.max("pulled_at").alias("pulled_at")), READING)
+
+
+def stitch(pulls: DataFrame) -> DataFrame:
+    """One continuous series per comparison and keyword, from pulls that are each scaled to their own peak.
+
+    A pull is rescaled so that the cells it shares with the previous pull add up alike. Where either
+    sum is not positive, nothing ties the two, and a new ``segment`` begins. Each date comes from its
+    latest pull, and each segment peaks at 100. The windows hold one row per pull.
+    """
+    cell = ["comparison_id", "tool", "date"]
+    cells = readings(pulls).dropna(subset=["popularity"]).groupBy(*cell, "pulled_at").agg(F.max("popularity").alias("score"))
+    in_time = Window.partitionBy(cell).orderBy("pulled_at")
+    neighbours = {"before": F.lag(F.struct("pulled_at", "score")).over(in_time), "is_latest": F.lead("score").over(in_time).isNull()}
+    cells = materialize(cells.withColumns(neighbours), "cells")
+
+    # A pull's cells are summed by the pull that had them last, and only the one just before it counts.
+    sums = F.sum(F.col("score").cast("double")).alias("own"), F.sum(F.col("before.score").cast("double")).alias("other")
+    shares = cells.groupBy(*PULL, F.col("before.pulled_at").alias("shared_with")).agg(*sums)
+    links = shares.groupBy(PULL).agg(F.max(F.struct("shared_with", "own", "other")).alias("link"))
+    link, in_order = F.col("link"), Window.partitionBy("comparison_id").orderBy("pulled_at")
+    tied = (link.shared_with == F.lag("pulled_at").over(in_order)) & (link.own > 0) & (link.other > 0)
+    steps = links.withColumn("step", F.when(tied, F.log(link.other / link.own)))
+    steps = steps.withColumn("segment", F.count_if(F.isnull("step")).over(in_order).cast("int"))
+    in_segment = Window.partitionBy("comparison_id", "segment").orderBy("pulled_at")
+    factors = steps.select(*PULL, "segment", F.exp(F.sum(F.zeroifnull("step")).over(in_segment)).alias("factor"))
+
+    scaled = join_on(cells.where("is_latest"), factors, PULL).withColumn("value", F.col("score") * F.col("factor"))
+    peaked = with_group_values(scaled, ["comparison_id", "segment"], peak=F.max("value"))
+    popularity = F.when(F.col("peak") > 0, F.col("value") / F.col("peak") * 100).otherwise(0.0)
+    return peaked.select(*cell, "pulled_at", "segment", popularity.alias("popularity"))

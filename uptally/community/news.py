@@ -77,19 +77,20 @@ def load_discussions(
 
 
 def keyword_sentiment(hits: DataFrame, comment_hits: DataFrame, scorer: Scorer | None = None) -> DataFrame:
-    """Per keyword and week: the comments written under its stories, and how they lean."""
-    comments = current_comments(comment_hits).dropna(subset=["created_at", "comment_text"])
+    """Per keyword and week: the comments written under its stories, and how those with a text lean."""
+    comments = current_comments(comment_hits).dropna(subset=["created_at"])
     score, week = F.col("sentiment"), week_start(utc_date("created_at")).alias("week_start_date")
     by_story = (scorer or WordList())(comments, "comment_text").groupBy("story_id", week).agg(
         F.count("*").alias("comments"),
         F.count_if(score > 0).alias("positive"),
         F.count_if(score < 0).alias("negative"),
         F.sum(score).alias("total"),
+        F.count(score).alias("scored"),
     )
     tagged = by_story.join(hits.select("tool_name", "story_id").distinct(), "story_id")
     return tagged.groupBy("tool_name", "week_start_date").agg(
         *[F.sum(name).alias(name) for name in ("comments", "positive", "negative")],
-        (F.sum("total") / F.sum("comments")).alias("mean_sentiment"),
+        F.try_divide(F.sum("total"), F.sum("scored")).alias("mean_sentiment"),
     )
 
 

@@ -16,6 +16,7 @@ from uptally.session import cached
 Scorer = Callable[[DataFrame, str], DataFrame]
 
 LABEL_VALUES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
+WORD_BUCKETS = 1 << 20
 _NEGATION = r"\b(?:not|no|never|hardly|\w+n't)\s+(?=\w)"
 _MODEL_COLUMNS = ("_words", "_features", "_margins", "_probabilities", "_index")
 
@@ -39,7 +40,10 @@ class WordList:
 
 @dataclass(frozen=True)
 class LearnedScorer:
-    """Naive Bayes on the words of a text, where a negated word is a word of its own."""
+    """Naive Bayes on the words of a text, where a negated word is a word of its own.
+
+    Words are hashed into buckets, so the model is bounded and yet no word is ever left out.
+    """
 
     model: PipelineModel
 
@@ -48,7 +52,7 @@ class LearnedScorer:
         with cached(examples.select(_words(text).alias("_words"), label)) as rows:
             labels = StringIndexer(inputCol=label, outputCol="_label").fit(rows)
             stages = [
-                CountVectorizer(inputCol="_words", outputCol="_features", binary=True),
+                CountVectorizer(inputCol="_words", outputCol="_features", binary=True, vocabSize=WORD_BUCKETS),
                 NaiveBayes(
                     featuresCol="_features",
                     labelCol="_label",
@@ -105,4 +109,4 @@ def _words(text: str) -> Column:
     marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NEGATION, "not_")
     words = F.regexp_extract_all(marked, F.lit(r"[\p{L}_]+"), 0)
     # A word that every text has keeps the vocabulary from being empty.
-    return F.array_append(words, "<text>")
+    return F.transform(F.array_append(words, "<text>"), lambda word: F.pmod(F.hash(word), WORD_BUCKETS).cast("string"))

@@ -86,6 +86,11 @@ def load_search_interest(spark: SparkSession, data_dir: str, store: str | None =
     return table.read().select(interest.READING)
 
 
+def stitch_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's search interest as one series, with overlapping pulls brought onto one scale."""
+    return interest.stitch(read_table(spark, data_dir, "interest_pulls"))
+
+
 def adoption_scorecard(
     spark: SparkSession, data_dir: str, first_week: str = FIRST_DAY, last_week: str = AS_OF
 ) -> DataFrame:

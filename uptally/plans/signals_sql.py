@@ -71,7 +71,7 @@ SELECT tool_name, date_trunc('week', timezone('UTC', created_at))::DATE AS week_
        count(*) AS comments, count(*) FILTER (sentiment > 0) AS positive,
        count(*) FILTER (sentiment < 0) AS negative, avg(sentiment) AS mean_sentiment
 FROM comments JOIN (SELECT DISTINCT tool_name, story_id FROM story_hits) USING (story_id)
-WHERE created_at IS NOT NULL AND comment_text IS NOT NULL GROUP BY 1, 2"""
+WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 LOAD_SEARCH_INTEREST = f"""
 WITH RECURSIVE {_READINGS}, runs AS (
@@ -131,3 +131,28 @@ FROM tracked_packages CROSS JOIN range(8) lags(lag)
 LEFT JOIN interest ON tool = keyword
 LEFT JOIN days ON project = package AND download_date = date + lag::INT
 WHERE keyword IS NOT NULL GROUP BY 1, 2"""
+
+STITCH_SEARCH_INTEREST = """
+WITH cells AS (
+    SELECT comparison_id, timezone('UTC', pulled_at) AS pulled, date, keywords[k] AS tool,
+           max([score_1, score_2, score_3, score_4, score_5][k]) AS score,
+           dense_rank() OVER (PARTITION BY comparison_id ORDER BY pulled) AS pull
+    FROM interest_pulls, range(1, 6) slots(k) WHERE tool IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING score IS NOT NULL
+), ratios AS (
+    SELECT own.comparison_id, own.pull, sum(own.score) FILTER (other.score IS NOT NULL) AS shared,
+           CASE WHEN shared > 0 AND sum(other.score) > 0 THEN sum(other.score) / shared END AS ratio
+    FROM cells own LEFT JOIN cells other ON own.comparison_id = other.comparison_id AND own.tool = other.tool
+                                        AND own.date = other.date AND own.pull = other.pull + 1
+    GROUP BY 1, 2
+), segments AS (
+    SELECT *, (count(*) FILTER (ratio IS NULL) OVER (PARTITION BY comparison_id ORDER BY pull))::INT AS segment
+    FROM ratios
+), latest AS (
+    SELECT *, score * factor AS value
+    FROM cells JOIN (SELECT *, product(coalesce(ratio, 1)) OVER (PARTITION BY comparison_id, segment ORDER BY pull)
+                               AS factor FROM segments) USING (comparison_id, pull)
+    QUALIFY pull = max(pull) OVER (PARTITION BY comparison_id, tool, date)
+)
+SELECT comparison_id, tool, date, pulled AS pulled_at, segment,
+       if(max(value) OVER whole > 0, 100 * value / max(value) OVER whole, 0) AS popularity
+FROM latest WINDOW whole AS (PARTITION BY comparison_id, segment)"""
