@@ -31,7 +31,7 @@ def pages(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def odd_rows(first_id: int = 1000) -> list[tuple]:
     """Null, empty, blank, very long and non-Latin texts, a repeated row, a repeated id and null ids."""
-    texts = [None, "", " \t\n", prose(-1, 30_000), "🌱 é 漢字   x\0y", prose(-2, 60)]
+    texts = [None, "", " \t\n", prose(-1, 30_000), "🌱 é 漢字\u00a0\u2003 x\0y", prose(-2, 60)]
     rows = list(enumerate(texts, first_id))
     return [*rows, rows[-1], (rows[-1][0], prose(-3, 60)), (None, prose(-4, 60)), (None, prose(-5, 60))]
 

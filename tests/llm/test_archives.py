@@ -22,7 +22,14 @@ def files_in(folder: Path) -> dict[str, bytes]:
 def test_odd_pages_come_back_and_copies_revisit_the_greatest_id(spark, tmp_path):
     # The address and the payload are made up to look like parts of a record.
     forged, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(1, 300_000)
-    rows = [(1, None, None), (2, "", ""), (None, "n", forged), (3, "a é\r\nWARC-Type: x", forged), *[(4, "u", long)] * 2, (4, "u", "x")]
+    rows = [
+        (1, None, None),
+        (2, "", ""),
+        (None, "n", forged),
+        (3, "a é\r\nWARC-Type: x", forged),
+        *[(4, "u", long)] * 2,
+        (4, "u", "x"),
+    ]
     folder = f"{tmp_path}/odd name%20[1]"
     write_archives(pages(spark, rows), folder)
     records = read_archives(spark, folder)
@@ -41,7 +48,9 @@ def test_odd_pages_come_back_and_copies_revisit_the_greatest_id(spark, tmp_path)
 def test_small_payloads_can_stay_responses_and_no_pages_make_an_empty_archive(spark, tmp_path):
     rows = pages(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
     write_archives(rows, f"{tmp_path}/some", revisit_from_bytes=3)
-    assert rows_of(read_archives(spark, f"{tmp_path}/some"), "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
+    assert rows_of(read_archives(spark, f"{tmp_path}/some"), "page_id", "refers_to") == [
+        (1, None), (2, None), (3, 4), (4, None)
+    ]
     assert write_archives(rows.limit(0), f"{tmp_path}/none").isEmpty()
     assert read_archives(spark, f"{tmp_path}/none").isEmpty()
 
@@ -49,7 +58,9 @@ def test_small_payloads_can_stay_responses_and_no_pages_make_an_empty_archive(sp
 def test_files_are_sorted_bounded_and_the_same_after_a_stop_or_other_partitions(spark, tmp_path, monkeypatch):
     manifest = rows_of(write_archives(pages(spark, CRAWL), f"{tmp_path}/first", **SMALL))
     files = files_in(tmp_path / "first")
-    assert [row[:3] for row in manifest] == [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
+    assert [row[:3] for row in manifest] == [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
+    ]
     assert [n for *_, first, last in manifest for n in range(first, last + 1)] == list(range(400))
     assert 1 < len({name[:12] for name in files}) < len(files) and 19_000 < max(map(len, files.values())) <= 20_000
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in files.values())

@@ -66,17 +66,30 @@ def test_toxicity_learns_unknown_insults_but_not_the_words_of_a_much_copied_text
     labels = frame(spark, LABELS, [(n, None, int(n < len(toxic))) for n in range(1_010)])
     model = fit_toxicity(docs, labels, insults=())
     assert "grolsh" in model.lexicon.words and "parsnip" not in model.lexicon.words
-    unseen = [insulting(900), insulting(901, ("GR0LSH!", "Z1bbet,")), f"{prose(902, 80)} parsnip turnip radish", *odd_rows()[:-2]]
+    unseen = [
+        insulting(900),
+        insulting(901, ("GR0LSH!", "Z1bbet,")),
+        f"{prose(902, 80)} parsnip turnip radish",
+        *odd_rows()[:-2],
+    ]
     assert [round(score) for score in scores_of(spark, unseen, toxicity_score(model))] == [1, 1] + [0] * 9
 
 
 def test_quality_tells_junk_from_prose_and_scores_odd_texts(spark):
     def examples(seeds: range) -> list[str]:
-        return [text for n in seeds for text in (prose(n, 20 + n), f"{prose(n, 1)} " * (20 + n), prose(n, 20 + n).replace(" ", "$$ "))]
+        return [
+            text
+            for n in seeds
+            for text in (prose(n, 20 + n), f"{prose(n, 1)} " * (20 + n), prose(n, 20 + n).replace(" ", "$$ "))
+        ]
 
     docs = documents(spark, [*examples(range(100)), *odd_rows()])
-    model = fit_quality(docs, frame(spark, LABELS, [*((n, int(n % 3 == 0), None) for n in range(300)), (1000, None, 0)]))
-    assert [round(score) for score in scores_of(spark, examples(range(200, 203)), quality_score(model))] == [1, 0, 0] * 3
+    model = fit_quality(
+        docs, frame(spark, LABELS, [*((n, int(n % 3 == 0), None) for n in range(300)), (1000, None, 0)])
+    )
+    assert [
+        round(score) for score in scores_of(spark, examples(range(200, 203)), quality_score(model))
+    ] == [1, 0, 0] * 3
     _, _, null, empty, *others = scores_of(spark, odd_rows(), quality_score(model))
     assert null == empty and all(0 <= score <= 1 for score in (empty, *others))
 
@@ -87,7 +100,9 @@ def test_quality_without_labels_or_documents(spark):
     assert scores_of(spark, [], quality_score(model)) == []
 
 
-@pytest.mark.parametrize(("query", "label", "share"), [(queries.quality_scores, "quality", 1 / 4), (queries.toxicity_scores, "toxic", 1 / 5)])
+@pytest.mark.parametrize(
+    ("query", "label", "share"), [(queries.quality_scores, "quality", 1 / 4), (queries.toxicity_scores, "toxic", 1 / 5)]
+)
 def test_held_out_accuracy_in_both_classes(spark, larger_data_dir, query, label, share):
     labelled = query(spark, larger_data_dir).join(spark.read.parquet(f"{larger_data_dir}/labels.parquet"), "doc_id")
     held_out, truth, predicted = map(np.array, zip(*rows_of(labelled, "held_out", label, "predicted")))

@@ -27,7 +27,12 @@ def folder(spark, tmp_path):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     rows = [(n, prose(n, 50) + " you stupid idiot" * (n < 30)) for n in range(200)]
-    rows += [(200, prose(-12, 2_000)), (201, prose(-12, 2_000) + " more"), (202, f"{prose(202, 300)}\n{SHARED}"), (203, SHARED)]
+    rows += [
+        (200, prose(-12, 2_000)),
+        (201, prose(-12, 2_000) + " more"),
+        (202, f"{prose(202, 300)}\n{SHARED}"),
+        (203, SHARED),
+    ]
     rows += [(204, f"{prose(204, 40)} {LEAK}"), *odd_rows()]
     data_dir = folder(rows, [(n, int(n < 30)) for n in range(5, 190)], [(1, LEAK)])
     docs = original = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -38,7 +43,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         for doc_id in removed:
             left.remove(doc_id)
         assert (docs.dtypes, column_of(docs, "doc_id")) == (original.dtypes, left), name
-    assert rows_of(docs.exceptAll(original), "doc_id", "text", "n_chars") == [(202, prose(202, 300), len(prose(202, 300)))]
+    assert rows_of(docs.exceptAll(original), "doc_id", "text", "n_chars") == [
+        (202, prose(202, 300), len(prose(202, 300)))
+    ]
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert {doc_id for doc_ids in column_of(sequences, "doc_ids") for doc_id in doc_ids} == set(left)
 

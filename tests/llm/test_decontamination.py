@@ -38,13 +38,17 @@ def test_overlaps_equal_brute_force_wherever_words_are_replaced(spark, seeds_per
         edited = [word if dice.random() > 0.15 else "zzz" for word in items[1].split()[n % 30 :][: 10 + n % 17]]
         texts.append(f"{prose(10 + n, n % 5)} {' '.join(edited)} {prose(99 + n, n % 3)}")
     texts.append(" ".join(dice.choices(["a b", "a b", "a b", "a"], k=40)))
-    found = find_overlaps(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))), seeds_per_pass=seeds_per_pass)
+    found = find_overlaps(
+        documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))), seeds_per_pass=seeds_per_pass
+    )
     assert rows_of(found) == overlaps_by_brute_force(texts, items)
 
 
 def test_short_items_case_punctuation_and_odd_rows(spark):
     long, short = prose(1, 20), "uno dos tres cuatro cinco seis siete ÑU nueve"
-    benchmark = frame(spark, ITEMS, [(None, long), (1, short), (1, short), (2, "too short to tell"), (3, None), (4, "")])
+    benchmark = frame(
+        spark, ITEMS, [(None, long), (1, short), (1, short), (2, "too short to tell"), (3, None), (4, "")]
+    )
     leaked = [(1, long.upper().replace(" ", ",\n")), (None, f"x: {short.lower()}!"), (1005, long), (1005, long)]
     clean = [(2, short.replace("uno", "una")), (3, "too short to tell"), *odd_rows()]
     docs = documents(spark, leaked + clean)
@@ -63,10 +67,14 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_query_finds_whole_items_with_generated_code_only(spark, data_dir, duck, monkeypatch):
     written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: written.append(self._df) or write(self, *a, **k))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, *a, **k: written.append(self._df) or write(self, *a, **k)
+    )
     result = queries.benchmark_contamination(spark, data_dir)
     flagged = column_of(result.where("contaminated"), "doc_id")
-    planted = {n for (n,) in duck.sql("SELECT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)").fetchall()}
+    planted = {
+        n for (n,) in duck.sql("SELECT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)").fetchall()
+    }
     assert planted and planted <= set(flagged) and len(flagged) <= 1.2 * len(planted)
     plan = "\n".join(map(final_plan, [*written, result]))
     # Outside generated code, the join would copy a document's words once for each of its seeds.

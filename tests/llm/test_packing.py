@@ -50,7 +50,9 @@ def test_patterns_hold_every_token_once(histogram, max_padding):
         for pack in range(packs)
         for token in range(take)
     ]
-    tokens = [(length, rank, token) for length, count in histogram.items() for rank in range(count) for token in range(length)]
+    tokens = [
+        (length, rank, token) for length, count in histogram.items() for rank in range(count) for token in range(length)
+    ]
     assert sorted(placed) == sorted(tokens)
     assert all(pattern.used == sum(slot.take for slot in pattern.slots) <= 24 for pattern in patterns)
     assert max_padding != 0 or sum(pattern.packs for pattern in patterns) == -(-len(tokens) // 24)
@@ -65,8 +67,9 @@ def test_the_plan_stays_small_for_a_huge_corpus():
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer_itself(spark, name):
     dice = random.Random(0)
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x1c", "\x85", "'s", "'", "a", "the", "é", "ж", "7", "—", "🌱"]
-    texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(2_000)] + [None, "a <|endoftext|>b", "x" * 20_000]
+    parts = [*"   \n\t\u00a0\u2003\u3000\x1c\x85'aéж7—🌱", "'s", "the"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(2_000)]
+    texts += [None, "a <|endoftext|>b", "x" * 20_000]
     ids = token_ids("text", f"{os.environ['TOKENIZER_DIR']}/{name}")
     found = rows_of(documents(spark, texts).coalesce(1).select("doc_id", ids))
     assert [np.frombuffer(packed, "<u4").tolist() for _, packed in found] == plain_ids(texts, name)
@@ -94,7 +97,9 @@ def test_the_query_lists_checksums_of_gapless_pieces(spark, data_dir, duck):
     ids = {doc_id: np.array([*own, 0], "<u4") for doc_id, own in zip(doc_ids, plain_ids(texts))}
     pieces, covered, filled = rows_of(queries.packed_pieces(spark, data_dir)), Counter(), Counter()
     for doc_id, start, length, checksum, doc_tokens, _, _ in pieces:
-        assert (start, checksum, doc_tokens) == (covered[doc_id], zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        assert (start, checksum, doc_tokens) == (
+            covered[doc_id], zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id])
+        )
         covered[doc_id] += length
     for sequence_id, offset, length in sorted((*piece[-2:], piece[2]) for piece in pieces):
         assert offset == filled[sequence_id]

@@ -26,7 +26,8 @@ EXTRACTS = {
     f"<article><p>{ONE}</p><div class='ad-slot'>{MENU}{CHATTER}</div><p>End.</p></article><p>Legal</p>": f"{ONE} End.",
     f"<main><p>{ONE}</p><section id=comments><article><p>{CHATTER}</p></article></section></main>": ONE,
     f"<body class=sidebar><div class='page has-sidebar'><p>{ONE}</p><aside>{CHATTER}</aside></div>": ONE,
-    f"<div>{MENU}</div><div><h2>Title here</h2><p>{ONE}</p><p>{TWO}</p></div><div>{MENU}</div><div>Contact us</div>": f"Title here {ONE} {TWO}",
+    f"<div>{MENU}</div><div><h2>Title here</h2><p>{ONE}</p><p>{TWO}</p></div>"
+    f"<div>{MENU}</div><div>Contact us</div>": f"Title here {ONE} {TWO}",
     f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<tr><td>{MENU}</table>": f"{ONE} {TWO}",
     f"<form><nav>{MENU}<article>{ONE}<p hidden>no</p>": ONE,
     f"<p>{ONE}</p></div></b><a href='cut off": ONE,
@@ -36,7 +37,9 @@ EXTRACTS = {
 
 @pytest.fixture(scope="module")
 def text_model(spark):
-    rows = [("aa", prose(1, 2_000)), ("bb", prose(2, 2_000, "sch ung ei ö tz")), ("aa", None), (None, "x"), ("cc", "12")]
+    rows = [
+        ("aa", prose(1, 2_000)), ("bb", prose(2, 2_000, "sch ung ei ö tz")), ("aa", None), (None, "x"), ("cc", "12")
+    ]
     return fit_text_model(frame(spark, "lang STRING, text STRING", rows))
 
 
@@ -75,7 +78,11 @@ def test_the_query_gives_each_page_its_article(spark, data_dir, duck):
 
 def test_markup_and_address_decide_only_where_the_text_cannot(spark, text_model):
     known = [(n, "https://www.one.example.com/p", prose(n, 30)) for n in range(100, 140)]
-    known += [(n, f"https://{host}/p", prose(n, 30, "sch ung ei ö tz")) for n in range(200, 210) for host in ("a.two.com", "three.co.uk")]
+    known += [
+        (n, f"https://{host}/p", prose(n, 30, "sch ung ei ö tz"))
+        for n in range(200, 210)
+        for host in ("a.two.com", "three.co.uk")
+    ]
     asked = [
         (1, "https://a.two.com/", f"<html lang=bb>{prose(1, 30)}"),
         (2, "https://user@A.two.com:8080/?q", None),

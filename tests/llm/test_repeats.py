@@ -53,10 +53,15 @@ def test_a_name_stands_for_one_word_sequence_and_anchors_are_sparse():
 def test_removal_equals_brute_force(spark, window):
     dice, shared = random.Random(0), prose(0, 50).split()
     texts = [f"{prose(n, n)} {' '.join(shared[n % 9 : 30 + n % 21])}\n{prose(100 + n, 9)}" for n in range(1, 40)]
-    texts += [" ".join(dice.choices("ab", k=90)), "x " * window, "y " * (window + 1), "p q r " * 30, " ".join(shared).upper()]
+    texts += [
+        " ".join(dice.choices("ab", k=90)), "x " * window, "y " * (window + 1), "p q r " * 30, " ".join(shared).upper()
+    ]
     rows = [*enumerate(texts), *odd_rows()]
     cut = remove_repeats(documents(spark, rows).repartition(3), window)
-    found = [(doc_id, (text or "").encode().split(), *counts) for doc_id, text, *counts in rows_of(cut, "doc_id", "text", "n_words", "n_removed")]
+    found = [
+        (doc_id, (text or "").encode().split(), *counts)
+        for doc_id, text, *counts in rows_of(cut, "doc_id", "text", "n_words", "n_removed")
+    ]
     sizes = [len((text or "").encode().split()) for _, text in rows]
     kept = kept_by_brute_force([text for _, text in rows], window)
     expected = [(doc_id, words, size, size - len(words)) for (doc_id, _), words, size in zip(rows, kept, sizes)]

@@ -30,7 +30,9 @@ def groups_by_brute_force(fingerprints: list[int], distance: int = 3) -> list[in
     return merged(len(bits), np.argwhere(np.triu(np.bitwise_count(bits[:, None] ^ bits) <= distance, 1)))
 
 
-@pytest.mark.parametrize(("distance", "choice", "tile_rows"), [(3, 0, 512), (3, 0, 4), (3, 2, 16), (4, 0, 512), (0, 0, 512)])
+@pytest.mark.parametrize(
+    ("distance", "choice", "tile_rows"), [(3, 0, 512), (3, 0, 4), (3, 2, 16), (4, 0, 512), (0, 0, 512)]
+)
 def test_every_family_of_grids_finds_the_groups_of_brute_force(spark, settings, distance, choice, tile_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
     dice, values = random.Random(1), {0, 1, 2**63, 2**64 - 1, 2**64 - 2}
@@ -56,7 +58,9 @@ def test_more_fingerprints_get_finer_grids():
 
 def test_odd_rows_link_by_their_texts_and_one_of_each_group_stays(spark):
     long = prose(7, 3_000)
-    docs = documents(spark, [(5, long), (3, long.upper() + " more"), (None, long), (8, "Two Words"), (9, "two\twords"), *odd_rows()])
+    docs = documents(
+        spark, [(5, long), (3, long.upper() + " more"), (None, long), (8, "Two Words"), (9, "two\twords"), *odd_rows()]
+    )
     assert rows_of(near_duplicates(docs), "doc_id", "component_id") == [
         *[(None, None), (None, None), (None, 3), (3, 3), (5, 3), (8, 8), (9, 8)],
         *[(1000, 1000), (1001, 1000), (1002, 1000), (1003, 1003), (1004, 1004), *[(1005, 1005)] * 3],
@@ -69,5 +73,8 @@ def test_odd_rows_link_by_their_texts_and_one_of_each_group_stays(spark):
 def test_the_query_equals_brute_force(spark, data_dir, duck):
     ids, texts = zip(*duck.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall())
     fingerprints = list(map(plain_simhash, texts))
-    expected = [(n, f"{bits:016x}", ids[least]) for n, bits, least in zip(ids, fingerprints, groups_by_brute_force(fingerprints))]
+    expected = [
+        (n, f"{bits:016x}", ids[least])
+        for n, bits, least in zip(ids, fingerprints, groups_by_brute_force(fingerprints))
+    ]
     assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == expected

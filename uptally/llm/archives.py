@@ -65,7 +65,8 @@ def write_archives(
     if target.has(MANIFEST):
         raise FileExistsError(f"{target.path} holds an archive already")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.unhex(F.sha1(payload)).alias("digest"), payload.alias("payload"))
+    digest = F.unhex(F.sha1(payload))
+    rows = pages.select(F.col("page_id").cast("long"), "url", digest.alias("digest"), payload.alias("payload"))
     index = store(rows.withColumn("size", F.length("payload").cast("long")).drop("payload"), "payloads")
 
     weight = F.col("size") + HEADER_BYTES
@@ -106,7 +107,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _revisit_notes(index: DataFrame, least_bytes: int | None) -> DataFrame:
     """For each page whose payload is shared, the ``original`` page that will hold it."""
     eligible = index.where(F.col("size") >= F.lit(least_bytes))
-    originals = eligible.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    originals = eligible.groupBy("digest").agg(original, F.count("*").alias("pages"))
     return join_on(eligible, originals.where(F.col("pages") > 1), ["digest"]).drop("size", "pages")
 
 

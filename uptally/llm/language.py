@@ -27,6 +27,7 @@ from uptally.operators.joins import join_on
 
 BUCKET_BITS = 16
 UNDETERMINED = "und"
+LEVELS = ("suffix", "domain", "host")
 # How often a declared language is taken to be right before any page has been counted.
 DECLARED_TRUST = 0.9
 # Second-level labels that belong to the suffix under a country code.
@@ -74,56 +75,72 @@ def identify_languages(pages: DataFrame, model: TextModel, text: str = "text", s
     model without languages. Ties go to the first language in alphabetical order. Repeated rows count
     as separate pages. Other columns are not returned.
     """
-    languages = list(model.languages)
-    likelihood = vectorized(partial(_likelihoods, model=model), "array<double>", F.col(text))
-    evidence = pages.select("page_id", "url", _declared().alias("declared"), _host().alias("host"), likelihood.alias("vote"))
-    levels = {"suffix": _part("host", rf"\.({SUFFIX})$"), "domain": _part("host", rf"([^.]+\.{SUFFIX})$")}
-    evidence = store(evidence.withColumns(levels), "language-evidence")
-
-    sums = F.array(*[F.sum(F.col("vote")[n]) for n in range(len(languages))]).cast("array<double>")
-    overall = np.array([count or 0 for count in evidence.groupBy().agg(sums, F.count("*")).first()[0]]) + 1
-    overall = F.lit((overall / overall.sum()).tolist()).cast("array<double>")
-    by_host = evidence.groupBy("suffix", "domain", "host").agg(sums.alias("vote"))
-    hosts = by_host.withColumnRenamed("vote", "host_votes")
-    for level in levels:
-        hosts = join_on(hosts, by_host.groupBy(level).agg(sums.alias(f"{level}_votes")), [level])
-    rows = join_on(evidence, hosts.drop(*levels), ["host"])
-    rows = join_on(rows, evidence.groupBy("declared").agg(sums.alias("declared_votes")), ["declared"])
-
-    def smoothed(level: str, above: Column) -> Column:
-        others = F.zip_with(f"{level}_votes", "vote", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
-        counts = F.zip_with(others, above, lambda votes, prior: votes + strength * prior)
-        return F.when(F.isnull(level), above).otherwise(counts)
+    vote = vectorized(partial(_likelihoods, model=model), "array<double>", F.col(text)).alias("vote")
+    evidence = pages.select("page_id", "url", _declared().alias("declared"), _host().alias("host"), vote)
+    address = {"suffix": _part("host", rf"\.({SUFFIX})$"), "domain": _part("host", rf"([^.]+\.{SUFFIX})$")}
+    evidence = store(evidence.withColumns(address), "language-evidence")
 
-    rows = rows.withColumn("prior", overall)
-    for level in (*levels, "host"):
-        rows = _normalized(rows, "prior", smoothed(level, F.col("prior")))
-    names = F.lit(languages).cast("array<string>")
-    trusted = F.zip_with(
-        names, overall, lambda name, share: (1 - DECLARED_TRUST) * share + DECLARED_TRUST * (name == F.col("declared")).cast("double")
-    )
-    claimed = smoothed("declared", F.when(F.array_contains(names, F.col("declared")), trusted).otherwise(overall))
-    has_text = F.coalesce(F.array_max("vote") > 0, F.lit(False))
-    # By Bayes' rule, the chance of a declaration given a language is proportional to this ratio.
-    fused = F.zip_with("prior", F.zip_with(claimed, overall, lambda a, b: a / b), lambda a, b: a * b)
-    rows = _normalized(rows, "posterior", F.zip_with(fused, "vote", lambda a, b: F.when(has_text, a * b).otherwise(a)))
+    names = F.lit(list(model.languages)).cast("array<string>")
+    rows, overall = _with_votes(evidence, len(model.languages))
+    rows = _with_posterior(rows, names, overall, strength)
 
     def likeliest(column: str) -> Column:
         return F.get(names, (F.array_position(column, F.array_max(column)) - 1).cast("int"))
 
-    known = (has_text | F.isnotnull("declared") | F.isnotnull("host")) & F.lit(bool(languages))
+    known = (_has_text() | F.isnotnull("declared") | F.isnotnull("host")) & (F.size(names) > 0)
     return rows.select(
         "page_id",
         "url",
         F.when(known, likeliest("posterior")).otherwise(UNDETERMINED).alias("language"),
         F.when(known, F.array_max("posterior")).otherwise(0.0).alias("confidence"),
-        F.when(has_text, likeliest("vote")).alias("text_language"),
+        F.when(_has_text(), likeliest("vote")).alias("text_language"),
         F.col("declared").alias("declared_language"),
         "host",
         "suffix",
     )
 
 
+def _with_votes(evidence: DataFrame, languages: int) -> tuple[DataFrame, Column]:
+    """Add the summed votes of each page's host, domain, suffix and declaration; also give the overall shares."""
+    sums = F.array(*[F.sum(F.col("vote")[n]) for n in range(languages)]).cast("array<double>")
+    by_host = store(evidence.groupBy(*LEVELS).agg(sums.alias("vote")), "host-votes")
+    hosts = by_host.withColumnRenamed("vote", "host_votes")
+    for level in LEVELS[:-1]:
+        hosts = join_on(hosts, by_host.groupBy(level).agg(sums.alias(f"{level}_votes")), [level])
+    # A declaration has at most three letters, so there are few of them.
+    declared = F.broadcast(evidence.groupBy("declared").agg(sums.alias("declared_votes")))
+    rows = join_on(join_on(evidence, hosts.drop(*LEVELS[:-1]), ["host"]), declared, ["declared"])
+
+    totals, _ = by_host.agg(sums, F.count("*")).first()
+    overall = np.array([total or 0 for total in totals]) + 1
+    return rows, F.lit((overall / overall.sum()).tolist()).cast("array<double>")
+
+
+def _with_posterior(rows: DataFrame, names: Column, overall: Column, strength: float) -> DataFrame:
+    def smoothed(level: str, above: Column) -> Column:
+        others = F.zip_with(f"{level}_votes", "vote", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
+        counts = F.zip_with(others, above, lambda votes, prior: votes + strength * prior)
+        return F.when(F.isnull(level), above).otherwise(counts)
+
+    def trusted(name: Column, share: Column) -> Column:
+        return (1 - DECLARED_TRUST) * share + DECLARED_TRUST * (name == F.col("declared")).cast("double")
+
+    rows = rows.withColumn("prior", overall)
+    for level in LEVELS:
+        rows = _normalized(rows, "prior", smoothed(level, F.col("prior")))
+    is_known = F.array_contains(names, F.col("declared"))
+    given_declaration = smoothed("declared", F.when(is_known, F.zip_with(names, overall, trusted)).otherwise(overall))
+    # By Bayes' rule, the chance of the declaration given a language is proportional to this ratio.
+    declaration = F.zip_with(given_declaration, overall, lambda given, share: given / share)
+    context = F.zip_with("prior", declaration, lambda prior, chance: prior * chance)
+    fused = F.zip_with(context, "vote", lambda weight, vote: F.when(_has_text(), weight * vote).otherwise(weight))
+    return _normalized(rows, "posterior", fused)
+
+
+def _has_text() -> Column:
+    return F.coalesce(F.array_max("vote") > 0, F.lit(False))
+
+
 def _normalized(rows: DataFrame, name: str, weights: Column) -> DataFrame:
     rows = rows.withColumn(name, weights).withColumn("total", F.aggregate(name, F.lit(0.0), lambda a, b: a + b))
     return rows.withColumn(name, F.transform(name, lambda weight: weight / F.col("total")))
@@ -160,8 +177,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             buckets, _ = _trigrams(batch["text"].filter(pc.equal(batch["language"], language)))
             counts[language] = counts.get(language, 0) + np.bincount(buckets, minlength=1 << BUCKET_BITS)
     for language, count in counts.items():
-        seen = np.flatnonzero(count)
-        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen.astype(np.int32), "count": count[seen]})
+        seen = np.flatnonzero(count).astype(np.int32)
+        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "count": count[seen]})
 
 
 def _likelihoods(texts: pa.Array, model: TextModel) -> pa.Array:
@@ -170,7 +187,8 @@ def _likelihoods(texts: pa.Array, model: TextModel) -> pa.Array:
     sizes = np.diff(offsets)
     votes, filled = np.zeros((len(texts), len(model.languages))), sizes > 0
     if model.languages and filled.any():
-        sums = [np.add.reduceat(chances[buckets], offsets[:-1][filled], dtype=np.float64) for chances in model.log_chances]
+        starts = offsets[:-1][filled]
+        sums = [np.add.reduceat(chances[buckets], starts, dtype=np.float64) for chances in model.log_chances]
         # Trigrams overlap and words recur, so n trigrams are worth far fewer than n independent ones.
         tempered = np.column_stack(sums) / np.sqrt(sizes[filled, None])
         weights = np.exp(tempered - tempered.max(axis=1, keepdims=True))

@@ -66,7 +66,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     """
     sample = _without_copies(sample)
     sizes = {(fold, label): count for fold, label, count in sample.groupBy("fold", "label").count().collect()}
-    terms = sample.select("doc_id", "fold", "label", F.explode(vectorized(_terms, "array<string>", "text")).alias("term"))
+    terms = sample.withColumn("term", F.explode(vectorized(_terms, "array<string>", "text"))).drop("text")
 
     def evidence(left_out: int) -> Column:
         counted = F.col("fold") != left_out
@@ -82,7 +82,8 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     candidates = candidates.select("term", F.posexplode("evidence").alias("left_out", "support")).dropna()
     held = terms.where("label").join(candidates, "term").where(F.col("fold") != F.col("left_out"))
     best = F.max("support").over(Window.partitionBy("doc_id", "left_out", F.col("term").endswith(STEM_MARK)))
-    votes = held.withColumn("best", best).where(2 * F.col("support") >= F.col("best")).groupBy("left_out", "term").count()
+    ballots = held.withColumn("best", best).where(2 * F.col("support") >= F.col("best"))
+    votes = ballots.groupBy("left_out", "term").count()
     elected = sorted(votes.where(F.col("count") >= LEAST_DOCUMENTS).drop("count").collect())
 
     def lexicon(left_out: int) -> Lexicon:

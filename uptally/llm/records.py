@@ -106,8 +106,8 @@ def _page(headers: dict[str, str], block: bytes) -> ReadRecord:
 
 
 def _record(headers: dict[str, object], content_type: str, block: bytes) -> bytes:
-    headers = headers | {"WARC-Block-Digest": _digest(block), "Content-Type": content_type, "Content-Length": len(block)}
-    lines = "".join(f"\r\n{name}: {value}" for name, value in headers.items() if value is not None)
+    of_block = {"WARC-Block-Digest": _digest(block), "Content-Type": content_type, "Content-Length": len(block)}
+    lines = "".join(f"\r\n{name}: {value}" for name, value in (headers | of_block).items() if value is not None)
     return b"".join([VERSION, lines.encode(), b"\r\n\r\n", block, b"\r\n\r\n"])
 
 

@@ -155,9 +155,9 @@ def _grid_entries(fingerprints: DataFrame, grids: Grids) -> DataFrame:
     steps = [0, *(1 << bit for bit in range(63)), -(2**63)] if grids.neighbours else [0]
     # A step down along an axis clears the top bit of that coordinate.
     tops = corner.bitwiseXOR(F.shiftrightunsigned(corner, 1).bitwiseAND(LOW_BITS))
-    placed = placed.withColumn("step", F.explode(F.lit(steps).cast("array<bigint>"))).where(tops.bitwiseAND(step) == step)
-    cell = F.xxhash64("grid", corner.bitwiseXOR(step))
-    return placed.select(cell.alias("cell"), (step == 0).alias("home"), "fingerprint")
+    placed = placed.withColumn("step", F.explode(F.lit(steps).cast("array<bigint>")))
+    cell = F.xxhash64("grid", corner.bitwiseXOR(step)).alias("cell")
+    return placed.where(tops.bitwiseAND(step) == step).select(cell, (step == 0).alias("home"), "fingerprint")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:

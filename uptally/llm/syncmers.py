@@ -65,7 +65,7 @@ class Syncmers:
         hashes = _scramble(_rolling_hashes(points.astype(np.uint64), self.k)[chosen]).view(np.int64)
         ends = np.cumsum(sizes + len(gap))
         starts = ends - sizes
-        firsts, lasts = np.searchsorted(chosen, np.where(sizes > 0, starts - len(gap), ends)), np.searchsorted(chosen, ends)
+        firsts, lasts = np.searchsorted(chosen, [np.where(sizes > 0, starts - len(gap), ends), ends])
         return [
             Anchors(chosen[first:last] - start, hashes[first:last], size)
             for first, last, start, size in zip(firsts, lasts, starts, sizes)
@@ -91,7 +91,9 @@ def compare(column: str, *others: str, syncmers: Syncmers = Syncmers()) -> Colum
     return vectorized(partial(_compare, syncmers=syncmers), COMPARISON, *texts, slice_bytes=SLICE_BYTES)
 
 
-def locate(passages: DataFrame, docs: DataFrame, least_share: float = 0.5, syncmers: Syncmers = Syncmers()) -> DataFrame:
+def locate(
+    passages: DataFrame, docs: DataFrame, least_share: float = 0.5, syncmers: Syncmers = Syncmers()
+) -> DataFrame:
     """Where passages (``passage_id``, ``text``) occur in documents, by a join on their anchors.
 
     Gives ``passage_id``, ``doc_id``, the ``offset`` of the passage in code points, and the ``share``
