@@ -3,6 +3,8 @@
 import random
 import statistics
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from uptally.operators.chains import find_roots, follow_chains
 from uptally.operators.components import connected_components
 from uptally.operators.cursors import Cursor
 from uptally.operators.steps import Step, apply_steps
+from uptally.session import Passes
 
 
 @pytest.fixture
@@ -135,3 +138,11 @@ def test_steps_filter_before_they_map(spark):
         Step(keep=F.col("id") > 5, transform=lambda rows: rows.mapInPandas(negate, "id LONG")),
     ]
     assert column_of(apply_steps(spark.range(9), steps), "id") == [-20, -10]
+
+
+def test_an_iterative_job_keeps_only_its_latest_pass(spark):
+    passes = Passes(spark, "test")
+    first, _ = passes.store(spark.range(3), F.lit(True))
+    superseded = Path(urlparse(first.inputFiles()[0]).path)
+    second, count = passes.store(first.select((F.col("id") + 1).alias("id")), F.col("id") > 1)
+    assert (column_of(second, "id"), count, superseded.exists()) == ([1, 2, 3], 2, False)

@@ -20,6 +20,7 @@ class Folder:
         given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(given).toString()
+        self._temporary: dict[str, object] = {}
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -76,10 +77,16 @@ class Folder:
         """Make a new subfolder that lasts until the application ends, and return its path."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
-        self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
+        made = self._temporary[name] = self._at(name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
+    def release_older_temporaries(self) -> None:
+        """Remove the subfolders that this object made with :meth:`create_temporary`, except the newest."""
+        for name in list(self._temporary)[:-1]:
+            self._files.delete(self._temporary.pop(name), True)
+
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
 

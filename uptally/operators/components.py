@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import join_on
-from uptally.session import materialize_counting
+from uptally.session import Passes
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each ``node`` with the smallest node, ``component``, that ``(node, other)`` edges reach."""
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     edges = edges.select(*ends).where(F.col("high") != F.col("low")).distinct()
-    edges, moved = materialize_counting(edges, F.lit(True), "edges")
+    passes = Passes(edges.sparkSession, "edges")
+    edges, moved = passes.store(edges, F.lit(True))
     # Once both steps leave every edge in place, each node points at its component's smallest.
     quiet_steps = 0 if moved else 2
     for step in cycle([_large_star, _small_star]):
         if quiet_steps == 2:
             break
         rewired = step(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, moved = materialize_counting(rewired, F.col("moved"), "edges")
+        edges, moved = passes.store(rewired, F.col("moved"))
         quiet_steps = 0 if moved else quiet_steps + 1
     labelled = nodes.join(edges, F.col("node") == F.col("high"), "left")
     return labelled.select("node", F.coalesce("low", "node").alias("component"))

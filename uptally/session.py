@@ -87,16 +87,26 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     This cuts the lineage, outlives any executor, and tells the optimizer the real size of the
     data, so that it broadcasts the result only when it is in fact small.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_folder(df.sparkSession, label))
 
 
 def materialize_counting(df: DataFrame, condition: Column, label: str) -> tuple[DataFrame, int]:
     """:func:`materialize`, counting the rows that meet a condition while they are written."""
-    counter = Observation()
-    stored = materialize(df.observe(counter, F.count_if(condition).alias("rows")), label)
-    return stored, counter.get["rows"]
+    return Passes(df.sparkSession, label).store(df, condition)
+
+
+class Passes:
+    """Scratch space for an iterative job in which each pass needs only the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, scratch_folder(spark, label))
+
+    def store(self, df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Write a pass in place of the previous one, counting its rows that meet a condition."""
+        counter, folder = Observation(), self._folder.create_temporary(uuid.uuid4().hex)
+        stored = _write_and_read(df.observe(counter, F.count_if(condition).alias("rows")), folder)
+        self._folder.release_older_temporaries()
+        return stored, counter.get["rows"]
 
 
 @contextmanager
@@ -125,3 +135,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def local_frame(spark: SparkSession, **columns: list) -> DataFrame:
     """A frame of job parameters. Its size is known, so Spark can decide to broadcast it."""
     return spark.createDataFrame(pyarrow.table(columns))
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
