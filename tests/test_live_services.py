@@ -13,6 +13,7 @@ from tests.support import column_of, frame, rows_of
 from uptally.community import entries, interest, live, reactions
 from uptally.community.hosted import HostedScorer
 from uptally.errors import RejectedData
+from uptally.functions.urls import with_params
 from uptally.sources import graphql, http
 from uptally.sources.http import HttpClient, Reply
 
@@ -121,7 +122,12 @@ def test_a_live_pass_fills_the_raw_tables(spark, tracked, tmp_path):
             return ok({"hits": [{"story_id": 1, "title": params["query"], "num_comments": 21}]})
         return ok({"hits": [{"objectID": f"1{params['page']}", "comment_text": params["tags"]}]})
 
-    clients = client_of(forge_service, headers=http.bearer_token("made-up")), *[client_of(search_service)] * 2
+    trends = live.InterestService(
+        client_of(search_service),
+        request=lambda keyword, first, _: with_params(F.lit(API), {"keyword": keyword, "start": F.lit(first)}),
+        read=lambda row: (row["date"].cast("date"), row["score"].integer(), row["isPartial"].boolean()),
+    )
+    clients = client_of(forge_service, headers=http.bearer_token("made-up")), client_of(search_service), trends
     live.land_live_pages(tracked, *clients, f"{tmp_path}/pass", str(tmp_path), since="2025-01-01")
     names = ("graphql_pages", "reaction_pages", "repo_events", "story_hits", "comment_hits", "interest_pulls")
     landed = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]

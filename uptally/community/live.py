@@ -5,7 +5,9 @@ table that the loaders read. Use a new ``root`` for each pass; the same one resu
 """
 
 import math
-from datetime import UTC, datetime
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,25 @@ from uptally.sinks.table import Table
 from uptally.sources.http import HttpClient
 
 
+@dataclass(frozen=True)
+class InterestService:
+    """A provider of search interest. There is no common protocol, so the caller describes theirs.
+
+    ``request`` gives the address for a keyword and a first and last day. ``read`` gives the date,
+    score and is-partial flag of one record that ``listing`` finds in the answers.
+    """
+
+    fetcher: Fetcher
+    request: Callable[[Column, date, date], Column]
+    read: Callable[[Json], tuple[Column, Column, Column]]
+    listing: Listing = field(default_factory=Listing)
+
+
 def land_live_pages(
     tracked: DataFrame,
     forge: HttpClient,
     stories: HttpClient,
-    interest: HttpClient,
+    interest: InterestService,
     root: str,
     data_dir: str,
     since: Moment = FIRST_DATE,
@@ -57,8 +73,7 @@ def land_live_pages(
         append("comment_hits", fetch_comment_hits(hits, stories.base_url, stories, f"{root}/comments"))
 
     def land_interest() -> None:
-        service, today = (interest.base_url, interest), datetime.now(UTC)
-        append("interest_pulls", fetch_interest_pulls(tracked, *service, f"{root}/interest", since, today))
+        append("interest_pulls", fetch_interest_pulls(tracked, interest, f"{root}/interest", since, datetime.now(UTC)))
 
     run_together(tracked.sparkSession, land_forge, land_news, land_interest)
 
@@ -120,7 +135,8 @@ def fetch_story_hits(tracked: DataFrame, api_url: str, fetcher: Fetcher, root: s
     """The best-ranked discussed stories about every tracked keyword, as ``story_hits``."""
     # The news site's search parameters.
     params = {"tags": "story", "numericFilters": "num_comments>=1", "hitsPerPage": news.STORIES_PER_SEARCH}
-    searches = _per_keyword(tracked, join_url(F.lit(api_url), F.lit("search")), "query", params)
+    params = {"query": F.col("keyword")} | {name: F.lit(value) for name, value in params.items()}
+    searches = _per_keyword(tracked, with_params(join_url(F.lit(api_url), F.lit("search")), params))
     hit = record()
     return select_records(_fetch(searches, Listing(["hits"]), fetcher, root), "hits").select(
         hit["story_id"].integer().alias("story_id"),
@@ -149,27 +165,24 @@ def fetch_comment_hits(hits: DataFrame, api_url: str, fetcher: Fetcher, root: st
 
 
 def fetch_interest_pulls(
-    tracked: DataFrame, api_url: str, fetcher: Fetcher, root: str, first: Moment, last: Moment
+    tracked: DataFrame, service: InterestService, root: str, first: Moment, last: Moment
 ) -> DataFrame:
-    """Each tracked keyword's search interest over a period, as ``interest_pulls``.
-
-    The service takes ``keyword``, ``start`` and ``end``, and lists ``{date, score, isPartial}``.
-    """
-    pulls = _per_keyword(tracked, F.lit(api_url), "keyword", {"start": day(first), "end": day(last)})
-    return select_records(_fetch(pulls, Listing(), fetcher, root), "$").select(
+    """Each tracked keyword's search interest over a period, as ``interest_pulls``."""
+    pulls = _per_keyword(tracked, service.request(F.col("keyword"), day(first), day(last)))
+    calendar_date, score, is_partial = service.read(record())
+    return select_records(_fetch(pulls, service.listing, service.fetcher, root), *service.listing.data_paths).select(
         F.xxhash64("keyword").alias("comparison_id"),
         F.col("fetched_at").alias("pulled_at"),
-        record()["date"].cast("date").alias("date"),
+        calendar_date.alias("date"),
         F.array("keyword").alias("keywords"),
-        record()["score"].integer().alias(SCORES[0]),
+        score.cast("bigint").alias(SCORES[0]),
         *[F.lit(None).cast("bigint").alias(name) for name in SCORES[1:]],
-        record()["isPartial"].boolean().alias("is_partial"),
+        is_partial.alias("is_partial"),
     )
 
 
-def _per_keyword(tracked: DataFrame, url: Column, param: str, fixed: dict) -> DataFrame:
-    params = {param: F.col("keyword")} | {name: F.lit(value) for name, value in fixed.items()}
-    return tracked.select("keyword").dropna().distinct().withColumn("endpoint", with_params(url, params))
+def _per_keyword(tracked: DataFrame, endpoint: Column) -> DataFrame:
+    return tracked.select("keyword").dropna().distinct().withColumn("endpoint", endpoint)
 
 
 def _fetch(
