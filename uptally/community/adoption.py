@@ -14,6 +14,7 @@ from uptally.functions.calendar import (
     Moment,
     dates_between,
     day,
+    floor_div,
     monday,
     utc_date,
     week_start,
@@ -21,6 +22,7 @@ from uptally.functions.calendar import (
 )
 from uptally.operators.joins import join_on, keep_listed
 from uptally.operators.running import sum_before
+from uptally.session import materialize
 
 
 def adoption_scorecard(
@@ -86,7 +88,9 @@ def news_download_lift(
     """A package's downloads in the ``hours`` before and after each story about it.
 
     A range join would copy a download for every story near it. Instead each story asks for the
-    package's running total at three instants, and both windows are differences of those.
+    package's running total at three instants, and both windows are differences of those. A download
+    only needs its place among those instants, so it is counted at the last one before it in its hour,
+    or at the start of the hour.
     """
     found = hits.where(F.isnotnull("created_at")).join(tracked, F.col("tool_name") == F.col("keyword"))
     stories = found.groupBy("package", "story_id").agg(F.min("created_at").alias("posted_at"))
@@ -94,10 +98,14 @@ def news_download_lift(
     edges = F.array(*[F.timestamp_micros(F.unix_micros("posted_at") + offset) for offset in offsets])
     probes = stories.select("*", F.posexplode(edges).alias("edge", "timestamp"))
 
-    moment = ["package", "timestamp"]
+    moment, hour = ["package", "timestamp"], floor_div(F.unix_micros("timestamp"), MICROS_PER_HOUR)
+    marks = materialize(probes.groupBy("package", hour.alias("hour")).agg(F.collect_set("timestamp").alias("marks")))
+    passed = F.array_max(F.filter("marks", lambda mark: mark <= F.col("timestamp")))
+    counted_at = F.coalesce(passed, F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR))
     downloads = dated(_tracked_downloads(log, tracked)).withColumnRenamed("project", "package")
     timeline = (
-        downloads.select(*moment, F.lit(1).alias("count"))
+        join_on(downloads.withColumn("hour", hour), marks, ["package", "hour"], "left")
+        .select("package", counted_at.alias("timestamp"), F.lit(1).alias("count"))
         .unionByName(probes.select(*moment, F.lit(0).alias("count")))
         .groupBy(moment)
         .agg(F.sum("count").alias("count"))
