@@ -1,12 +1,10 @@
 """Declared schemas of the raw tables, and readers for a folder that holds them."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from uptally.folders import Folder, literal_path
-from uptally.session import configure, parallelism
+from uptally.folders import literal_path
+from uptally.session import configure
 
 # One record of the package index's download log.
 DOWNLOAD = """
@@ -56,11 +54,6 @@ SCHEMAS = {
         fetched_at TIMESTAMP, status INT, body STRING""",
 }
 
-# The tables that hold JSON documents.
-JSON_TABLES = ("download_lines", "graphql_pages", "reaction_pages", "rest_pages")
-SPREAD_FROM_BYTES = 512 * 1024
-SPLITTABLE_BYTES = 8 * 1024 * 1024
-
 
 def download_model() -> StructType:
     """The schema of a download, without the time of its arrival."""
@@ -72,11 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = configure(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    rows = reader.parquet(f"{data_dir}/{name}.parquet")
-    # Compressed JSON is small on disk but slow to parse, so it is worth spreading over all cores.
-    if name in JSON_TABLES and _leaves_cores_idle(Folder(spark, data_dir), f"{name}.parquet"):
-        rows = rows.repartition(parallelism(spark))
-    return rows
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -86,12 +75,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = SCHEMAS.get(name) or spark.read.parquet(pattern, recursiveFileLookup=True).schema
     reader = configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern, recursiveFileLookup=True)
-
-
-def _leaves_cores_idle(folder: Folder, name: str) -> bool:
-    """Whether a table is large enough to matter, but too small to be split among all cores."""
-    tasks = parallelism(folder.spark)
-    entries = list(islice(folder.entries(name), tasks))
-    if len(entries) == tasks or any(is_folder for _, is_folder in entries):
-        return False
-    return SPREAD_FROM_BYTES < folder.size(name) < tasks * SPLITTABLE_BYTES
