@@ -17,7 +17,9 @@ def run(spark, monkeypatch):
     """Runs a query on the given tables, with all others empty."""
 
     def run(query, *columns: str, **tables: list) -> list[tuple]:
-        monkeypatch.setattr(f"{query.__module__}.read_table", lambda _, __, name: frame(spark, name, tables.get(name, [])))
+        monkeypatch.setattr(
+            f"{query.__module__}.read_table", lambda _, __, name: frame(spark, name, tables.get(name, []))
+        )
         return rows_of(query(spark, "unused"), *columns)
 
     return run
@@ -33,7 +35,13 @@ def downloads(counts: dict[int, int], project: str = "alpha", **others) -> list[
 
 
 def pull(day: date, score: int | None, comparison_id: int = 1) -> dict:
-    return {"comparison_id": comparison_id, "pulled_at": at("2025-02-01"), "date": day, "keywords": ["x", "Tool"], "score_2": score}
+    return {
+        "comparison_id": comparison_id,
+        "pulled_at": at("2025-02-01"),
+        "date": day,
+        "keywords": ["x", "Tool"],
+        "score_2": score,
+    }
 
 
 def test_growth_counts_silent_weeks_and_does_not_split_new_year(run):
@@ -54,19 +62,31 @@ def test_rolling_totals_end_after_exactly_seven_and_thirty_days(run):
 
 def test_a_spike_needs_day_28_ten_downloads_and_three_times_the_median(run):
     usual = {1: 9, 8: 3, 15: 5}
-    series = {"exact": usual | {29: 12}, "below": usual | {29: 11}, "early": {1: 1, 28: 50}, "small": {1: 1, 30: 9, 31: 10}}
+    series = {
+        "exact": usual | {29: 12}, "below": usual | {29: 11}, "early": {1: 1, 28: 50}, "small": {1: 1, 30: 9, 31: 10}
+    }
     log = [row for project, counts in series.items() for row in downloads(counts, project)]
-    assert run(analyses.download_spikes, file_downloads=log) == [("exact", january(29), 12, 4.0), ("small", january(31), 10, 0.0)]
+    assert run(analyses.download_spikes, file_downloads=log) == [
+        ("exact", january(29), 12, 4.0), ("small", january(31), 10, 0.0)
+    ]
 
 
 def test_tied_packages_share_a_rank_and_silent_ones_are_listed(run):
     log = [*downloads({1: 2}, "a"), *downloads({31: 2}, "b"), *downloads({9: 1}, "c"), *downloads({32: 9}, "A")]
-    found = run(analyses.tracked_market_share, file_downloads=log, tracked_packages=[{"package": name} for name in "abcd"])
-    assert found == [(january(1), *row) for row in [("a", 2, 0.4, 1), ("b", 2, 0.4, 1), ("c", 1, 0.2, 3), ("d", 0, 0.0, 4)]]
+    found = run(
+        analyses.tracked_market_share, file_downloads=log, tracked_packages=[{"package": name} for name in "abcd"]
+    )
+    assert found == [
+        (january(1), *row) for row in [("a", 2, 0.4, 1), ("b", 2, 0.4, 1), ("c", 1, 0.2, 3), ("d", 0, 0.0, 4)]
+    ]
 
 
 def test_exactly_half_is_no_majority_and_the_early_share_ends_on_day_14(run):
-    log = [*downloads({1: 1, 14: 2}, version="old"), *downloads({1: 1, 14: 1, 15: 1}, version="new"), *downloads({20: 1}, version=None)]
+    log = [
+        *downloads({1: 1, 14: 2}, version="old"),
+        *downloads({1: 1, 14: 1, 15: 1}, version="new"),
+        *downloads({20: 1}, version=None),
+    ]
     expected = [("alpha", "new", january(1), 3, 0.4, 14), ("alpha", "old", january(1), 3, 0.6, 13)]
     assert run(analyses.release_adoption, file_downloads=log) == expected
 
@@ -98,7 +118,9 @@ def test_depth_tells_a_null_platform_from_a_subtotal(run):
 def test_an_unknown_installer_is_a_group_and_an_unknown_flag_is_not_automated(run):
     log = [download(None, None, details={"installer": {"name": "pip"}, "ci": ci}) for ci in (True, False, None)]
     log.append(download(None, None, file={"type": "bdist_wheel"}))
-    assert run(analyses.installer_ci_mix, file_downloads=log) == [(None, None, 1, 0, 1, 0.25), (None, "pip", 3, 1, 0, 0.75)]
+    assert run(analyses.installer_ci_mix, file_downloads=log) == [
+        (None, None, 1, 0, 1, 0.25), (None, "pip", 3, 1, 0, 0.75)
+    ]
 
 
 def star(user: str, moment: str | None = None) -> dict:
@@ -107,7 +129,10 @@ def star(user: str, moment: str | None = None) -> dict:
 
 def test_star_history_fills_months_and_goes_by_the_last_fetch(run):
     first = [star("a", "2024-11-30T23:59:59Z"), star("b", "2024-12-01T00:00:00Z"), star("c", "2024-12-01T00:00:00Z")]
-    pages = [graphql_page(1, first, "stargazers"), graphql_page(2, [star("b", "2025-01-01T00:00:00Z"), star("c")], "stargazers")]
+    pages = [
+        graphql_page(1, first, "stargazers"),
+        graphql_page(2, [star("b", "2025-01-01T00:00:00Z"), star("c")], "stargazers"),
+    ]
     expected = [(date(2024, 11, 1), 1, 1), (date(2024, 12, 1), 0, 1), (january(1), 1, 2)]
     assert run(forge.star_history, "month", "new_stars", "total_stars", graphql_pages=pages) == expected
 
@@ -117,48 +142,84 @@ def test_only_a_complete_later_crawl_shows_that_a_star_is_gone(run):
         listing = graphql_page(2 * number, list(map(star, users)), "stargazers", "end", crawl_id=number)
         return [listing, graphql_page(2 * number + 1, [], "stargazers", crawl_id=number, page_after="end")]
 
-    assert run(forge.withdrawn_stars, "id", graphql_pages=[*crawl(1, "abc"), *crawl(2, "a"), crawl(3, "c")[0]]) == [("b",)]
+    assert run(
+        forge.withdrawn_stars, "id", graphql_pages=[*crawl(1, "abc"), *crawl(2, "a"), crawl(3, "c")[0]]
+    ) == [("b",)]
 
 
 def test_bots_authors_and_earlier_comments_are_no_response_and_an_even_median_is_a_mean(run):
     def post(login: str | None, second: int, *comments: dict, **others) -> dict:
-        return {"author": {"login": login}, "createdAt": f"2025-01-01T00:00:{second}Z", "comments": {"nodes": comments}, **others}
+        return {
+            "author": {"login": login},
+            "createdAt": f"2025-01-01T00:00:{second}Z",
+            "comments": {"nodes": comments},
+            **others,
+        }
 
     threads = [
         post("me", 20, post("x", 19), post("me", 21), post("ci[bot]", 22), post(None, 23), post("x", 25), number=1),
         post(None, 20, post("x", 20), number=2, state="MERGED", closedAt="2025-01-01T00:01:20Z"),
         post("me", 20, number=3),
     ]
-    assert run(forge.issue_first_response, graphql_pages=[graphql_page(1, threads)]) == [("org", "tool", "issues", 3, 2, 1, 2.5, 60.0)]
+    assert run(forge.issue_first_response, graphql_pages=[graphql_page(1, threads)]) == [
+        ("org", "tool", "issues", 3, 2, 1, 2.5, 60.0)
+    ]
 
 
 def test_an_issue_closed_on_monday_at_midnight_was_open_at_the_end_of_the_week(run):
-    times = [("2023-01-01T00:00:00Z", None), ("2025-01-05T23:59:59Z", "2025-01-06T00:00:00Z"), ("2025-01-02T00:00:00Z", "2025-01-01T00:00:00Z")]
+    times = [
+        ("2023-01-01T00:00:00Z", None),
+        ("2025-01-05T23:59:59Z", "2025-01-06T00:00:00Z"),
+        ("2025-01-02T00:00:00Z", "2025-01-01T00:00:00Z"),
+    ]
     issues = [{"number": n, "createdAt": created, "closedAt": closed} for n, (created, closed) in enumerate(times)]
-    found = run(forge.issue_backlog, "week_start_date", "opened", "closed", "open_at_end", graphql_pages=[graphql_page(1, issues)])
+    found = run(
+        forge.issue_backlog,
+        "week_start_date",
+        "opened",
+        "closed",
+        "open_at_end",
+        graphql_pages=[graphql_page(1, issues)],
+    )
     assert len(found) == 28
     assert [row for row in found if row[1:] != (0, 0, 1)] == [(january(-1), 1, 0, 2), (january(6), 0, 1, 1)]
 
 
 def test_retention_counts_calendar_months_and_leaves_out_bots_and_stars(run):
-    acts = [("a", "2024-12-31 23:59"), ("a", "2025-01-01"), ("a", "2025-01-02"), ("b", "2024-12-01"), ("c[bot]", "2024-12-01")]
+    acts = [
+        ("a", "2024-12-31 23:59"),
+        ("a", "2025-01-01"),
+        ("a", "2025-01-02"),
+        ("b", "2024-12-01"),
+        ("c[bot]", "2024-12-01"),
+    ]
     events = [event(n, moment, actor_login=actor) for n, (actor, moment) in enumerate(acts)]
-    events += [event(8, "2025-01-01", actor_login="b", type="WatchEvent"), event(3, "2025-01-01", "2025-02-02", actor_login="b")]
+    events += [
+        event(8, "2025-01-01", actor_login="b", type="WatchEvent"),
+        event(3, "2025-01-01", "2025-02-02", actor_login="b"),
+    ]
     found = run(forge.contributor_retention, repo_events=events)
     assert [row[2:] for row in found] == [(date(2024, 12, 1), 0, 2, 2, 1.0), (date(2024, 12, 1), 1, 1, 2, 0.5)]
 
 
 def test_failed_calls_are_charged_too(run):
     def charged(page_id: int, cost: int, **others) -> dict:
-        return graphql_page(page_id, [], body=json.dumps({"data": {"rateLimit": {"cost": cost, "remaining": 90 - cost}}, **others}))
+        return graphql_page(
+            page_id, [], body=json.dumps({"data": {"rateLimit": {"cost": cost, "remaining": 90 - cost}}, **others})
+        )
 
     pages = [charged(1, 1), charged(1, 1), charged(2, 5, errors=[]), graphql_page(3, [], status=502, body="<html>")]
-    assert run(forge.rate_limit_usage, "calls", "failed_calls", "cost", "lowest_remaining", graphql_pages=pages) == [(3, 2, 6, 85)]
+    assert run(
+        forge.rate_limit_usage, "calls", "failed_calls", "cost", "lowest_remaining", graphql_pages=pages
+    ) == [(3, 2, 6, 85)]
 
 
 def test_comments_without_text_count_but_do_not_dilute_the_mean(run):
     written = [("2025-01-06", "good"), ("2025-01-12", "so-so"), ("2025-01-12", None), ("2025-01-13", None)]
-    comments = [{"comment_id": n, "story_id": 1, "created_at": at(day), "comment_text": text} for n, (day, text) in enumerate(written)]
+    comments = [
+        {"comment_id": n, "story_id": 1, "created_at": at(day), "comment_text": text}
+        for n, (day, text) in enumerate(written)
+    ]
     found = run(signals.keyword_sentiment, story_hits=[{"story_id": 1, "tool_name": "Tool"}] * 2, comment_hits=comments)
     assert found == [("Tool", january(6), 3, 1, 0, 0.5), ("Tool", january(13), 1, 0, 0, None)]
 
@@ -169,7 +230,9 @@ def test_packages_that_share_a_repository_and_keyword_each_get_its_figures(run):
         tracked_packages=[TOOL, TOOL | {"package": "beta"}, {"package": "bare"}],
         file_downloads=downloads({6: 1, 12: 1}),
         repo_events=[*[event(1, "2025-01-06", type="WatchEvent")] * 2, event(2, "2025-01-12 23:59", type="ForkEvent")],
-        story_hits=[{"story_id": 1, "tool_name": name, "created_at": at("2025-01-07")} for name in ("Tool", "Tool", None)],
+        story_hits=[
+            {"story_id": 1, "tool_name": name, "created_at": at("2025-01-07")} for name in ("Tool", "Tool", None)
+        ],
         interest_pulls=[pull(january(6), 10), pull(january(6), 10), pull(january(7), 40), pull(january(8), None)],
     )
     assert len(found) == 3 * 28
@@ -178,15 +241,23 @@ def test_packages_that_share_a_repository_and_keyword_each_get_its_figures(run):
 
 
 def test_interest_that_leads_by_two_days_correlates_at_that_lag(run):
-    pulls = [pull(january(1), 10), pull(january(2), 5), pull(january(2), 30, 2), pull(january(3), 20), pull(january(4), None)]
+    pulls = [
+        pull(january(1), 10), pull(january(2), 5), pull(january(2), 30, 2), pull(january(3), 20), pull(january(4), None)
+    ]
     tables = {"tracked_packages": [TOOL, {"package": "bare"}], "file_downloads": downloads({3: 1, 4: 3, 5: 2})}
-    found = run(signals.interest_download_correlation, "lag_days", "pairs", "correlation", interest_pulls=pulls, **tables)
+    found = run(
+        signals.interest_download_correlation, "lag_days", "pairs", "correlation", interest_pulls=pulls, **tables
+    )
     assert (found[2], found[5], len(found)) == ((2, 3, pytest.approx(1)), (5, 3, None), 8)
 
 
 def test_pulls_are_scaled_by_the_cells_shared_with_the_one_just_before(run):
     scores = [{1: 100, 2: 50}, {2: 25, 3: 100}, {}, {3: 50, 4: 25}, {1: None, 2: 0, 5: 0}, {5: 9, 6: 3}]
-    pulls = [pull(january(day), score) | {"pulled_at": at(f"2025-02-0{n}")} for n, own in enumerate(scores, 1) for day, score in own.items()]
+    pulls = [
+        pull(january(day), score) | {"pulled_at": at(f"2025-02-0{n}")}
+        for n, own in enumerate(scores, 1)
+        for day, score in own.items()
+    ]
     found = run(signals.stitch_search_interest, "date", "segment", "popularity", interest_pulls=pulls)
     assert [row[1] for row in found] == [1, 2, 1, 1, 3, 3]
     assert [row[2] for row in found] == pytest.approx([50, 0, 100, 50, 100, 100 / 3])

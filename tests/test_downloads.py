@@ -130,7 +130,9 @@ def test_a_repair_reloads_only_the_days_that_lost_rows_and_records_them_once(spa
     stopped(job, before_commit_of=landed)
     job()
     job()
-    assert rows_of(repairs.read(), "download_date", "before", "after") == [(date(2024, 9, 2), 1, 2), (date(2024, 9, 3), 0, 1)]
+    assert rows_of(repairs.read(), "download_date", "before", "after") == [
+        (date(2024, 9, 2), 1, 2), (date(2024, 9, 3), 0, 1)
+    ]
     found = rows_of(landed.read().select("package", F.day("timestamp"), "run_no"))
     assert found == [("alpha", 2, 2), ("alpha", 2, 2), ("alpha", 3, 2), ("alpha", 5, 1), ("beta", 2, 1)]
 

@@ -147,7 +147,11 @@ def test_each_event_type_gets_its_own_columns_and_children_once(spark, tmp_path,
 
     first = (1, "Push", {"pushSize": 1, "commits": [{"by": {"name": "n", "more": {}}}, "x", None]}), (2, None, [1])
     stopped(lambda: load(*first), before_commit_of=store.table("Push"))
-    load((1, "Push", {"again": 1}), (3, "Push", {"pushSize": 1.0, "new": True, "commits": []}), (4, None, {"pushSize": "a"}))
+    load(
+        (1, "Push", {"again": 1}),
+        (3, "Push", {"pushSize": 1.0, "new": True, "commits": []}),
+        (4, None, {"pushSize": "a"}),
+    )
     assert rows_of(typed_events.payload_columns(store)) == [
         ("Push", "new", "bool", 2, 1, 1),
         ("Push", "pushSize", "double", 2, 2, 1),
@@ -162,7 +166,9 @@ def test_each_event_type_gets_its_own_columns_and_children_once(spark, tmp_path,
 
 
 def test_keys_counts_and_flags_of_another_type_are_not_coerced(pages):
-    entries = [{"number": 1, "title": "real", "closed": 7, "comments": {"totalCount": "3"}}, {"number": 1.9}, {"number": "2"}]
+    entries = [
+        {"number": 1, "title": "real", "closed": 7, "comments": {"totalCount": "3"}}, {"number": 1.9}, {"number": "2"}
+    ]
     found = RESOURCES["issues"].current(pages(graphql_page(1, entries)))
     assert rows_of(found, "number", "title", "closed", "comments_total_count") == [(1, "real", None, 0)]
 
@@ -225,7 +231,9 @@ def test_many_different_heavy_users_make_few_candidates_and_the_same_communities
 
     monkeypatch.setattr(overlap, "_groups_meeting", lambda hubs: candidates.append(meet(hubs)) or candidates[0])
     rows = [("org", name, user) for name, users in audiences.items() for user in users]
-    found = ecosystems.repository_communities(frame(spark, "repository_owner STRING, repository_name STRING, id STRING", rows), 5, 10)
+    found = ecosystems.repository_communities(
+        frame(spark, "repository_owner STRING, repository_name STRING, id STRING", rows), 5, 10
+    )
     assert rows_of(found, "repository_name", "community_name") == [(name, min(group)) for name, group in groups.items()]
     every_pair = sum(sum(user in users for users in audiences.values()) ** 2 for user in heavy)
     assert max(map(len, groups.values())) > 1 and candidates[0].count() < every_pair / 100

@@ -66,7 +66,9 @@ def test_counts_close_a_day_after_their_day_ends(spark, deliver, table, tmp_path
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 3])
-def test_hours_count_punctual_rows_in_any_order_and_set_the_others_aside(spark, deliver, table, tmp_path, files_per_batch):
+def test_hours_count_punctual_rows_in_any_order_and_set_the_others_aside(
+    spark, deliver, table, tmp_path, files_per_batch
+):
     files = [
         [download("2099-01-01", arrived="2024-09-09"), download("2024-09-09"), download(None)],
         [download("2024-09-09 00:59"), download("2024-09-01 10:05", arrived="2024-09-02 11:00")],

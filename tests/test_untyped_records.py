@@ -97,7 +97,9 @@ def test_keys_beyond_the_budget_overflow_and_lose_no_value(raw, table, monkeypat
     lines.load_inferred(raw(*records), table("inferred"))
     for stored in (table(), table("inferred")):
         rows = stored.read().drop("line_id", "arrived_at").orderBy("usual").toArrow().to_pylist()
-        merged = [json.loads(row.pop("overflow") or "{}") | {k: v for k, v in row.items() if v is not None} for row in rows]
+        merged = [
+            json.loads(row.pop("overflow") or "{}") | {k: v for k, v in row.items() if v is not None} for row in rows
+        ]
         assert merged == records and len(rows[0]) == 5
 
 

@@ -58,10 +58,11 @@ def stitch(pulls: DataFrame) -> DataFrame:
     latest pull, and each segment peaks at 100. The windows hold one row per pull.
     """
     cell = ["comparison_id", "tool", "date"]
-    cells = readings(pulls).dropna(subset=["popularity"]).groupBy(*cell, "pulled_at").agg(F.max("popularity").alias("score"))
+    scored = readings(pulls).dropna(subset=["popularity"])
+    cells = scored.groupBy(*cell, "pulled_at").agg(F.max("popularity").alias("score"))
     in_time = Window.partitionBy(cell).orderBy("pulled_at")
-    neighbours = {"before": F.lag(F.struct("pulled_at", "score")).over(in_time), "is_latest": F.lead("score").over(in_time).isNull()}
-    cells = materialize(cells.withColumns(neighbours), "cells")
+    before, is_latest = F.lag(F.struct("pulled_at", "score")).over(in_time), F.lead("score").over(in_time).isNull()
+    cells = materialize(cells.withColumns({"before": before, "is_latest": is_latest}), "cells")
 
     # A pull's cells are summed by the pull that had them last, and only the one just before it counts.
     sums = F.sum(F.col("score").cast("double")).alias("own"), F.sum(F.col("before.score").cast("double")).alias("other")

@@ -52,7 +52,9 @@ def load_typed_events(polls: DataFrame, store: TypedEventStore, max_nesting: int
     """
     _flatten_pending(store, max_nesting)
     new = first_sightings(polls)
-    store.raw.append(without_keys_of(new, store.raw.read().where(within_ids(polls)), ["id"]) if store.raw.exists else new)
+    if store.raw.exists:
+        new = without_keys_of(new, store.raw.read().where(within_ids(polls)), ["id"])
+    store.raw.append(new)
     _flatten_pending(store, max_nesting)
 
 
@@ -107,8 +109,8 @@ def _cells(store: TypedEventStore, route: str) -> Iterator[DataFrame]:
     """For each of a type's tables, a row for every cell of its payload columns."""
     state = store.table(route).state
     layout = [Field(tuple(path), name, kind) for path, name, kind in state["layout"]]
-    stored_names = {(): route}
-    for path, name, _ in sorted((field for field in layout if field.type == "table"), key=lambda field: len(field.path)):
+    stored_names, arrays = {(): route}, [field for field in layout if field.type == "table"]
+    for path, name, _ in sorted(arrays, key=lambda field: len(field.path)):
         stored_names[*path, None] = PATH_SEPARATOR.join([stored_names[table_of(path)], name])
     for table, stored_name in stored_names.items():
         own = [f for f in layout if table_of(f.path) == table and f.type not in ("table", "overflow")]

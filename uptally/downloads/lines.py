@@ -104,7 +104,12 @@ def _objects_and_rejects(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFram
 
 
 def _append_both(
-    objects: DataFrame, rejects: DataFrame, target: Table, malformed: Table, hints: Mapping[str, str] | None, state: State
+    objects: DataFrame,
+    rejects: DataFrame,
+    target: Table,
+    malformed: Table,
+    hints: Mapping[str, str] | None,
+    state: State,
 ) -> None:
     layout = infer_layout(objects, 0, hints, target.state.get("layout", ()))
     run_together(

@@ -323,7 +323,8 @@ WITH RECURSIVE {EVENTS}, nodes AS (
            depth + (key IS NOT NULL)::INT, part
     FROM (SELECT *, unnest(json_keys(node)) AS key,
                  unnest(if(json_type(node) = 'OBJECT', json_extract(node, '$.*'), json_extract(node, '$[*]'))) AS part
-          FROM nodes WHERE depth <= 2 AND (json_type(node) = 'OBJECT' OR json_type(node) = 'ARRAY' AND name IS NOT NULL))
+          FROM nodes
+          WHERE depth <= 2 AND (json_type(node) = 'OBJECT' OR json_type(node) = 'ARRAY' AND name IS NOT NULL))
 ), cells AS (
     SELECT table_name, coalesce(name, 'value') AS column_name, node ->> '$' AS value,
            CASE WHEN json_type(node) = 'VARCHAR' THEN 'text' WHEN json_type(node) = 'BOOLEAN' THEN 'bool'

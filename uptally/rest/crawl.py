@@ -105,14 +105,15 @@ def crawl(
     if landed.exists:
         wanted, visited = wanted.unionByName(_follow_ups(landed.read())), landed.read().select(REQUEST)
     while max_waves is None or landed.version < max_waves:
-        before = landed.version
-        requests, count = materialize_counting(without_keys_of(wanted, visited, REQUEST).distinct(), F.lit(True), "requests")
+        before, wanted = landed.version, without_keys_of(wanted, visited, REQUEST)
+        requests, count = materialize_counting(wanted.distinct(), F.lit(True), "requests")
         if before and not count:
             return
         if before:
             # Only listings that go on can loop, so a wave carries their tokens and no longer reads older pages.
             visited = materialize(visited.join(requests, "endpoint", "left_semi"), "visited")
-        landed.append(listing.inspect(join_on(fetcher(listing.address(requests), listing), visited, REQUEST, "left_anti")))
+        responses = fetcher(listing.address(requests), listing)
+        landed.append(listing.inspect(join_on(responses, visited, REQUEST, "left_anti")))
         wave = landed.read_since(before)
         wanted, visited = _follow_ups(wave), visited.unionByName(wave.select(REQUEST))
 

@@ -207,7 +207,8 @@ def _from_marks(resource: Resource, requests: DataFrame, target: Table) -> DataF
 
 def _whole_listings(pages: DataFrame) -> DataFrame:
     """The pages of the listings in which every request was answered, numbered in ``step``."""
-    ordered = follow_chains(pages.select(*REQUEST, "next_token"), ["endpoint"], "page_token", "next_token", F.isnull("page_token"))
+    links = pages.select(*REQUEST, "next_token")
+    ordered = follow_chains(links, ["endpoint"], "page_token", "next_token", F.isnull("page_token"))
     whole = ordered.join(pages.where(F.col("state").isin(*UNANSWERED)), "endpoint", "left_anti")
     return join_on(pages, whole.select(*REQUEST, "step"), REQUEST)
 
@@ -216,8 +217,8 @@ def _past_marks(resource: Resource, rows: DataFrame, target: Table) -> DataFrame
     """A service may ignore the cursor's parameters, so they are applied to the records as well."""
     cursor, position = resource.cursor, F.col(resource.cursor.column)
     mark, end = F.col("_mark") if "_mark" in rows.columns else F.lit(None), F.lit(cursor.end)
-    outside = (position < mark) | (position >= end) if cursor.direction == "rising" else (position > mark) | (position <= end)
-    rows = rows.where(~outside.eqNullSafe(True)).drop("_mark")
+    outside = {"rising": (position < mark) | (position >= end), "falling": (position > mark) | (position <= end)}
+    rows = rows.where(~outside[cursor.direction].eqNullSafe(True)).drop("_mark")
     # Nothing stored lies beyond its listing's mark, so only records at the mark can match.
     return without_keys_of(rows, target.read(), list({"_listing", *_required(resource)})) if target.exists else rows
 
