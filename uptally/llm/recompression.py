@@ -1,6 +1,6 @@
 """Recompression of word sequences, and the anchors that it gives to windows.
 
-See Jeż, "Recompression: a simple and powerful technique for word equations" (2016). Each round
+See Jeż, "Recompression: a simple and powerful technique for word equations" (2016). Each phase
 replaces runs of a symbol, and then pairs of a left and a right symbol, by new symbols. A symbol's
 name is a hash of what it replaces, and one bit of that name says whether it is left or right. So all
 tasks give the same names and make the same choices without exchanging a dictionary.
@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A round lengthens symbols by about a third, so after ten their contexts outgrow any usual window.
-ROUNDS = 10
+# A phase lengthens symbols by about a third, so after ten their contexts outgrow any usual window.
+PHASES = 10
 # The windows of one anchor are the bits of a 64-bit integer.
 MAX_REACH = 63
 
@@ -36,10 +36,10 @@ class Symbols(NamedTuple):
 
 
 def parse(words: np.ndarray) -> Symbols:
-    """All symbols that the rounds make of a sequence of 64-bit word names, by round and then position."""
+    """All symbols that the phases make of a sequence of 64-bit word names, by phase and then position."""
     at = np.arange(len(words), dtype=np.int32)
     symbols, made = Symbols(words, at, at + 1, at, at + 1), []
-    for number in range(ROUNDS):
+    for number in range(PHASES):
         symbols, runs = _name_runs(symbols, words)
         symbols, pairs = _name_pairs(symbols, number)
         made += [runs, pairs]
