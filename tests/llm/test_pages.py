@@ -28,6 +28,9 @@ EXTRACTS = {
     f"<body class=sidebar><div class='page has-sidebar'><p>{ONE}</p><aside>{CHATTER}</aside></div>": ONE,
     f"<div>{MENU}</div><div><h2>Title here</h2><p>{ONE}</p><p>{TWO}</p></div>"
     f"<div>{MENU}</div><div>Contact us</div>": f"Title here {ONE} {TWO}",
+    f"<div>{prose(4, 20)}</div><div>\n<p>{ONE}</p><ul><li>{TWO}</ul>\n</div>"
+    + f"<div><p>{prose(5, 25)}</p></div>" * 4: f"{ONE} {TWO}",
+    f"<a href=#x>Skip</a><div class=sidebar-left><div id=story>{ONE}</div></div>": ONE,
     f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<tr><td>{MENU}</table>": f"{ONE} {TWO}",
     f"<form><nav>{MENU}<article>{ONE}<p hidden>no</p>": ONE,
     f"<p>{ONE}</p></div></b><a href='cut off": ONE,

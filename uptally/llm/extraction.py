@@ -17,7 +17,7 @@ from uptally.llm.markup import ARTICLE, FURNITURE, INLINE, INSET, PLAIN, Token,
 from uptally.llm.rows import sample_keys, text_of
 from uptally.llm.tasks import vectorized
 
-TAG_COST = 4.0
+TAG_COST = 20.0
 # The expectation below weighs as much as this many labelled tokens.
 PRIOR_TOKENS = 20
 # The zone of unmarked tokens on a page that marks an article somewhere else.
@@ -25,6 +25,9 @@ OUTSIDE = "outside"
 SHOWN = (ARTICLE, PLAIN)
 UNMARKED = {ARTICLE: PLAIN, INSET: FURNITURE}
 PROSE_TAGS = INLINE | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
+CONTAINERS = frozenset("div section table td".split())
+# The name of a container's tag that has no text beside it. Those part a page's regions, not its paragraphs.
+LAYOUT = "#layout"
 COUNTS = "array<struct<is_word boolean, zone string, name string, inside bigint, total bigint>>"
 
 Kind = tuple[bool, str, str]
@@ -130,10 +133,15 @@ def _labels(tokens: list[Token], content: set[str]) -> list[bool]:
 
 def _kinds(tokens: list[Token]) -> list[tuple[Kind, int]]:
     """Each token's kind and size: one for a tag, and its number of words for a text."""
-    marked = any(zone == ARTICLE and text and not text.isspace() for _, zone, text in tokens)
+    sizes, names = [len(text.split()) if text else 1 for _, _, text in tokens], [token.name for token in tokens]
+    solid = [place for place, size in enumerate(sizes) if size]
+    for before, place, after in zip(solid, solid[1:], solid[2:]):
+        if names[place] in CONTAINERS and not any(tokens[n].text or names[n] in INLINE for n in (before, after)):
+            names[place] = LAYOUT
+    marked = any(tokens[place].zone == ARTICLE and tokens[place].text for place in solid)
     return [
-        ((text is not None, OUTSIDE if marked and zone == PLAIN else zone, name), len(text.split()) if text else 1)
-        for name, zone, text in tokens
+        ((text is not None, OUTSIDE if marked and zone == PLAIN else zone, name), size)
+        for (_, zone, text), name, size in zip(tokens, names, sizes)
     ]
 
 
@@ -146,7 +154,7 @@ def _expected_share(is_word: bool, zone: str, name: str) -> float:
     if zone == PLAIN and is_word:
         return 0.1 if name == "a" else 0.8
     if zone == PLAIN:
-        return 0.95 if name in PROSE_TAGS else 0.5
+        return 0.99 if name in PROSE_TAGS else 0.01 if name == LAYOUT else 0.9
     if zone == INSET:
-        return 0.001 if is_word else 0.999
-    return {ARTICLE: 0.999, OUTSIDE: 0.05, FURNITURE: 0.001}[zone]
+        return 0.001 if is_word else 0.9999
+    return {ARTICLE: 0.9999, OUTSIDE: 0.05, FURNITURE: 0.001}[zone]

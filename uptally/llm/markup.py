@@ -52,7 +52,8 @@ class Token(NamedTuple):
 def scan(html: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and whatever else is never shown."""
     tokens = list(_scan(html, rescue=False))
-    if not any(zone == ARTICLE or zone == PLAIN and text and text.strip() for _, zone, text in tokens):
+    prose = (text.strip() for name, zone, text in tokens if text and zone == PLAIN and name != "a")
+    if not any(token.zone == ARTICLE for token in tokens) and not any(prose):
         # An unclosed menu or a form around the whole page may have swallowed the article.
         return list(_scan(html, rescue=True))
     return tokens
