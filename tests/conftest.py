@@ -22,6 +22,9 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
         # Far from UTC and with daylight saving, so that no result can depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

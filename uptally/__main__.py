@@ -3,16 +3,16 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from uptally.plans.catalog import available_queries, database_jobs
 from uptally.session import get_spark
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> None:
     """Run the query that the arguments name, and show or write its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(queries or available_queries() | database_jobs()).parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
     result = query(get_spark(), **options)
     if output:
@@ -21,10 +21,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="uptally", description="Run a ready-made query.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in (available_queries() | database_jobs()).items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)

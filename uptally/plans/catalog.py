@@ -11,15 +11,16 @@ from uptally.plans import accounts, analyses, databases, forge, landing, lines,
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries over a folder of raw tables."""
-    return _public_functions(reports, landing, analyses, lines, forge, signals, rest, accounts, streams)
+    return public_functions(reports, landing, analyses, lines, forge, signals, rest, accounts, streams)
 
 
 def database_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that take a JDBC address instead."""
-    return _public_functions(databases)
+    return public_functions(databases)
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that the modules define, by name."""
     return {
         name: function
         for module in modules
