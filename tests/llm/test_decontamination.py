@@ -58,6 +58,7 @@ def test_short_items_case_punctuation_and_odd_rows(spark):
     assert rows_of(flagged.where("contaminated"), "doc_id", "overlaps.item_id") == expected
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, clean))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(leaked + clean)
+    assert flag_contaminated(docs.limit(0), benchmark).collect() == []
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import pages, prose
 from tests.support import frame, rows_of
+from uptally.__main__ import main
 from uptally.llm import queries
+from uptally.llm.__main__ import QUERIES
 from uptally.llm.extraction import best_region, fit_weights, label_by_landmarks, main_text
 from uptally.llm.language import fit_text_model, identify_languages
 
@@ -71,12 +73,13 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
     assert (untaught, taught) == (f"{prose(50, 30)} {prose(-50, 8)}", prose(50, 30))
 
 
-def test_the_query_gives_each_page_its_article(spark, data_dir, duck):
+def test_the_command_line_gives_each_page_its_article(spark, data_dir, duck, tmp_path):
     expected = []
     for page_id, url, page in duck.sql("FROM pages ORDER BY 1").fetchall():
         text = " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
         expected.append((page_id, url, text, len(text)))
-    assert rows_of(queries.page_texts(spark, data_dir)) == expected
+    main(["page_texts", data_dir, "--output", f"{tmp_path}/texts"], QUERIES)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/texts")) == expected
 
 
 def test_markup_and_address_decide_only_where_the_text_cannot(spark, text_model):
@@ -111,6 +114,7 @@ def test_languages_without_pages_or_without_a_model(spark, text_model):
     untrained = fit_text_model(frame(spark, "lang STRING, text STRING", []))
     assert rows_of(identify_languages(rows, untrained), "language", "confidence") == [("und", 0.0)]
     assert fit_weights(label_by_landmarks(rows.limit(0))) == {}
+    assert rows.limit(0).select(main_text({})).collect() == []
 
 
 def test_the_text_model_alone_agrees_with_what_real_pages_declare(spark, data_dir):

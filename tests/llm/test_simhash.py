@@ -78,3 +78,7 @@ def test_the_query_equals_brute_force(spark, data_dir, duck):
         for n, bits, least in zip(ids, fingerprints, groups_by_brute_force(fingerprints))
     ]
     assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == expected
+
+
+def test_no_documents_make_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).collect() == []
