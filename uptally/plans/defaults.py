@@ -1,8 +1,8 @@
 """The reporting period and the addresses that the ready-made queries use unless told otherwise."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from uptally.downloads.watchlist import Packages
+from uptally.downloads.watchlist import Packages, watch_list
 from uptally.session import scratch_folder
 from uptally.sources.tables import read_table
 
@@ -21,6 +21,6 @@ def store_folder(spark: SparkSession, store: str | None) -> str:
     return store or scratch_folder(spark, "store")
 
 
-def packages_or_tracked(spark: SparkSession, data_dir: str, packages: Packages | None) -> Packages:
+def packages_or_tracked(spark: SparkSession, data_dir: str, packages: Packages | None) -> DataFrame:
     """The given packages, or all that are on the watch list."""
-    return read_table(spark, data_dir, "tracked_packages") if packages is None else packages
+    return watch_list(spark, read_table(spark, data_dir, "tracked_packages") if packages is None else packages)

@@ -161,5 +161,5 @@ def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_and_packages(
     spark: SparkSession, data_dir: str, packages: Packages | None = None
-) -> tuple[DataFrame, Packages]:
+) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "file_downloads"), packages_or_tracked(spark, data_dir, packages)

@@ -51,6 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
         defaults |= {
             "spark.sql.shuffle.partitions": str(parallelism(spark)),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         }
