@@ -13,6 +13,7 @@ from xxhash import xxh32_intdigest
 
 from uptally.llm.tasks import from_raw_bytes, lists, raw_bytes, store, vectorized
 from uptally.llm.words import Words
+from uptally.operators.joins import with_group_values
 
 STEM_LENGTHS = (4, 5, 6, 8)
 # Ends a stem. No word holds white space, so a stem never equals a word.
@@ -97,7 +98,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Keep about one of each family of near copies, or all rare words of a much copied text would stand out."""
     marks = sample.select("doc_id", F.explode(vectorized(_least_shingles, "array<bigint>", "text")).alias("mark"))
-    marks = marks.withColumn("first", F.min("doc_id").over(Window.partitionBy("mark")))
+    marks = with_group_values(store(marks, "marks"), ["mark"], first=F.min("doc_id"))
     copies = store(marks.where(F.col("doc_id") != F.col("first")).select("doc_id").distinct(), "copies")
     return sample.join(F.broadcast(copies), "doc_id", "left_anti")
 
