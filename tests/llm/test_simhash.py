@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 from uptally.llm import queries
 from uptally.llm.simhash import Grids, keep_one_per_group, near_duplicates, spanning_links
 
@@ -56,7 +56,8 @@ def test_more_fingerprints_get_finer_grids():
     assert chosen[0].kept / chosen[0].blocks < chosen[1].kept / chosen[1].blocks
 
 
-def test_odd_rows_link_by_their_texts_and_one_of_each_group_stays(spark):
+def test_odd_rows_link_by_their_texts_and_one_of_each_group_stays(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     long = prose(7, 3_000)
     docs = documents(
         spark, [(5, long), (3, long.upper() + " more"), (None, long), (8, "Two Words"), (9, "two\twords"), *odd_rows()]
@@ -66,7 +67,7 @@ def test_odd_rows_link_by_their_texts_and_one_of_each_group_stays(spark):
         *[(1000, 1000), (1001, 1000), (1002, 1000), (1003, 1003), (1004, 1004), *[(1005, 1005)] * 3],
     ]
     kept = keep_one_per_group(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "hashpartitioning(cast(" not in final_plan(kept)
     assert rows_of(kept, "doc_id", "copy") == [(n, "extra") for n in (None, None, 3, 8, 1000, 1003, 1004, 1005, 1005)]
 
 

@@ -91,7 +91,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
     chosen = _members(docs, shingle, distance).groupBy("group").agg(F.min(ranked)["document"].alias(key))
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(docs.drop("text")["*"])))
-    single = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
+    # With the very same key type on both sides, the join reuses the window's shuffle of the texts.
+    keyed = docs.withColumn(key, document_key().cast(chosen.schema[key].dataType))
+    single = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
     return single.join(chosen, single[key] == chosen[key], "left_semi").drop(key, copy)
 
 
