@@ -21,6 +21,7 @@ from uptally.llm.rows import document_key, spare_name, text_of
 from uptally.llm.tasks import map_batches, store, vectorized
 from uptally.operators.components import connected_components
 from uptally.operators.joins import join_on
+from uptally.session import parallelism
 
 SEED = 42
 AXES = 32
@@ -29,6 +30,7 @@ LOW_BITS = 0x5555_5555_5555_5555
 AXIS_COLLISION = 3 / 8
 # About this many comparisons inside a task cost as much as shuffling one row.
 COMPARISONS_PER_ROW = 100
+ENTRIES_PER_TASK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,18 @@ class Grids:
         fine = [Grids(blocks, blocks - distance, False) for blocks in range(2 * distance + 1, AXES + 1)]
         return [Grids(distance // 2 + 1, 1, distance > 0), *fine]
 
+    @property
+    def axes(self) -> float:
+        return AXES * self.kept / self.blocks
+
+    @property
+    def entries(self) -> float:
+        """The cells that a point enters on average. Three in four coordinates can take a step down."""
+        return comb(self.blocks, self.kept) * (1 + 0.75 * self.axes * self.neighbours)
+
     def cost(self, points: int) -> float:
         """The expected work per point, in shuffled rows."""
-        axes = AXES * self.kept / self.blocks
-        rows = comb(self.blocks, self.kept) * (1 + 0.75 * axes * self.neighbours)
-        return rows * (1 + points * AXIS_COLLISION**axes / COMPARISONS_PER_ROW)
+        return self.entries * (1 + points * AXIS_COLLISION**self.axes / COMPARISONS_PER_ROW)
 
     def masks(self) -> list[int]:
         """For each grid, the bits of its axes as a signed 64-bit integer."""
@@ -108,9 +117,11 @@ def spanning_links(
     """
     if not 0 <= distance < 64:
         raise ValueError("distance must be between 0 and 63 bits")
-    if grids is None:
-        grids = min(Grids.choices(distance), key=partial(Grids.cost, points=fingerprints.count()))
-    entries = _grid_entries(fingerprints, grids)
+    points = fingerprints.count()
+    grids = grids or min(Grids.choices(distance), key=lambda family: family.cost(points))
+    # Fingerprints are tiny on disk and multiply here, so their files say nothing about the tasks needed.
+    tasks = max(parallelism(fingerprints.sparkSession), int(points * grids.entries / ENTRIES_PER_TASK))
+    entries = _grid_entries(fingerprints.repartition(tasks, "fingerprint"), grids)
     parts = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     crowded = store(parts.where(F.col("parts") > 1), "crowded-cells")
 
