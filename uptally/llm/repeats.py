@@ -11,7 +11,6 @@ Each count keeps the location of what it saw once, and whatever is not proven un
 nothing is joined on a repeated passage, and a frequent one collapses on the map side.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -26,6 +25,7 @@ from uptally.llm.rows import document_key, join_by_document, spare_name, text_of
 from uptally.llm.tasks import lists, store, structs, vectorized
 
 ANCHORS = "array<struct<name bigint, copies bigint, first int, bits bigint>>"
+RUNS = "array<struct<first int, end int>>"
 PASSAGES = "array<struct<first int, passage string>>"
 WINDOWS = "array<struct<high bigint, low bigint>>"
 CUT = "struct<text string, n_words bigint, n_removed bigint, spans array<struct<start int, length int>>>"
@@ -77,9 +77,10 @@ def _count(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _seen_once(rows: DataFrame, *keys: str) -> DataFrame:
-    """For each document, the ``unique`` windows: those whose key occurs nowhere else."""
+    """For each document, the runs of its ``unique`` windows: those whose key occurs nowhere else."""
     once = _count(rows, *keys).where(F.col("copies") == 1)
-    return once.groupBy("document").agg(F.collect_list(F.struct("first", "bits")).alias("unique"))
+    gathered = once.groupBy("document").agg(F.collect_list(F.struct("first", "bits")).alias("windows"))
+    return gathered.select("document", vectorized(_merged_runs, RUNS, "windows").alias("unique"))
 
 
 def _anchors(texts: pa.Array, window: int) -> pa.Array:
@@ -103,7 +104,7 @@ def _anchors(texts: pa.Array, window: int) -> pa.Array:
 
 def _passages(texts: pa.Array, unique: pa.Array, window: int) -> pa.Array:
     counts, firsts, passages = [], [], []
-    for text, proven in _with_unique_starts(texts, unique):
+    for text, proven in zip(texts.cast(pa.binary()).to_pylist(), unique.to_pylist()):
         words = text.split()
         runs = _other_windows(len(words), proven, window)
         counts.append(len(runs))
@@ -125,7 +126,7 @@ def _window_hashes(passages: pa.Array, window: int) -> pa.Array:
 
 def _cut(texts: pa.Array, unique: pa.Array, window: int) -> pa.Array:
     results = []
-    for text, proven in _with_unique_starts(texts, unique):
+    for text, proven in zip(texts.cast(pa.binary()).to_pylist(), unique.to_pylist()):
         starts, ends = _word_bounds(text)
         spans: list[list[int]] = []
         for first, end in _other_windows(len(starts), proven, window):
@@ -145,23 +146,24 @@ def _cut(texts: pa.Array, unique: pa.Array, window: int) -> pa.Array:
     return pa.array(results, pa.struct(fields))
 
 
-def _with_unique_starts(texts: pa.Array, unique: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
-    """Each text with the positions of its windows that are known to be unique."""
-    first, bits = (field.to_numpy() for field in unique.flatten().flatten())
-    ends = np.cumsum(unique.value_lengths().fill_null(0).to_numpy())
-    for text, (start, end) in zip(texts.cast(pa.binary()).to_pylist(), pairwise([0, *ends])):
+def _merged_runs(windows: pa.Array) -> pa.Array:
+    """Turn each document's ``(first, bits)`` into ranges of consecutive windows, of which there are few."""
+    first, bits = (field.to_numpy() for field in windows.flatten().flatten())
+    firsts, ends = [], []
+    for start, end in pairwise([0, *np.cumsum(windows.value_lengths().to_numpy())]):
         flags = np.flatnonzero(np.unpackbits(bits[start:end].view(np.uint8), bitorder="little").view(bool))
-        yield text, first[start:end][flags >> 6] + (flags & 63)
+        places = np.sort(first[start:end][flags >> 6] + (flags & 63)).astype(np.int32)
+        gaps = places[1:] - places[:-1] > 1
+        firsts.append(places[np.append(True, gaps)])
+        ends.append(places[np.append(gaps, True)] + 1)
+    return lists(list(map(len, firsts)), structs(first=np.concatenate(firsts), end=np.concatenate(ends)))
 
 
-def _other_windows(size: int, unique: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """The word ranges covered by runs of consecutive windows that are not among the ``unique`` ones."""
+def _other_windows(size: int, unique: list[dict] | None, window: int) -> list[tuple[int, int]]:
+    """The word ranges that the windows between the ``unique`` runs cover."""
     count = size - window + 1
-    if count <= len(unique):
-        return []
-    gaps = np.concatenate([[-1], np.sort(unique), [count]])
-    opens = np.flatnonzero(np.diff(gaps) > 1)
-    return list(zip((gaps[opens] + 1).tolist(), (gaps[opens + 1] + window - 1).tolist()))
+    runs = [(0, 0), *sorted((run["first"], run["end"]) for run in unique or ()), (count, count)]
+    return [(end, first + window - 1) for (_, end), (first, _) in pairwise(runs) if end < first]
 
 
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
