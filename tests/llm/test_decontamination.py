@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import column_of, final_plan, frame, rows_of
-from uptally.llm import queries
+from uptally.llm import decontamination, queries
 from uptally.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contaminated
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -29,8 +29,8 @@ def overlaps_by_brute_force(texts: list[str], items: list[str]) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("seeds_per_pass", [100_000, 100])
-def test_overlaps_equal_brute_force_wherever_words_are_replaced(spark, seeds_per_pass):
+@pytest.mark.parametrize("broadcast_seeds", [100_000, 100])
+def test_overlaps_equal_brute_force_wherever_words_are_replaced(spark, broadcast_seeds):
     dice, items = random.Random(0), [prose(1, 13), prose(2, 50), "a b " * 10]
     choices = [*combinations(range(13), 2), *dice.sample(list(combinations(range(13), 3)), 30)]
     texts = [" ".join("zzz" if n in gone else word for n, word in enumerate(items[0].split())) for gone in choices]
@@ -39,11 +39,30 @@ def test_overlaps_equal_brute_force_wherever_words_are_replaced(spark, seeds_per
         texts.append(f"{prose(10 + n, n % 5)} {' '.join(edited)} {prose(99 + n, n % 3)}")
     texts.append(" ".join(dice.choices(["a b", "a b", "a b", "a"], k=40)))
     found = find_overlaps(
-        documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))), seeds_per_pass=seeds_per_pass
+        documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))), broadcast_seeds=broadcast_seeds
     )
     assert rows_of(found) == overlaps_by_brute_force(texts, items)
 
 
+@pytest.mark.parametrize("slots", [1, decontamination.SIEVE_SLOTS])
+def test_a_large_benchmark_takes_one_scan_and_a_full_sieve_loses_nothing(spark, settings, monkeypatch, slots):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(decontamination, "SIEVE_SLOTS", slots)
+    items = [prose(n, 30) for n in range(1, 20)]
+    texts = [items[0], f"{prose(50, 3)} {items[1]}", f"{prose(51, 40)} {items[2]} {prose(52, 40)}", prose(53, 99)]
+    found = find_overlaps(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))), broadcast_seeds=10)
+    assert rows_of(found) == overlaps_by_brute_force(texts, items)
+    plan = final_plan(found)
+    assert len(re.findall(r"\*\(\d+\) BroadcastHashJoin \[pmod\(seed", plan)) == plan.count("SortMergeJoin") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_long_runs_of_one_word_are_not_paired_position_by_position(spark):
+    zeros = "0 " * 50_000
+    found = find_overlaps(documents(spark, [zeros]), frame(spark, ITEMS, [(7, zeros)]))
+    assert rows_of(found) == [(0, 7, 0, 50_000, 50_000 - 12, 0)]
+
+
 def test_short_items_case_punctuation_and_odd_rows(spark):
     long, short = prose(1, 20), "uno dos tres cuatro cinco seis siete ÑU nueve"
     benchmark = frame(

@@ -6,20 +6,21 @@ survive replaced words. Equal hashes in a document and a benchmark item are hits
 around each hit are then compared one by one.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.llm.rows import document_key, join_by_document, spare_name, text_of
 from uptally.llm.tasks import store
-from uptally.operators.joins import union_by_name
 
-# A seed takes about 300 bytes, so one broadcast stays near 150 MB.
-SEEDS_PER_PASS = 500_000
+# A seed takes about 300 bytes and a slot of the sieve about 35, so either broadcast stays near 150 MB.
+BROADCAST_SEEDS = 500_000
+SIEVE_SLOTS = 1 << 22
+SIEVE_BITS_PER_SEED = 5
 
 
 def _hashed_places(mask: str) -> list[int]:
@@ -45,6 +46,8 @@ class Overlap:
     def __post_init__(self):
         if not min(map(len, self.masks)) <= self.shortest_item <= self.window:
             raise ValueError("the shortest item must hold a mask and fit into the window")
+        if self.lead + self.window > 64:
+            raise ValueError("the windows around a hit must not span more than 64 words")
         placements = [
             {shift + place for place in _hashed_places(mask)}
             for mask in self.masks
@@ -61,7 +64,7 @@ class Overlap:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), seeds_per_pass: int = SEEDS_PER_PASS
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), broadcast_seeds: int = BROADCAST_SEEDS
 ) -> DataFrame:
     """A row for each document and benchmark item (``item_id``, ``text``) that overlap.
 
@@ -70,10 +73,10 @@ def find_overlaps(
     any one. Null and empty texts overlap nothing, null ids are reported as they are, and repeated
     rows of either table are reported once.
 
-    The benchmark's seeds are broadcast, about ``seeds_per_pass`` at a time. The corpus is scanned
-    once for each such block and is never shuffled.
+    The corpus is scanned once, whatever the size of the benchmark. Up to ``broadcast_seeds`` seeds are
+    broadcast. Beyond that, a sieve of fixed size is, and the corpus seeds that pass it are shuffled.
     """
-    found = _overlaps(docs, benchmark, overlap, seeds_per_pass)
+    found = _overlaps(docs, benchmark, overlap, broadcast_seeds)
     return found.select("document.doc_id", "item_id", "first_word", "end_word", "windows", "substitutions")
 
 
@@ -81,7 +84,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """Every document, with ``contaminated`` and its ``overlaps`` as :func:`find_overlaps` describes them."""
     name = spare_name(docs, "found")
     details = F.struct("item_id", "first_word", "end_word", "windows", "substitutions")
-    found = _overlaps(docs, benchmark, overlap, SEEDS_PER_PASS)
+    found = _overlaps(docs, benchmark, overlap, BROADCAST_SEEDS)
     found = found.groupBy("document").agg(F.sort_array(F.collect_list(details)).alias(name))
     results = {"contaminated": F.isnotnull(name), "overlaps": F.coalesce(F.col(name), F.array())}
     return join_by_document(docs, store(found, "contaminated"), "left").withColumns(results).drop(name)
@@ -89,27 +92,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs`` that overlap no benchmark item, unchanged."""
-    found = _overlaps(docs, benchmark, overlap, SEEDS_PER_PASS).select("document").distinct()
+    # Without their ids, items that share a passage, such as a task's instructions, search for it as one.
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
+    found = _windows(docs, unnamed, overlap, BROADCAST_SEEDS).select("document").distinct()
     return join_by_document(docs, store(found, "contaminated"), "left_anti")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, seeds_per_pass: int) -> DataFrame:
-    items = benchmark.select("item_id", "text").distinct().select("item_id", _word_hashes().alias("words"))
-    items = items.where(F.size("words") >= overlap.shortest_item)
-    around = F.array(*[F.get("words", F.col("at") + shift) for shift in range(-overlap.lead, overlap.window)])
-    seeds = _seeds(items, overlap).select(
-        "seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_size"), around.alias("around")
-    )
-    seeds = store(seeds, "seeds")
-    passes = max(1, -(-seeds.count() // seeds_per_pass))
-    block = F.pmod(F.xxhash64(*seeds.columns), F.lit(passes))
-
-    corpus = _seeds(docs.select(document_key().alias("document"), _word_hashes().alias("words")), overlap)
-    windows = union_by_name(
-        store(_verify(corpus.join(F.broadcast(seeds.where(block == number)), "seed"), overlap), "overlaps")
-        for number in range(passes)
-    )
-    return windows.groupBy("document", "item_id").agg(
+def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_seeds: int) -> DataFrame:
+    return _windows(docs, benchmark, overlap, broadcast_seeds).groupBy("document", "item_id").agg(
         F.min("start").alias("first_word"),
         F.max("end").alias("end_word"),
         F.count_distinct("start").alias("windows"),
@@ -117,6 +107,44 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, seeds_per
     )
 
 
+def _windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_seeds: int) -> DataFrame:
+    """The overlapping windows of the documents, each once for every hit inside it."""
+    seeds = store(_item_seeds(benchmark, overlap), "seeds")
+    corpus = _seeds(docs.select(document_key().alias("document"), _word_hashes().alias("words")), overlap)
+    if seeds.count() <= broadcast_seeds:
+        return _verify(corpus.join(F.broadcast(seeds), "seed"), F.col("at"), overlap)
+    # Only the words that a window around the seed can reach are shuffled with it.
+    lead = F.least("at", F.lit(overlap.lead))
+    nearby = F.slice("words", F.col("at") - lead + 1, lead + overlap.window)
+    return _verify(_sieved(corpus, seeds).withColumn("words", nearby).join(seeds, "seed"), lead, overlap)
+
+
+def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item's seeds with the words ``around`` them. A stretch that an item repeats counts once."""
+    items = benchmark.select("item_id", "text").distinct().select("item_id", _word_hashes().alias("words"))
+    items = items.where(F.size("words") >= overlap.shortest_item)
+    at, size = F.col("at"), F.size("words")
+    seeds = _seeds(items, overlap).select(
+        "seed",
+        "item_id",
+        F.array(*[F.get("words", at + shift) for shift in range(-overlap.lead, overlap.window)]).alias("around"),
+        F.least(at, F.lit(overlap.lead)).alias("room_before"),
+        F.least(size - at, F.lit(overlap.window)).alias("room_after"),
+        F.least(size, F.lit(overlap.window)).alias("length"),
+    )
+    return seeds.distinct()
+
+
+def _sieved(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rows whose seed may be among ``seeds``, by a Bloom filter with all bits of a seed in one slot."""
+    slot, one = F.pmod("seed", F.lit(SIEVE_SLOTS)), F.lit(1).cast("long")
+    places = (F.shiftright("seed", 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(SIEVE_BITS_PER_SEED))
+    bits = _any_bits(F.call_function("shiftleft", one, place) for place in places)
+    sieve = seeds.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return corpus.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _word_hashes() -> Column:
     words = F.array_remove(F.split(F.lower(text_of()), r"[^\p{L}\p{M}\p{N}]+"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -135,18 +163,28 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return positions.select("*", F.explode(F.array(*seeds)).alias("seed")).where(F.isnotnull("seed"))
 
 
-def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows around the hits that lie inside both texts and differ in few enough words."""
-    shifted = hits.withColumn("back", F.explode(F.lit(list(range(overlap.lead + 1)))))
-    back, length = F.col("back"), F.least("item_size", F.lit(overlap.window))
-    start, item_start = F.col("at") - back, F.col("item_at") - back
-    inside = start.between(0, F.size("words") - length) & item_start.between(0, F.col("item_size") - length)
+def _verify(hits: DataFrame, hit_index: Column, overlap: Overlap) -> DataFrame:
+    """The windows around the hits that differ in few enough words. A hit lies at ``hit_index`` of its ``words``."""
+
+    def mismatch(place: int) -> Column:
+        same = F.get("words", hit_index + (place - overlap.lead)).eqNullSafe(F.get("around", place))
+        return F.shiftleft((~same).cast("long"), place)
 
-    def differs(place: int) -> Column:
-        same = F.get("words", start + place).eqNullSafe(F.get("around", overlap.lead + place - back))
-        return ((length > place) & ~same).cast("int")
+    # Behind a generator, the words are compared once for all of a hit's windows, and in a method of
+    # their own. Generated as one method with the rest, that code is too long for the JVM to compile.
+    mismatches = _any_bits(map(mismatch, range(overlap.lead + overlap.window)))
+    compared = hits.withColumn("mismatches", F.explode(F.array(mismatches)))
+    shifted = compared.withColumn("back", F.explode(F.lit(list(range(overlap.lead + 1)))))
 
-    replaced = reduce(add, map(differs, range(overlap.window)))
+    back, length = F.col("back"), F.col("length")
+    before, after = F.least(hit_index, "room_before"), F.least(F.size("words") - hit_index, "room_after")
+    replaced = F.expr(f"bit_count(shiftleft(shiftrightunsigned(mismatches, {overlap.lead} - back), 64 - length))")
     allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(0)
+    start = F.col("at") - back
     columns = start.alias("start"), (start + length).alias("end"), replaced.alias("substitutions")
-    return shifted.where(inside & (replaced <= allowed)).select("document", "item_id", *columns).distinct()
+    found = shifted.where(back.between(length - after, before) & (replaced <= allowed))
+    return found.select("document", "item_id", *columns)
+
+
+def _any_bits(values: Iterable[Column]) -> Column:
+    return reduce(lambda some, more: some.bitwiseOR(more), values)
