@@ -36,6 +36,19 @@ EXTRACTS = {
     f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<tr><td>{MENU}</table>": f"{ONE} {TWO}",
     f"<form><nav>{MENU}<article>{ONE}<p hidden>no</p>": ONE,
     f"<p>{ONE}</p></div></b><a href='cut off": ONE,
+    f"<header><h1>Site</h1></header><article><header><h1><a href=/>Title</a></h1><p>By Ann</p></header>"
+    f"<p>{ONE}</p></article>": f"Title {ONE}",
+    f"<main><article><h1>Title</h1><p>{ONE}</p></article><div>{MENU}<p>{CHATTER}</p></div></main>": f"Title {ONE}",
+    f"<article><h2>Teaser</h2><p>{TWO}</p></article><article><h1>Title</h1><p>{ONE}</p></article>": f"Title {ONE}",
+    f"<article><h1>Title</h1><p>{ONE}</p><article><p>{CHATTER}</p></article></article>": f"Title {ONE}",
+    f"<article><h1>Title</h1><article><p>{ONE}</p></article></article>": f"Title {ONE}",
+    f"<article><h1>Title</h1></article><div class=story><p>{ONE}</p></div>": f"Title {ONE}",
+    f"<div><p>{ONE}</p></div><div><h3>12 Kommentare</h3><p>{CHATTER}</p><p>{CHATTER}</p></div>": ONE,
+    f"<main><p>{ONE}</p><div><div><h2>Comments <span>(1)</span></h2></div><p>{CHATTER}</p></div></main>": ONE,
+    f"<div><p>{ONE}</p></div>" + f"<div><div><a href=/ann>Ann</a> wrote:</div><p>{CHATTER}</p></div>" * 3: ONE,
+    f"<main><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></main>": f"{ONE} Comments {TWO}",
+    f"<main><p>{ONE}</p><blockquote><p>Ann wrote:</p><p>{TWO}</p></blockquote></main>": f"{ONE} Ann wrote: {TWO}",
+    f"<p>{TWO}</p><main><h1>Title</h1><div><h4>3 comments</h4><p>{ONE}</p></div></main>": f"Title 3 comments {ONE}",
     "<div>" * 20_000 + f"{CHATTER} " * 100: " ".join([CHATTER] * 100),
 }
 

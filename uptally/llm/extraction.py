@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.llm.markup import ARTICLE, FURNITURE, INLINE, INSET, PLAIN, Token, block_texts, numbered_blocks, scan
+from uptally.llm.markup import ARTICLE, FURNITURE, INLINE, INSET, PLAIN, Token, block_texts, numbered_blocks
+from uptally.llm.outline import HEADINGS, SHOWN, UNMARKED, read_page
 from uptally.llm.rows import sample_keys, text_of
 from uptally.llm.tasks import vectorized
 
@@ -22,9 +23,7 @@ TAG_COST = 20.0
 PRIOR_TOKENS = 20
 # The zone of unmarked tokens on a page that marks an article somewhere else.
 OUTSIDE = "outside"
-SHOWN = (ARTICLE, PLAIN)
-UNMARKED = {ARTICLE: PLAIN, INSET: FURNITURE}
-PROSE_TAGS = INLINE | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
+PROSE_TAGS = INLINE | HEADINGS | frozenset("blockquote br p pre".split())
 CONTAINERS = frozenset("div section table td".split())
 # The name of a container's tag that has no text beside it. Those part a page's regions, not its paragraphs.
 LAYOUT = "#layout"
@@ -85,21 +84,21 @@ def _extract(pages: pa.Array, weights: dict[Kind, float]) -> pa.Array:
 
     texts = []
     for html in pages.to_pylist():
-        tokens = scan(html)
+        tokens = read_page(html)
         region = best_region(size * weight(kind) for kind, size in _kinds(tokens))
         texts.append(" ".join(block_texts(tokens[region], SHOWN).values()))
     return pa.array(texts, pa.string())
 
 
 def _marked_blocks(pages: pa.Array) -> pa.Array:
-    blocks = [list(block_texts(scan(html), (ARTICLE,)).values()) for html in pages.to_pylist()]
+    blocks = [list(block_texts(read_page(html), (ARTICLE,)).values()) for html in pages.to_pylist()]
     return pa.array(blocks, pa.list_(pa.string()))
 
 
 def _count_kinds(pages: pa.Array, contents: pa.Array) -> pa.Array:
     rows = []
     for html, content in zip(pages.to_pylist(), contents.to_pylist()):
-        tokens, inside, total = scan(html), Counter(), Counter()
+        tokens, inside, total = read_page(html), Counter(), Counter()
         labels = _labels(tokens, set(content or ()))
         # Seen again with its article unmarked, a page also teaches about those that mark none.
         unmarked = [token._replace(zone=UNMARKED.get(token.zone, token.zone)) for token in tokens]
@@ -133,7 +132,7 @@ def _labels(tokens: list[Token], content: set[str]) -> list[bool]:
 
 def _kinds(tokens: list[Token]) -> list[tuple[Kind, int]]:
     """Each token's kind and size: one for a tag, and its number of words for a text."""
-    sizes, names = [len(text.split()) if text else 1 for _, _, text in tokens], [token.name for token in tokens]
+    sizes, names = [len(text.split()) if text else 1 for _, _, text, _ in tokens], [token.name for token in tokens]
     solid = [place for place, size in enumerate(sizes) if size]
     for before, place, after in zip(solid, solid[1:], solid[2:]):
         if names[place] in CONTAINERS and not any(tokens[n].text or names[n] in INLINE for n in (before, after)):
@@ -141,7 +140,7 @@ def _kinds(tokens: list[Token]) -> list[tuple[Kind, int]]:
     marked = any(tokens[place].zone == ARTICLE and tokens[place].text for place in solid)
     return [
         ((text is not None, OUTSIDE if marked and zone == PLAIN else zone, name), size)
-        for (_, zone, text), name, size in zip(tokens, names, sizes)
+        for (_, zone, text, _), name, size in zip(tokens, names, sizes)
     ]
 
 

@@ -42,17 +42,21 @@ _QUALIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 
 
 class Token(NamedTuple):
-    """A tag, or the ``text`` between two tags. Text is named after its block, or ``a`` inside a link."""
+    """A tag, or the ``text`` between two tags. Text is named after its block, or ``a`` inside a link.
+
+    ``depth`` counts the elements that are open after the token.
+    """
 
     name: str
     zone: str
     text: str | None
+    depth: int
 
 
 def scan(html: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and whatever else is never shown."""
     tokens = list(_scan(html, rescue=False))
-    prose = (text.strip() for name, zone, text in tokens if text and zone == PLAIN and name != "a")
+    prose = (text.strip() for name, zone, text, _ in tokens if text and zone == PLAIN and name != "a")
     if not any(token.zone == ARTICLE for token in tokens) and not any(prose):
         # An unclosed menu or a form around the whole page may have swallowed the article.
         return list(_scan(html, rescue=True))
@@ -70,7 +74,7 @@ def numbered_blocks(tokens: list[Token]) -> Iterator[tuple[int, Token]]:
 def block_texts(tokens: list[Token], zones: tuple[str, ...]) -> dict[int, str]:
     """The text that each block has in the given zones, with its white space collapsed."""
     parts: dict[int, list[str]] = {}
-    for number, (_, zone, text) in numbered_blocks(tokens):
+    for number, (_, zone, text, _) in numbered_blocks(tokens):
         if text and zone in zones:
             parts.setdefault(number, []).append(text)
     texts = {number: " ".join("".join(texts).split()) for number, texts in parts.items()}
@@ -83,7 +87,7 @@ def _scan(html: str, rescue: bool) -> Iterator[Token]:
         found = _MARKUP.search(html, at)
         _, zone, block = stack[-1]
         if text := html[at : found.start() if found else None]:
-            yield Token(block, zone, unescape(text))
+            yield Token(block, zone, unescape(text), len(stack) - 1)
         if not found:
             return
         at, (closing, name, attributes) = found.end(), found.groups()
@@ -106,7 +110,7 @@ def _scan(html: str, rescue: bool) -> Iterator[Token]:
             zone = _zone(name, _purpose(name, attributes), zone, rescue)
             stack.append((name, zone, block if block == "a" or name in INLINE and name != "a" else name))
             opened[name] += 1
-        yield Token(name, zone, None)
+        yield Token(name, zone, None, len(stack) - 1)
 
 
 def _zone(name: str, purpose: str, outer: str, rescue: bool) -> str:
