@@ -51,15 +51,19 @@ def market_share(log: DataFrame, tracked: DataFrame) -> DataFrame:
     counts = materialize(by_month.count(), "months")
     months = counts.agg(F.collect_set("month")).scalar()
     every_month = packages.withColumn("months", months).select("package", F.explode("months").alias("month"))
+    listed = every_month.join(counts, ["month", "package"], "left")
+    listed = listed.select("month", "package", F.zeroifnull("count").alias("downloads"))
 
-    downloads, rivals = F.zeroifnull("count"), Window.partitionBy("month")
-    return every_month.join(counts, ["month", "package"], "left").select(
+    # Only a month's distinct counts are ranked: n downloads make at most about the root of 2n of them.
+    downloads, rivals = F.col("downloads"), Window.partitionBy("month")
+    ahead = rivals.orderBy(downloads.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = listed.groupBy("month", downloads).count().select(
         "month",
-        "package",
-        downloads.alias("downloads"),
-        (downloads / F.sum(downloads).over(rivals)).alias("share"),
-        F.rank().over(rivals.orderBy(downloads.desc())).alias("month_rank"),
+        downloads,
+        (downloads / F.sum(downloads * F.col("count")).over(rivals)).alias("share"),
+        (F.zeroifnull(F.sum("count").over(ahead)) + 1).cast("int").alias("month_rank"),
     )
+    return join_on(listed, ranks, ["month", "downloads"])
 
 
 def release_adoption(log: DataFrame, early_days: int = 14) -> DataFrame:
