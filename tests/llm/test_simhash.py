@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import final_plan, frame, rows_of
 from uptally.llm import queries
-from uptally.llm.simhash import Grids, keep_one_per_group, near_duplicates, spanning_links
+from uptally.llm.simhash import Grids, _flood, keep_one_per_group, near_duplicates, spanning_links
 
 
 def plain_simhash(text: str | None) -> int:
@@ -51,6 +51,26 @@ def test_a_dense_group_does_not_yield_all_its_links(spark):
     assert 2**12 - 1 <= links < 2**12 * 298 / 2 / 10
 
 
+@pytest.mark.parametrize("tile_rows", [300, 32_768])
+def test_crowded_cells_give_the_groups_of_brute_force(spark, tile_rows):
+    dice = np.random.default_rng(0)
+    # The first grid's axes hardly vary, so its cells hold hundreds of residents and visitors.
+    varying = np.where(np.arange(64) // 2 % 2, 0.2, 0.03)
+    flips = np.packbits(dice.random((2_500, 64)) < varying, bitorder="little").view("<i8")
+    values = np.unique(flips ^ 0x1234_5678_9ABC_DEF1).tolist()
+    place, points = {value: n for n, value in enumerate(values)}, frame(spark, "fingerprint BIGINT", list(zip(values)))
+    links = {(place[one], place[other]) for one, other in rows_of(spanning_links(points, tile_rows=tile_rows))}
+    expected = groups_by_brute_force(values)
+    assert merged(len(values), links) == expected and 100 < len(set(expected)) < len(values) - 500
+
+
+def test_flooding_a_dense_tile_compares_few_of_its_pairs(monkeypatch):
+    bits, compared, count_bits = np.arange(2**14, dtype=np.uint64), [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda values: compared.append(values.size) or count_bits(values))
+    assert not _flood(bits, bits, len(bits), 3).any()
+    assert sum(compared) < len(bits) ** 2 / 2 / 10
+
+
 def test_more_fingerprints_get_finer_grids():
     chosen = [min(Grids.choices(3), key=lambda grids: grids.cost(points)) for points in (10**5, 10**10)]
     assert chosen[0].kept / chosen[0].blocks < chosen[1].kept / chosen[1].blocks

@@ -31,6 +31,8 @@ AXIS_COLLISION = 3 / 8
 # About this many comparisons inside a task cost as much as shuffling one row.
 COMPARISONS_PER_ROW = 100
 ENTRIES_PER_TASK = 10_000_000
+# Tiles up to this size are swept side by side. Larger ones are flooded, so many comparisons at a time.
+SWEPT_ROWS, FLOOD_COMPARISONS = 256, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,13 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
 
 
 def spanning_links(
-    fingerprints: DataFrame, distance: int = 3, grids: Grids | None = None, tile_rows: int = 512
+    fingerprints: DataFrame, distance: int = 3, grids: Grids | None = None, tile_rows: int = 32_768
 ) -> DataFrame:
     """Verified links ``(node, other)`` that connect distinct fingerprints just as all links would.
 
     Without ``grids``, the cheapest family for the number of fingerprints is used; all give the same
-    groups. A cell with more than ``tile_rows`` entries is cut into tiles for different tasks, and a
-    task returns a spanning forest of what it verified, so a dense group never yields all its pairs.
+    groups. A cell with more than ``tile_rows`` entries is cut into tiles for different tasks. A task
+    returns a spanning forest, and in a large tile it never compares what it has already connected.
     """
     if not 0 <= distance < 64:
         raise ValueError("distance must be between 0 and 63 bits")
@@ -122,14 +124,7 @@ def spanning_links(
     # Fingerprints are tiny on disk and multiply here, so their files say nothing about the tasks needed.
     tasks = max(parallelism(fingerprints.sparkSession), int(points * grids.entries / ENTRIES_PER_TASK))
     entries = _grid_entries(fingerprints.repartition(tasks, "fingerprint"), grids)
-    parts = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = store(parts.where(F.col("parts") > 1), "crowded-cells")
-
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other_part")
-    tiled = entries.join(crowded, "cell", "left").withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile")
-    tiled = tiled.select(tile, "home", "fingerprint").repartition("tile").sortWithinPartitions("tile", F.desc("home"))
+    tiled = _tiled(entries, tile_rows).repartition("tile").sortWithinPartitions("tile", F.desc("home"))
     tiled = tiled.withColumn("point", _point(F.col("fingerprint")))
     return map_batches(tiled, partial(_link_tiles, distance=distance), "node bigint, other bigint")
 
@@ -173,6 +168,27 @@ def _grid_entries(fingerprints: DataFrame, grids: Grids) -> DataFrame:
     return placed.where(tops.bitwiseAND(step) == step).select(cell, (step == 0).alias("home"), "fingerprint")
 
 
+def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Each entry in its ``tile``, which is its whole cell unless that is crowded.
+
+    The residents and the visitors of a crowded cell are each cut into parts, and a tile pairs a part
+    of the residents with any part. Visitors need not meet each other, so they are copied less often.
+    """
+    home = F.col("home")
+    sizes = entries.groupBy("cell").agg(F.count_if(home).alias("residents"), F.count_if(~home).alias("visitors"))
+    parts = [F.ceil(F.col(kind) / tile_rows).alias(kind) for kind in ("residents", "visitors")]
+    crowded = sizes.where(F.col("residents") + F.col("visitors") > tile_rows).select("cell", *parts)
+
+    residents, visitors = F.coalesce("residents", F.lit(1)), F.zeroifnull("visitors")
+    spread, other = F.xxhash64("fingerprint"), F.col("other_part")
+    own = F.when(home, F.pmod(spread, residents)).when(visitors > 0, residents + F.pmod(spread, visitors)).otherwise(0)
+    partners = F.when(home, residents + visitors).otherwise(residents)
+    tiled = entries.join(store(crowded, "crowded-cells"), "cell", "left").where(partners > 0)
+    tiled = tiled.withColumn("other_part", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
+    return tiled.select(tile.alias("tile"), "home", "fingerprint")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Search sorted tiles, holding back the last one of each batch because it may go on in the next."""
     held = []
@@ -189,20 +205,48 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa
 def _forest(entries: pa.RecordBatch, distance: int) -> pa.RecordBatch:
     tiles, points, bits = (entries[name].to_numpy() for name in ("tile", "point", "fingerprint"))
     points, unsigned = points.view(np.uint64), bits.view(np.uint64)
-    ends = np.searchsorted(tiles, tiles, "right")
+    home = entries["home"].to_numpy(zero_copy_only=False)
+    starts, ends = np.searchsorted(tiles, tiles), np.searchsorted(tiles, tiles, "right")
     nodes, node = np.unique(bits, return_inverse=True)
-    root = np.arange(len(nodes))
+    root, large = np.arange(len(nodes)), ends - starts > SWEPT_ROWS
     # Residents come first in a tile, so looking ahead from each meets every other entry once.
-    homes, ahead = np.flatnonzero(entries["home"].to_numpy(zero_copy_only=False)), 1
+    homes, ahead = np.flatnonzero(home & ~large), 1
     while len(homes := homes[homes + ahead < ends[homes]]):
         near = homes[np.bitwise_count(points[homes] ^ points[homes + ahead]) <= distance]
         linked = near[np.bitwise_count(unsigned[near] ^ unsigned[near + ahead]) <= distance]
         _unite(root, node[linked], node[linked + ahead])
         ahead += 1
+    source = np.arange(len(node))
+    for start in np.unique(starts[home & large]):
+        tile = slice(start, ends[start])
+        source[tile] = start + _flood(points[tile], unsigned[tile], np.count_nonzero(home[tile]), distance)
+    _unite(root, node, node[source])
     joined = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch({"node": nodes[joined], "other": nodes[root[joined]]})
 
 
+def _flood(points: np.ndarray, bits: np.ndarray, residents: int, distance: int) -> np.ndarray:
+    """For each entry of a tile, the resident from which links first reached it, or else itself.
+
+    A reached entry is compared only with those that are still left. The denser a tile is, the
+    sooner these run out, so many links make the search shorter and not longer.
+    """
+    source, left, left_points = np.arange(len(bits)), np.arange(len(bits)), points
+    while len(left) and left[0] < residents:
+        origin, reached, left, left_points = left[0], left[:1], left[1:], left_points[1:]
+        while len(reached) and len(left):
+            size = FLOOD_COMPARISONS // len(left) + 1
+            block, reached = reached[:size], reached[size:]
+            width = len(left) if block.min() < residents else np.searchsorted(left, residents)
+            near = np.flatnonzero(np.bitwise_count(points[block, None] ^ left_points[:width]) <= distance)
+            one, other = np.divmod(near, width)
+            if len(linked := other[np.bitwise_count(bits[block[one]] ^ bits[left[other]]) <= distance]):
+                stays = np.ones(len(left), bool)
+                stays[linked], source[left[linked]] = False, origin
+                reached, left, left_points = np.append(left[~stays], reached), left[stays], left_points[stays]
+    return source
+
+
 def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Merge the sets of each pair, leaving every node pointing straight at its set's least node."""
     while (root[one] != root[other]).any():
