@@ -26,6 +26,7 @@ from uptally.llm.tasks import map_batches, matrix_rows, raw_bytes, store, vector
 from uptally.operators.joins import join_on
 
 BUCKET_BITS = 16
+BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 LEVELS = ("suffix", "domain", "host")
 # How often a declared language is taken to be right before any page has been counted.
@@ -161,21 +162,22 @@ def _declared() -> Column:
     return F.coalesce(root, _part("html", rf"(?i)<meta\b(?=[^>]*content-language)[^>]*?\scontent{subtag}"))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the trigrams around each letter byte, and the offsets that delimit the texts in them."""
-    data, offsets = raw_bytes(pc.binary_join_element_wise(texts.fill_null("").cast(pa.string()), "", " "))
-    folded = np.append(np.uint8(32), _FOLD.take(data)).astype(np.uint32)
-    grams = folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]
-    letters = np.flatnonzero(folded[1:-1] != 32)
-    return grams[letters] * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS), np.searchsorted(letters, offsets)
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the buckets of the trigrams around each letter byte, and the offsets of the texts in them."""
+    data, offsets = raw_bytes(pc.binary_join_element_wise("", texts.fill_null("").cast(pa.string()), "", " "))
+    for start in range(0, len(data) - 2, BLOCK_BYTES):
+        folded = _FOLD.take(data[start : start + BLOCK_BYTES + 2]).astype(np.uint32)
+        grams = folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]
+        letters = np.flatnonzero(folded[1:-1] != 32)
+        yield grams[letters] * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS), np.searchsorted(letters, offsets - start)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
-            buckets, _ = _trigrams(batch["text"].filter(pc.equal(batch["language"], language)))
-            counts[language] = counts.get(language, 0) + np.bincount(buckets, minlength=1 << BUCKET_BITS)
+            for buckets, _ in _trigrams(batch["text"].filter(pc.equal(batch["language"], language))):
+                counts[language] = counts.get(language, 0) + np.bincount(buckets, minlength=1 << BUCKET_BITS)
     for language, count in counts.items():
         seen = np.flatnonzero(count).astype(np.int32)
         yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "count": count[seen]})
@@ -183,14 +185,16 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _likelihoods(texts: pa.Array, model: TextModel) -> pa.Array:
     """Each text's likelihoods, scaled to add up to 1, or all 0 for a text without letters."""
-    buckets, offsets = _trigrams(texts)
-    sizes = np.diff(offsets)
-    votes, filled = np.zeros((len(texts), len(model.languages))), sizes > 0
+    sums, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
+    for buckets, offsets in _trigrams(texts):
+        sizes += np.diff(offsets)
+        rows = np.flatnonzero(np.diff(offsets))
+        for language, chances in enumerate(model.log_chances):
+            sums[rows, language] += np.add.reduceat(chances[buckets], offsets[rows], dtype=np.float64)
+    votes, filled = np.zeros_like(sums), sizes > 0
     if model.languages and filled.any():
-        starts = offsets[:-1][filled]
-        sums = [np.add.reduceat(chances[buckets], starts, dtype=np.float64) for chances in model.log_chances]
         # Trigrams overlap and words recur, so n trigrams are worth far fewer than n independent ones.
-        tempered = np.column_stack(sums) / np.sqrt(sizes[filled, None])
+        tempered = sums[filled] / np.sqrt(sizes[filled, None])
         weights = np.exp(tempered - tempered.max(axis=1, keepdims=True))
         votes[filled] = weights / weights.sum(axis=1, keepdims=True)
     return matrix_rows(votes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from uptally.llm.tasks import from_raw_bytes, lists, raw_bytes, store, vectorized
-from uptally.llm.words import Words
+from uptally.llm.words import Words, shingle_blocks
 from uptally.operators.joins import with_group_values
 
 STEM_LENGTHS = (4, 5, 6, 8)
@@ -106,9 +106,9 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _least_shingles(texts: pa.Array) -> pa.Array:
     marks = []
     for text in texts.cast(pa.binary()).to_pylist():
-        words = text.split()
-        shingles = list(map(b" ".join, zip(*(words[shift:] for shift in range(5))))) or [text]
-        marks.append([min(map(xxh32_intdigest, shingles, repeat(seed))) for seed in range(2)])
+        blocks = (list(shingles) or [text] for shingles in shingle_blocks(text, 5))
+        least = [[min(map(xxh32_intdigest, shingles, repeat(seed))) for seed in range(2)] for shingles in blocks]
+        marks.append([min(hashes) for hashes in zip(*least)])
     return pa.array(marks, pa.list_(pa.int64()))
 
 

@@ -12,7 +12,7 @@ nothing is joined on a repeated passage, and a frequent one collapses on the map
 """
 
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,14 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from uptally.llm.recompression import window_anchors
 from uptally.llm.rows import document_key, join_by_document, spare_name, text_of
 from uptally.llm.tasks import lists, store, structs, vectorized
+from uptally.llm.words import word_blocks
 
 ANCHORS = "array<struct<name bigint, copies bigint, first int, bits bigint>>"
 RUNS = "array<struct<first int, end int>>"
 PASSAGES = "array<struct<first int, passage string>>"
 WINDOWS = "array<struct<high bigint, low bigint>>"
 CUT = "struct<text string, n_words bigint, n_removed bigint, spans array<struct<start int, length int>>>"
+WINDOWS_PER_PARSE = 1 << 18
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -84,15 +86,18 @@ def _seen_once(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _anchors(texts: pa.Array, window: int) -> pa.Array:
-    split = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
-    sizes = np.array([len(words) for words in split])
-    ends = np.cumsum(sizes)
-    starts = np.flatnonzero(np.arange(ends[-1]) + window <= np.repeat(ends, sizes))
-    name = first = bits = starts
-    if len(starts):
-        # An anchor depends on its window alone, so the texts can be parsed end to end.
-        words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, ends[-1])
-        name, first, bits = window_anchors(words, starts, window)
+    named = [_word_names(text) for text in texts.cast(pa.binary()).to_pylist()]
+    words, sizes = np.concatenate(named), np.array([len(names) for names in named])
+    ends, found = np.cumsum(sizes), [(words[:0], sizes[:0], sizes[:0])]
+    # An anchor depends on its window alone, so the texts can be parsed end to end and cut anywhere. One
+    # that windows on both sides of a cut choose counts twice, which only sends them on to be compared.
+    for low in range(0, len(words), WINDOWS_PER_PARSE):
+        starts = np.arange(low, min(low + WINDOWS_PER_PARSE, len(words)))
+        starts = starts[starts + window <= ends[np.searchsorted(ends, starts, "right")]]
+        if len(starts):
+            name, first, bits = window_anchors(words[low : starts[-1] + window], starts - low, window)
+            found.append((name, first + low, bits))
+    name, first, bits = map(np.concatenate, zip(*found))
     _, kept, copies = np.unique(name, return_index=True, return_counts=True)
     order = np.argsort(first[kept])
     kept, copies = kept[order], copies[order]
@@ -102,14 +107,21 @@ def _anchors(texts: pa.Array, window: int) -> pa.Array:
     return lists(np.bincount(row, minlength=len(texts)), anchors)
 
 
+def _word_names(text: bytes) -> np.ndarray:
+    blocks = (map(xxh3_64_intdigest, words) for _, words in word_blocks(text, 1))
+    return np.concatenate([np.fromiter(names, np.uint64) for names in blocks])
+
+
 def _passages(texts: pa.Array, unique: pa.Array, window: int) -> pa.Array:
+    """The words of the windows that are not proven unique. A passage ends with its block, so none is huge."""
     counts, firsts, passages = [], [], []
     for text, proven in zip(texts.cast(pa.binary()).to_pylist(), unique.to_pylist()):
-        words = text.split()
-        runs = _other_windows(len(words), proven, window)
-        counts.append(len(runs))
-        firsts += [first for first, _ in runs]
-        passages += [b" ".join(words[first:end]) for first, end in runs]
+        before = len(firsts)
+        for low, words in word_blocks(text, window):
+            for first, end in _other_windows(low + len(words), proven, window, low):
+                firsts.append(first)
+                passages.append(b" ".join(words[first - low : end - low]))
+        counts.append(len(firsts) - before)
     return lists(counts, structs(first=pa.array(firsts, pa.int32()), passage=pa.array(passages, pa.string())))
 
 
@@ -159,10 +171,11 @@ def _merged_runs(windows: pa.Array) -> pa.Array:
     return lists(list(map(len, firsts)), structs(first=np.concatenate(firsts), end=np.concatenate(ends)))
 
 
-def _other_windows(size: int, unique: list[dict] | None, window: int) -> list[tuple[int, int]]:
-    """The word ranges that the windows between the ``unique`` runs cover."""
+def _other_windows(size: int, unique: list[dict] | None, window: int, low: int = 0) -> list[tuple[int, int]]:
+    """The ranges of the words ``[low, size)`` that the windows between the ``unique`` runs cover."""
     count = size - window + 1
-    runs = [(0, 0), *sorted((run["first"], run["end"]) for run in unique or ()), (count, count)]
+    inside = ((run["first"], run["end"]) for run in unique or () if run["end"] > low and run["first"] < count)
+    runs = [(low, low), *sorted(inside), (count, count)]
     return [(end, first + window - 1) for (_, end), (first, _) in pairwise(runs) if end < first]
 
 

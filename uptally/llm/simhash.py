@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from uptally.llm.rows import document_key, spare_name, text_of
 from uptally.llm.tasks import map_batches, store, vectorized
+from uptally.llm.words import shingle_blocks
 from uptally.operators.components import connected_components
 from uptally.operators.joins import join_on
 from uptally.session import parallelism
@@ -141,11 +142,12 @@ def _members(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
 def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
     majority = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        majority[row] = votes > len(hashes) // 2
+        votes, count = 0, 0
+        for shingles in shingle_blocks(text.lower(), shingle):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            count += len(hashes)
+        majority[row] = votes > count // 2
     return pa.array(np.packbits(majority).view("<i8"))
 
 

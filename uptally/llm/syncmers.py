@@ -23,6 +23,7 @@ ANCHORS = "array<struct<position int, hash bigint>>"
 SPANS = "array<struct<start int, other_start int, length int>>"
 COMPARISON = f"struct<fingerprint string, others array<struct<fingerprint string, likeness double, spans {SPANS}>>>"
 SLICE_BYTES = 1 << 17
+BLOCK_POINTS = 1 << 18
 
 # A lone surrogate, which no valid text holds.
 _PADDING = "\ud800"
@@ -56,13 +57,11 @@ class Syncmers:
 
         An anchor that begins in the padding has a negative position. The empty text has none.
         """
-        gap, reach = _PADDING * (self.k - 1), self.k - self.s
+        gap = _PADDING * (self.k - 1)
         sizes = np.array([len(text) for text in texts])
         points = np.frombuffer(gap.join(["", *texts, _PADDING]).encode("utf-32-le", "surrogatepass"), "<u4")
-        inner = _scramble(_rolling_hashes(points, self.s))
-        least = _rolling_minima(inner, reach + 1)
-        chosen = np.flatnonzero((inner[:-reach] == least) | (inner[reach:] == least))
-        hashes = _scramble(_rolling_hashes(points.astype(np.uint64), self.k)[chosen]).view(np.int64)
+        blocks = [self._in_block(points, start) for start in range(0, len(points) - len(gap), BLOCK_POINTS)]
+        chosen, hashes = map(np.concatenate, zip(*blocks))
         ends = np.cumsum(sizes + len(gap))
         starts = ends - sizes
         firsts, lasts = np.searchsorted(chosen, [np.where(sizes > 0, starts - len(gap), ends), ends])
@@ -71,6 +70,14 @@ class Syncmers:
             for first, last, start, size in zip(firsts, lasts, starts, sizes)
         ]
 
+    def _in_block(self, points: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and hashes of the anchors that begin in one block of code points."""
+        points, reach = points[start : start + BLOCK_POINTS + self.k - 1], self.k - self.s
+        inner = _scramble(_rolling_hashes(points, self.s))
+        least = _rolling_minima(inner, reach + 1)
+        chosen = np.flatnonzero((inner[:-reach] == least) | (inner[reach:] == least))
+        return start + chosen, _scramble(_rolling_hashes(points.astype(np.uint64), self.k)[chosen]).view(np.int64)
+
 
 def anchors(column: str = "text", syncmers: Syncmers = Syncmers()) -> Column:
     """A text's fingerprint in full: the ``position`` and ``hash`` of each anchor. Null has none."""

@@ -1,6 +1,8 @@
-"""The words of a batch of texts as flat arrays, from which dense features are summed."""
+"""Splitting texts into words: a long one block by block, and a batch into flat arrays for dense features."""
 
+import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,33 @@ from uptally.llm.tasks import raw_bytes
 
 # Bytes beyond ASCII count as letters, whatever the script.
 LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
+BLOCK_BYTES = 1 << 20
+
+_SPACE = re.compile(rb"\s")
+
+
+def word_blocks(text: bytes, window: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of a text in blocks of about ``BLOCK_BYTES``, each with the number of its first word.
+
+    Blocks overlap so that any ``window`` consecutive words lie in exactly one. A text with fewer
+    words than that is one block, and no other block is shorter than a window.
+    """
+    first, words, start, is_first = 0, [], 0, True
+    while start < len(text):
+        space = _SPACE.search(text, start + BLOCK_BYTES)
+        end = space.end() if space else len(text)
+        words, start = words + text[start:end].split(), end
+        if (windows := len(words) - window + 1) > 0:
+            yield first, words
+            first, words, is_first = first + windows, words[windows:], False
+    if is_first:
+        yield 0, words
+
+
+def shingle_blocks(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
+    """Each ``size`` consecutive words, joined by spaces. Fewer words make one shingle, and no words none."""
+    for _, words in word_blocks(text, size):
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(min(size, len(words))))))
 
 
 class Words:
