@@ -92,6 +92,13 @@ def test_sequences_give_back_every_document(spark):
     assert rows_of(pack_documents(documents(spark, rows[::-1]).repartition(3), capacity=32)) == rows_of(pieces)
 
 
+@pytest.mark.parametrize(("words", "padded"), [(0, 1), (3, 4), (4, 16), (15, 16)])
+def test_a_sequence_may_stay_unpadded_at_a_power_of_two(spark, words, padded):
+    pieces = pack_documents(documents(spark, [" a" * words]), capacity=16)
+    ((ids, n_tokens),) = rows_of(assemble_sequences(pieces, 16, pad_powers_of_two=False), "ids", "n_tokens")
+    assert (len(ids) // 4, n_tokens) == (padded, words + 1)
+
+
 def test_the_query_lists_checksums_of_gapless_pieces(spark, data_dir, duck):
     doc_ids, texts = zip(*duck.sql("SELECT doc_id, text FROM documents").fetchall())
     ids = {doc_id: np.array([*own, 0], "<u4") for doc_id, own in zip(doc_ids, plain_ids(texts))}

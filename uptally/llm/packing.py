@@ -67,20 +67,26 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, capacity: int = 1024, padding: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
     """A row per sequence: ``ids`` padded to ``capacity``, ``n_tokens``, and the pieces in their order.
 
     ``doc_ids``, ``starts`` and ``lengths`` describe the pieces, from which a trainer builds its
     attention mask. A piece that fills its sequence, as most of a long document does, is not shuffled.
+    Without ``pad_powers_of_two``, a sequence whose length is a power of two keeps that length.
     """
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     full = pieces.where(F.col("length") == capacity).select("sequence_id", F.array(piece), "length")
     shared = pieces.where(F.col("length") < capacity).groupBy("sequence_id")
     shared = shared.agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    size = F.lit(capacity)
+    if not pad_powers_of_two:
+        size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens").cast("int")).otherwise(size)
     return shared.union(full).select(
         "sequence_id",
-        F.rpad(joined, ID_BYTES * capacity, F.lit(_packed(padding))).alias("ids"),
+        F.rpad(joined, ID_BYTES * size, F.lit(_packed(padding))).alias("ids"),
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.start").alias("starts"),
