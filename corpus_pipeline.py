@@ -46,8 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into padded sequences."""
-    return assemble_sequences(pack_documents(docs, queries.SEQUENCE_TOKENS), queries.SEQUENCE_TOKENS)
+    """Tokenize the documents and pack them into sequences, padded unless their length is a power of two."""
+    pieces = pack_documents(docs, queries.SEQUENCE_TOKENS)
+    return assemble_sequences(pieces, queries.SEQUENCE_TOKENS, pad_powers_of_two=False)
 
 
 STAGES = [
