@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same plans batch after batch, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unattended jobs need no web server. The event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
 SQL_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
