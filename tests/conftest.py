@@ -25,6 +25,8 @@ def spark():
         # Thousands of tiny jobs gain nothing from the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
+        # The tests of recovery lose all shuffle files many times within one job.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC and with daylight saving, so that no result can depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,8 +1,11 @@
 """Helpers for building small frames and for comparing results."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow
@@ -63,6 +66,35 @@ def final_plan(df: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def with_lost_shuffles(spark: SparkSession, job: Callable[[], list]) -> list:
+    """Run a job, and report its machine lost as soon as any new shuffle has output.
+
+    Spark then forgets all shuffle files, as it does those of a lost executor, and has to compute them again.
+    """
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    tracker, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def disturb(seen: set[int]) -> int:
+        losses = 0
+        while not done.wait(0.02):
+            if written := {shuffle for shuffle in shuffles() - seen if tracker.getNumAvailableOutputs(shuffle)}:
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+                seen, losses = seen | written, losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(disturb, shuffles())
+        try:
+            result = job()
+        finally:
+            done.set()
+    assert losses.result() > 0
+    return result
+
+
 def _signature(field: pyarrow.Field) -> tuple[str, str]:
     if pyarrow.types.is_list(field.type):
         return field.name, f"list of {field.type.value_type}"
