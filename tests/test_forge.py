@@ -2,7 +2,7 @@
 
 import json
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 
@@ -165,6 +165,46 @@ def test_each_event_type_gets_its_own_columns_and_children_once(spark, tmp_path,
     assert column_of(store.malformed.read(), "id") == ["2"]
 
 
+def load_issue_events(spark, root, *runs: list[str]) -> typed_events.TypedEventStore:
+    store, ids = typed_events.TypedEventStore(spark, str(root)), count(1)
+    for payloads in runs:
+        polls = [event(next(ids), None, type="Issues", payload=payload) for payload in payloads]
+        typed_events.load_typed_events(frame(spark, "repo_events", polls), store)
+    return store
+
+
+def test_one_wide_payload_costs_no_column_and_is_counted_too(spark, tmp_path):
+    # The issues are made up for the test.
+    issues = [{"number": n, "title": "t", "labels": [{"name": "a"}, {"name": f"b{n}"}]} for n in range(3)]
+    issues.append({"number": 3, "by_id": {f"k{n}": n for n in range(1_001)}})
+    store = load_issue_events(spark, tmp_path, [json.dumps({"issue": issue}) for issue in issues])
+    expected = [
+        ("Issues", "issue__number", "bigint", 4, 4, 4),
+        ("Issues", "issue__title", "text", 4, 3, 1),
+        ("Issues__issue__labels", "name", "text", 6, 6, 4),
+        *(("Issues", f"issue__by_id__k{n}", "bigint", 4, 1, 1) for n in range(1_001)),
+    ]
+    assert sorted(rows_of(typed_events.payload_columns(store))) == sorted(expected)
+    assert column_of(store.table("Issues").read(), "issue__number") == [0, 1, 2, 3]
+    assert store.table("Issues", "Issues__issue__labels").read().count() == 6
+
+
+@pytest.mark.parametrize("budget", [1, 7])
+def test_the_report_does_not_depend_on_which_paths_got_columns(spark, tmp_path, monkeypatch, budget):
+    # The payloads are made up for the test. With room left, "a.late" overflows first and gets a table later.
+    ids = {f"k{n}": {"n": n} for n in range(9)}
+    first = [
+        json.dumps({"a": {**ids, "late": [1.0, None, [2], {"x": [{}]}]}, "list": [{"v": 1, **ids}, {"v": 2}, "s"]}),
+        json.dumps({"a": 5, "list": [], 'q".é': "1", "whole": 2.0, "deep": [{"in": [{"w": 3.0, "huge": 2**63}]}]}),
+        '{"a": "text", "twice": 1, "twice": {"b": true}, "far": -1e999, "empty": {}, "none": null}',
+    ]
+    second = [json.dumps({"a": {"late": [n, 1]}, "whole": n, "list": {"v": "x"}}) for n in range(3)]
+    expected = rows_of(typed_events.payload_columns(load_issue_events(spark, tmp_path / "all", first, second)))
+    monkeypatch.setattr("uptally.operators.layout.FIELD_BUDGET", budget)
+    store = load_issue_events(spark, tmp_path / "some", first, second)
+    assert rows_of(typed_events.payload_columns(store)) == expected
+
+
 def test_keys_counts_and_flags_of_another_type_are_not_coerced(pages):
     entries = [
         {"number": 1, "title": "real", "closed": 7, "comments": {"totalCount": "3"}}, {"number": 1.9}, {"number": "2"}

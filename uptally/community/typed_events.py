@@ -13,7 +13,7 @@ from uptally.functions.json import PARSED, Json, document, parse_documents
 from uptally.operators.joins import union_by_name, without_keys_of
 from uptally.operators.layout import SCALARS, Field, Path, infer_layout, table_of
 from uptally.operators.normalize import normalize
-from uptally.operators.profile import TYPE_OF_KINDS
+from uptally.operators.profile import TYPE_OF_KINDS, nested_values
 from uptally.operators.schemas import PATH_SEPARATOR
 from uptally.session import cached, empty_frame, run_together
 from uptally.sinks.routed import ROUTE
@@ -61,21 +61,24 @@ def load_typed_events(polls: DataFrame, store: TypedEventStore, max_nesting: int
 def payload_columns(store: TypedEventStore) -> DataFrame:
     """Each filled payload column of the typed tables, under its keys' own spelling, with its type and counts.
 
-    The type covers the values that a column holds and those that did not fit it.
+    The type covers the values that a column holds and those that did not fit it. Values in overflow
+    columns count for the columns and child tables that they would otherwise have filled.
     """
-    frames = [cells for route in store.routes() for cells in _cells(store, route)]
-    cells = union_by_name([empty_frame(store.spark, StructType.fromDDL(_CELL)), *frames])
+    nothing = empty_frame(store.spark, StructType.fromDDL(_CELL))
+    parts = [part for route in store.routes() for part in _rows_and_cells(store, route)]
+    rows, cells = map(union_by_name, zip((nothing.select("table_name"), nothing), *parts))
     kinds = F.array_join(F.array_sort(F.collect_set("kind")), ",")
     scalar_types = [F.when(kinds == ",".join(key), name) for key, name in TYPE_OF_KINDS.items() if name in SCALARS]
     data_type, value = F.coalesce(*scalar_types, F.lit("complex")), F.col("value")
     numbers = F.count_distinct(F.when(F.col("kind").isin("bigint", "double"), value.try_cast("double")))
     report = cells.groupBy(cells.columns).count().groupBy("table_name", "column_name").agg(
         data_type.alias("data_type"),
-        F.sum("count").alias("row_count"),
         F.sum(F.when(value.isNotNull(), F.col("count"))).alias("value_count"),
         F.when(data_type == "double", numbers).when(data_type != "complex", F.count(value)).alias("distinct_count"),
     )
-    return report.where(F.col("value_count") > 0)
+    sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    filled = report.where(F.col("value_count") > 0).join(sizes, "table_name")
+    return filled.select("table_name", "column_name", "data_type", "row_count", "value_count", "distinct_count")
 
 
 def _flatten_pending(store: TypedEventStore, max_nesting: int) -> None:
@@ -97,7 +100,7 @@ def _flatten_type(parsed: DataFrame, store: TypedEventStore, route: str, event_t
         return
     events = parsed.where(F.col(ROUTE) == route).drop(ROUTE, "table_name")
     layout = infer_layout(events, max_nesting, earlier=parent.state.get("layout", ()))
-    frames = normalize(events, "payload", layout, route)
+    frames = normalize(events, "payload", layout, route, max_nesting)
     rows = frames.pop(route)
     for name, children in frames.items():
         if (table := store.table(route, name)).state != progress:
@@ -105,8 +108,8 @@ def _flatten_type(parsed: DataFrame, store: TypedEventStore, route: str, event_t
     parent.append(rows, progress | {"layout": layout, "event_type": event_type, "max_nesting": max_nesting})
 
 
-def _cells(store: TypedEventStore, route: str) -> Iterator[DataFrame]:
-    """For each of a type's tables, a row for every cell of its payload columns."""
+def _rows_and_cells(store: TypedEventStore, route: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each of a type's tables and for its overflow, the ``table_name`` of every row, and every payload cell."""
     state = store.table(route).state
     layout = [Field(tuple(path), name, kind) for path, name, kind in state["layout"]]
     stored_names, arrays = {(): route}, [field for field in layout if field.type == "table"]
@@ -115,9 +118,36 @@ def _cells(store: TypedEventStore, route: str) -> Iterator[DataFrame]:
     for table, stored_name in stored_names.items():
         own = [f for f in layout if table_of(f.path) == table and f.type not in ("table", "overflow")]
         by_path = {field.path: [other for other in own if other.path == field.path] for field in own}
-        if cells := [_cell(path, fields, state["max_nesting"]) for path, fields in by_path.items()]:
-            name = F.lit(PATH_SEPARATOR.join([state["event_type"], *_keys(table)])).alias("table_name")
-            yield store.table(route, stored_name).read().select(name, F.inline(F.array(*cells)))
+        stored = store.table(route, stored_name).read()
+        name = F.lit(PATH_SEPARATOR.join([state["event_type"], *_keys(table)])).alias("table_name")
+        cells = F.array(*[_cell(path, fields, state["max_nesting"]) for path, fields in by_path.items()])
+        no_cells = empty_frame(store.spark, StructType.fromDDL(_CELL))
+        yield stored.select(name), stored.select(name, F.inline(cells)) if own else no_cells
+        if overflow := [f for f in layout if table_of(f.path) == table and f.type == "overflow"]:
+            yield _opened_overflow(stored, overflow, state["event_type"], state["max_nesting"])
+
+
+def _opened_overflow(
+    stored: DataFrame, fields: list[Field], event_type: str, max_nesting: int
+) -> tuple[DataFrame, DataFrame]:
+    """The child rows and the cells that a table's overflow columns hold."""
+    objects = [
+        F.struct(F.array(*map(F.lit, field.path)).cast("array<string>").alias("path"), F.col(field.name).alias("text"))
+        for field in fields
+    ]
+    members = stored.select(F.inline(F.array(*objects))).select("path", F.explode(Json(F.parse_json("text")).fields()))
+    members = members.withColumn("path", F.array_append("path", F.col("key")))
+    values = nested_values(members, max_nesting, text=lambda value: value.cast("string"))
+
+    path, kind = F.col("path"), F.col("kind")
+    cut = F.array_max(F.transform(path, lambda key, i: F.when(key.isNull(), i + 1).otherwise(0)))
+    is_element = F.element_at(path, -1).isNull()
+    table = F.concat_ws(PATH_SEPARATOR, F.lit(event_type), F.slice(path, 1, cut)).alias("table_name")
+    column = F.when(is_element, "value").otherwise(F.array_join(F.slice(path, cut + 1, F.size(path)), PATH_SEPARATOR))
+    opened = (F.size(F.array_compact(path)) <= max_nesting) & ((kind == "object") | ((kind == "array") & ~is_element))
+    leaves = values.where(~opened & (kind != "null"))
+    cells = leaves.select(table, column.alias("column_name"), "kind", F.col("text").alias("value"))
+    return values.where(is_element).select(table), cells
 
 
 def _cell(path: Path, fields: list[Field], max_nesting: int) -> Column:

@@ -28,6 +28,7 @@ _SCALAR_KINDS = {
     "VOID": "null",
 }
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
+_INFINITY = '"?(?<sign>-?)Infinity"?'
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -195,6 +196,34 @@ def to_json_text(nested: Column) -> Column:
     return F.to_json(nested, _WRITE_OPTIONS)
 
 
+def object_text(members: Column, depth: int) -> Column:
+    """Compact JSON for a map of Variants, in which numbers keep their kind down to ``depth`` levels below a member.
+
+    ``to_json`` alone writes ``1.0`` as ``1``, which would be read back as an integer.
+    """
+
+    def listed(entries: Column, levels: int) -> Column:
+        def entry_text(entry: Column) -> Column:
+            return F.concat_ws(":", F.to_json(entry.key.cast("variant")), written(Json(entry.value), levels))
+
+        return F.array_join(F.transform(entries, entry_text), ",")
+
+    def keyless(element: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("key"), element.alias("value"))
+
+    def written(value: Json, levels: int) -> Column:
+        plain = F.to_json(value.value())
+        number = F.when(plain.try_cast("bigint").isNotNull(), F.concat(plain, F.lit(".0")))
+        text = F.when(value.kind() == "double", number.otherwise(F.regexp_replace(plain, _INFINITY, "${sign}1e999")))
+        if levels:
+            entries = F.coalesce(F.map_entries(value.fields()), F.transform(value.elements(), keyless))
+            brackets = F.when(value.is_object(), "{}").when(value.is_array(), "[]")
+            text = text.when(brackets.isNotNull(), F.overlay(brackets, listed(entries, levels - 1), 2, 0))
+        return text.otherwise(plain)
+
+    return F.concat(F.lit("{"), listed(F.map_entries(members), depth), F.lit("}"))
+
+
 def unescape_astral(text: Column) -> Column:
     """Write out the emoji and other characters that JSON text holds as escaped surrogate pairs."""
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,12 @@ from uptally.functions.json import Json
 from uptally.functions.names import snake_case
 from uptally.operators.profile import TYPE_OF_KINDS, value_kinds
 from uptally.operators.schemas import PATH_SEPARATOR
-from uptally.session import cached
+from uptally.session import cached, local_frame
 
 # The keys that lead to a value. None stands for "each element of this array".
 Path = tuple[str | None, ...]
 
-# Beyond about this many fields, the least used keys are kept as JSON instead of getting their own.
+# Beyond about this many fields, the least used paths are kept as JSON instead of getting their own.
 FIELD_BUDGET = 1_000
 
 
@@ -42,7 +43,7 @@ class Field(NamedTuple):
 
     Beside the scalar types there are ``json`` for JSON text, ``table`` for a child table,
     ``misfit`` for the JSON text of the values that a scalar column cannot hold, and ``overflow`` for
-    a JSON object of the top-level members that have no field.
+    a JSON object of those members of the object at ``path`` that have no field.
     """
 
     path: Path
@@ -69,12 +70,15 @@ def infer_layout(
 
     wanted = [(path[:i], "table") for path in hinted for i, key in enumerate(path) if key is None]
     wanted += fixed_types.items()
-    found, as_json = _filled_kinds(parsed, max_nesting, {*hinted, *(field.path for field in known)})
-    for path in sorted(found, key=_naming_order):
-        kept_as_json = any(hinted.get(path[:length]) == "json" for length in range(len(path) + 1))
-        if not kept_as_json:
-            wanted += [(path, kind) for kind in _needed_types(path, found[path], max_nesting, fixed_types)]
-    return _extended(known, wanted + as_json, reserved=parsed.columns)
+    found, overflowing = _filled_kinds(parsed, max_nesting, {*hinted, *(field.path for field in known)})
+    needed = [
+        (path, kind)
+        for path in sorted(found, key=_naming_order)
+        for kind in _needed_types(path, found[path], max_nesting, fixed_types)
+    ]
+    needed += [(path, "overflow") for path in sorted(overflowing, key=_naming_order)]
+    wanted += [(path, kind) for path, kind in needed if "json" not in map(hinted.get, _prefixes(path))]
+    return _extended(known, wanted, reserved=parsed.columns)
 
 
 def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]:
@@ -115,41 +119,54 @@ def _naming_order(path: Path) -> tuple[bool, str]:
     return any(key != snake_case(key) for key in path if key is not None), repr(path)
 
 
-def _filled_kinds(
-    parsed: DataFrame, max_nesting: int, known: set[Path]
-) -> tuple[dict[Path, set[str]], list[tuple[Path, str]]]:
-    """The non-null kinds at the paths that get fields, and the JSON fields that hold all other values."""
+def _prefixes(path: Path) -> set[Path]:
+    return {path[: i + 1] for i in range(len(path))}
+
+
+def _filled_kinds(parsed: DataFrame, max_nesting: int, known: set[Path]) -> tuple[dict[Path, set[str]], list[Path]]:
+    """The non-null kinds at the paths that get fields, and the objects whose other members overflow."""
     filled = value_kinds(parsed, max_nesting).where(F.col("kind") != "null")
     paths = filled.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("uses"))
-    found, as_json = paths.take(FIELD_BUDGET + 1), []
-    if len(known | {tuple(row.path) for row in found}) > FIELD_BUDGET:
-        with cached(paths):
-            opened, as_json = _ration(paths, known)
-            found = paths.where(F.col("path")[0].isin(opened)).collect()
-    return {tuple(row.path): set(row.kinds) for row in found}, as_json
-
+    held = {prefix for path in known for prefix in _prefixes(path)}
+    found, overflowing = paths.take(FIELD_BUDGET + 1), []
+    if len(held | {tuple(row.path) for row in found}) > FIELD_BUDGET:
+        with cached(paths.withColumn("parent", F.slice("path", 1, F.size("path") - 1))) as paths:
+            placed = _ration(paths, held)
+            # Only an object's members can overflow, so an array's elements go wherever the array goes.
+            placed |= {(*path, None) for path in placed}
+            found = _matching(paths, placed, "left_semi").collect()
+            parents = _matching(paths, placed, "left_anti").select(F.col("parent").alias("path"))
+            overflowing = _matching(parents, {(), *placed}, "left_semi").distinct().collect()
+    return {tuple(row.path): set(row.kinds) for row in found}, [tuple(row.path) for row in overflowing]
+
+
+def _ration(paths: DataFrame, held: set[Path]) -> set[Path]:
+    """The held paths and as many others as the budget allows, the most used first, each with its ancestors."""
+    room, placed = FIELD_BUDGET - len(held), set(held)
+    if room > 0:
+        candidates = _without_crowds(_matching(paths, {(), *held}, "left_anti"), room)
+        for row in candidates.orderBy(F.desc("uses"), F.size("path"), "path").take(room):
+            missing = _prefixes(tuple(row.path)) - placed
+            if len(placed) + len(missing) <= FIELD_BUDGET:
+                placed |= missing
+    return placed
+
+
+def _without_crowds(paths: DataFrame, room: int) -> DataFrame:
+    """Leave out the equally used members of a nested object that cannot all fit, and what lies below them.
+
+    An object keyed by ids thus overflows as a whole, and does not use up the room of later batches.
+    """
+    crowds = paths.where(F.size("parent") > 0).groupBy("parent", "uses").count().where(F.col("count") > room)
+    members = paths.join(crowds, ["parent", "uses"], "left_semi").select(F.col("path").alias("prefix"))
+    prefixes = F.transform("path", lambda _, i: F.slice("path", 1, i + 1))
+    below = paths.select("path", F.explode(prefixes).alias("prefix")).join(members, "prefix", "left_semi")
+    return paths.join(below, "path", "left_anti")
 
-def _ration(paths: DataFrame, known: set[Path]) -> tuple[list[str], list[tuple[Path, str]]]:
-    """Share the budget among the top-level keys, the known and the most used first.
 
-    A key with too many paths below it, such as an object keyed by ids, becomes one JSON column.
-    """
-    key, held = F.col("path")[0].alias("key"), {path[0] for path in known if path}
-    keys = paths.groupBy(key).agg(F.count("*").alias("width"), F.max("uses").alias("uses"))
-    ranked = keys.orderBy(~F.col("key").isin(list(held)), F.desc("uses"), "key").take(len(held) + FIELD_BUDGET + 1)
-    room, opened, as_json = max(FIELD_BUDGET - len(known), 0), [], []
-    for name, width, _ in ranked:
-        if width == 1 and (name,) in known:
-            opened.append(name)
-        elif width <= room:
-            opened.append(name)
-            room -= width
-        elif name in held or room:
-            as_json.append(((name,), "json"))
-            room = max(room - 1, 0)
-        else:
-            return opened, [*as_json, ((), "overflow")]
-    return opened, as_json
+def _matching(rows: DataFrame, paths: Collection[Path], how: str) -> DataFrame:
+    listed = pyarrow.array([list(path) for path in paths], pyarrow.list_(pyarrow.string()))
+    return rows.join(local_frame(rows.sparkSession, path=listed), "path", how)
 
 
 def _extended(
@@ -163,7 +180,7 @@ def _extended(
         if (path, kind) in fields:
             continue
         scope = table_of(path), kind == "table"
-        words = [snake_case(key) for key in path[len(scope[0]) :]] or ["value" if path else "overflow"]
+        words = [snake_case(key) for key in path[len(scope[0]) :]] or ["overflow" if kind == "overflow" else "value"]
         stem = PATH_SEPARATOR.join([*words, "misfit"] if kind == "misfit" else words)
         names = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
         name = next(name for name in names if (*scope, name) not in taken)

@@ -6,18 +6,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.json import PARSED, Json, document, member_text, unescape_astral
+from uptally.functions.json import PARSED, Json, document, member_text, object_text, unescape_astral
 from uptally.operators.layout import SCALARS, Field, Path, table_of
 from uptally.operators.schemas import PATH_SEPARATOR
 
 
-def normalize(parsed: DataFrame, column: str, layout: Sequence[Field], name: str) -> dict[str, DataFrame]:
+def normalize(
+    parsed: DataFrame, column: str, layout: Sequence[Field], name: str, max_nesting: int = 0
+) -> dict[str, DataFrame]:
     """The tables of a layout, by name. ``column`` holds the text that was parsed.
 
     The parent keeps the other columns of ``parsed``. For child tables, one of those must be a unique
     text ``_row_id``. Child rows have their own, and a ``_parent_id``, ``_root_id`` and ``_position``.
+    Overflow columns can be opened down to ``max_nesting`` without a number changing its kind.
     """
-    return _tables(parsed, document(), F.col(column), [column, PARSED], layout, (), name)
+    return _tables(parsed, document(), F.col(column), [column, PARSED], layout, (), name, max_nesting)
 
 
 def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
@@ -32,7 +35,7 @@ def fills_any(fields: Sequence[Field], layout: Sequence[Field]) -> Column:
         if field.type == "table":
             return value.length() > 0
         if field.type == "overflow":
-            return _overflow(value, layout).isNotNull()
+            return F.size(_unplaced(value, field.path, layout)) > 0
         if field.type == "misfit":
             return value.is_filled() & readers[field.path](value).isNull()
         return value.is_filled() if field.type == "json" else readers[field.path](value).isNotNull()
@@ -48,10 +51,11 @@ def _tables(
     layout: Sequence[Field],
     table: Path,
     name: str,
+    max_nesting: int,
 ) -> dict[str, DataFrame]:
     """One table and all below it. Each of ``rows`` holds one ``value`` and its source ``text``."""
     own = [field for field in layout if table_of(field.path) == table]
-    tables = {name: rows.select("*", *_columns(own, value, text)).drop(*consumed)}
+    tables = {name: rows.select("*", *_columns(own, value, text, max_nesting)).drop(*consumed)}
     for array in (field for field in own if field.type == "table"):
         child = (*array.path, None)
         below = [field for field in layout if field.path[: len(child)] == child]
@@ -65,11 +69,11 @@ def _tables(
             F.posexplode(elements).alias("_position", "_element"),
         ).withColumn("_row_id", F.concat_ws("/", "_parent_id", F.lit(array.name), "_position"))
         element, child_name = F.col("_element"), f"{name}{PATH_SEPARATOR}{array.name}"
-        tables |= _tables(exploded, Json(element.value), element.text, ["_element"], below, child, child_name)
+        tables |= _tables(exploded, Json(element.value), element.text, ["_element"], below, child, child_name, max_nesting)
     return tables
 
 
-def _columns(fields: Sequence[Field], row_value: Json, row_text: Column) -> list[Column]:
+def _columns(fields: Sequence[Field], row_value: Json, row_text: Column, max_nesting: int) -> list[Column]:
     scalars, columns = {}, []
     for path, name, kind in fields:
         value, text = _locate(path, row_value, row_text)
@@ -81,14 +85,16 @@ def _columns(fields: Sequence[Field], row_value: Json, row_text: Column) -> list
         elif kind == "misfit":
             columns.append(F.when(scalars[path].isNull(), _json_text(value, text)).alias(name))
         elif kind == "overflow":
-            columns.append(_overflow(value, fields).alias(name))
+            others = _unplaced(value, path, fields)
+            columns.append(F.when(F.size(others) > 0, object_text(others, 2 * max_nesting)).alias(name))
     return columns
 
 
-def _overflow(record: Json, fields: Sequence[Field]) -> Column:
-    placed = sorted({field.path[0] for field in fields if field.path})
-    others = F.map_filter(record.fields(), lambda key, value: ~key.isin(placed) & Json(value).is_filled())
-    return F.nullif(F.to_json(others), F.lit("{}"))
+def _unplaced(record: Json, path: Path, fields: Sequence[Field]) -> Column:
+    """The filled members of the object at ``path`` that lead to none of ``fields``."""
+    below = [field.path[len(path) :] for field in fields if field.path[: len(path)] == path]
+    placed = sorted({rest[0] for rest in below if rest} - {None})
+    return F.map_filter(record.fields(), lambda key, value: ~key.isin(placed) & Json(value).is_filled())
 
 
 def _json_text(value: Json, text: Column) -> Column:

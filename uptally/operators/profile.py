@@ -1,5 +1,7 @@
 """Inferring the shape of untyped JSON records from all of their values."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,20 @@ def value_kinds(parsed: DataFrame, max_nesting: int) -> DataFrame:
     A path lists keys, with null standing for "an element of this array". Objects and arrays are
     opened while their path has at most ``max_nesting`` keys.
     """
-    values = parsed.select(F.explode(document().fields())).select(
-        F.array("key").alias("path"), "value", Json(F.col("value")).kind().alias("kind")
-    )
+    members = parsed.select(F.explode(document().fields())).select(F.array("key").alias("path"), "value")
+    return nested_values(members, max_nesting).groupBy("path", "kind").count()
+
+
+def nested_values(members: DataFrame, max_nesting: int, **readers: Callable[[Json], Column]) -> DataFrame:
+    """A row for each ``path`` and Variant ``value`` of ``members``, and for all parts within the nesting limit.
+
+    Beside its ``path`` and ``kind``, a row has a column for each of ``readers``.
+    """
+    readers = {"kind": Json.kind, **readers}
+    values = members.select("path", "value", *_readings(F.col("value"), readers))
     for _ in range(2 * max_nesting):
-        values = values.select(F.inline(_opened(max_nesting)))
-    return values.groupBy("path", "kind").count()
+        values = values.select(F.inline(_opened(max_nesting, readers)))
+    return values.drop("value")
 
 
 def column_types(parsed: DataFrame) -> DataFrame:
@@ -45,7 +55,11 @@ def column_types(parsed: DataFrame) -> DataFrame:
     return report.withColumn("kept", ~F.col("inferred_type").isin("all_null", "mixed"))
 
 
-def _opened(max_nesting: int) -> Column:
+def _readings(value: Column, readers: Mapping[str, Callable[[Json], Column]]) -> list[Column]:
+    return [read(Json(value)).alias(name) for name, read in readers.items()]
+
+
+def _opened(max_nesting: int, readers: Mapping[str, Callable[[Json], Column]]) -> Column:
     """A value's own record, marked as done by a null value, followed by those of its parts."""
     path, kind, value = F.col("path"), F.col("kind"), Json(F.col("value"))
 
@@ -53,7 +67,7 @@ def _opened(max_nesting: int) -> Column:
         return F.struct(
             F.array_append(path, key).alias("path"),
             content.alias("value"),
-            Json(content).kind().alias("kind"),
+            *_readings(content, readers),
         )
 
     members = F.transform(F.map_entries(value.fields()), lambda entry: part(entry.key, entry.value))
@@ -64,4 +78,4 @@ def _opened(max_nesting: int) -> Column:
         .when((kind == "array") & F.element_at(path, -1).isNotNull(), elements)
         .otherwise(F.array())
     )
-    return F.array_prepend(parts, F.struct(path, F.lit(None).cast("variant").alias("value"), kind))
+    return F.array_prepend(parts, F.struct(path, F.lit(None).cast("variant").alias("value"), *readers))
