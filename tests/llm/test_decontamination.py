@@ -69,20 +69,43 @@ def test_short_items_case_punctuation_and_odd_rows(spark):
         spark, ITEMS, [(None, long), (1, short), (1, short), (2, "too short to tell"), (3, None), (4, "")]
     )
     leaked = [(1, long.upper().replace(" ", ",\n")), (None, f"x: {short.lower()}!"), (1005, long), (1005, long)]
-    clean = [(2, short.replace("uno", "una")), (3, "too short to tell"), *odd_rows()]
+    leaked.append((2, short.replace("uno", "una")))
+    clean = [(4, short.replace("uno dos", "una das")), (3, "too short to tell"), *odd_rows()]
     docs = documents(spark, leaked + clean)
     flagged = flag_contaminated(docs, benchmark)
     assert flagged.count() == len(leaked + clean)
-    expected = [(None, [1]), (1, [None]), (1005, [None]), (1005, [None])]
+    expected = [(None, [1]), (1, [None]), (2, [1]), (1005, [None]), (1005, [None])]
     assert rows_of(flagged.where("contaminated"), "doc_id", "overlaps.item_id") == expected
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, clean))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(leaked + clean)
     assert flag_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("broadcast_seeds", [100_000, 1])
+def test_a_short_item_is_found_with_any_one_word_replaced_but_not_with_two(spark, broadcast_seeds):
+    items, texts, expected = {size: [f"w{size}x{n}" for n in range(size)] for size in range(8, 13)}, [], []
+    for size, words in items.items():
+        for gone in (gone for replaced in range(3) for gone in combinations(range(size), replaced)):
+            before, edited = len(texts) % 9, ["zzz" if n in gone else word for n, word in enumerate(words)]
+            if len(gone) < 2:
+                expected.append((len(texts), size, before, before + size, 1, len(gone)))
+            texts.append(" ".join(["pad"] * before + edited + ["pad"] * (len(texts) % 2)))
+        texts += [" ".join(words[1:]), " ".join(words[:-1])]
+    benchmark = frame(spark, ITEMS, [(size, " ".join(words)) for size, words in items.items()])
+    assert rows_of(find_overlaps(documents(spark, texts), benchmark, broadcast_seeds=broadcast_seeds)) == expected
+
+
+def test_the_number_of_items_too_short_to_match_is_reported(spark, caplog):
+    benchmark = frame(spark, ITEMS, [(1, "a b c d e f g"), (2, None), (3, "a b c d e f g h")])
+    drop_contaminated(documents(spark, ["a b c"]), benchmark)
+    assert "Skipped 2 benchmark items with fewer than 8 words" in caplog.messages
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         Overlap(masks=("######",))
+    with pytest.raises(ValueError, match="miss an overlap of 8 words"):
+        Overlap(short_masks=())
 
 
 def test_the_query_finds_whole_items_with_generated_code_only(spark, data_dir, duck, monkeypatch):

@@ -6,6 +6,7 @@ survive replaced words. Equal hashes in a document and a benchmark item are hits
 around each hit are then compared one by one.
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -22,45 +23,59 @@ BROADCAST_SEEDS = 500_000
 SIEVE_SLOTS = 1 << 22
 SIEVE_BITS_PER_SEED = 5
 
+_log = logging.getLogger(__name__)
+
 
 def _hashed_places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
+def _require_lossless(masks: tuple[str, ...], length: int, substitutions: int) -> None:
+    placements = [
+        {shift + place for place in _hashed_places(mask)} for mask in masks for shift in range(length - len(mask) + 1)
+    ]
+    for replaced in combinations(range(length), substitutions):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            raise ValueError(f"the masks miss an overlap of {length} words whose words {replaced} are replaced")
+
+
 @dataclass(frozen=True)
 class Overlap:
     """What counts as an overlap: ``window`` aligned words with at most ``substitutions`` of them replaced.
 
-    An item with fewer words than that must occur whole and unchanged. One with fewer than
-    ``shortest_item`` cannot be told from a common phrase and matches nothing.
+    An item with fewer words than that must occur whole, with at most one of them replaced. One with
+    fewer than ``shortest_item`` cannot be told from a common phrase and matches nothing; each search
+    logs a warning with the number of such items.
 
     In ``masks``, ``#`` is a hashed word and ``-`` an ignored one. They are checked to be lossless:
     wherever the substitutions fall, some mask fits into the window without touching one.
+    Items shorter than the window also use ``short_masks``, which make that hold at their lengths.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("##-####", "##--#-###")
     shortest_item: int = 8
+    short_masks: tuple[str, ...] = ("####-#",)
 
     def __post_init__(self):
         if not min(map(len, self.masks)) <= self.shortest_item <= self.window:
             raise ValueError("the shortest item must hold a mask and fit into the window")
         if self.lead + self.window > 64:
             raise ValueError("the windows around a hit must not span more than 64 words")
-        placements = [
-            {shift + place for place in _hashed_places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss an overlap whose words {replaced} are replaced")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if self.shortest_item < self.window:
+            _require_lossless(self.masks + self.short_masks, self.shortest_item, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words may be replaced in an item that is shorter than the window."""
+        return min(self.substitutions, 1)
 
     @property
     def lead(self) -> int:
         """How far before a hit its window can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min([*map(len, self.masks), *(len(mask) + 1 for mask in self.short_masks)])
 
 
 def find_overlaps(
@@ -109,8 +124,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast
 
 def _windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_seeds: int) -> DataFrame:
     """The overlapping windows of the documents, each once for every hit inside it."""
+    size = F.col("size")
+    skipped, short = benchmark.select(F.size(_word_hashes()).alias("size")).agg(
+        F.count_if(size < overlap.shortest_item), F.count_if(size.between(overlap.shortest_item, overlap.window - 1))
+    ).first()
+    if skipped:
+        _log.warning("Skipped %d benchmark items with fewer than %d words", skipped, overlap.shortest_item)
     seeds = store(_item_seeds(benchmark, overlap), "seeds")
-    corpus = _seeds(docs.select(document_key().alias("document"), _word_hashes().alias("words")), overlap)
+    words = docs.select(document_key().alias("document"), _word_hashes().alias("words"))
+    corpus = _seeds(words, overlap, F.lit(True) if short else None)
     if seeds.count() <= broadcast_seeds:
         return _verify(corpus.join(F.broadcast(seeds), "seed"), F.col("at"), overlap)
     # Only the words that a window around the seed can reach are shuffled with it.
@@ -124,7 +146,7 @@ def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.select("item_id", "text").distinct().select("item_id", _word_hashes().alias("words"))
     items = items.where(F.size("words") >= overlap.shortest_item)
     at, size = F.col("at"), F.size("words")
-    seeds = _seeds(items, overlap).select(
+    seeds = _seeds(items, overlap, size < overlap.window).select(
         "seed",
         "item_id",
         F.array(*[F.get("words", at + shift) for shift in range(-overlap.lead, overlap.window)]).alias("around"),
@@ -150,8 +172,8 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """A row with the ``seed`` of each mask ``at`` each position of ``words``."""
+def _seeds(texts: DataFrame, overlap: Overlap, short: Column | None) -> DataFrame:
+    """A row with the ``seed`` of each mask ``at`` each position of ``words``; short masks only where ``short``."""
     at, size = F.col("at"), F.size("words")
 
     def seed(number: int, mask: str) -> Column:
@@ -160,6 +182,8 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
     positions = texts.select("*", F.explode(F.sequence(F.lit(0), size)).alias("at"))
     seeds = [seed(number, mask) for number, mask in enumerate(overlap.masks)]
+    if short is not None:
+        seeds += [F.when(short, seed(number, mask)) for number, mask in enumerate(overlap.short_masks, len(seeds))]
     return positions.select("*", F.explode(F.array(*seeds)).alias("seed")).where(F.isnotnull("seed"))
 
 
@@ -179,7 +203,7 @@ def _verify(hits: DataFrame, hit_index: Column, overlap: Overlap) -> DataFrame:
     back, length = F.col("back"), F.col("length")
     before, after = F.least(hit_index, "room_before"), F.least(F.size("words") - hit_index, "room_after")
     replaced = F.expr(f"bit_count(shiftleft(shiftrightunsigned(mismatches, {overlap.lead} - back), 64 - length))")
-    allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(0)
+    allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(overlap.short_substitutions)
     start = F.col("at") - back
     columns = start.alias("start"), (start + length).alias("end"), replaced.alias("substitutions")
     found = shifted.where(back.between(length - after, before) & (replaced <= allowed))
