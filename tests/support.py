@@ -1,7 +1,7 @@
 """Helpers for building small frames and for comparing results."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,6 +9,7 @@ from threading import Event
 
 import duckdb
 import pyarrow
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +67,18 @@ def final_plan(df: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises each time Spark reads one of them."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), reads
+
+
 def with_lost_shuffles(spark: SparkSession, job: Callable[[], list]) -> list:
     """Run a job, and report its machine lost as soon as any new shuffle has output.
 

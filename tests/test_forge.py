@@ -7,12 +7,13 @@ from itertools import combinations, count
 import pytest
 
 from tests.samples import event, graphql_page
-from tests.support import at, column_of, frame, rows_of
+from tests.support import at, column_of, counting_reads, frame, rows_of
 from uptally.community import ecosystems, events, forge, reactions, typed_events
 from uptally.community.entries import RESOURCES
 from uptally.errors import RejectedData
-from uptally.operators import overlap
+from uptally.operators import layout, overlap
 from uptally.operators.overlap import overlapping_sets
+from uptally.sinks.table import Table
 from uptally.sources import graphql
 
 REACTED = [None, {"createdAt": None}, {"createdAt": "2025-01-01T00:00:00Z"}]
@@ -173,6 +174,34 @@ def load_issue_events(spark, root, *runs: list[str]) -> typed_events.TypedEventS
     return store
 
 
+def test_a_typed_load_reads_its_polls_once_and_profiles_all_types_together(spark, tmp_path, monkeypatch):
+    store, profiles, value_kinds = load_issue_events(spark, tmp_path, ["{}"]), [], layout.value_kinds
+    monkeypatch.setattr(layout, "value_kinds", lambda *args: profiles.append(args) or value_kinds(*args))
+    rows = [event(2, None, type="A", payload='{"v": 1}'), event(3, None, type="B", payload='{"v": "x"}')]
+    polls, reads = counting_reads(frame(spark, "repo_events", rows))
+    typed_events.load_typed_events(polls, store)
+    assert [column_of(store.table(kind).read(), "v") for kind in "AB"] == [[1], ["x"]]
+    assert (reads.value, len(profiles)) == (2, 1)
+
+
+def test_the_report_reads_each_typed_table_once(spark, tmp_path, monkeypatch):
+    store = load_issue_events(spark, tmp_path, ['{"v": 1}', "{}"])
+    stored, reads = counting_reads(store.table("Issues").read())
+    monkeypatch.setattr(Table, "read", lambda _: stored)
+    assert rows_of(typed_events.payload_columns(store)) == [("Issues", "v", "bigint", 2, 1, 1)]
+    assert reads.value == 2
+
+
+def test_typed_tables_count_odd_rows_and_take_repeated_ids_once(spark, tmp_path):
+    # The broken payload and the event without an id are made up for the test.
+    store, no_id = typed_events.TypedEventStore(spark, str(tmp_path)), event(0, None, id=None, payload='{"": ""}')
+    first = [no_id, no_id, event(1, None), event(1, None), event(2, None, payload="{"), event(3, None, type=None)]
+    for polls in (first, [], [event(1, None, payload='{"again": 1}'), event(4, None, payload='{"": null}')]):
+        typed_events.load_typed_events(frame(spark, "repo_events", polls), store)
+    assert rows_of(typed_events.payload_columns(store)) == [("PushEvent", "", "text", 4, 1, 1)]
+    assert (column_of(store.table("unknown").read(), "id"), column_of(store.malformed.read(), "id")) == (["3"], ["2"])
+
+
 def test_one_wide_payload_costs_no_column_and_is_counted_too(spark, tmp_path):
     # The issues are made up for the test.
     issues = [{"number": n, "title": "t", "labels": [{"name": "a"}, {"name": f"b{n}"}]} for n in range(3)]

load_typed_event_tables: read each input once

Symptom: Each load read its polls three times, parsed payloads repeatedly and profiled every event type in a job of its own; the report then read every typed table twice.
Evidence: 254,244 polls on 3 executors took 2,246,616 rows read, 134 Parquet scan nodes, 74 exchanges and 205 stages; 27 profiling jobs ran, and those that started on the still empty cache each filled it.
Fix: Reuse the first sightings for the id range and both joins, fill the parsed cache before the jobs fan out, profile all types in one grouped pass, and count table rows in the pass that counts the values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 488 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 11.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1707 -> 1455 s, shuffle 3.64 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 114.42 -> 69.15 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 594 -> 532 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 17.69 -> 10.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -1,9 +1,9 @@
 """A typed table for each kind of repository event, with a child table for each array in its payloads."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,11 +11,11 @@ from uptally.community.events import event_tables, first_sightings, within_ids
 from uptally.folders import Folder
 from uptally.functions.json import PARSED, Json, document, parse_documents
 from uptally.operators.joins import union_by_name, without_keys_of
-from uptally.operators.layout import SCALARS, Field, Path, infer_layout, table_of
+from uptally.operators.layout import SCALARS, Field, Path, infer_layout, paths_by_group, table_of
 from uptally.operators.normalize import normalize
 from uptally.operators.profile import TYPE_OF_KINDS, nested_values
 from uptally.operators.schemas import PATH_SEPARATOR
-from uptally.session import cached, empty_frame, run_together
+from uptally.session import cached, empty_frame, materialize, run_together
 from uptally.sinks.routed import ROUTE
 from uptally.sinks.table import Table
 
@@ -51,10 +51,12 @@ def load_typed_events(polls: DataFrame, store: TypedEventStore, max_nesting: int
     whose payload is no JSON object still gets its row.
     """
     _flatten_pending(store, max_nesting)
-    new = first_sightings(polls)
+    sighted = first_sightings(polls)
     if store.raw.exists:
-        new = without_keys_of(new, store.raw.read().where(within_ids(polls)), ["id"])
-    store.raw.append(new)
+        with cached(sighted):
+            store.raw.append(without_keys_of(sighted, store.raw.read().where(within_ids(sighted)), ["id"]))
+    else:
+        store.raw.append(sighted)
     _flatten_pending(store, max_nesting)
 
 
@@ -65,8 +67,7 @@ def payload_columns(store: TypedEventStore) -> DataFrame:
     columns count for the columns and child tables that they would otherwise have filled.
     """
     nothing = empty_frame(store.spark, StructType.fromDDL(_CELL))
-    parts = [part for route in store.routes() for part in _rows_and_cells(store, route)]
-    rows, cells = map(union_by_name, zip((nothing.select("table_name"), nothing), *parts))
+    cells = union_by_name([nothing, *(part for route in store.routes() for part in _rows_and_cells(store, route))])
     kinds = F.array_join(F.array_sort(F.collect_set("kind")), ",")
     scalar_types = [F.when(kinds == ",".join(key), name) for key, name in TYPE_OF_KINDS.items() if name in SCALARS]
     data_type, value = F.coalesce(*scalar_types, F.lit("complex")), F.col("value")
@@ -76,8 +77,9 @@ def payload_columns(store: TypedEventStore) -> DataFrame:
         F.sum(F.when(value.isNotNull(), F.col("count"))).alias("value_count"),
         F.when(data_type == "double", numbers).when(data_type != "complex", F.count(value)).alias("distinct_count"),
     )
-    sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
-    filled = report.where(F.col("value_count") > 0).join(sizes, "table_name")
+    report, counts_rows = materialize(report, "columns"), F.isnull("column_name")
+    sizes = report.where(counts_rows).select("table_name", F.col("value_count").alias("row_count"))
+    filled = report.where(~counts_rows & (F.col("value_count") > 0)).join(sizes, "table_name")
     return filled.select("table_name", "column_name", "data_type", "row_count", "value_count", "distinct_count")
 
 
@@ -86,20 +88,28 @@ def _flatten_pending(store: TypedEventStore, max_nesting: int) -> None:
     if done == version:
         return
     batch = store.raw.read_since(done)
-    types = batch.select(ROUTE, "table_name").distinct().collect()
     with cached(parse_documents(batch.withColumn("_row_id", F.col("id")), "payload")) as parsed:
-        run_together(store.spark, *[partial(_flatten_type, parsed, store, *names, max_nesting) for names in types])
+        # This also fills the cache. Jobs that start together on an empty one would each parse the payloads.
+        types = parsed.select(ROUTE, "table_name").distinct().collect()
+        paths = paths_by_group(parsed, ROUTE, max_nesting)
+        loads = [
+            partial(_flatten_type, parsed, store, route, event_type, paths.get(route, ()), max_nesting)
+            for route, event_type in types
+        ]
+        run_together(store.spark, *loads)
         unreadable = parsed.where(F.isnotnull("payload") & ~document().is_object())
         store.malformed.append(unreadable.drop(PARSED, "_row_id", ROUTE), {"raw_version": version})
 
 
-def _flatten_type(parsed: DataFrame, store: TypedEventStore, route: str, event_type: str, max_nesting: int) -> None:
+def _flatten_type(
+    parsed: DataFrame, store: TypedEventStore, route: str, event_type: str, paths: Sequence[Row], max_nesting: int
+) -> None:
     """The type's own table carries the layout, so it is written after its child tables."""
     progress, parent = {"raw_version": store.raw.version}, store.table(route)
     if parent.state.get("raw_version") == progress["raw_version"]:
         return
     events = parsed.where(F.col(ROUTE) == route).drop(ROUTE, "table_name")
-    layout = infer_layout(events, max_nesting, earlier=parent.state.get("layout", ()))
+    layout = infer_layout(events, max_nesting, earlier=parent.state.get("layout", ()), paths=paths)
     frames = normalize(events, "payload", layout, route, max_nesting)
     rows = frames.pop(route)
     for name, children in frames.items():
@@ -108,8 +118,8 @@ def _flatten_type(parsed: DataFrame, store: TypedEventStore, route: str, event_t
     parent.append(rows, progress | {"layout": layout, "event_type": event_type, "max_nesting": max_nesting})
 
 
-def _rows_and_cells(store: TypedEventStore, route: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each of a type's tables and for its overflow, the ``table_name`` of every row, and every payload cell."""
+def _rows_and_cells(store: TypedEventStore, route: str) -> Iterator[DataFrame]:
+    """For each of a type's tables and for its overflow, a marker for every row, and every payload cell."""
     state = store.table(route).state
     layout = [Field(tuple(path), name, kind) for path, name, kind in state["layout"]]
     stored_names, arrays = {(): route}, [field for field in layout if field.type == "table"]
@@ -120,17 +130,14 @@ def _rows_and_cells(store: TypedEventStore, route: str) -> Iterator[tuple[DataFr
         by_path = {field.path: [other for other in own if other.path == field.path] for field in own}
         stored = store.table(route, stored_name).read()
         name = F.lit(PATH_SEPARATOR.join([state["event_type"], *_keys(table)])).alias("table_name")
-        cells = F.array(*[_cell(path, fields, state["max_nesting"]) for path, fields in by_path.items()])
-        no_cells = empty_frame(store.spark, StructType.fromDDL(_CELL))
-        yield stored.select(name), stored.select(name, F.inline(cells)) if own else no_cells
+        cells = [_cell(path, fields, state["max_nesting"]) for path, fields in by_path.items()]
+        yield stored.select(name, F.inline(F.array(_row_marker(), *cells)))
         if overflow := [f for f in layout if table_of(f.path) == table and f.type == "overflow"]:
             yield _opened_overflow(stored, overflow, state["event_type"], state["max_nesting"])
 
 
-def _opened_overflow(
-    stored: DataFrame, fields: list[Field], event_type: str, max_nesting: int
-) -> tuple[DataFrame, DataFrame]:
-    """The child rows and the cells that a table's overflow columns hold."""
+def _opened_overflow(stored: DataFrame, fields: list[Field], event_type: str, max_nesting: int) -> DataFrame:
+    """The cells that a table's overflow columns hold, and a marker for each child row in them."""
     objects = [
         F.struct(F.array(*map(F.lit, field.path)).cast("array<string>").alias("path"), F.col(field.name).alias("text"))
         for field in fields
@@ -145,9 +152,15 @@ def _opened_overflow(
     table = F.concat_ws(PATH_SEPARATOR, F.lit(event_type), F.slice(path, 1, cut)).alias("table_name")
     column = F.when(is_element, "value").otherwise(F.array_join(F.slice(path, cut + 1, F.size(path)), PATH_SEPARATOR))
     opened = (F.size(F.array_compact(path)) <= max_nesting) & ((kind == "object") | ((kind == "array") & ~is_element))
-    leaves = values.where(~opened & (kind != "null"))
-    cells = leaves.select(table, column.alias("column_name"), "kind", F.col("text").alias("value"))
-    return values.where(is_element).select(table), cells
+    cell = F.struct(column.alias("column_name"), kind, F.col("text").alias("value"))
+    found = F.array(F.when(is_element, _row_marker()), F.when(~opened & (kind != "null"), cell))
+    return values.select(table, F.inline(F.array_compact(found)))
+
+
+def _row_marker() -> Column:
+    """A filled cell of no column. Every row has one, so the pass that counts the values counts the rows too."""
+    no_name = F.lit(None).cast("string")
+    return F.struct(no_name.alias("column_name"), F.lit("text").alias("kind"), F.lit("").alias("value"))
 
 
 def _cell(path: Path, fields: list[Field], max_nesting: int) -> Column:

@@ -1,17 +1,19 @@
 """Deciding which columns and child tables untyped JSON records become, and what they are called."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import pyarrow
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptally.functions.calendar import parse_instant
 from uptally.functions.json import Json
 from uptally.functions.names import snake_case
 from uptally.operators.profile import TYPE_OF_KINDS, value_kinds
+from uptally.operators.ranking import top_per_group
 from uptally.operators.schemas import PATH_SEPARATOR
 from uptally.session import cached, local_frame
 
@@ -56,11 +58,13 @@ def infer_layout(
     max_nesting: int,
     hints: Mapping[str, str] | None = None,
     earlier: Sequence[Sequence] = (),
+    paths: Sequence[Row] | None = None,
 ) -> list[Field]:
     """The fields that hold all values of the parsed records.
 
     ``hints`` fixes the type of paths written like ``commits[].author.name``. A layout is plain JSON
     data; pass a stored one as ``earlier`` and it is only extended, so old files stay readable.
+    ``paths`` is what :func:`paths_by_group` found for these records, which are then read only if they fill the budget.
     """
     known = [Field(tuple(path), name, kind) for path, name, kind in earlier]
     hinted = {_parse_path(dotted): kind for dotted, kind in (hints or {}).items()}
@@ -70,7 +74,7 @@ def infer_layout(
 
     wanted = [(path[:i], "table") for path in hinted for i, key in enumerate(path) if key is None]
     wanted += fixed_types.items()
-    found, overflowing = _filled_kinds(parsed, max_nesting, {*hinted, *(field.path for field in known)})
+    found, overflowing = _filled_kinds(parsed, max_nesting, {*hinted, *(field.path for field in known)}, paths)
     needed = [
         (path, kind)
         for path in sorted(found, key=_naming_order)
@@ -81,6 +85,17 @@ def infer_layout(
     return _extended(known, wanted, reserved=parsed.columns)
 
 
+def paths_by_group(parsed: DataFrame, group: str, max_nesting: int) -> dict[str, list[Row]]:
+    """The filled paths of each value of the column ``group`` that has any, from one scan of all records.
+
+    A list ends at the field budget, which tells :func:`infer_layout` to ration that group's paths in Spark.
+    """
+    paths, found = _filled_paths(parsed, max_nesting, [group]), defaultdict(list)
+    for row in top_per_group(paths, [group], ["path"], FIELD_BUDGET).collect():
+        found[row[group]].append(row)
+    return dict(found)
+
+
 def layout_of(column_types: DataFrame, reserved: Collection[str]) -> list[Field]:
     """A flat layout of the keys that a report from ``profile.column_types`` marks as kept."""
     by_use = column_types.where("kept").orderBy(F.desc("non_null_rows"), "column_name")
@@ -123,13 +138,20 @@ def _prefixes(path: Path) -> set[Path]:
     return {path[: i + 1] for i in range(len(path))}
 
 
-def _filled_kinds(parsed: DataFrame, max_nesting: int, known: set[Path]) -> tuple[dict[Path, set[str]], list[Path]]:
+def _filled_paths(parsed: DataFrame, max_nesting: int, by: Sequence[str] = ()) -> DataFrame:
+    filled = value_kinds(parsed, max_nesting, by).where(F.col("kind") != "null")
+    return filled.groupBy(*by, "path").agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("uses"))
+
+
+def _filled_kinds(
+    parsed: DataFrame, max_nesting: int, known: set[Path], found: Sequence[Row] | None
+) -> tuple[dict[Path, set[str]], list[Path]]:
     """The non-null kinds at the paths that get fields, and the objects whose other members overflow."""
-    filled = value_kinds(parsed, max_nesting).where(F.col("kind") != "null")
-    paths = filled.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("uses"))
-    held = {prefix for path in known for prefix in _prefixes(path)}
-    found, overflowing = paths.take(FIELD_BUDGET + 1), []
-    if len(held | {tuple(row.path) for row in found}) > FIELD_BUDGET:
+    if found is None:
+        found = _filled_paths(parsed, max_nesting).take(FIELD_BUDGET)
+    held, overflowing = {prefix for path in known for prefix in _prefixes(path)}, []
+    if len(found) == FIELD_BUDGET or len(held | {tuple(row.path) for row in found}) > FIELD_BUDGET:
+        paths = _filled_paths(parsed, max_nesting)
         with cached(paths.withColumn("parent", F.slice("path", 1, F.size("path") - 1))) as paths:
             placed = _ration(paths, held)
             # Only an object's members can overflow, so an array's elements go wherever the array goes.

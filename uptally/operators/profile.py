@@ -1,6 +1,6 @@
 """Inferring the shape of untyped JSON records from all of their values."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +20,27 @@ TYPE_OF_KINDS = {
 }
 
 
-def value_kinds(parsed: DataFrame, max_nesting: int) -> DataFrame:
-    """Count the values of parsed objects by ``path`` and ``kind``, in a single scan.
+def value_kinds(parsed: DataFrame, max_nesting: int, by: Sequence[str] = ()) -> DataFrame:
+    """Count the values of parsed objects by ``path``, ``kind`` and the columns in ``by``, in a single scan.
 
     A path lists keys, with null standing for "an element of this array". Objects and arrays are
     opened while their path has at most ``max_nesting`` keys.
     """
-    members = parsed.select(F.explode(document().fields())).select(F.array("key").alias("path"), "value")
-    return nested_values(members, max_nesting).groupBy("path", "kind").count()
+    members = parsed.select(*by, F.explode(document().fields())).withColumn("path", F.array("key"))
+    return nested_values(members, max_nesting, by).groupBy(*by, "path", "kind").count()
 
 
-def nested_values(members: DataFrame, max_nesting: int, **readers: Callable[[Json], Column]) -> DataFrame:
+def nested_values(
+    members: DataFrame, max_nesting: int, carried: Sequence[str] = (), **readers: Callable[[Json], Column]
+) -> DataFrame:
     """A row for each ``path`` and Variant ``value`` of ``members``, and for all parts within the nesting limit.
 
-    Beside its ``path`` and ``kind``, a row has a column for each of ``readers``.
+    Beside its ``path`` and ``kind``, a row has its member's ``carried`` columns and one for each of ``readers``.
     """
     readers = {"kind": Json.kind, **readers}
-    values = members.select("path", "value", *_readings(F.col("value"), readers))
+    values = members.select(*carried, "path", "value", *_readings(F.col("value"), readers))
     for _ in range(2 * max_nesting):
-        values = values.select(F.inline(_opened(max_nesting, readers)))
+        values = values.select(*carried, F.inline(_opened(max_nesting, readers)))
     return values.drop("value")
 
 
