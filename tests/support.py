@@ -79,6 +79,12 @@ def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     return df.mapInArrow(counted, df.schema), reads
 
 
+def is_cache_filled(df: DataFrame) -> bool:
+    """Whether all partitions of a cached frame have been computed."""
+    entry = df.sparkSession._jsparkSession.sharedState().cacheManager().lookupCachedData(df._jdf).get()
+    return entry.cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded()
+
+
 def with_lost_shuffles(spark: SparkSession, job: Callable[[], list]) -> list:
     """Run a job, and report its machine lost as soon as any new shuffle has output.
 

@@ -7,7 +7,7 @@ from itertools import combinations, count
 import pytest
 
 from tests.samples import event, graphql_page
-from tests.support import at, column_of, counting_reads, frame, rows_of
+from tests.support import at, column_of, counting_reads, frame, is_cache_filled, rows_of
 from uptally.community import ecosystems, events, forge, reactions, typed_events
 from uptally.community.entries import RESOURCES
 from uptally.errors import RejectedData
@@ -68,6 +68,37 @@ def test_sync_takes_only_the_listed_repositories(spark, pages, store):
     assert column_of(store.table("forks").read(), "repository_name") == ["2"]
 
 
+@pytest.mark.parametrize("max_items", [None, 1])
+def test_sync_parses_its_pages_once_before_the_merges_start(pages, store, monkeypatch, max_items):
+    caches, filled, cached, run_together = [], [], forge.cached, forge.run_together
+    monkeypatch.setattr(forge, "cached", lambda df: caches.append(df) or cached(df))
+    monkeypatch.setattr(
+        forge, "run_together", lambda *args: filled.extend(map(is_cache_filled, caches)) or run_together(*args)
+    )
+    landed, reads = counting_reads(pages(graphql_page(1, [{"id": "f"}], "forks"), graphql_page(2, [], "forks")))
+    forge.sync(landed, store, ["forks"], max_items=max_items)
+    assert (set(filled), reads.value) == ({True}, 2)
+    assert not {"end_cursor", "cost", "remaining"} & {name for df in caches for name in df.columns}
+
+
+def test_a_capped_sync_counts_null_entries_and_takes_repeated_pages_once(pages, store):
+    # The responses without a status or a body are made up for the test.
+    rows = [
+        graphql_page(1, [{"id": "a"}, None, {"id": None}], "forks"),
+        graphql_page(2, [], "forks"),
+        graphql_page(3, [], "forks", body=None),
+        graphql_page(4, [{"id": "failed"}], "forks", status=None),
+        graphql_page(5, [{"id": "a"}, {"id": "b"}], "forks"),
+        graphql_page(6, [{"id": "past the cap"}], "forks"),
+        graphql_page(7, [{"id": "a"}], "forks", crawl_id=None, repository_name=None),
+    ]
+    for landed in (pages(), pages(*rows, *rows)):
+        forge.sync(landed, store, ["forks"], max_items=4)
+    stored = rows_of(store.table("forks").read(), "repository_name", "id", "page_id")
+    assert stored == [(None, "a", 7), ("tool", "a", 5), ("tool", "b", 5)]
+    assert rows_of(store.rejected_pages.read(), "page_id", "reason") == [(3, "malformed"), (4, "http_error")]
+
+
 @pytest.mark.parametrize(("max_items", "expected"), [(100, 120), (90, 90), (0, 150)])
 def test_the_item_cap_takes_whole_pages_of_the_last_crawl(pages, table, max_items, expected):
     crawl = [graphql_page(n, [thread(30 * n + i) for i in range(30)], crawl_id=7) for n in range(1, 6)]

@@ -11,7 +11,7 @@ from uptally.community import reactions
 from uptally.community.entries import REPOSITORY, RESOURCES, THREAD_KEY, THREADS, VERSION, read_pages
 from uptally.operators.joins import join_on
 from uptally.operators.ranking import latest_per_key
-from uptally.session import cached, run_together
+from uptally.session import cached, fill_cache, run_together
 from uptally.sinks.keyed import KeyedTable
 from uptally.sinks.table import Table
 from uptally.sources import graphql
@@ -47,10 +47,15 @@ def sync(
     """
     if repositories is not None:
         landed = landed.join(repositories, list(REPOSITORY), "left_semi")
+    # A cache computes all of its columns, whether they are used or not.
+    parsed = read_pages(landed, [RESOURCES[name] for name in resources]).drop("end_cursor", "cost", "remaining")
     with (
-        cached(read_pages(landed, [RESOURCES[name] for name in resources])) as pages,
+        cached(parsed) as pages,
         cached(graphql.first_pages(pages, max_items)) if max_items else nullcontext(pages) as taken,
     ):
+        fill_cache(pages)
+        if max_items:
+            fill_cache(taken)
         merges = [
             partial(store.table(name).upsert, RESOURCES[name].rows(taken), VERSION)
             for name in resources

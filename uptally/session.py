@@ -122,6 +122,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def fill_cache(df: DataFrame) -> None:
+    """Compute a cached frame now. Jobs that start together on an empty cache compute it on several executors."""
+    df.select().write.format("noop").mode("append").save()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
