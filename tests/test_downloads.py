@@ -137,6 +137,32 @@ def test_a_repair_reloads_only_the_days_that_lost_rows_and_records_them_once(spa
     assert found == [("alpha", 2, 2), ("alpha", 2, 2), ("alpha", 3, 2), ("alpha", 5, 1), ("beta", 2, 1)]
 
 
+@pytest.mark.parametrize("share_counts", [False, True])
+def test_landing_and_repair_keep_repeats_and_edges_and_skip_nulls(spark, log, table, tmp_path, share_counts):
+    landed, repairs, names = landing.landing_table(spark, f"{tmp_path}/landing"), table("repairs"), ["a", "b", "", "c"]
+    kept = [download("2024-09-05 12:00", "a"), download("2024-08-20", "b")]
+    landing.ingest(log(*kept, download("2024-09-02", "a")), landed, names, "2024-08-01")
+    late = [download("2024-09-03 23:59:59.999999", "a")] * 2
+    new = [download("2024-09-05 12:00:00.000001", "a"), download("2024-08-25", "b"), download("2024-10-01", "")]
+    rows = log(*kept, *late, *new, download(None, "a"), download("2024-09-04", None), download("2024-09-01", "c"))
+    period = "2024-09-01", "2024-10-01"
+    counted = {"logged": landing.logged_days(rows, names, *period)} if share_counts else {}
+    for _ in range(2):
+        landing.ingest(rows, landed, names, *period, **counted)
+        landing.repair(rows, landed, repairs, names, *period, **counted)
+    assert rows_of(landed.read(), "package", "timestamp") == rows_of(log(*kept, *late, *new), "project", "timestamp")
+    assert rows_of(repairs.read(), "download_date", "before", "after") == [
+        (date(2024, 9, 2), 1, 0), (date(2024, 9, 3), 0, 2)
+    ]
+
+
+def test_an_empty_log_needs_no_repair(spark, log, table, tmp_path):
+    landed, repairs = landing.landing_table(spark, f"{tmp_path}/landing"), table("repairs")
+    landing.ingest(log(), landed, "alpha", "2024-09-01")
+    landing.repair(log(), landed, repairs, "alpha", "2024-09-01")
+    assert landed.read().isEmpty() and repairs.read().isEmpty()
+
+
 def test_one_more_day_writes_only_its_own_raw_rows(spark, log, table, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "write_reports", lambda *_, **__: None)
     store = refresh.DownloadStore(spark, f"{tmp_path}/work", table("serving"))

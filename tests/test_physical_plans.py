@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import at, column_of, final_plan
+from tests.samples import download
+from tests.support import at, column_of, final_plan, frame
 from uptally.downloads import landing
 from uptally.operators import running
 from uptally.operators.cursors import Cursor
 from uptally.operators.joins import with_group_values
 from uptally.plans import analyses, forge, reports, signals
+from uptally.plans.landing import repair_late_downloads
 from uptally.session import materialize
 from uptally.sources.jdbc import Database
 from uptally.sources.tables import read_table
@@ -89,6 +91,19 @@ def test_landing_pushes_packages_and_marks_to_the_scan(spark, data_dir, tmp_path
     assert "And(EqualTo(file.project,quorlframe),GreaterThan(timestamp,2024-10-1" in scan
 
 
+def test_a_repair_run_reads_whole_rows_only_for_its_new_and_its_late_days(spark, tmp_path, written):
+    rows = [download("2024-09-20"), download("2024-09-10", arrived="2024-10-02"), download("2024-10-20")]
+    frame(spark, "file_downloads", rows).write.parquet(f"{tmp_path}/file_downloads.parquet")
+    tracked = frame(spark, "tracked_packages", [{"package": "alpha"}, {"package": "silent"}])
+    tracked.write.parquet(f"{tmp_path}/tracked_packages.parquet")
+    report = repair_late_downloads(spark, str(tmp_path), "2024-09-01", ["2024-10-01", "2024-11-01"])
+    assert column_of(report, "recovered") == [0, 0, 1]
+
+    _, appended, reloaded = (final_plan(load) for load in written if "run_no" in load.columns)
+    assert "GreaterThan(timestamp,2024-10-19" in appended and "GreaterThan(timestamp,2024-0" not in appended
+    assert "GreaterThanOrEqual(timestamp,2024-09-10" in reloaded and "LessThanOrEqual(timestamp,2024-09-10" in reloaded
+
+
 def test_pages_are_parsed_once_and_versions_are_reduced_before_the_shuffle(spark, data_dir):
     plan = final_plan(forge.star_history(spark, data_dir))
     assert plan.count("parseJson") == 1

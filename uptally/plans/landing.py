@@ -10,6 +10,7 @@ from uptally.downloads.watchlist import Packages
 from uptally.functions.calendar import instant, utc_date
 from uptally.operators.schemas import flatten
 from uptally.plans.defaults import FEATURED_PROJECT, FIRST_DAY, RUN_TIMES, packages_or_tracked, store_folder
+from uptally.session import materialize
 from uptally.sinks.table import Table
 from uptally.sources.tables import read_table
 
@@ -80,8 +81,9 @@ def repair_late_downloads(
     table, repairs = landing.landing_table(spark, f"{root}/landing"), Table(spark, f"{root}/repairs")
     for now in run_times:
         visible = log.where(F.col("arrived_at") <= instant(now))
-        landing.ingest(visible, table, packages, start, now)
-        landing.repair(visible, table, repairs, packages, start, now)
+        logged = materialize(landing.logged_days(visible, packages, start, now), "days")
+        landing.ingest(visible, table, packages, start, now, logged=logged)
+        landing.repair(visible, table, repairs, packages, start, now, logged=logged)
     day, run = ["package", "download_date"], F.array_position(F.lit([*map(instant, run_times)]), F.col("repaired_at"))
     repaired = repairs.read().groupBy(day).agg(
         F.sum(F.col("after") - F.col("before")).alias("recovered"), F.max(run).cast("int").alias("repaired_in")
