@@ -91,12 +91,19 @@ def test_landing_pushes_packages_and_marks_to_the_scan(spark, data_dir, tmp_path
     assert "And(EqualTo(file.project,quorlframe),GreaterThan(timestamp,2024-10-1" in scan
 
 
-def test_a_repair_run_reads_whole_rows_only_for_its_new_and_its_late_days(spark, tmp_path, written):
-    rows = [download("2024-09-20"), download("2024-09-10", arrived="2024-10-02"), download("2024-10-20")]
+@pytest.fixture
+def late_log(spark, tmp_path):
+    """A folder of tables in which one download arrives late and one package has none."""
+    rows = [download(day) for day in ("2024-08-20", "2024-09-10", "2024-09-20", "2024-10-20")]
+    rows.append(download("2024-09-10", arrived="2024-10-02"))
     frame(spark, "file_downloads", rows).write.parquet(f"{tmp_path}/file_downloads.parquet")
     tracked = frame(spark, "tracked_packages", [{"package": "alpha"}, {"package": "silent"}])
     tracked.write.parquet(f"{tmp_path}/tracked_packages.parquet")
-    report = repair_late_downloads(spark, str(tmp_path), "2024-09-01", ["2024-10-01", "2024-11-01"])
+    return str(tmp_path)
+
+
+def test_a_repair_run_reads_whole_rows_only_for_its_new_and_its_late_days(spark, late_log, written):
+    report = repair_late_downloads(spark, late_log, "2024-09-01", ["2024-10-01", "2024-11-01"])
     assert column_of(report, "recovered") == [0, 0, 1]
 
     _, appended, reloaded = (final_plan(load) for load in written if "run_no" in load.columns)
@@ -104,6 +111,16 @@ def test_a_repair_run_reads_whole_rows_only_for_its_new_and_its_late_days(spark,
     assert "GreaterThanOrEqual(timestamp,2024-09-10" in reloaded and "LessThanOrEqual(timestamp,2024-09-10" in reloaded
 
 
+def test_a_repair_leaves_the_other_months_of_a_load_alone(spark, late_log, tmp_path, settings):
+    # Months of a few rows would otherwise be merged into one task.
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    repair_late_downloads(spark, late_log, "2024-08-01", ["2024-10-01", "2024-11-01"], f"{tmp_path}/store")
+    landed = landing.landing_table(spark, f"{tmp_path}/store/landing")
+    rewritten = column_of(landed.read_since(landed.version - 1), "timestamp")
+    assert rewritten == [at("2024-09-10"), at("2024-09-10"), at("2024-09-20")]
+    assert landed.read().count() == 5
+
+
 def test_pages_are_parsed_once_and_versions_are_reduced_before_the_shuffle(spark, data_dir):
     plan = final_plan(forge.star_history(spark, data_dir))
     assert plan.count("parseJson") == 1

@@ -78,7 +78,7 @@ def repair_late_downloads(
     """Land by cursor and then reload the days that lost late rows; show what each day recovered."""
     log, packages = _log_and_packages(spark, data_dir)
     root = store_folder(spark, store)
-    table, repairs = landing.landing_table(spark, f"{root}/landing"), Table(spark, f"{root}/repairs")
+    table, repairs = landing.landing_table(spark, f"{root}/landing", by_month=True), Table(spark, f"{root}/repairs")
     for now in run_times:
         visible = log.where(F.col("arrived_at") <= instant(now))
         logged = materialize(landing.logged_days(visible, packages, start, now), "days")
